@@ -1,0 +1,291 @@
+"""The NumPy steps that a task applies to the bounded share of links that Spark hands it.
+
+Nothing here sees more than one shard. The module imports nothing from the library, so that it can
+travel inside a task's closure to executors that do not have the library installed.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# How many (source, city) and (source, link) combinations are searched at once.
+BATCH_CELLS = 1 << 21
+OUTPUT_ROWS = 1 << 16
+
+
+def number_names(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct values in sort order, and each column as positions among them."""
+    names = pc.unique(pa.chunked_array([part for column in columns for part in column.chunks], columns[0].type))
+    names = names.sort()
+    return names, [pc.index_in(column, names).to_numpy().astype(np.int64) for column in columns]
+
+
+def merge_levels(count: int, tails: np.ndarray, heads: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Merge each group of cities along its earliest link, again and again, until no link is left.
+
+    Returns each city's group at every level, the last being its network, and which links were used.
+    """
+    levels = [np.arange(count)]
+    used = np.zeros(len(tails), dtype=bool)
+    links = np.flatnonzero(tails != heads)
+    while len(links):
+        ends = levels[-1][tails[links]], levels[-1][heads[links]]
+        earliest = np.full(count, len(links))
+        for end in ends:
+            np.minimum.at(earliest, end, np.arange(len(links)))
+        groups = np.flatnonzero(earliest < len(links))
+        picked = earliest[groups]
+        used[links[picked]] = True
+        leader = np.arange(count)
+        leader[groups] = ends[0][picked] + ends[1][picked] - groups
+        mutual = groups[(leader[leader[groups]] == groups) & (groups < leader[groups])]
+        leader[mutual] = mutual
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+        levels.append(leader[levels[-1]])
+        links = links[levels[-1][tails[links]] != levels[-1][heads[links]]]
+    return levels, used
+
+
+class Shard:
+    """A task's links, sorted by their first city, and its requests, sorted into lanes.
+
+    A lane is one source in one network. It owns one cell for each city of that network.
+    """
+
+    def __init__(self, rows: pa.Table):
+        links, requests = rows.filter(pc.field("origin").is_valid()), rows.filter(pc.field("city").is_valid())
+        self.names, (tails, heads, asked) = number_names(links["origin"], links["dest"], requests["city"])
+        count = len(self.names)
+        by_tail = np.argsort(tails * count + heads, kind="stable")
+        self.links, self.tails, self.heads = links.take(by_tail), tails[by_tail], heads[by_tail]
+        self.lengths = self.links["distance"].to_numpy()
+        self._first_link = np.searchsorted(self.tails, np.arange(count + 1))
+
+        network = merge_levels(count, self.tails, self.heads)[0][-1]
+        sizes = np.bincount(network, minlength=count)
+        self.slot = np.argsort(np.argsort(network, kind="stable")) - (np.cumsum(sizes) - sizes)[network]
+        self.head_slot = self.slot[self.heads]
+
+        sources, (source,) = number_names(requests["source"])
+        lanes, lane = np.unique(source * count + network[asked], return_inverse=True)
+        by_lane = np.argsort(lane * count + asked, kind="stable")
+        self.requests, self.asked, self._lane = requests.take(by_lane), asked[by_lane], lane[by_lane]
+        self._sources = sources.take(lanes // count)
+        self._cells = sizes[lanes % count]
+        self._costs = self._cells + np.bincount(network[tails], minlength=count)[lanes % count]
+        self.most_cells = min(self._cells.sum(), BATCH_CELLS + count)
+
+    def batches(self) -> Iterator["Lanes"]:
+        """The lanes, a bounded number of cells at a time."""
+        _, firsts = np.unique(np.cumsum(self._costs) // BATCH_CELLS, return_index=True)
+        for first, end in zip(firsts, [*firsts[1:], len(self._costs)]):
+            rows = slice(*np.searchsorted(self._lane, [first, end]))
+            cells = self._cells[first:end]
+            lane = self._lane[rows] - first
+            yield Lanes(self._sources[first:end], np.cumsum(cells) - cells, self.requests[rows], lane, self.asked[rows])
+
+    def leaving(self, cities: np.ndarray, active: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """For every link that leaves an `active` one of `cities`: the position of that city, and the link."""
+        return ranges(self._first_link[cities], self._first_link[cities + active])
+
+
+class Lanes(NamedTuple):
+    """A batch of lanes, with the first cell of each, and their requests with lane and city."""
+
+    sources: pa.Array
+    first_cell: np.ndarray
+    requests: pa.Table
+    lane: np.ndarray
+    city: np.ndarray
+
+    def greatest(self, column: str) -> np.ndarray | None:
+        """Per lane, the greatest value that its requests give for an optional column."""
+        if column not in self.requests.column_names:
+            return None
+        return self.maximum(self.lane, self.requests[column].fill_null(-np.inf).to_numpy())
+
+    def maximum(self, lane: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Per lane, the greatest of `values`."""
+        result = np.full(len(self.sources), -np.inf)
+        np.maximum.at(result, lane, values)
+        return result
+
+
+class Steps(NamedTuple):
+    """Routes that were the shortest yet to their city. `parent` is the step that each extends."""
+
+    lane: np.ndarray
+    city: np.ndarray
+    cell: np.ndarray
+    distance: np.ndarray
+    parent: np.ndarray
+    shadowed: np.ndarray
+    legs: np.ndarray
+    before: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Steps":
+        """The steps at `rows`."""
+        return Steps(*(values[rows] for values in self))
+
+
+class Sweep:
+    """Extends, one leg at a time and for a whole batch of lanes at once, the routes that just improved."""
+
+    def __init__(self, shard: Shard, max_legs: int | None = None, bottleneck: bool = False, shadow: bool = False):
+        self._shard, self._max_legs, self._shadow = shard, max_legs, shadow
+        self._combine = np.maximum if bottleneck else np.add
+        self.best = np.full(shard.most_cells, np.inf)
+        self.latest = np.zeros(shard.most_cells, dtype=np.int64)
+
+    def __iter__(self) -> Iterator[tuple[Lanes, Steps]]:
+        """Each batch with all its steps. Meanwhile `best` and `latest` hold each cell's distance and step."""
+        for lanes in self._shard.batches():
+            steps = Steps(*map(np.concatenate, zip(*self._waves(lanes))))
+            yield lanes, steps
+            self.best[steps.cell] = np.inf
+
+    def targets(self, lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and the cells of the requests that ask for a city instead of starting there."""
+        rows = np.flatnonzero(lanes.requests["distance"].is_null().to_numpy())
+        return rows, lanes.first_cell[lanes.lane[rows]] + self._shard.slot[lanes.city[rows]]
+
+    def _waves(self, lanes: Lanes) -> Iterator[Steps]:
+        shard = self._shard
+        radius, max_rank = lanes.greatest("radius"), lanes.greatest("max_rank")
+        target_rows, target_cells = self.targets(lanes)
+        farthest = np.full(len(lanes.sources), -np.inf)
+        cell, total = lanes.first_cell[lanes.lane] + shard.slot[lanes.city], lanes.requests["distance"].to_numpy()
+        offers = lanes.lane, lanes.city, cell, total, np.full(len(cell), -1), np.zeros(len(cell), dtype=bool)
+        keep, legs, done = total < np.inf, 0, 0
+        while True:
+            wave = self._settle([values[keep] for values in offers], legs, done)
+            yield wave
+            if not len(wave.cell) or legs == self._max_legs:
+                return
+            bound = np.full(len(lanes.sources), np.inf)
+            if "trips" in lanes.requests.column_names:
+                bound = lanes.maximum(lanes.lane[target_rows], self.best[target_cells])
+            parent, link = shard.leaving(wave.city, wave.distance < bound[wave.lane])
+            cell = lanes.first_cell[wave.lane][parent] + shard.head_slot[link]
+            total = self._combine(wave.distance[parent], shard.lengths[link])
+            better = np.flatnonzero(total < self.best[cell])
+            parent, link, cell, total = parent[better], link[better], cell[better], total[better]
+            lane, shadowed = wave.lane[parent], wave.shadowed[parent]
+            keep = total < bound[lane]
+            if radius is not None:
+                keep &= total <= radius[lane]
+            if max_rank is not None:
+                shadowed |= shard.links["rank"].to_numpy()[link] > max_rank[lane]
+            if self._shadow:
+                clear = wave.take(~wave.shadowed)
+                newest = lanes.maximum(clear.lane, clear.distance)
+                farthest = np.maximum(farthest, newest)
+                keep &= total <= np.where(newest > -np.inf, np.inf, farthest)[lane]
+            else:
+                keep &= ~shadowed
+            offers = lane, shard.heads[link], cell, total, parent + done, shadowed
+            legs, done = legs + 1, done + len(wave.cell)
+
+    def _settle(self, offers: list[np.ndarray], legs: int, done: int) -> Steps:
+        """Keep one least offer per cell, a shadowed one if it ties, and record it."""
+        _, _, cell, total, _, shadowed = offers
+        before = self.best[cell]
+        np.minimum.at(self.best, cell, total)
+        tied = np.flatnonzero(total == self.best[cell])
+        for rows in (tied, tied[shadowed[tied]]):
+            self.latest[cell[rows]] = rows
+        won = tied[self.latest[cell[tied]] == tied]
+        self.latest[cell[won]] = np.arange(done, done + len(won))
+        return Steps(*(values[won] for values in offers), np.full(len(won), legs, dtype=np.int32), before[won])
+
+
+def search_shard(shard: Shard, columns: list[str], **rules) -> Iterator[pa.RecordBatch]:
+    """The wanted `columns` of the routes that a shard's requests ask for."""
+    sweep = Sweep(shard, **rules)
+    for lanes, steps in sweep:
+        wanted = ~steps.shadowed
+        if "before" not in columns:
+            wanted &= steps.distance == sweep.best[steps.cell]
+        if "trips" in lanes.requests.column_names:
+            wanted &= np.isin(steps.cell, sweep.targets(lanes)[1], kind="table")
+        rows = np.flatnonzero(wanted)
+        rows = rows[np.argsort(steps.cell[rows], kind="stable")]
+        for first in range(0, len(rows), OUTPUT_ROWS):
+            routes = steps.take(rows[first : first + OUTPUT_ROWS])
+            values = routes._asdict() | {"source": lanes.sources.take(routes.lane), "city": shard.names.take(routes.city)}
+            if "previous" in columns:
+                values["previous"] = shard.names.take(pa.array(steps.city[routes.parent], mask=routes.parent < 0))
+            if "stops" in columns:
+                values["stops"] = _trace(shard.names, steps, routes)
+            yield pa.record_batch({name: values[name] for name in columns})
+
+
+def load_shard(shard: Shard, tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Per link: the `trips` over it, and those among them that pass `through` its origin."""
+    trips, through = np.zeros(len(shard.tails)), np.zeros(len(shard.tails))
+    sweep = Sweep(shard)
+    for lanes, steps in sweep:
+        final = np.flatnonzero(steps.distance == sweep.best[steps.cell])
+        row, link = shard.leaving(steps.city[final])
+        tail = final[row]
+        cell = lanes.first_cell[steps.lane[tail]] + shard.head_slot[link]
+        near, far = steps.distance[tail], sweep.best[cell]
+        head = sweep.latest[cell]
+        onward = (near < far) | ((near == far) & (tail < head))
+        tight = np.flatnonzero(((near + shard.lengths[link]) * (1 - tolerance) <= far) & (far < np.inf) & onward)
+        tail, head, link = tail[tight], head[tight], link[tight]
+
+        routes = _sum_along(steps.legs == 0, tail, head)
+        if np.isinf(routes).any():
+            raise OverflowError("too many equally short routes to count")
+        demand = np.ones(len(routes))
+        if "trips" in lanes.requests.column_names:
+            rows, cells = sweep.targets(lanes)
+            reached = sweep.best[cells] < np.inf
+            asked = lanes.requests["trips"].to_numpy()[rows[reached]]
+            demand = np.bincount(sweep.latest[cells[reached]], asked, len(routes))
+        flow = routes[tail] * _sum_along(demand / np.maximum(routes, 1), head, tail)[head]
+        np.add.at(trips, link, flow)
+        np.add.at(through, link, flow * (steps.legs[tail] > 0))
+    loads = pa.table({"origin": shard.links["origin"], "dest": shard.links["dest"], "trips": trips, "through": through})
+    yield from loads.filter(trips > 0).to_batches(OUTPUT_ROWS)
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of several ranges, after the position of the range that each belongs to."""
+    counts = ends - starts
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) + (ends - np.cumsum(counts))[owner]
+
+
+def _sum_along(values: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Add each node's total to its successors' in an acyclic graph, a node as soon as it is complete."""
+    totals = values.astype(float)
+    heads = heads[np.argsort(tails, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(tails, minlength=len(totals)))])
+    waiting = np.bincount(heads, minlength=len(totals))
+    ready = np.flatnonzero(waiting == 0)
+    while len(ready):
+        row, arc = ranges(first[ready], first[ready + 1])
+        reached = heads[arc]
+        np.add.at(totals, reached, totals[ready][row])
+        np.subtract.at(waiting, reached, 1)
+        ready = np.sort(reached[waiting[reached] == 0])
+        ready = ready[np.diff(ready, prepend=-1) > 0]
+    return totals
+
+
+def _trace(names: pa.Array, steps: Steps, routes: Steps) -> pa.ListArray:
+    """The cities of each route, found by following parents back from its last step."""
+    ends = np.cumsum(routes.legs + 1)
+    cities = np.empty(ends[-1], dtype=np.int64)
+    place, city, parent = ends - 1, routes.city, routes.parent
+    while len(place):
+        cities[place] = city
+        place, parent = place[parent >= 0] - 1, parent[parent >= 0]
+        city, parent = steps.city[parent], steps.parent[parent]
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), names.take(cities))
