@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from milepost.estimates.landmarks import choose_landmarks
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.search import from_cities, search
-from milepost.operators.distances import AS_PAIR, link_distances
+from milepost.graph.search import AS_PAIR, from_cities, search
+from milepost.operators.distances import link_distances
 from milepost.operators.edges import between_different_cities, link_ends
 from milepost.schemas import ENDS
 from milepost.storage.scratch import Measured, measure, pin

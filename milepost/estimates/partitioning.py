@@ -30,7 +30,8 @@ def learned_buckets(
     """
     check_bucket_count(num_buckets)
     tables = LoopTables(graph.spark, "buckets")
-    line = number_rows(tables.save(Merging(graph).lineage()).frame, "lineage")
+    lineage = Merging(graph).ancestry().frame.select("city", "network", F.reverse("groups").alias("lineage"))
+    line = number_rows(lineage, "network", "lineage")
     capacity = math.ceil(imbalance * line.rows / num_buckets)
     part = F.expr(f"(position - 1) * {num_buckets} div {max(line.rows, 1)}").cast("int")
     inside = F.coalesce(F.sum("at_home"), F.lit(0))

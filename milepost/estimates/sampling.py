@@ -71,12 +71,12 @@ def approx_city_closeness(graph: RouteGraph, sample_size: int = 256) -> DataFram
 
 
 def approx_pair_distance_quantiles(
-    graph: RouteGraph, percents: Sequence[int] = (10, 25, 50, 75, 90), sources: int = 5000
+    graph: RouteGraph, percents: Sequence[int] = (10, 25, 50, 75, 90), sources: int = 2000
 ) -> DataFrame:
     """(percent, distance) over all connected pairs, from about `sources` searches however large the graph.
 
     Sources are drawn in proportion to their number of pairs, and their pairs thinned so that every
-    pair of the graph has the same chance. The rank error is at most about 0.5 / sqrt(sources).
+    pair of the graph has the same chance. The standard error of a rank is below 0.36 / sqrt(sources).
     """
     networks, others = graph.networks, F.col("network_size") - 1
     pairs = networks.frame.agg(F.sum(others.cast("double"))).first()[0] or 1.0

@@ -4,30 +4,13 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A name's hash is the 32-bit polynomial of its UTF-16 units with this multiplier.
-HASH_MULTIPLIER = 31
-
-# How UTF-16 writes a code point beyond U+FFFF as two units of ten bits each.
-FIRST_PAIRED_POINT = 0x10000
-HIGH_SURROGATE = 0xD800
-LOW_SURROGATE = 0xDC00
-
 
 def city_hash(name: Column) -> Column:
-    """The signed 32-bit hash of a name, equal to Java's String.hashCode, as a bigint."""
-
-    def add_character(state: Column, character: Column) -> Column:
-        point = F.ascii(character)
-        high = F.shiftright(point - FIRST_PAIRED_POINT, 10) + HIGH_SURROGATE
-        low = point.bitwiseAND(0x3FF) + LOW_SURROGATE
-        shifted = state * HASH_MULTIPLIER
-        folded = F.when(point < FIRST_PAIRED_POINT, shifted + point)
-        return folded.otherwise((shifted + high) * HASH_MULTIPLIER + low).bitwiseAND(0xFFFFFFFF)
+    """Java's signed 32-bit hash of a name, 31 * h + unit over its UTF-16 units, as a bigint.
 
-    def signed(state: Column) -> Column:
-        return F.shiftright(F.shiftleft(state, 32), 32)
-
-    return F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), add_character, signed)
+    Spark's own `hash` is a different function and would put cities in other buckets.
+    """
+    return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), name).cast("bigint")
 
 
 def check_bucket_count(num_buckets: int) -> None:

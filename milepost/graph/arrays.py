@@ -4,7 +4,7 @@ Nothing here sees more than one shard. The module imports nothing from the libra
 travel inside a task's closure to executors that do not have the library installed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # How many (source, city) and (source, link) combinations are searched at once.
-BATCH_CELLS = 1 << 21
+BATCH_CELLS = 1 << 20
 OUTPUT_ROWS = 1 << 16
 
+# Beyond this many links, finding the short ones among a city's links is cheaper than trying all.
+MANY_LINKS = 32
+
+LEVEL_COLUMNS = ["group", "more_groups", "more_exits"]
+
 
 def number_names(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct values in sort order, and each column as positions among them."""
@@ -23,13 +28,13 @@ def number_names(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]
     return names, [pc.index_in(column, names).to_numpy().astype(np.int64) for column in columns]
 
 
-def merge_levels(count: int, tails: np.ndarray, heads: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def merge_levels(count: int, tails: np.ndarray, heads: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Merge each group of cities along its earliest link, again and again, until no link is left.
 
-    Returns each city's group at every level, the last being its network, and which links were used.
+    Returns each city's group at every level, the last being its network, and for every level but
+    the last the link along which that group merged, or -1.
     """
-    levels = [np.arange(count)]
-    used = np.zeros(len(tails), dtype=bool)
+    levels, exits = [np.arange(count)], []
     links = np.flatnonzero(tails != heads)
     while len(links):
         ends = levels[-1][tails[links]], levels[-1][heads[links]]
@@ -38,7 +43,7 @@ def merge_levels(count: int, tails: np.ndarray, heads: np.ndarray) -> tuple[list
             np.minimum.at(earliest, end, np.arange(len(links)))
         groups = np.flatnonzero(earliest < len(links))
         picked = earliest[groups]
-        used[links[picked]] = True
+        exits.append(np.append(links, -1)[earliest[levels[-1]]])
         leader = np.arange(count)
         leader[groups] = ends[0][picked] + ends[1][picked] - groups
         mutual = groups[(leader[leader[groups]] == groups) & (groups < leader[groups])]
@@ -47,11 +52,24 @@ def merge_levels(count: int, tails: np.ndarray, heads: np.ndarray) -> tuple[list
             leader = leader[leader]
         levels.append(leader[levels[-1]])
         links = links[levels[-1][tails[links]] != levels[-1][heads[links]]]
-    return levels, used
+    return levels, exits
+
+
+def links_used(links: pa.Table, names: pa.Array, levels: list[np.ndarray], exits: list[np.ndarray]) -> pa.Table:
+    """The links along which any group merged."""
+    return links.take(np.setdiff1d(exits, [-1]))
+
+
+def level_lists(links: pa.Table, names: pa.Array, levels: list[np.ndarray], exits: list[np.ndarray]) -> pa.Table:
+    """Per name: its group, and the length of the link along which that group merged, at every level."""
+    offsets = pa.array(np.arange(len(names) + 1) * len(exits), pa.int32())
+    groups, used = np.column_stack(levels[:-1]).ravel(), np.column_stack(exits).ravel()
+    lists = pa.array(groups).cast(names.type), links["distance"].take(pa.array(used, mask=used < 0)).combine_chunks()
+    return pa.table([names, *(pa.ListArray.from_arrays(offsets, values) for values in lists)], LEVEL_COLUMNS)
 
 
 class Shard:
-    """A task's links, sorted by their first city, and its requests, sorted into lanes.
+    """A task's links, sorted by their first city and length, and its requests, sorted into lanes.
 
     A lane is one source in one network. It owns one cell for each city of that network.
     """
@@ -60,9 +78,11 @@ class Shard:
         links, requests = rows.filter(pc.field("origin").is_valid()), rows.filter(pc.field("city").is_valid())
         self.names, (tails, heads, asked) = number_names(links["origin"], links["dest"], requests["city"])
         count = len(self.names)
-        by_tail = np.argsort(tails * count + heads, kind="stable")
+        self._scale, grade = np.unique(links["distance"].to_numpy(), return_inverse=True)
+        keys = tails * len(self._scale) + grade
+        by_tail = np.lexsort((heads, keys))
         self.links, self.tails, self.heads = links.take(by_tail), tails[by_tail], heads[by_tail]
-        self.lengths = self.links["distance"].to_numpy()
+        self.lengths, self._keys = self.links["distance"].to_numpy(), keys[by_tail]
         self._first_link = np.searchsorted(self.tails, np.arange(count + 1))
 
         network = merge_levels(count, self.tails, self.heads)[0][-1]
@@ -88,9 +108,17 @@ class Shard:
             lane = self._lane[rows] - first
             yield Lanes(self._sources[first:end], np.cumsum(cells) - cells, self.requests[rows], lane, self.asked[rows])
 
-    def leaving(self, cities: np.ndarray, active: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """For every link that leaves an `active` one of `cities`: the position of that city, and the link."""
-        return ranges(self._first_link[cities], self._first_link[cities + active])
+    def leaving(self, cities: np.ndarray, room: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """For every link that leaves one of `cities`: the position of that city, and the link.
+
+        At a hub, links longer than the `room` that is left there are not listed.
+        """
+        starts, ends = self._first_link[cities], self._first_link[cities + 1]
+        if room is not None:
+            hubs = np.flatnonzero(ends - starts > MANY_LINKS)
+            too_long = np.searchsorted(self._scale, room[hubs], side="right")
+            ends[hubs] = np.searchsorted(self._keys, cities[hubs] * len(self._scale) + too_long)
+        return ranges(starts, ends)
 
 
 class Lanes(NamedTuple):
@@ -102,10 +130,15 @@ class Lanes(NamedTuple):
     lane: np.ndarray
     city: np.ndarray
 
-    def greatest(self, column: str) -> np.ndarray | None:
-        """Per lane, the greatest value that its requests give for an optional column."""
+    @property
+    def has_targets(self) -> bool:
+        """Whether the requests name the cities that are wanted."""
+        return "trips" in self.requests.column_names
+
+    def greatest(self, column: str) -> np.ndarray:
+        """Per lane, the greatest value that its requests give for an optional limit, or infinity."""
         if column not in self.requests.column_names:
-            return None
+            return np.full(len(self.sources), np.inf)
         return self.maximum(self.lane, self.requests[column].fill_null(-np.inf).to_numpy())
 
     def maximum(self, lane: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -135,9 +168,8 @@ class Steps(NamedTuple):
 class Sweep:
     """Extends, one leg at a time and for a whole batch of lanes at once, the routes that just improved."""
 
-    def __init__(self, shard: Shard, max_legs: int | None = None, bottleneck: bool = False, shadow: bool = False):
+    def __init__(self, shard: Shard, max_legs: int | None = None, shadow: bool = False):
         self._shard, self._max_legs, self._shadow = shard, max_legs, shadow
-        self._combine = np.maximum if bottleneck else np.add
         self.best = np.full(shard.most_cells, np.inf)
         self.latest = np.zeros(shard.most_cells, dtype=np.int64)
 
@@ -154,41 +186,47 @@ class Sweep:
         return rows, lanes.first_cell[lanes.lane[rows]] + self._shard.slot[lanes.city[rows]]
 
     def _waves(self, lanes: Lanes) -> Iterator[Steps]:
-        shard = self._shard
-        radius, max_rank = lanes.greatest("radius"), lanes.greatest("max_rank")
-        target_rows, target_cells = self.targets(lanes)
-        farthest = np.full(len(lanes.sources), -np.inf)
-        cell, total = lanes.first_cell[lanes.lane] + shard.slot[lanes.city], lanes.requests["distance"].to_numpy()
-        offers = lanes.lane, lanes.city, cell, total, np.full(len(cell), -1), np.zeros(len(cell), dtype=bool)
-        keep, legs, done = total < np.inf, 0, 0
-        while True:
-            wave = self._settle([values[keep] for values in offers], legs, done)
+        cell, total = lanes.first_cell[lanes.lane] + self._shard.slot[lanes.city], lanes.requests["distance"].to_numpy()
+        starts = lanes.lane, lanes.city, cell, total, np.full(len(cell), -1), np.zeros(len(cell), dtype=bool)
+        wave = self._settle([values[total < np.inf] for values in starts], legs=0, done=0)
+        bounds, max_rank, legs, done = self._bounds(lanes), lanes.greatest("max_rank"), 0, 0
+        yield wave
+        while len(wave.cell) and legs != self._max_legs:
+            offers = self._extend(lanes, wave, done, bounds(wave), max_rank)
+            legs, done = legs + 1, done + len(wave.cell)
+            wave = self._settle(offers, legs, done)
             yield wave
-            if not len(wave.cell) or legs == self._max_legs:
-                return
-            bound = np.full(len(lanes.sources), np.inf)
-            if "trips" in lanes.requests.column_names:
-                bound = lanes.maximum(lanes.lane[target_rows], self.best[target_cells])
-            parent, link = shard.leaving(wave.city, wave.distance < bound[wave.lane])
-            cell = lanes.first_cell[wave.lane][parent] + shard.head_slot[link]
-            total = self._combine(wave.distance[parent], shard.lengths[link])
-            better = np.flatnonzero(total < self.best[cell])
-            parent, link, cell, total = parent[better], link[better], cell[better], total[better]
-            lane, shadowed = wave.lane[parent], wave.shadowed[parent]
-            keep = total < bound[lane]
-            if radius is not None:
-                keep &= total <= radius[lane]
-            if max_rank is not None:
-                shadowed |= shard.links["rank"].to_numpy()[link] > max_rank[lane]
+
+    def _bounds(self, lanes: Lanes) -> Callable[[Steps], np.ndarray]:
+        """Gives, for each wave in turn, the total per lane beyond which a route can no longer matter."""
+        radius, (target_rows, target_cells) = lanes.greatest("radius"), self.targets(lanes)
+        farthest_clear = np.full(len(radius), -np.inf)
+
+        def bounds(wave: Steps) -> np.ndarray:
+            if lanes.has_targets:
+                return np.minimum(radius, lanes.maximum(lanes.lane[target_rows], self.best[target_cells]))
             if self._shadow:
-                clear = wave.take(~wave.shadowed)
-                newest = lanes.maximum(clear.lane, clear.distance)
-                farthest = np.maximum(farthest, newest)
-                keep &= total <= np.where(newest > -np.inf, np.inf, farthest)[lane]
-            else:
-                keep &= ~shadowed
-            offers = lane, shard.heads[link], cell, total, parent + done, shadowed
-            legs, done = legs + 1, done + len(wave.cell)
+                newest = lanes.maximum(wave.lane[~wave.shadowed], wave.distance[~wave.shadowed])
+                np.maximum(farthest_clear, newest, out=farthest_clear)
+                return np.where(newest > -np.inf, radius, farthest_clear)
+            return radius
+
+        return bounds
+
+    def _extend(self, lanes: Lanes, wave: Steps, done: int, bound: np.ndarray, max_rank: np.ndarray) -> list[np.ndarray]:
+        """The routes, one leg longer than those of `wave`, that are allowed and beat their cell's best."""
+        shard = self._shard
+        parent, link = shard.leaving(wave.city, room=bound[wave.lane] * (1 + 1e-9) - wave.distance)
+        cell = lanes.first_cell[wave.lane][parent] + shard.head_slot[link]
+        total = wave.distance[parent] + shard.lengths[link]
+        better = np.flatnonzero(total < self.best[cell])
+        parent, link, cell, total = parent[better], link[better], cell[better], total[better]
+        lane, shadowed = wave.lane[parent], wave.shadowed[parent]
+        if "rank" in shard.links.column_names:
+            shadowed |= shard.links["rank"].to_numpy()[link] > max_rank[lane]
+        keep = (total <= bound[lane]) & (self._shadow | ~shadowed)
+        offers = [lane, shard.heads[link], cell, total, parent + done, shadowed]
+        return offers if keep.all() else [values[keep] for values in offers]
 
     def _settle(self, offers: list[np.ndarray], legs: int, done: int) -> Steps:
         """Keep one least offer per cell, a shadowed one if it ties, and record it."""
@@ -210,7 +248,7 @@ def search_shard(shard: Shard, columns: list[str], **rules) -> Iterator[pa.Recor
         wanted = ~steps.shadowed
         if "before" not in columns:
             wanted &= steps.distance == sweep.best[steps.cell]
-        if "trips" in lanes.requests.column_names:
+        if lanes.has_targets:
             wanted &= np.isin(steps.cell, sweep.targets(lanes)[1], kind="table")
         rows = np.flatnonzero(wanted)
         rows = rows[np.argsort(steps.cell[rows], kind="stable")]
@@ -243,7 +281,7 @@ def load_shard(shard: Shard, tolerance: float) -> Iterator[pa.RecordBatch]:
         if np.isinf(routes).any():
             raise OverflowError("too many equally short routes to count")
         demand = np.ones(len(routes))
-        if "trips" in lanes.requests.column_names:
+        if lanes.has_targets:
             rows, cells = sweep.targets(lanes)
             reached = sweep.best[cells] < np.inf
             asked = lanes.requests["trips"].to_numpy()[rows[reached]]

@@ -63,4 +63,4 @@ def _finish(links: DataFrame) -> DataFrame:
         levels, _ = arrays.merge_levels(len(names), *ends)
         return pa.table({"city": names, "label": names.take(levels[-1])}).to_batches(arrays.OUTPUT_ROWS)
 
-    return apply_to_shards(links, F.lit(0), 1, label, "city string, label string")
+    return apply_to_shards(links.withColumn("shard", F.lit(0)), 1, label, "city string, label string")

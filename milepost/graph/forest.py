@@ -1,13 +1,12 @@
 """Merging cities along their shortest links (Boruvka's method).
 
-The links used form the minimum spanning forest, and the order of the merges lines the cities up so
-that close ones stand together.
+The links used form the minimum spanning forest. The groups form a hierarchy of at most log2(n)
+levels, in which close cities stand together.
 """
 
 import math
 from collections.abc import Callable, Iterable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +22,6 @@ from milepost.storage.scratch import LoopTables, Measured, pin
 GROUPS = ["group_a", "group_b"]
 PREFERENCE = ["distance", *ENDS]
 
-Report = Callable[[pa.Table, pa.Array, list[np.ndarray], np.ndarray], pa.Table]
-
 
 class Merging:
     """The merges in a two-way graph without self-loops. Ties go by city_a, then city_b.
@@ -36,8 +33,7 @@ class Merging:
     def __init__(self, graph: RouteGraph):
         self._graph = graph
         self._task_bytes = limits.task_bytes(graph.spark)
-        self._levels: list[Measured] = []
-        self._chosen: list[DataFrame] = []
+        self._levels: list[tuple[Measured, Measured]] = []
         links = graph.with_network(graph.links.frame.select(LINK), "city_a")
         self._links = links.withColumns({group: F.col(end) for group, end in zip(GROUPS, ENDS)})
         if graph.edges.size > self._task_bytes:
@@ -47,23 +43,24 @@ class Merging:
 
     def forest(self) -> DataFrame:
         """The (city_a, city_b, distance) links along which groups were merged."""
-        forest = self._finish(lambda links, names, levels, used: links.filter(used).select(LINK), LINK_SCHEMA)
-        for chosen in self._chosen:
-            forest = forest.unionByName(chosen)
+        forest = self._finish(arrays.links_used, LINK_SCHEMA)
+        for exits, _ in self._levels:
+            forest = forest.unionByName(exits.frame.select(LINK).distinct())
         return forest
 
-    def lineage(self) -> DataFrame:
-        """(city, lineage), a sort key under which every group that ever formed is contiguous."""
-
-        def places(links: pa.Table, names: pa.Array, levels: list[np.ndarray], used: np.ndarray) -> pa.Table:
-            return pa.table({"group": names, "place": np.argsort(np.lexsort(levels))})
+    def ancestry(self) -> Measured:
+        """(city, network, groups, exits), with one entry per level in both lists, the city alone first.
 
-        cities = self._graph.networks.frame.withColumns({"group": F.col("city"), "groups": F.array("city")})
-        for level in self._levels:
-            cities = relabel(cities, "group", level).withColumn("groups", F.array_prepend("groups", F.col("group")))
-        placed = self._graph.networks.view(self._finish(places, "group string, place bigint"))
-        lineage = F.struct("network", "place", "groups")
-        return cities.join(placed.lookup(), "group", "left").select("city", lineage.alias("lineage"))
+        `groups` tells apart the groups of a network at that level. `exits` is the length of the
+        shortest link out of the city's group, or null if the group did not merge there.
+        """
+        unmerged = {"group": F.col("city"), "groups": F.array(), "exits": F.array()}
+        cities = self._graph.networks.frame.select("city", "network").withColumns(unmerged)
+        for exits, labels in self._levels:
+            level = exits.lookup("group", F.array("group").alias("more_groups"), F.array("distance").alias("more_exits"))
+            cities = relabel(_add_levels(cities, level), "group", labels)
+        last_levels = pin(self._finish(arrays.level_lists, "group string, more_groups array<string>, more_exits array<double>"))
+        return pin(_add_levels(cities, last_levels.lookup()).drop("group"))
 
     def _merge_by_joins(self, large: DataFrame) -> DataFrame:
         tables = LoopTables(self._graph.spark, "forest")
@@ -71,19 +68,24 @@ class Merging:
         while links.size > self._task_bytes:
             offers = links.frame.withColumn("group", F.explode(F.array(*GROUPS)))
             shortest = offers.groupBy("group").agg(F.min(F.struct(*PREFERENCE, *GROUPS)).alias("link"))
-            chosen = tables.save(shortest.select("link.*").distinct())
-            groups = label_networks(chosen.view(chosen.frame.select(GROUPS).toDF(*ENDS)))
-            merged = relabel(relabel(links.frame, "group_a", groups), "group_b", groups)
+            exits = tables.save(shortest.select("group", "link.*"))
+            labels = label_networks(exits.view(exits.frame.select(GROUPS).toDF(*ENDS)))
+            merged = relabel(relabel(links.frame, "group_a", labels), "group_b", labels)
             links = tables.supersede(links, merged.where(F.col("group_a") != F.col("group_b")))
-            self._chosen.append(chosen.frame.select(LINK))
-            self._levels.append(groups)
+            self._levels.append((exits, labels))
         return links.frame
 
-    def _finish(self, report: Report, schema: str) -> DataFrame:
+    def _finish(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         def merge(rows: pa.Table) -> Iterable[pa.RecordBatch]:
             links = rows.sort_by([(name, "ascending") for name in PREFERENCE])
             names, ends = arrays.number_names(links["group_a"], links["group_b"])
-            return report(links, names, *arrays.merge_levels(len(names), *ends)).to_batches(arrays.OUTPUT_ROWS)
+            merges = arrays.merge_levels(len(names), *ends)
+            return report(links.select(LINK), names, *merges).to_batches(arrays.OUTPUT_ROWS)
 
         shards = max(limits.task_slots(self._graph.spark), math.ceil(2 * self._graph.edges.size / self._task_bytes))
-        return apply_to_shards(self._links, F.pmod(F.hash("network"), F.lit(shards)), shards, merge, schema)
+        return apply_to_shards(self._links.withColumn("shard", F.hash("network")), shards, merge, schema)
+
+
+def _add_levels(cities: DataFrame, levels: DataFrame) -> DataFrame:
+    longer = {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in ("groups", "exits")}
+    return cities.join(levels, "group", "left").withColumns(longer).select(cities.columns)

@@ -23,6 +23,9 @@ from milepost.storage.scratch import Measured, pin, row_bytes
 SOURCES_PER_COPY = 8
 VISITS_PER_COPY = 2_000_000
 
+# Finding out which network each edge is in costs about as much as sending this many full-size broadcasts.
+BROADCASTS_PER_PLACEMENT = 2
+
 InTask = Callable[[Shard], Iterable[pa.RecordBatch]]
 ByJoins = Callable[[Measured, DataFrame], DataFrame]
 
@@ -41,12 +44,14 @@ def answer_requests(
         )
         rows = rows.withColumn("shard", F.pmod(F.col("first_shard") + F.col("copy"), F.lit(shards)))
         rows = rows.drop("first_shard", "copies", "copy")
-        return apply_to_shards(rows, F.col("shard"), shards, lambda table: in_task(Shard(table)), schema)
+        return apply_to_shards(rows, shards, lambda table: in_task(Shard(table)), schema)
 
-    if graph.edges.size * slots <= limits.broadcast_bytes(spark) and graph.edges.size + requests.size <= task_bytes:
+    copies = min(slots, requests.rows // SOURCES_PER_COPY + 1)
+    traffic = max(graph.edges.size * copies, requests.size)
+    if graph.edges.size <= task_bytes and traffic <= BROADCASTS_PER_PLACEMENT * limits.broadcast_bytes(spark):
         # Copying so few edges to every task is cheaper than finding out which ones each task needs.
-        everywhere = {"first_shard": F.lit(0), "copies": F.lit(slots)}
-        return in_tasks(graph.edges.frame.withColumns(everywhere), requests.frame.withColumns(everywhere), slots)
+        everywhere = {"first_shard": F.lit(0), "copies": F.lit(copies)}
+        return in_tasks(graph.edges.frame.withColumns(everywhere), requests.frame.withColumns(everywhere), copies)
 
     asked = graph.whole.with_network(requests.frame)
     plan = _plan_copies(graph.whole, asked, slots, task_bytes)

@@ -1,15 +1,20 @@
 """Links that have been reduced, checkpointed and measured, ready for any number of searches."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost import limits
 from milepost.graph.components import label_networks
 from milepost.operators.edges import LINK_NAMES, both_ways, min_direct_edges, min_links
 from milepost.schemas import PAIR
 from milepost.storage.scratch import Measured, pin, row_bytes
 
+# Every city stores its distance to each hub that is split off. Further hubs are searched as ordinary cities.
+MAX_GIANT_HUBS = 8
+
 
 class RouteGraph:
     """A graph with one edge per ordered pair of cities and no negative distance.
@@ -83,12 +88,33 @@ class RouteGraph:
         sized = self.with_network(edges.select("origin", row_bytes(edges).alias("size")), "origin")
         return pin(sized.groupBy("network").agg(F.count("*").alias("edges"), F.sum("size").alias("edge_bytes")))
 
+    @cached_property
+    def hub_split(self) -> "HubSplit | None":
+        """A two-way graph taken apart at its giant hubs; None if it has none, or is too small for it to pay."""
+        threshold = limits.giant_hub_links(self.spark)
+        if self.links.rows < MAX_GIANT_HUBS * threshold:
+            return None
+        giants = self.degrees.frame.where(F.col("neighbor_count") >= threshold)
+        hubs = [row.city for row in giants.orderBy(F.desc("neighbor_count"), "city").take(MAX_GIANT_HUBS)]
+        if not hubs:
+            return None
+        rest = self.links.frame.where(~F.col("city_a").isin(hubs) & ~F.col("city_b").isin(hubs))
+        return HubSplit(hubs, pin(giants.where(F.col("city").isin(hubs))), RouteGraph.of_links(self.links.view(rest)))
+
     def with_network(self, frame: DataFrame, city: str = "city", name: str = "network") -> DataFrame:
         """Add, as `name`, the network of the column `city`; null for a city that is on no link."""
         networks = self.networks.lookup(F.col("city").alias(city), F.col("network").alias(name))
         return frame.join(networks, city, "left")
 
 
+class HubSplit(NamedTuple):
+    """A graph's giant hubs, as names and as (city) rows, and the graph without their links."""
+
+    hubs: list[str]
+    cities: Measured
+    rest: RouteGraph
+
+
 def _pin_lengths(edges: DataFrame) -> Measured:
     pinned = pin(edges, negative=F.count_if(F.col("distance") < 0))
     if pinned.metrics["negative"]:

@@ -16,6 +16,7 @@ from milepost.operators.fanout import FanOut
 from milepost.storage.scratch import LoopTables, Measured, measured
 
 ROUTE = ["source", "city"]
+AS_PAIR = {"source": "origin", "city": "dest"}
 COLUMN_TYPES = {
     "source": "string",
     "city": "string",
@@ -29,16 +30,14 @@ COLUMN_TYPES = {
 
 @dataclass(frozen=True)
 class Rules:
-    """What counts as a route, and as its length.
+    """What counts as a route.
 
     max_legs: routes have at most this many edges.
-    bottleneck: a route is as long as its longest edge, not as their sum.
     shadow: edges above a source's `max_rank` are followed after all, but a city that is best
         reached over one of them is left out of the result.
     """
 
     max_legs: int | None = None
-    bottleneck: bool = False
     shadow: bool = False
 
 
@@ -148,11 +147,10 @@ def _with_bounds(frontier: DataFrame, state: DataFrame, rules: Rules) -> DataFra
 
 def _extend(routes: DataFrame, rules: Rules) -> DataFrame:
     """Routes joined to an edge become routes one leg longer, if that is allowed and can still matter."""
-    total = F.greatest("distance", "length") if rules.bottleneck else F.col("distance") + F.col("length")
     above_rank = F.col("rank") > F.col("max_rank") if "max_rank" in routes.columns else F.lit(False)
     changes = {
         "city": F.col("dest"),
-        "distance": total,
+        "distance": F.col("distance") + F.col("length"),
         "legs": F.col("legs") + 1,
         "shadowed": F.col("shadowed") | above_rank,
         "previous": F.col("city"),

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milepost.graph import arrays
 
@@ -12,15 +13,16 @@ cloudpickle.register_pickle_by_value(arrays)
 
 
 def apply_to_shards(
-    rows: DataFrame, shard: Column, count: int, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame, count: int, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Run `work` on each of `count` shards, one task each. The caller has checked that a shard fits.
+    """Run `work` in `count` tasks, each on the rows whose `shard` is its number, modulo `count`.
 
-    Results stream back batch by batch, so a task may put out far more than it could hold.
+    The caller has checked that a shard fits in memory. Results stream back batch by batch, so a task
+    may put out far more than it could hold.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(pa.Table.from_batches(batches).combine_chunks())
+        if received := [batch for batch in batches if batch.num_rows]:
+            yield from work(pa.Table.from_batches(received).combine_chunks())
 
-    placed = rows.withColumn("shard", shard.cast("int")).repartitionById(count, "shard")
-    return placed.groupBy("shard").applyInArrow(run, schema)
+    return rows.repartitionById(count, F.col("shard").cast("int")).drop("shard").mapInArrow(run, schema)

@@ -5,8 +5,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.milepost.broadcastBytes"
 TASK_BYTES = "spark.milepost.taskBytes"
 HOT_KEY_ROWS = "spark.milepost.hotKeyRows"
+GIANT_HUB_LINKS = "spark.milepost.giantHubLinks"
 
-DEFAULTS = {BROADCAST_BYTES: 64 << 20, TASK_BYTES: 64 << 20, HOT_KEY_ROWS: 256}
+DEFAULTS = {BROADCAST_BYTES: 64 << 20, TASK_BYTES: 64 << 20, HOT_KEY_ROWS: 256, GIANT_HUB_LINKS: 2000}
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -24,6 +25,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return _setting(spark, HOT_KEY_ROWS)
 
 
+def giant_hub_links(spark: SparkSession) -> int:
+    """The number of links from which a hub is searched from once, instead of being crossed by every search."""
+    return _setting(spark, GIANT_HUB_LINKS)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -16,6 +16,7 @@ from milepost.operators.distances import side_by_side, unordered_distances, walk
 from milepost.operators.edges import both_ways, usable_edges
 from milepost.operators.hops import from_one_half
 from milepost.schemas import LINK
+from milepost.storage.scratch import pin
 
 DEFAULT_BUCKETS = 10
 
@@ -43,7 +44,7 @@ def bucketed_distances(graph: RouteGraph, num_buckets: int) -> DataFrame:
     searched like any other graph, so eight buckets can keep a thousand executors busy.
     """
     inside = city_bucket(F.col("city_a"), num_buckets) == city_bucket(F.col("city_b"), num_buckets)
-    within = RouteGraph.of_links(graph.links.view(graph.links.frame.where(inside)))
+    within = RouteGraph.of_links(pin(graph.links.frame.where(inside)))
     return from_one_half(walk_distances(within)).unionByName(both_ways(graph.links.frame.where(~inside).select(LINK)))
 
 

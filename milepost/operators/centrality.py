@@ -38,7 +38,7 @@ def city_closeness(graph: RouteGraph) -> DataFrame:
     return named.withColumnRenamed("source", "city")
 
 
-def network_diameters(graph: RouteGraph, probe_all_up_to: int = 512) -> DataFrame:
+def network_diameters(graph: RouteGraph, probe_all_up_to: int = 2048) -> DataFrame:
     """(network, cities, diameter, radius, center): the extremes of its cities' greatest distances.
 
     Networks of up to `probe_all_up_to` cities are searched from every city. In larger ones each

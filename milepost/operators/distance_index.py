@@ -19,13 +19,23 @@ def hub_labels(graph: RouteGraph, max_legs: int | None = None) -> DataFrame:
 
     Cities are ranked by their number of neighbours. A city lists a hub only if no higher-ranked city
     lies on the shortest route to it, so most searches die out after a few legs (Lakhotia and others,
-    2019). With `max_legs`, the guarantee holds for pairs that have a shortest route of so many legs.
+    2019). Giant hubs are listed by all and left out of the other searches. With `max_legs`, the
+    guarantee holds for the pairs that have a shortest route of so many legs.
     """
+    if split := graph.hub_split:
+        return _as_labels(search(graph, from_cities(split.cities))).unionByName(_ranked_labels(split.rest, max_legs))
+    return _ranked_labels(graph, max_legs)
+
+
+def _as_labels(routes: DataFrame) -> DataFrame:
+    return routes.select("city", F.col("source").alias("hub"), "distance")
+
+
+def _ranked_labels(graph: RouteGraph, max_legs: int | None) -> DataFrame:
     tie_break = F.pmod(F.xxhash64("city"), F.lit(1 << 30)) / (1 << 30)
     ranks = graph.degrees.view(graph.degrees.frame.select("city", (F.col("neighbor_count") + tie_break).alias("rank")))
     ranked = graph.part(graph.edges.frame.join(ranks.lookup().toDF("dest", "rank"), "dest"))
-    labels = search(ranked, from_cities(ranks, max_rank=F.col("rank")), rules=Rules(max_legs, shadow=True))
-    return labels.select("city", F.col("source").alias("hub"), "distance")
+    return _as_labels(search(ranked, from_cities(ranks, max_rank=F.col("rank")), rules=Rules(max_legs, shadow=True)))
 
 
 class DistanceIndex:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.distances import TOLERANCE, is_shorter
+from milepost.graph.forest import Merging
+from milepost.graph.pairs import routes_between
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.search import Rules, between_pairs, from_cities, search
-from milepost.operators.edges import between_different_cities, link_ends
+from milepost.graph.search import AS_PAIR, from_cities, search
+from milepost.operators.edges import between_different_cities
 from milepost.operators.hops import from_one_half
 from milepost.schemas import EDGE, ENDS, PAIR
-from milepost.storage.scratch import Measured, pin
-
-AS_PAIR = {"source": "origin", "city": "dest"}
+from milepost.storage.scratch import Measured
 
 
 def all_pairs_distances(edges: DataFrame, directed: bool = False, self_pairs: bool = False) -> DataFrame:
@@ -38,9 +38,9 @@ def unordered_distances(graph: RouteGraph) -> DataFrame:
     return walk_distances(graph).where(F.col("origin") < F.col("dest"))
 
 
-def link_distances(graph: RouteGraph, pairs: Measured, rules: Rules = Rules()) -> Measured:
+def link_distances(graph: RouteGraph, pairs: Measured) -> Measured:
     """(city_a, city_b, distance) for the connected ones among distinct (city_a, city_b) pairs."""
-    found = search(graph, between_pairs(pairs.view(pairs.frame.select(ENDS).toDF(*PAIR))), rules=rules)
+    found = routes_between(graph, pairs.view(pairs.frame.select(ENDS).toDF(*PAIR)))
     return pairs.view(found.toDF(*ENDS, "distance"), growth=2)
 
 
@@ -71,10 +71,17 @@ def hub_distances(graph: RouteGraph, hubs: DataFrame) -> DataFrame:
 
 
 def minimum_range(graph: RouteGraph, trips: DataFrame) -> DataFrame:
-    """Per distinct (origin, dest) of `trips`: the least possible longest link, null if there is no route."""
-    pairs = pin(trips.where(between_different_cities()).select(*PAIR, *link_ends()).distinct())
-    ranges = link_distances(graph, pairs, Rules(bottleneck=True))
-    return pairs.frame.join(ranges.lookup(), ENDS, "left").select(*PAIR, F.col("distance").alias("range_needed"))
+    """Per distinct (origin, dest) of `trips`: the least possible longest link, null if there is no route.
+
+    No search is needed. When cities merge along their shortest links, the answer is the longest link
+    that either city's groups merge along before the two meet (King, 1997).
+    """
+    ancestry = Merging(graph).ancestry().lookup("city", F.struct("network", "groups", "exits"))
+    pairs = trips.where(between_different_cities()).select(PAIR).distinct()
+    pairs = pairs.join(ancestry.toDF("origin", "a"), "origin", "left").join(ancestry.toDF("dest", "b"), "dest", "left")
+    levels_apart = F.size(F.filter("a.groups", lambda group, level: group != F.get("b.groups", level)))
+    longest = F.greatest(*[F.array_max(F.slice(f"{end}.exits", 1, levels_apart)) for end in ("a", "b")])
+    return pairs.select(*PAIR, F.when(F.col("a.network") == F.col("b.network"), longest).alias("range_needed"))
 
 
 def redundant_links(graph: RouteGraph) -> DataFrame:

@@ -82,13 +82,17 @@ def three_hop_distances(edges: DataFrame, directed: bool = False) -> DataFrame:
     return exact_hop_distances(edges, 3, directed)
 
 
+def walks_up_to(legs: Measured, max_hops: int) -> DataFrame:
+    """The least total per pair over one to `max_hops` of `legs`, which hold one row per pair."""
+    return Hop(_with_stays(legs)).extend(legs.frame, max_hops - 1)
+
+
 def shortest_within_hops(
     edges: DataFrame, max_hops: int = 3, directed: bool = False, self_pairs: bool = False
 ) -> DataFrame:
     """The shortest distance over one to `max_hops` legs. `self_pairs` keeps the cheapest return trips."""
     _check_hops(max_hops)
-    legs = direct_legs(edges, directed)
-    walks = Hop(_with_stays(legs)).extend(legs.frame, max_hops - 1)
+    walks = walks_up_to(direct_legs(edges, directed), max_hops)
     if not self_pairs:
         walks = walks.where(between_different_cities())
     return walks if directed else from_one_half(walks)
@@ -130,7 +134,7 @@ def relax_paths(distances: DataFrame, via: str | None = None) -> DataFrame:
     """
     known = direct_legs(distances, directed=True)
     if via is None:
-        return Hop(_with_stays(known)).extend(known.frame)
+        return walks_up_to(known, 2)
     departures = pin(known.frame.where(F.col("origin") == via))
     detours = Hop(departures).extend(known.frame.where(F.col("dest") == via))
     return merge_min_distances(known.frame, detours)

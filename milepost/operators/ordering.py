@@ -9,21 +9,21 @@ from milepost.schemas import PAIR
 from milepost.storage.scratch import Measured, pin
 
 
-def pair_key() -> Column:
-    """The text `origin,dest`. It sorts differently from the two columns: "A B,X" precedes "A,X"."""
-    return F.concat("origin", F.lit(","), "dest")
+def sort_partitions(distances: DataFrame) -> DataFrame:
+    """Sort each partition by the bytes of the text `origin,dest`, in which "A B,X" precedes "A,X"."""
+    return _with_pair_key(distances).sortWithinPartitions("pair_key", "origin").drop("pair_key")
 
 
 def order_pairs(distances: DataFrame, num_files: int = 1) -> DataFrame:
     """Spread the pairs evenly over `num_files` partitions, each in the byte order of `origin,dest`."""
     if num_files < 1:
         raise ValueError(f"num_files must be at least 1, not {num_files}")
-    return distances.repartition(num_files, *PAIR).sortWithinPartitions(pair_key(), "origin")
+    return sort_partitions(distances.repartition(num_files, *PAIR))
 
 
 def number_pairs(distances: DataFrame) -> DataFrame:
     """Put `position` first: each pair's place, from 1, in the byte order of `origin,dest`."""
-    return number_rows(distances, pair_key(), "origin").frame.select("position", *distances.columns)
+    return number_rows(_with_pair_key(distances), "pair_key", "origin").frame.select("position", *distances.columns)
 
 
 def rank_rows(frame: DataFrame, *order: Column | str) -> Measured:
@@ -70,3 +70,8 @@ def shortest_rows(frame: DataFrame, group: list[str], ties: list[Column | str],
         .withColumn("level", F.count_if(longer).over(by_distance))
     )
     return first_rows(levels, group, ["level", *ties], count).drop("level")
+
+
+def _with_pair_key(distances: DataFrame) -> DataFrame:
+    """As a column the key is built once per row; as a sort expression it would be built for every comparison."""
+    return distances.withColumn("pair_key", F.concat("origin", F.lit(","), "dest"))

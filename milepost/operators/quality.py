@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.cities import plain_name
 from milepost.functions.distances import is_finite
 from milepost.functions.lines import LENIENT, STRICT
+from milepost.graph.components import relabel
 from milepost.operators.edges import between_different_cities, has_cities, link_ends, usable_edges
 from milepost.schemas import EDGE_SCHEMA, ENDS, PAIR, require_columns
 from milepost.sources.readers import ACCEPTED, REJECTED, SKIPPED, parse_lines
@@ -82,3 +83,9 @@ def city_spelling_variants(legs: DataFrame) -> DataFrame:
     )
     split = cities.view(groups.where(F.col("spellings") > 1))
     return cities.frame.join(split.lookup(), "plain_name").select("city", "plain_name", "mentions", "preferred")
+
+
+def unify_spellings(edges: DataFrame, variants: DataFrame) -> DataFrame:
+    """Rename both ends of every edge to their `preferred` spelling in `city_spelling_variants`."""
+    preferred = pin(variants.where(F.col("city") != F.col("preferred")).select("city", F.col("preferred").alias("label")))
+    return relabel(relabel(edges, "origin", preferred), "dest", preferred)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import search
-from milepost.operators.edges import both_ways
+from milepost.operators.edges import both_ways, least_distance
 from milepost.operators.ordering import rank_rows
 from milepost.schemas import ENDS, LINK
 from milepost.storage.scratch import LoopTables, Measured
@@ -36,26 +36,51 @@ def sparse_route_network(graph: RouteGraph, stretch: float = 1.5, surplus: float
 
 
 def _with_quieter_end(graph: RouteGraph) -> DataFrame:
-    """Add `from_a`: whether city_a has no more neighbours than city_b, and so is cheaper to search from."""
+    """Add `start`: the end with fewer neighbours, which is cheaper to search from."""
     links = graph.links.frame
     for end in ENDS:
         links = links.join(graph.degrees.lookup().toDF(end, f"{end}_degree"), end)
-    return links.select(*LINK, (F.col("city_a_degree") <= F.col("city_b_degree")).alias("from_a"))
+    quieter = F.when(F.col("city_a_degree") <= F.col("city_b_degree"), F.col("city_a")).otherwise(F.col("city_b"))
+    return links.select(*LINK, quieter.alias("start"))
 
 
 def _with_detours(graph: RouteGraph, links: Measured, usable: Column, stretch: float) -> DataFrame:
     """Add `detour` to each undecided link that earlier `usable` links replace within the stretch."""
-    undecided = links.frame.where(F.col("kept").isNull())
-    is_start = (F.col("city") == F.col("city_a")) == F.col("from_a")
-    requests = undecided.withColumn("city", F.explode(F.array(*ENDS))).select(
-        F.col("rank").cast("string").alias("source"),
-        "city",
+    undecided = links.view(links.frame.where(F.col("kept").isNull()).withColumn("radius", F.col("distance") * stretch))
+    earlier = both_ways(links.frame.where(usable).select(*LINK, "rank"))
+    if graph.hub_split:
+        found = _detours_meeting_at_hubs(graph, earlier, undecided)
+    else:
+        asked = undecided.frame.withColumn("targets", F.array_remove(F.array(*ENDS), F.col("start")))
+        found = _search_per_link(graph.part(earlier), undecided.view(asked, growth=3))
+    detours = links.view(found.select("rank", F.col("distance").alias("detour")))
+    detour = F.when(F.col("detour") <= F.col("distance") * stretch, F.col("detour"))
+    return links.frame.join(detours.lookup(), "rank", "left").withColumn("detour", detour)
+
+
+def _detours_meeting_at_hubs(graph: RouteGraph, earlier: DataFrame, undecided: Measured) -> DataFrame:
+    """Search from both ends of each link, stop at the giant hubs, and join the halves there.
+
+    A detour that leaves the giant hubs and returns to one is not seen, which only keeps a link more.
+    """
+    hubs = graph.hub_split.hubs
+    inbound = earlier.where(~F.col("origin").isin(hubs) | F.col("dest").isin(hubs))
+    asked = undecided.frame.withColumn("start", F.explode(F.array(*ENDS)))
+    asked = asked.withColumn("targets", F.array_union(F.array("city_b"), F.lit(hubs)))
+    halves = _search_per_link(graph.part(inbound), undecided.view(asked, growth=2 * (len(hubs) + 2)))
+    met = halves.groupBy("rank", "city").agg(F.count("*").alias("halves"), F.sum("distance").alias("distance"))
+    return met.where(F.col("halves") == 2).groupBy("rank").agg(least_distance())
+
+
+def _search_per_link(graph: RouteGraph, asked: Measured) -> DataFrame:
+    """(rank, city, distance) from each link's `start` to its `targets`, within its radius, over lower ranks."""
+    is_start = F.col("pos") == 0
+    requests = asked.frame.select("*", F.posexplode(F.concat(F.array("start"), "targets"))).select(
+        F.concat_ws(":", "rank", (F.col("start") == F.col("city_a")).cast("int")).alias("source"),
+        F.col("col").alias("city"),
         F.when(is_start, 0.0).alias("distance"),
         F.when(~is_start, 1.0).alias("trips"),
-        (F.col("distance") * stretch).alias("radius"),
+        "radius",
         (F.col("rank") - 1).cast("double").alias("max_rank"),
     )
-    earlier = graph.part(both_ways(links.frame.where(usable).select(*LINK, "rank")))
-    found = search(earlier, links.view(requests, growth=3))
-    detours = found.select(F.col("source").cast("bigint").alias("rank"), F.col("distance").alias("detour"))
-    return links.frame.join(links.view(detours).lookup(), "rank", "left")
+    return search(graph, asked.view(requests)).withColumn("rank", F.substring_index("source", ":", 1).cast("bigint"))

@@ -28,11 +28,9 @@ class DirectDistanceTable:
         """Insert a delivery's new pairs, and update the pairs for which it has a strictly smaller distance."""
         stored = self.table.read().select(*PAIR, F.col("distance").alias("stored"), "inserted_month")
         offers = min_direct_edges(legs).join(stored, PAIR, "left")
-        self.table.merge(
-            offers.where(F.isnull("stored") | (F.col("distance") < F.col("stored"))).withColumns(
-                {"inserted_month": F.coalesce("inserted_month", F.lit(month)), "updated_month": F.lit(month)}
-            )
-        )
+        dates = {"inserted_month": F.coalesce("inserted_month", F.lit(month)), "updated_month": F.lit(month)}
+        better = offers.where(F.isnull("stored") | (F.col("distance") < F.col("stored")))
+        self.table.merge(better.withColumns({**dates, "inserted": F.isnull("stored")}))
 
     def merge_monthly(self, legs: DataFrame) -> None:
         """Merge each UTC month of `received_at` as one delivery, in time order. The legs are scanned once."""
@@ -57,9 +55,9 @@ class LinkTable:
         links = min_links(searchable_edges(legs)).withColumn("is_open", F.lit(True))
         self.table.replace(links.unionByName(self.table.read(version=0), allowMissingColumns=True))
 
-    def apply(self, changes: DataFrame, quarantine: str | None = None, mode: str = "errorifexists") -> None:
-        """Apply the notices that outrank what is stored. Invalid ones go to `quarantine`, or else raise."""
-        set_aside(invalid_changes(changes), quarantine, mode)
+    def apply(self, changes: DataFrame, quarantine: str | None = None) -> None:
+        """Apply the notices that outrank what is stored. Invalid ones go to a new folder `quarantine`, or else raise."""
+        set_aside(invalid_changes(changes), quarantine)
         precedence = F.struct("changed_at", "change_id")
         stored = self.table.read().dropna(subset="change_id").select(*ENDS, precedence.alias("stored"))
         states = link_states(changes).join(stored, ENDS, "left")

@@ -4,15 +4,14 @@ Each takes an input, an intermediate and an output folder, and these options:
 
 quarantine: where rejected lines go; by default beside the output, as `<output>_rejected`.
 fail_on_rejected: raise RejectedRowsError instead, before anything is written.
-mode: Spark's save mode for every folder that the job writes. With "errorifexists", the default,
-    all of them are checked before any work starts. With "overwrite", Spark replaces them.
+mode: Spark's save mode for every folder that the job writes: "errorifexists", the default, or
+    "overwrite" to replace those of an earlier run. All are checked before any work starts.
 
 Stages run one after another, so an error in one stops the rest and reaches the caller.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,15 +122,5 @@ def _begin(
     if not options.fail_on_rejected:
         quarantine = options.quarantine or f"{targets[-1].rstrip('/')}_rejected"
         targets = [*targets, quarantine]
-    _check_folders(spark, source, targets, options.mode)
+    folders.check_outputs(spark, targets, options.mode, inputs=[source])
     return load_distinct_routes(spark, source, reading, quarantine, allow_negative=allow_negative, mode=options.mode)
-
-
-def _check_folders(spark: SparkSession, source: str, targets: list[str], mode: str) -> None:
-    if mode not in ("errorifexists", "overwrite"):
-        raise ValueError(f'mode must be "errorifexists" or "overwrite", not {mode!r}')
-    for inner, outer in permutations([f"{folders.qualified(spark, path)}/" for path in (source, *targets)], 2):
-        if inner.startswith(outer):
-            raise ValueError(f"a job's folders must not overlap, but {inner} lies in {outer}")
-    if mode == "errorifexists":
-        folders.refuse_existing(spark, *targets)

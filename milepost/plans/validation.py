@@ -19,8 +19,7 @@ def validate_route_legs(
     RejectedRowsError before anything is written.
     """
     require_columns(legs, TABLE_SCHEMAS["route_legs"])
-    if mode == "errorifexists":
-        folders.refuse_existing(legs.sparkSession, clean)
+    folders.check_outputs(legs.sparkSession, [clean, quarantine] if quarantine else [clean], mode)
     judged, is_clean = judge_legs(legs), F.col("verdict") == CLEAN
     set_aside(judged.where(~is_clean), quarantine, mode)
     judged.where(is_clean).drop("verdict").write.mode(mode).parquet(clean)

@@ -105,7 +105,21 @@ def nearest_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distance_lookup_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a compact index of exact shortest distances, and list its (city, hub, distance) labels."""
-    return DistanceIndex.store(hub_labels(link_graph(spark, sf_dir)), scratch_folder(spark, "index")).labels
+    return _stored_index(spark, sf_dir).labels
+
+
+TRIP_DISTANCES_SQL = f"""WITH RECURSIVE {SHORTEST}
+SELECT request_id, CASE WHEN origin = dest THEN 0 ELSE distance END AS distance
+FROM trip_requests LEFT JOIN shortest USING (origin, dest)"""
+
+
+def indexed_trip_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trip request's exact distance, without a leg limit, looked up in the stored index."""
+    return _stored_index(spark, sf_dir).lookup(trip_requests(spark, sf_dir)).select("request_id", "distance")
+
+
+def _stored_index(spark: SparkSession, sf_dir: str) -> DistanceIndex:
+    return DistanceIndex.store(hub_labels(link_graph(spark, sf_dir)), scratch_folder(spark, "index"))
 
 
 def _trunk_cities(spark: SparkSession, sf_dir: str, *tiers: int) -> DataFrame:

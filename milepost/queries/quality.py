@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators import quality
+from milepost.operators.edges import min_links, searchable_edges
 from milepost.plans import validation
-from milepost.queries.inputs import LEGS, LOOSE_FIELDS, number_sql, route_legs
+from milepost.queries.inputs import LEGS, LOOSE_FIELDS, SEARCHABLE, number_sql, route_legs
 from milepost.sources.tables import read_table
 from milepost.storage.scratch import scratch_folder
 
@@ -69,3 +70,17 @@ FROM cities QUALIFY count(*) OVER (PARTITION BY plain_name) > 1"""
 def city_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The names that split one city into several by case, padding, quotes or Unicode form."""
     return quality.city_spelling_variants(route_legs(spark, sf_dir))
+
+
+UNIFIED_LINKS_SQL = f"""WITH {LEGS}, variants AS ({SPELLING_VARIANTS_SQL}), renamed AS (
+    SELECT coalesce(a.preferred, origin) AS origin, coalesce(b.preferred, dest) AS dest, distance
+    FROM legs LEFT JOIN variants a ON a.city = origin LEFT JOIN variants b ON b.city = dest)
+SELECT least(origin, dest) AS city_a, greatest(origin, dest) AS city_b, min(distance) AS distance
+FROM (FROM renamed WHERE {SEARCHABLE}) GROUP BY ALL"""
+
+
+def unified_spelling_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The two-way links once every city goes by its preferred spelling, ready for a search."""
+    legs = route_legs(spark, sf_dir)
+    renamed = quality.unify_spellings(searchable_edges(legs), quality.city_spelling_variants(legs))
+    return min_links(searchable_edges(renamed))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.operators.edges import both_ways
 from milepost.queries.hops import hop_tables_sql
 from milepost.queries.inputs import LEGS, LENIENT_ROUTES, LINKS, WINNING_CHANGES, link_graph, route_legs, trip_requests
-from milepost.schemas import EDGE_SCHEMA, ENDS
+from milepost.schemas import EDGE, EDGE_SCHEMA, ENDS
 from milepost.sources.tables import read_table
 from milepost.storage.scratch import scratch_folder
 from milepost.streaming import distances, files, legs, links
@@ -34,7 +34,7 @@ FROM legs GROUP BY ALL"""
 def stream_min_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every link's least two-way distance current while leg reports stream in."""
     path = scratch_folder(spark, "links")
-    replay_rows(route_legs(spark, sf_dir), F.col("received_at"), partial(links.stream_min_links, path=path))
+    replay_rows(route_legs(spark, sf_dir), F.col("received_at"), partial(links.stream_min_links, path=path), EDGE)
     return links.min_link_table(spark, path).read()
 
 
@@ -101,5 +101,5 @@ def stream_three_hop_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the shortest distances within three legs current while legs stream in."""
     path = scratch_folder(spark, "three-hop")
     job = partial(distances.stream_three_hop_distances, path=path)
-    replay_rows(route_legs(spark, sf_dir), F.col("received_at"), job, deliveries=3)
+    replay_rows(route_legs(spark, sf_dir), F.col("received_at"), job, EDGE, deliveries=3)
     return both_ways(distances.three_hop_table(spark, path).read())

@@ -4,7 +4,7 @@ No step shuffles: each input split writes its own share of a file, so one huge f
 in one task. Folders are named by digest, because archived names need not be legal in a path.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.storage import folders
@@ -29,6 +29,8 @@ def with_archived_folder(routes: DataFrame, route_lines: DataFrame) -> DataFrame
     return digests.join(names, "digest").select(routes.columns)
 
 
-def archived_file() -> Column:
-    """A name, legal in any path, for the file that a row of the archive came from."""
-    return F.md5(F.concat(F.length("folder"), F.lit(":"), "folder", "file_name"))
+def unpack_files(route_lines: DataFrame, path: str) -> list[str]:
+    """Write each archived file under `path`, in as many parts as input splits hold it, and return the parts."""
+    digest = F.md5(F.concat(F.length("folder"), F.lit(":"), "folder", "file_name"))
+    route_lines.select("line", digest.alias("digest")).write.partitionBy("digest").text(path)
+    return folders.find(route_lines.sparkSession, f"{path}/digest=*/part-*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.distances import format_distance, is_finite
 from milepost.functions.lines import LENIENT, STRICT, Reading
-from milepost.operators.ordering import pair_key
+from milepost.operators.ordering import sort_partitions
 from milepost.schemas import EDGE, PAIR
 from milepost.sources.readers import accepted_routes, parse_lines, read_lines
 from milepost.storage import folders
@@ -40,7 +40,7 @@ class Layout:
         if self.grouped_by_origin:
             edges = edges.repartition("origin").sortWithinPartitions(EDGE)
         elif sort:
-            edges = edges.sortWithinPartitions(pair_key())
+            edges = sort_partitions(edges)
         writer = edges.select(self.line()).write.mode(mode)
         (writer.option("maxRecordsPerFile", 0) if self.grouped_by_origin else writer).text(path)
 
@@ -77,8 +77,7 @@ def write_pairs_csv(
 
 def _write_screened(layout: Layout, edges: DataFrame, path: str, quarantine: str | None, mode: str) -> None:
     """Rows that would not read back go to `quarantine`; without one they raise RejectedRowsError."""
-    if mode == "errorifexists":
-        folders.refuse_existing(edges.sparkSession, path)
+    folders.check_outputs(edges.sparkSession, [path, quarantine] if quarantine else [path], mode)
     readable = ~F.concat(*PAIR).rlike(SEPARATORS) & is_finite(F.col("distance"))
     fits = F.coalesce(readable, F.lit(False))
     rows = pin(edges.select(EDGE)).frame

@@ -1,14 +1,15 @@
 """Folder operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import permutations
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,6 +32,24 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} already exists")
 
 
+def check_outputs(spark: SparkSession, paths: Sequence[str], mode: str, inputs: Sequence[str] = ()) -> None:
+    """Raise, before any work is done, unless Spark may write to all `paths` in the save `mode`.
+
+    No folder may lie in another or in an input. "overwrite" is accepted only for folders that hold
+    nothing but the part files of an earlier run.
+    """
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError(f'mode must be "errorifexists" or "overwrite", not {mode!r}')
+    for inner, outer in permutations([f"{qualified(spark, path).rstrip('/')}/" for path in (*inputs, *paths)], 2):
+        if inner.startswith(outer):
+            raise ValueError(f"a job's folders must not overlap, but {inner} lies in {outer}")
+    if mode == "errorifexists":
+        refuse_existing(spark, *paths)
+    for path in paths:
+        if foreign := [name for name in list_names(spark, path) if not name.startswith("part-")]:
+            raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output to be replaced")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder holds none."""
     files, location = locate(spark, path)
@@ -40,6 +59,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    files, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     files, location = locate(spark, path)

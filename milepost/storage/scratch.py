@@ -79,6 +79,13 @@ def pin(frame: DataFrame, **metrics: Column) -> Measured:
     return _measured(observed.checkpoint(), observation)
 
 
+def write_measured(frame: DataFrame, path: str, **metrics: Column) -> Measured:
+    """Write `frame` to a new Parquet table and read it back. `metrics` are aggregates taken on the way."""
+    observed, observation = _observe(frame, metrics)
+    observed.write.parquet(path)
+    return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
+
+
 def measure(stored: DataFrame) -> Measured:
     """Measure rows that are durable and cheap to read already, without copying them."""
     rows, size = stored.agg(F.count("*"), F.sum(row_bytes(stored))).first()
@@ -105,9 +112,7 @@ class LoopTables:
     def save(self, frame: DataFrame, **metrics: Column) -> Measured:
         """Write `frame` to a new table. `metrics` are aggregates taken on the way."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        observed, observation = _observe(frame, metrics)
-        observed.write.parquet(path)
-        table = _measured(self._spark.read.schema(frame.schema).parquet(path), observation)
+        table = write_measured(frame, path, **metrics)
         self._written.append((table, path))
         return table
 

@@ -5,24 +5,26 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.schemas import empty_frame
 from milepost.storage import folders
+from milepost.storage.scratch import Measured, row_bytes, write_measured
 
-# A merge writes only the rows that change. Beyond this many, they are folded into a new base.
-MAX_PATCHES = 8
+# A merge writes only the rows that change. Beyond this many layers, they are folded into one.
+MAX_LAYERS = 8
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up the table at one moment."""
+    """The table at one moment: its layers, oldest first, and the size of the keys that they overwrite."""
 
     number: int = 0
     batch: int | None = None
-    base: str | None = None
-    patches: list[str] = field(default_factory=list)
+    layers: list[str] = field(default_factory=list)
+    overwritten_rows: int = 0
+    overwritten_bytes: int = 0
 
 
 class StoredTable:
@@ -53,63 +55,71 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at `version`."""
-        state = self._head if version is None else self._load(version)
-        return self._rows(state.base, state.patches) if state.base else self._empty
+        return self._rows(self._head if version is None else self._load(version))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self._commit(None, self._write(rows.select(self._empty.columns)), [])
+        if not self.has_applied(batch):
+            layer = self._new_layer()
+            rows.select(self._empty.columns).write.parquet(self._folder(layer))
+            self._commit(self._next(batch, [layer]))
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Insert or update one row per key. An optional boolean column `deleted` removes the key."""
+        """Insert or update one row per key.
+
+        Two boolean columns are optional. `deleted` removes the row's key. `inserted` promises that
+        the key is not in the table, which spares every later read from looking for it.
+        """
         if self.has_applied(batch):
             return
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        changes = changes.select(*self._empty.columns, deleted.alias("deleted"))
-        if self._head.base is None:
-            base, patches = self._write(changes.where(~F.col("deleted")).drop("deleted")), []
-        else:
-            base, patches = self._head.base, [*self._head.patches, self._write(changes)]
-        if len(patches) > MAX_PATCHES:
-            base, patches = self._write(self._rows(base, patches)), []
-        self._commit(batch, base, patches)
+        flags = {name: F.lit(False) for name in ("deleted", "inserted") if name not in changes.columns}
+        changes, head = changes.withColumns(flags).select(*self._empty.columns, "deleted", "inserted"), self._head
+        if not head.layers:
+            return self.replace(changes.where(~F.col("deleted")), batch)
+        layer, overwrites = self._new_layer(), ~F.col("inserted")
+        key_bytes = F.sum(F.when(overwrites, row_bytes(changes.select(self._key))))
+        sizes = write_measured(changes, self._folder(layer), keys=F.count_if(overwrites), key_bytes=key_bytes).metrics
+        overwritten = head.overwritten_rows + sizes["keys"], head.overwritten_bytes + (sizes["key_bytes"] or 0)
+        merged = self._next(batch, [*head.layers, layer], *overwritten)
+        if len(merged.layers) > MAX_LAYERS:
+            return self.replace(self._rows(merged), batch)
+        self._commit(merged)
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or failed changes need, for a retention job to remove."""
-        live = {self._head.base, *self._head.patches}
-        names = folders.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in live]
-
-    def _rows(self, base: str, patches: list[str]) -> DataFrame:
-        rows = self._scan(base, self._schema)
-        if not patches:
-            return rows
-        dated = [
-            self._scan(name, f"{self._schema}, deleted boolean").withColumn("age", F.lit(age))
-            for age, name in enumerate(reversed(patches))
+        layers = folders.list_names(self.spark, f"{self.path}/data")
+        return [self._folder(layer) for layer in layers if layer not in self._head.layers]
+
+    def _rows(self, version: Version) -> DataFrame:
+        """The rows of all layers, less those whose key a later layer updates or deletes."""
+        reader = self.spark.read.schema(f"{self._schema}, deleted boolean, inserted boolean")
+        layers = [
+            reader.parquet(self._folder(layer)).withColumn("layer", F.lit(number))
+            for number, layer in enumerate(version.layers)
         ]
-        changes = reduce(DataFrame.unionByName, dated)
-        if len(patches) > 1:
-            newest = F.row_number().over(Window.partitionBy(self._key).orderBy("age"))
-            changes = changes.withColumn("age", newest).where(F.col("age") == 1)
-        written = changes.where(~F.col("deleted")).select(rows.columns)
-        return written.unionByName(rows.join(changes.select(self._key), self._key, "left_anti"))
-
-    def _scan(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/data/{name}")
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
-        return name
-
-    def _commit(self, batch: int | None, base: str, patches: list[str]) -> None:
-        head = Version(self.version + 1, self._head.batch if batch is None else batch, base, patches)
-        text = json.dumps(asdict(head))
-        folders.publish(
-            self.spark, self._version_file(head.number), lambda draft: folders.write_note(self.spark, draft, text)
-        )
-        self._head = head
+        if not layers:
+            return self._empty
+        rows = reduce(DataFrame.unionByName, layers).where(~F.col("deleted").eqNullSafe(True))
+        if version.overwritten_rows:
+            later = reduce(DataFrame.unionByName, layers[1:]).where(~F.col("inserted"))
+            last = later.groupBy(self._key).agg(F.max("layer").alias("last_layer"))
+            lookup = Measured(last, version.overwritten_rows, version.overwritten_bytes).lookup()
+            rows = rows.join(lookup, self._key, "left").where(F.col("layer") >= F.coalesce("last_layer", "layer"))
+        return rows.select(self._empty.columns)
+
+    def _new_layer(self) -> str:
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex}"
+
+    def _folder(self, layer: str) -> str:
+        return f"{self.path}/data/{layer}"
+
+    def _next(self, batch: int | None, layers: list[str], *overwritten: int) -> Version:
+        return Version(self.version + 1, self._head.batch if batch is None else batch, layers, *overwritten)
+
+    def _commit(self, version: Version) -> None:
+        text, file = json.dumps(asdict(version)), self._version_file(version.number)
+        folders.publish(self.spark, file, lambda draft: folders.write_note(self.spark, draft, text))
+        self._head = version
 
     def _load(self, number: int) -> Version:
         if number == 0:

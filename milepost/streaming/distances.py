@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.graph.route_graph import RouteGraph
-from milepost.operators.edges import both_ways, min_links, searchable_edges
-from milepost.operators.hops import three_legs_through
+from milepost.operators.edges import LINK_NAMES, both_ways, min_links, searchable_edges
+from milepost.operators.hops import three_legs_through, walks_up_to
 from milepost.operators.itineraries import trip_quotes
 from milepost.schemas import ENDS, LINK, LINK_SCHEMA
 from milepost.storage.scratch import pin
@@ -15,6 +15,9 @@ from milepost.streaming.sinks import StreamRun, append_batch
 
 QUOTE_SCHEMA = "request_id bigint, leg_limit int, distance double"
 
+# When a batch changes more than this share of the links, starting over is cheaper than patching.
+REBUILD_SHARE = 0.1
+
 
 def stream_trip_quotes(
     trips: DataFrame, run: StreamRun, graph: RouteGraph, path: str, max_legs: int = 3
@@ -38,15 +41,21 @@ def stream_three_hop_distances(legs: DataFrame, run: StreamRun, path: str) -> li
     known_links = StoredTable(legs.sparkSession, f"{path}/links", LINK_SCHEMA, ENDS)
     is_news = F.isnull("stored") | (F.col("distance") < F.col("stored"))
 
+    def news(compared: DataFrame) -> DataFrame:
+        return compared.where(is_news).withColumn("inserted", F.isnull("stored"))
+
     def update(arrivals: DataFrame, batch: int) -> None:
         both = min_links(arrivals).join(known_links.read().toDF(*ENDS, "stored"), ENDS, "full")
         links = pin(both.withColumn("distance", F.least("distance", "stored")), news=F.count_if(is_news))
         if not links.metrics["news"]:
             return
-        news = links.frame.where(is_news).select(LINK)
-        offers = three_legs_through(both_ways(news), links.view(both_ways(links.frame.select(LINK)), growth=2))
-        stored = distances.read().toDF(*ENDS, "stored")
-        distances.merge(offers.join(stored, ENDS, "left").where(is_news), batch)
-        known_links.merge(news, batch)
+        every_leg = links.view(both_ways(links.frame.select(LINK)), growth=2)
+        if links.metrics["news"] > REBUILD_SHARE * links.rows:
+            rebuilt = walks_up_to(every_leg, 3).where(F.col("origin") < F.col("dest"))
+            distances.replace(rebuilt.withColumnsRenamed(LINK_NAMES), batch)
+        else:
+            offers = three_legs_through(both_ways(news(links.frame).select(LINK)), every_leg)
+            distances.merge(news(offers.join(distances.read().toDF(*ENDS, "stored"), ENDS, "left")), batch)
+        known_links.merge(news(links.frame), batch)
 
     return [run.each_batch(searchable_edges(legs), update)]

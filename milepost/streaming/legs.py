@@ -13,12 +13,11 @@ from milepost.operators.edges import least_distance, usable_edges
 from milepost.operators.ordering import first_rows
 from milepost.schemas import EDGE_SCHEMA, PAIR
 from milepost.sources.tables import TABLE_SCHEMAS
-from milepost.storage.scratch import pin
 from milepost.storage.stored_table import StoredTable
 from milepost.streaming.sinks import StreamRun, append_batch, read_appended
 
 DAY_AND_PAIR = ["travel_day", *PAIR]
-SIGHTING_SCHEMA = "travel_day date, origin string, dest string, leg_id bigint, batch bigint"
+SIGHTING_SCHEMA = f"travel_day date, {EDGE_SCHEMA}, leg_id bigint, batch bigint"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -30,13 +29,17 @@ def latest_leg_table(spark: SparkSession, path: str) -> StoredTable:
 def stream_latest_legs(legs: DataFrame, run: StreamRun, path: str) -> list[StreamingQuery]:
     """Keep the most recently received version of each leg. Ties go to the least values, nulls last."""
     table = latest_leg_table(legs.sparkSession, path)
-    ties = [F.asc_nulls_last(name) for name in ("distance", "origin", "dest", "travelled_at")]
-    precedence = [F.desc("received_at"), *ties, "is_new"]
+    ties = [part for name in ("distance", "origin", "dest", "travelled_at") for part in (F.isnull(name), F.col(name))]
+    precedence = [-F.unix_micros("received_at"), *ties]
 
     def upsert(arrivals: DataFrame, batch: int) -> None:
-        rivals = table.read().join(arrivals.select("leg_id"), "leg_id", "left_semi")
-        versions = arrivals.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
-        table.merge(first_rows(versions, ["leg_id"], precedence, 1).where("is_new"), batch)
+        lowest, highest = arrivals.agg(F.min("leg_id"), F.max("leg_id")).first()
+        rivals = table.read().where(F.col("leg_id").between(lowest, highest))
+        offers = first_rows(arrivals, ["leg_id"], precedence, 1).join(
+            rivals.select("leg_id", F.struct(precedence).alias("stored")), "leg_id", "left"
+        )
+        winners = offers.where(F.isnull("stored") | (F.struct(precedence) < F.col("stored")))
+        table.merge(winners.withColumn("inserted", F.isnull("stored")), batch)
 
     return [run.each_batch(legs, upsert)]
 
@@ -55,24 +58,27 @@ def stream_daily_min_links(
     judged per row, not by a watermark: one report dated in the future would push a watermark ahead
     and have punctual reports dropped, and the last days would never be written.
     """
-    table, counted_path = daily_link_table(legs.sparkSession, path), f"{run.checkpoint}/counted"
+    table, sightings_path = daily_link_table(legs.sparkSession, path), f"{run.checkpoint}/sightings"
     is_late = F.unix_micros("received_at") - F.unix_micros("travelled_at") > hours_allowed * MICROS_PER_HOUR
     sighting = [*DAY_AND_PAIR, "leg_id"]
 
     def tally(arrivals: DataFrame, batch: int) -> None:
         append_batch(arrivals.where(is_late), late_path, batch)
         punctual = arrivals.where(~is_late).withColumn("travel_day", utc_day(F.col("travelled_at")))
-        sightings = pin(punctual.groupBy(sighting).agg(least_distance()), first_day=F.min(F.unix_date("travel_day")))
-        is_recent = F.col("travel_day") >= F.date_from_unix_date(F.lit(sightings.metrics["first_day"]))
-        counted = read_appended(arrivals.sparkSession, counted_path, SIGHTING_SCHEMA)
-        marked = sightings.frame.join(counted.where(is_recent & (F.col("batch") < batch)), sighting, "left")
+        append_batch(punctual.groupBy(sighting).agg(least_distance()), sightings_path, batch)
+        sightings = read_appended(arrivals.sparkSession, sightings_path, SIGHTING_SCHEMA)
+        current = sightings.where(F.col("batch") == batch).drop("batch")
+        first_day = current.agg(F.unix_date(F.min("travel_day"))).first()[0]
+        is_recent = F.col("travel_day") >= F.date_from_unix_date(F.lit(first_day))
+        earlier = sightings.where(is_recent & (F.col("batch") < batch)).drop("distance")
+        marked = current.join(earlier, sighting, "left")
         added = marked.groupBy(DAY_AND_PAIR).agg(least_distance(), F.count_if(F.isnull("batch")).alias("legs"))
         stored = table.read().where(is_recent).toDF(*DAY_AND_PAIR, "stored_distance", "stored_legs")
         totals = {
             "distance": F.least("distance", "stored_distance"),
             "legs": F.col("legs") + F.coalesce("stored_legs", F.lit(0)),
+            "inserted": F.isnull("stored_legs"),
         }
-        append_batch(sightings.frame.select(sighting), counted_path, batch)
         table.merge(added.join(stored, DAY_AND_PAIR, "left").withColumns(totals), batch)
 
     return [run.each_batch(usable_edges(legs).dropna(subset="travelled_at"), tally)]

@@ -6,11 +6,11 @@ has caught up, so every delivery after the first resumes it from its checkpoint.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.sources.archive import archived_file
+from milepost.sources.archive import unpack_files
 from milepost.storage import folders
 from milepost.storage.scratch import scratch_folder
 from milepost.streaming.sinks import StreamRun, await_all
@@ -22,31 +22,29 @@ def replay_rows(
     rows: DataFrame,
     arrival: Column,
     start: Callable[[DataFrame, StreamRun], list[StreamingQuery]],
+    columns: list[str] | None = None,
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Stream `rows` through the job that `start` starts, in equal ranges of the non-null `arrival`."""
-    spark, moment = rows.sparkSession, arrival.cast("double")
+    """Stream the `columns` of `rows` through the job that `start` starts, in equal ranges of the non-null `arrival`."""
+    spark, moment, columns = rows.sparkSession, arrival.cast("double"), columns or rows.columns
     work = scratch_folder(spark, "replay")
     first, last = rows.agg(F.min(moment), F.max(moment)).first()
     delivery = F.least(F.width_bucket(moment, F.lit(first), F.lit(last), F.lit(deliveries)), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{work}/waiting")
-    inbox = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(spark, work, lambda folder, run: start(inbox.parquet(folder), run))
+    for number in range(1, deliveries + 1):
+        landing = rows.where(delivery == number).select(columns)
+        landing.write.mode("append").parquet(f"{work}/inbox")
+        await_all(start(spark.readStream.schema(landing.schema).parquet(f"{work}/inbox"), StreamRun(f"{work}/log")))
 
 
 def replay_files(
     route_lines: DataFrame, start: Callable[[str, StreamRun], list[StreamingQuery]], deliveries: int = DELIVERIES
 ) -> None:
     """Let the text files archived in `route_lines` land in the folder that the job is started on."""
-    work = scratch_folder(route_lines.sparkSession, "replay")
-    files = route_lines.select("line", archived_file().alias("file"))
-    delivery = F.pmod(F.hash("file"), F.lit(deliveries))
-    files.withColumn("delivery", delivery).write.partitionBy("delivery", "file").text(f"{work}/waiting")
-    _deliver(route_lines.sparkSession, work, start)
-
-
-def _deliver(spark: SparkSession, work: str, start: Callable[[str, StreamRun], list[StreamingQuery]]) -> None:
+    spark = route_lines.sparkSession
+    work = scratch_folder(spark, "replay")
+    files = list(enumerate(unpack_files(route_lines, f"{work}/waiting")))
     folders.make_folder(spark, f"{work}/inbox")
-    for name in sorted(folders.list_names(spark, f"{work}/waiting"), key=lambda name: int(name.partition("=")[2])):
-        folders.move(spark, f"{work}/waiting/{name}", f"{work}/inbox/{name}")
-        await_all(start(f"{work}/inbox", StreamRun(f"{work}/checkpoint")))
+    for delivery in range(deliveries):
+        for number, file in files[delivery::deliveries]:
+            folders.move(spark, file, f"{work}/inbox/routes-{number}.txt")
+        await_all(start(f"{work}/inbox", StreamRun(f"{work}/log")))

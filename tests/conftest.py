@@ -12,7 +12,7 @@ from milepost.session import build_session
 # city with three neighbours is salted. The smallest networks still take the in-task path.
 STRATEGIES = {
     "copied": {},
-    "by_network": {limits.BROADCAST_BYTES: 8000},
+    "by_network": {limits.BROADCAST_BYTES: 2000},
     "joins": {limits.BROADCAST_BYTES: 1, limits.TASK_BYTES: 400, limits.HOT_KEY_ROWS: 2},
 }
 

@@ -124,8 +124,11 @@ def same_rows(result, expected):
 
 def keyed(result, key_columns=2):
     """The rows by their first columns, which must be unique. Lone keys and values are unwrapped."""
-    rows = result.collect()
-    unwrap = lambda values: values[0] if len(values) == 1 else tuple(values)
+
+    def unwrap(values):
+        return values[0] if len(values) == 1 else tuple(values)
+
+    rows = result if isinstance(result, list) else result.collect()
     found = {unwrap(row[:key_columns]): unwrap(row[key_columns:]) for row in rows}
     assert len(found) == len(rows)
     return found

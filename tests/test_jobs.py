@@ -84,6 +84,9 @@ def test_a_job_that_cannot_run_writes_nothing(spark, tmp_path, paths, job):
     (tmp_path / "out").mkdir()
     with pytest.raises(FileExistsError):
         job(spark, *paths)
+    (tmp_path / "out/notes.txt").write_text("not written by a job")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        job(spark, *paths, options=JobOptions(mode="overwrite"))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "out"]
 
 

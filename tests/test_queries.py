@@ -3,6 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import duckdb
@@ -66,6 +67,7 @@ STATED_IN_SQL = [
     (quality.route_line_audit, quality.LINE_AUDIT_SQL),
     (quality.conflicting_distances, quality.CONFLICTING_DISTANCES_SQL),
     (quality.city_spelling_variants, quality.SPELLING_VARIANTS_SQL),
+    (quality.unified_spelling_links, quality.UNIFIED_LINKS_SQL),
     (distances.directed_all_pairs_distances, distances.ONE_WAY_DISTANCES_SQL),
     (distances.hub_transfer_distances, distances.DISTANCES_VIA_HUBS_SQL),
     (distances.hub_distances, distances.DISTANCES_FROM_HUBS_SQL),
@@ -74,6 +76,7 @@ STATED_IN_SQL = [
     (distances.minimum_range, distances.RANGE_NEEDED_SQL),
     (distances.nearest_depot, distances.NEAREST_DEPOT_SQL),
     (distances.nearest_cities, distances.FIVE_NEAREST_CITIES_SQL),
+    (distances.indexed_trip_distances, distances.TRIP_DISTANCES_SQL),
     (itineraries.leg_distance_tradeoffs, itineraries.LEG_TRADEOFFS_SQL),
     (itineraries.hop_limit_coverage, itineraries.LEG_LIMIT_COVERAGE_SQL),
     (itineraries.alternative_itineraries, itineraries.THREE_BEST_ITINERARIES_SQL),
@@ -100,12 +103,35 @@ STATED_IN_SQL = [
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "empty"])
-def folder(request, spark, data_root, tmp_path_factory):
+def folder(request, data_root, tmp_path_factory):
     if request.param.startswith("sf"):
         return f"{data_root}/{request.param}"
     return write_tables(tmp_path_factory.mktemp("tables"), odd_tables() if request.param == "odd" else {})
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, folder):
+    """The selected queries, started side by side: each is too small to keep Spark busy alone."""
+
+    def run(query):
+        rows = query(spark, folder).toArrow()
+        return rows.column_names, list(zip(*[column.to_pylist() for column in rows.columns]))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in dict.fromkeys(params["query"] for params in selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(runs, query):
+    return runs[query].result()[1]
+
+
+def of(query):
+    return pytest.mark.parametrize("query", [query], ids=["rows"])
+
+
 def table(folder, name, *columns):
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pylist()]
 
@@ -139,55 +165,62 @@ def comparable(value):
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL])
-def test_query_matches_its_sql(spark, folder, query, sql):
+def test_query_matches_its_sql(runs, folder, query, sql):
     database = duckdb.connect()
     for name in TABLE_SCHEMAS:
         database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     expected = database.execute(sql)
-    result = query(spark, folder).toArrow()
-    assert result.column_names == [column[0] for column in expected.description]
-    rows = zip(*[column.to_pylist() for column in result.columns])
+    columns, rows = runs[query].result()
+    assert columns == [column[0] for column in expected.description]
     assert Counter(map(comparable, rows)) == Counter(map(comparable, expected.fetchall()))
 
 
-def test_next_hop_table(spark, folder, links):
-    expectations.check_routing_table(itineraries.next_hop_table(spark, folder), links)
+@of(itineraries.next_hop_table)
+def test_next_hop_table(result, links):
+    expectations.check_routing_table(result, links)
 
 
-def test_trip_itineraries(spark, folder, links, trips):
-    expectations.check_itineraries(itineraries.trip_itineraries(spark, folder), links, trips)
+@of(itineraries.trip_itineraries)
+def test_trip_itineraries(result, links, trips):
+    expectations.check_itineraries(result, links, trips)
 
 
-def test_distance_lookup_index(spark, folder, links):
-    assert expectations.check_exact_labels(distances.distance_lookup_index(spark, folder), links) < 10
+@of(distances.distance_lookup_index)
+def test_distance_lookup_index(result, links):
+    assert expectations.check_exact_labels(result, links) < 10
 
 
-def test_critical_links(spark, folder, links):
-    assert keyed(structure.critical_links(spark, folder)) == brute_force.bridges(links)
+@of(structure.critical_links)
+def test_critical_links(result, links):
+    assert keyed(result) == brute_force.bridges(links)
 
 
-def test_sparse_route_network(spark, folder, links):
-    expectations.check_thinned_links(structure.sparse_route_network(spark, folder), links)
+@of(structure.sparse_route_network)
+def test_sparse_route_network(result, links):
+    expectations.check_thinned_links(result, links)
 
 
-def test_city_betweenness(spark, folder, positive_links):
+@of(structure.city_betweenness)
+def test_city_betweenness(result, positive_links):
     pairs = [(a, b) for a, b in brute_force.shortest(positive_links) if a < b]
     through, _ = brute_force.traffic(positive_links, pairs)
-    assert keyed(structure.city_betweenness(spark, folder), 1) == approx(through)
+    assert keyed(result, 1) == approx(through)
 
 
-def test_link_load(spark, folder, positive_links, trips):
+@of(structure.link_load)
+def test_link_load(result, positive_links, trips):
     _, load = brute_force.traffic(positive_links, [trip[1:3] for trip in trips])
-    found = keyed(structure.link_load(spark, folder), 3)
+    found = keyed(result, 3)
     assert found == approx({(*pair, positive_links[pair]): count for pair, count in load.items()})
 
 
-def test_approx_leg_distance_quantiles(spark, folder, legs):
+@of(estimates.approx_leg_distance_quantiles)
+def test_approx_leg_distance_quantiles(result, legs):
     lengths = defaultdict(list)
     for origin, dest, distance in legs:
         if None not in (origin, dest, distance) and math.isfinite(distance):
             lengths[origin].append(distance)
-    found = keyed(estimates.approx_leg_distance_quantiles(spark, folder), 1)
+    found = keyed(result, 1)
     assert found.keys() == lengths.keys()
     for origin, (reports, *quantiles) in found.items():
         assert reports == len(lengths[origin]) and quantiles == sorted(quantiles)
@@ -195,43 +228,50 @@ def test_approx_leg_distance_quantiles(spark, folder, legs):
             assert value in lengths[origin] and expectations.is_quantile(sorted(lengths[origin]), value, level, 0.01)
 
 
-def test_approx_busiest_links(spark, folder, legs):
-    expectations.check_busiest_pairs(estimates.approx_busiest_links(spark, folder), legs)
+@of(estimates.approx_busiest_links)
+def test_approx_busiest_links(result, legs):
+    expectations.check_busiest_pairs(result, legs)
 
 
-def test_approx_network_size(spark, folder):
+@of(estimates.approx_network_size)
+def test_approx_network_size(result, folder):
     pairs = defaultdict(set, all=set())
     for origin, dest, travelled_at in table(folder, "route_legs", "origin", "dest", "travelled_at"):
         if None not in (origin, dest):
             for period in ["all", f"{travelled_at:%Y-%m}"] if travelled_at else ["all"]:
                 pairs[period].add(frozenset((origin, dest)))
-    found = keyed(estimates.approx_network_size(spark, folder), 1)
+    found = keyed(result, 1)
     assert found.keys() == pairs.keys()
     for period, seen in pairs.items():
         assert found[period] == approx((len(brute_force.cities(seen)), len(seen)), rel=0.05, abs=2)
 
 
-def test_approx_reach_counts(spark, folder, links):
-    expectations.check_reach_counts(estimates.approx_reach_counts(spark, folder), links)
+@of(estimates.approx_reach_counts)
+def test_approx_reach_counts(result, links):
+    expectations.check_reach_counts(result, links)
 
 
-def test_approx_city_closeness(spark, folder, links):
-    expectations.check_mean_distances(estimates.approx_city_closeness(spark, folder), links)
+@of(estimates.approx_city_closeness)
+def test_approx_city_closeness(result, links):
+    expectations.check_mean_distances(result, links)
 
 
-def test_approx_pair_distance_quantiles(spark, folder, links):
-    expectations.check_pair_quantiles(estimates.approx_pair_distance_quantiles(spark, folder), links)
+@of(estimates.approx_pair_distance_quantiles)
+def test_approx_pair_distance_quantiles(result, links):
+    expectations.check_pair_quantiles(result, links)
 
 
-def test_approx_trip_distances(spark, folder, links, trips):
-    expectations.check_trip_estimates(estimates.approx_trip_distances(spark, folder), links, trips)
+@of(estimates.approx_trip_distances)
+def test_approx_trip_distances(result, links, trips):
+    expectations.check_trip_estimates(result, links, trips)
 
 
-def test_learned_distance_estimates(spark, folder, links, trips):
+@of(estimates.learned_distance_estimates)
+def test_learned_distance_estimates(result, links, trips):
     shortest = brute_force.shortest(links)
     requests = [((min(a, b), max(a, b)), moment) for _, a, b, _, moment in trips if (a, b) in shortest]
     past = {pair for pair, moment in requests if moment and moment < estimates.REQUESTS_KNOWN_BEFORE}
-    found = keyed(estimates.learned_distance_estimates(spark, folder))
+    found = keyed(result)
     unseen = {pair: shortest[pair] for pair, _ in requests if pair not in past}
     assert {pair: actual for pair, (actual, _) in found.items()} == approx(unseen)
     assert all(0 <= predicted < math.inf for _, predicted in found.values())
@@ -239,7 +279,8 @@ def test_learned_distance_estimates(spark, folder, links, trips):
     assert len(errors) < 30 or statistics.median(errors) <= 0.15
 
 
-def test_learned_missing_distances(spark, folder):
+@of(estimates.learned_missing_distances)
+def test_learned_missing_distances(result, folder):
     actual, known = {}, {}
     for a, b, distance, received_at in table(folder, "route_legs", "origin", "dest", "distance", "received_at"):
         if None not in (a, b) and a != b:
@@ -248,7 +289,7 @@ def test_learned_missing_distances(spark, folder):
             if distance is not None and 0 < distance < math.inf:
                 for lengths in [actual, known] if received_at < estimates.LENGTHS_KNOWN_BEFORE else [actual]:
                     lengths[pair] = min(distance, lengths.get(pair) or math.inf)
-    found = keyed(estimates.learned_missing_distances(spark, folder))
+    found = keyed(result)
     assert {pair: value for pair, (value, _) in found.items()} == {p: v for p, v in actual.items() if p not in known}
     assert all(0 < predicted < math.inf for _, predicted in found.values())
     judged = [(value, predicted) for value, predicted in found.values() if value]
@@ -257,11 +298,13 @@ def test_learned_missing_distances(spark, folder):
         assert sum(abs(math.log(p / v)) for v, p in judged) < 0.8 * sum(abs(math.log(median / v)) for v, _ in judged)
 
 
-def test_learned_buckets(spark, folder, links):
+@of(estimates.learned_buckets)
+def test_learned_buckets(result, links):
     # Eight buckets of a handful of cities are too small to hold half of the links.
     least_inside = 0.5 if len(brute_force.cities(links)) > 50 else 0
-    expectations.check_buckets(estimates.learned_buckets(spark, folder), links, least_inside)
+    expectations.check_buckets(result, links, least_inside)
 
 
-def test_place_depots(spark, folder, links):
-    expectations.check_sites(estimates.place_depots(spark, folder), links)
+@of(estimates.place_depots)
+def test_place_depots(result, links):
+    expectations.check_sites(result, links)

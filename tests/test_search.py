@@ -8,10 +8,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pytest import approx
 
+from milepost import limits
 from milepost.graph import arrays
 from milepost.operators import buckets, centrality, distances, itineraries, nearest, scenarios, thinning
 from milepost.operators.distance_index import DistanceIndex, hub_labels
 from tests import brute_force, expectations
+from tests.conftest import settings
 from tests.samples import CHAIN, NEAR_TIES, ODD, frame, graph_of, keyed, mesh, odd_tables, random_edges, same_rows
 
 LINKS = brute_force.links(ODD)
@@ -186,3 +188,26 @@ def test_index_answers_any_pair_exactly(spark, tmp_path, small_and_large):
 
 def test_index_of_a_mesh_is_far_smaller_than_its_pairs(spark):
     assert expectations.check_exact_labels(hub_labels(graph_of(spark, mesh(20))), brute_force.links(mesh(20))) < 60
+
+
+HUBS = ODD + mesh(5) + [(hub, edge[1], 150.0) for hub, step in (("north", 4), ("south", 7)) for edge in mesh(5)[::step]]
+
+
+def test_answers_stay_exact_when_giant_hubs_are_split_off(spark, tmp_path):
+    links, shortest = brute_force.links(HUBS), brute_force.shortest(brute_force.links(HUBS))
+    trips = TRIPS + [(1000 + number, *pair, [None, 2, 3][number % 3]) for number, pair in enumerate(shortest)]
+    with settings(spark, {limits.GIANT_HUB_LINKS: 7}):
+        graph = graph_of(spark, HUBS)
+        assert "north" in graph.hub_split.hubs
+    expectations.check_itineraries(itineraries.trip_itineraries(graph, frame(spark, trips, "trip_requests")), links, trips)
+    beaten = {(a, b): (miles, shortest[a, b]) for (a, b), miles in links.items() if a < b and shortest[a, b] < miles}
+    assert keyed(distances.redundant_links(graph)) == beaten
+    index = DistanceIndex.store(hub_labels(graph), str(tmp_path / "index"))
+    assert keyed(index.lookup(frame(spark, shortest, "origin string, dest string"))) == shortest
+    expectations.check_thinned_links(thinning.sparse_route_network(graph), links)
+
+
+def test_a_bounded_search_skips_only_a_hubs_long_links(spark):
+    star = [("hub", f"leaf{number}", number / 10) for number in range(100)]
+    expected = {pair: total for pair, total in brute_force.shortest(brute_force.links(star)).items() if total < 6.05}
+    assert keyed(distances.cities_within_radius(graph_of(spark, star), 6.0)) == expected

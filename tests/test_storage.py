@@ -24,7 +24,7 @@ def changes(spark, **values):
 
 
 def test_merges_insert_update_and_delete_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PATCHES", 2)
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", 3)
     steps = [{"a": 1, "b": 1, "z": None}, {"a": 2, "c": 2}, {"a": None, "b": 3}, {"c": None}, {"a": 5}, {}]
     states = [{}]
     for step in steps:

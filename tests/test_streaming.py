@@ -107,7 +107,8 @@ def test_each_request_is_quoted_once(spark, tmp_path, deliver):
 
 def test_three_leg_distances_are_right_after_every_batch(spark, tmp_path, deliver):
     job, so_far = partial(distances.stream_three_hop_distances, path=str(tmp_path / "hops")), []
-    for edges, crash_after in ((ODD[::2], None), (ODD[1::2], 1), ([("hub", "Zürich", 1.0), ("m4", "x", 1.0)], 2)):
+    single_links = ([("hub", "Zürich", 1.0)], 1), ([("m3", "x", 1.0)], 2)
+    for edges, crash_after in ((ODD[::2], None), (ODD[1::2], 1), *single_links):
         deliver(job, "route_legs", [leg(0, *edge) for edge in edges], crash_after)
         so_far += edges
         expected = brute_force.without_self_pairs(brute_force.within(brute_force.links(so_far), 3))
