@@ -1,10 +1,12 @@
 """Predicting the length of links that have been reported, but never with a usable distance."""
 
+import json
 import math
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.distances import is_finite
@@ -12,43 +14,65 @@ from milepost.graph.route_graph import RouteGraph
 from milepost.operators.edges import LINK_NAMES, between_different_cities, link_ends
 from milepost.operators.itineraries import simple_routes
 from milepost.schemas import ENDS, LINK, PAIR
+from milepost.storage import folders
 from milepost.storage.scratch import Measured, pin
 
-MODEL_SCHEMA = "intercept double, weights array<double>, shortest double, longest double"
-
-# Known lengths are clipped to these quantiles, so that placeholders cannot steer the fit.
-CLIP_QUANTILES = (0.01, 0.99)
+# Known lengths are clipped to the outer two of these quantiles, so that placeholders cannot steer the fit.
+QUANTILES = [0.01, 0.5, 0.99]
 REGULARISATION = 0.01
 
 
+@dataclass(frozen=True)
+class LengthModel:
+    """A linear model of the logarithm of a link's length, and the known lengths that it was scaled to."""
+
+    shortest: float
+    median: float
+    longest: float
+    intercept: float
+    weights: list[float]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        folders.write_note(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LengthModel":
+        """Read a saved model."""
+        return cls(**json.loads(folders.read_note(spark, path)))
+
+    def predict(self, features: Column) -> Column:
+        """The length for an array of features, within the range of the known lengths."""
+        score = sum((features[index] * weight for index, weight in enumerate(self.weights)), F.lit(self.intercept))
+        return _clip(F.exp(score), self.shortest, self.longest)
+
+
 def learned_missing_distances(legs: DataFrame, is_known: Column, path: str) -> DataFrame:
     """(city_a, city_b, actual, predicted) for pairs that have no positive distance in a row that `is_known`.
 
-    A ridge regression predicts the logarithm of a link's length from the known links around it, and
-    is stored at `path`. `actual` is the least distance in any row; it is reported, never learned from.
+    A ridge regression learns a link's length from the known links around it, and is stored at `path`.
+    `actual` is the least distance in any row; it is reported, never learned from.
     """
     length = F.when(is_finite(F.col("distance")) & (F.col("distance") > 0), F.col("distance"))
     reported = legs.where(between_different_cities()).groupBy(link_ends())
     pairs = pin(reported.agg(F.min(length).alias("actual"), F.min(F.when(is_known, length)).alias("known")))
-    low, high = CLIP_QUANTILES
-    shortest, median, longest = pairs.frame.approxQuantile("known", [low, 0.5, high], 0.001) or [1.0] * 3
+    shortest, median, longest = pairs.frame.approxQuantile("known", QUANTILES, 0.001) or [1.0] * 3
     clipped = F.when(F.col("known").isNotNull(), _clip(F.col("known"), shortest, longest))
     examples = pin(_with_features(pairs.view(pairs.frame.withColumn("known", clipped)), median)).frame
 
-    intercept, weights = math.log(median), []
-    if shortest < longest:
-        training = examples.dropna(subset="known").select(array_to_vector("features"), F.log("known"))
-        fitted = LinearRegression(regParam=REGULARISATION, solver="normal").fit(training.toDF("features", "label"))
-        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-    values = [F.lit(intercept), F.lit(weights).cast("array<double>"), F.lit(shortest), F.lit(longest)]
-    model = legs.sparkSession.range(1, numPartitions=1).select(F.struct(values).cast(f"struct<{MODEL_SCHEMA}>"))
-    model.toDF("model").select("model.*").write.parquet(path)
-
-    score = sum((F.col("features")[index] * weight for index, weight in enumerate(weights)), F.lit(intercept))
-    predicted = _clip(F.exp(score), shortest, longest).alias("predicted")
+    fitted = _regress(examples.dropna(subset="known")) if shortest < longest else (math.log(median), [])
+    model = LengthModel(shortest, median, longest, *fitted)
+    model.save(legs.sparkSession, path)
+    predicted = model.predict(F.col("features")).alias("predicted")
     return examples.where(F.isnull("known")).select(*ENDS, "actual", predicted)
 
 
+def _regress(examples: DataFrame) -> tuple[float, list[float]]:
+    training = examples.select(array_to_vector("features").alias("features"), F.log("known").alias("label"))
+    fitted = LinearRegression(regParam=REGULARISATION, solver="normal").fit(training)
+    return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+
 def _clip(length: Column, shortest: float, longest: float) -> Column:
     return F.least(F.greatest(length, F.lit(shortest)), F.lit(longest))
 

@@ -1,13 +1,12 @@
 """Finding the separate networks among links, by contraction."""
 
-from collections.abc import Iterable
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import limits
-from milepost.graph import arrays
+from milepost.graph.in_task.arrays import OUTPUT_ROWS
+from milepost.graph.in_task.merges import network_labels
 from milepost.graph.tasks import apply_to_shards
 from milepost.schemas import ENDS
 from milepost.storage.scratch import LoopTables, Measured, pin
@@ -58,9 +57,7 @@ def _between_groups(links: DataFrame, groups: Measured) -> DataFrame:
 
 
 def _finish(links: DataFrame) -> DataFrame:
-    def label(rows: pa.Table) -> Iterable[pa.RecordBatch]:
-        names, ends = arrays.number_names(rows["city_a"], rows["city_b"])
-        levels, _ = arrays.merge_levels(len(names), *ends)
-        return pa.table({"city": names, "label": names.take(levels[-1])}).to_batches(arrays.OUTPUT_ROWS)
+    def label(rows: pa.Table) -> list[pa.RecordBatch]:
+        return network_labels(rows).to_batches(OUTPUT_ROWS)
 
     return apply_to_shards(links.withColumn("shard", F.lit(0)), 1, label, "city string, label string")

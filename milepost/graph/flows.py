@@ -7,11 +7,11 @@ city's demand back over them. No route is ever listed.
 import math
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.distances import TOLERANCE, is_shorter
-from milepost.graph.arrays import load_shard
+from milepost.graph.in_task.loads import load_shard
 from milepost.graph.placement import answer_requests
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import ROUTE, search_by_joins
@@ -79,5 +79,5 @@ def _sum_along(tables: LoopTables, amounts: DataFrame, steps: DataFrame, start:
     return totals.frame
 
 
-def _total():
+def _total() -> Column:
     return F.sum("amount").alias("amount")

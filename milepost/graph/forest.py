@@ -5,15 +5,16 @@ levels, in which close cities stand together.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import limits
-from milepost.graph import arrays
 from milepost.graph.components import label_networks, relabel
+from milepost.graph.in_task.arrays import OUTPUT_ROWS
+from milepost.graph.in_task.merges import level_lists, links_used
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.tasks import apply_to_shards
 from milepost.schemas import ENDS, LINK, LINK_SCHEMA
@@ -21,6 +22,7 @@ from milepost.storage.scratch import LoopTables, Measured, pin
 
 GROUPS = ["group_a", "group_b"]
 PREFERENCE = ["distance", *ENDS]
+LEVELS_SCHEMA = "group string, more_groups array<string>, more_exits array<double>"
 
 
 class Merging:
@@ -43,7 +45,7 @@ class Merging:
 
     def forest(self) -> DataFrame:
         """The (city_a, city_b, distance) links along which groups were merged."""
-        forest = self._finish(arrays.links_used, LINK_SCHEMA)
+        forest = self._finish(lambda links: links_used(links).select(LINK), LINK_SCHEMA)
         for exits, _ in self._levels:
             forest = forest.unionByName(exits.frame.select(LINK).distinct())
         return forest
@@ -57,9 +59,9 @@ class Merging:
         unmerged = {"group": F.col("city"), "groups": F.array(), "exits": F.array()}
         cities = self._graph.networks.frame.select("city", "network").withColumns(unmerged)
         for exits, labels in self._levels:
-            level = exits.lookup("group", F.array("group").alias("more_groups"), F.array("distance").alias("more_exits"))
-            cities = relabel(_add_levels(cities, level), "group", labels)
-        last_levels = pin(self._finish(arrays.level_lists, "group string, more_groups array<string>, more_exits array<double>"))
+            level = exits.lookup("group", F.array("group"), F.array("distance"))
+            cities = relabel(_add_levels(cities, level.toDF("group", "more_groups", "more_exits")), "group", labels)
+        last_levels = pin(self._finish(level_lists, LEVELS_SCHEMA))
         return pin(_add_levels(cities, last_levels.lookup()).drop("group"))
 
     def _merge_by_joins(self, large: DataFrame) -> DataFrame:
@@ -75,12 +77,9 @@ class Merging:
             self._levels.append((exits, labels))
         return links.frame
 
-    def _finish(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
-        def merge(rows: pa.Table) -> Iterable[pa.RecordBatch]:
-            links = rows.sort_by([(name, "ascending") for name in PREFERENCE])
-            names, ends = arrays.number_names(links["group_a"], links["group_b"])
-            merges = arrays.merge_levels(len(names), *ends)
-            return report(links.select(LINK), names, *merges).to_batches(arrays.OUTPUT_ROWS)
+    def _finish(self, report: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        def merge(links: pa.Table) -> list[pa.RecordBatch]:
+            return report(links.sort_by([(name, "ascending") for name in PREFERENCE])).to_batches(OUTPUT_ROWS)
 
         shards = max(limits.task_slots(self._graph.spark), math.ceil(2 * self._graph.edges.size / self._task_bytes))
         return apply_to_shards(self._links.withColumn("shard", F.hash("network")), shards, merge, schema)

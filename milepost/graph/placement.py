@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import limits
-from milepost.graph.arrays import Shard
+from milepost.graph.in_task.shard import Shard
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.tasks import apply_to_shards
 from milepost.storage.scratch import Measured, pin, row_bytes

@@ -78,7 +78,7 @@ class RouteGraph:
         """(city, network, network_size), ignoring direction. A network is named after its first city."""
         labels = label_networks(self.links)
         names = labels.frame.groupBy("label").agg(F.min("city").alias("network"), F.count("*").alias("network_size"))
-        named = labels.frame.join((labels.view(names) if labels.fits_broadcast else pin(names)).lookup(), "label")
+        named = labels.frame.join(labels.view(names, growth=2).lookup(), "label")
         return pin(named.drop("label"), largest=F.coalesce(F.max("network_size"), F.lit(0)))
 
     @cached_property

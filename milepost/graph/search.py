@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.graph.arrays import search_shard
+from milepost.graph.in_task.sweep import search_shard
 from milepost.graph.placement import answer_requests
 from milepost.graph.route_graph import RouteGraph
 from milepost.operators.fanout import FanOut

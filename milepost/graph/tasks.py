@@ -7,9 +7,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.graph import arrays
+from milepost.graph import in_task
 
-cloudpickle.register_pickle_by_value(arrays)
+cloudpickle.register_pickle_by_value(in_task)
 
 
 def apply_to_shards(

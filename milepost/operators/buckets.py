@@ -50,30 +50,19 @@ def bucketed_distances(graph: RouteGraph, num_buckets: int) -> DataFrame:
 
 def bucket_balance(graph: RouteGraph, bucket_counts: Sequence[int]) -> DataFrame:
     """Per bucket count and bucket: its cities, the links inside it, and the links that leave it."""
-
-    def placed(frame: DataFrame, city: str, other: str) -> DataFrame:
-        options = [
-            F.struct(
-                F.lit(count).alias("num_buckets"),
-                city_bucket(F.col(city), count).alias("bucket"),
-                city_bucket(F.col(other), count).alias("other_bucket"),
-            )
-            for count in bucket_counts
-        ]
-        return frame.select(F.inline(F.array(options)), F.lit(city == other).alias("is_city"))
-
-    every_bucket = _each_count(graph.spark.range(1), bucket_counts).select(
-        "num_buckets", F.explode(F.sequence(F.lit(0), F.col("num_buckets") - 1)).alias("bucket")
-    )
-    members = placed(graph.cities.frame, "city", "city").unionByName(placed(graph.edges.frame, "origin", "dest"))
-    is_edge, stays = ~F.col("is_city"), F.col("bucket") == F.col("other_bucket")
+    cities = _with_buckets(graph.cities.frame, bucket_counts, bucket="city")
+    edges = _with_buckets(graph.edges.frame, bucket_counts, bucket="origin", other_bucket="dest")
+    counts = graph.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(bucket_counts))).alias("num_buckets"))
+    every_bucket = counts.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("num_buckets") - 1)))
+    stays = F.col("bucket") == F.col("other_bucket")
     return (
-        members.unionByName(every_bucket, allowMissingColumns=True)
+        cities.unionByName(edges, allowMissingColumns=True)
+        .unionByName(every_bucket, allowMissingColumns=True)
         .groupBy("num_buckets", "bucket")
         .agg(
-            F.count_if("is_city").alias("cities"),
-            (F.count_if(is_edge & stays) / 2).cast("bigint").alias("inside_links"),
-            F.count_if(is_edge & ~stays).alias("crossing_links"),
+            F.count("city").alias("cities"),
+            (F.count_if(stays) / 2).cast("bigint").alias("inside_links"),
+            F.count_if(~stays).alias("crossing_links"),
         )
     )
 
@@ -99,5 +88,11 @@ def bucketing_loss(graph: RouteGraph, bucket_counts: Sequence[int]) -> DataFrame
     return pairs.agg(F.array([loss(count) for count in bucket_counts]).alias("losses")).select(F.inline("losses"))
 
 
-def _each_count(frame: DataFrame, bucket_counts: Sequence[int]) -> DataFrame:
-    return frame.withColumn("num_buckets", F.explode(F.lit(list(bucket_counts))))
+def _with_buckets(frame: DataFrame, bucket_counts: Sequence[int], **cities: str) -> DataFrame:
+    """Each row once per bucket count, with `num_buckets` and the bucket of each named city column."""
+
+    def placed(count: int) -> Column:
+        buckets = [city_bucket(F.col(city), count).alias(name) for name, city in cities.items()]
+        return F.struct(F.lit(count).alias("num_buckets"), *buckets)
+
+    return frame.select("*", F.inline(F.array([placed(count) for count in bucket_counts])))

@@ -21,6 +21,9 @@ from milepost.storage.scratch import LoopTables, Measured, pin
 # Bounds are differences of totals, so they get more room for rounding than the totals themselves.
 BOUND_SLACK = 1e-9
 
+# Each pass searches from this many times more cities, so even a ring, where no bound helps, takes few.
+PROBE_GROWTH = 8
+
 
 def city_closeness(graph: RouteGraph) -> DataFrame:
     """Per city: how many others it reaches, its mean and greatest distance, and the first city that far."""
@@ -77,28 +80,29 @@ def _extremes(eccentricities: DataFrame) -> DataFrame:
     )
 
 
+def _eccentricities(graph: RouteGraph, reach: DataFrame) -> Measured:
+    farthest = reach.groupBy(F.col("source").alias("city")).agg(F.max("distance").alias("eccentricity"))
+    return pin(farthest.join(graph.networks.lookup(), "city"))
+
+
 def _deciding_eccentricities(graph: RouteGraph, probe_all_up_to: int) -> Measured:
     """The eccentricity of every city that may be a centre, and of enough others to fix the diameter."""
+    if graph.networks.metrics["largest"] <= probe_all_up_to:
+        return _eccentricities(graph, search(graph, from_cities(graph.networks)))
     tables = LoopTables(graph.spark, "eccentricities")
-    unbounded = {"low": F.lit(0.0), "high": F.lit(math.inf)}
-    candidates = graph.networks.view(graph.networks.frame.withColumns(unbounded), growth=2)
-    found: list[DataFrame] = []
-    while True:
-        probe_all = graph.networks.metrics["largest"] <= probe_all_up_to
-        probes = candidates if probe_all else pin(_choose_probes(candidates.frame, probe_all_up_to, 4 << len(found) * 2))
-        reach = search(graph, from_cities(probes))
-        farthest = reach.groupBy(F.col("source").alias("city")).agg(F.max("distance").alias("eccentricity"))
-        probed = pin(farthest.join(graph.networks.lookup(), "city"))
-        if probe_all:
-            return probed
+    candidates = tables.save(graph.networks.frame.withColumns({"low": F.lit(0.0), "high": F.lit(math.inf)}))
+    found, probes_per_network = [], PROBE_GROWTH
+    while candidates.rows:
+        reach = search(graph, from_cities(_choose_probes(candidates.frame, probe_all_up_to, probes_per_network)))
+        probed = _eccentricities(graph, reach)
         found.append(probed.frame)
-        known = pin(reduce(DataFrame.unionByName, found))
+        extremes = pin(_extremes(reduce(DataFrame.unionByName, found)))
         rest = candidates.frame.join(probed.lookup("city"), "city", "left_anti")
-        bounded = _tighten(rest, reach, probed).join(pin(_extremes(known.frame)).lookup(), "network")
         may_decide = (F.col("low") <= F.col("radius") * (1 + BOUND_SLACK)) | (F.col("high") > F.col("diameter"))
-        candidates = tables.supersede(candidates, bounded.where(may_decide).select(rest.columns))
-        if not candidates.rows:
-            return known
+        still_open = _tighten(rest, reach, probed).join(extremes.lookup(), "network").where(may_decide)
+        candidates = tables.supersede(candidates, still_open.select(rest.columns))
+        probes_per_network *= PROBE_GROWTH
+    return pin(reduce(DataFrame.unionByName, found))
 
 
 def _choose_probes(candidates: DataFrame, probe_all_up_to: int, count: int) -> DataFrame:

@@ -20,7 +20,7 @@ class FanOut:
     """
 
     def __init__(self, table: Measured, key: str):
-        spark = table.frame.sparkSession
+        spark, table = table.frame.sparkSession, table.for_joining
         self._key = key
         self._partitions = limits.shuffle_partitions(spark)
         self.is_broadcast = table.fits_broadcast

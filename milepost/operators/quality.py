@@ -87,5 +87,5 @@ def city_spelling_variants(legs: DataFrame) -> DataFrame:
 
 def unify_spellings(edges: DataFrame, variants: DataFrame) -> DataFrame:
     """Rename both ends of every edge to their `preferred` spelling in `city_spelling_variants`."""
-    preferred = pin(variants.where(F.col("city") != F.col("preferred")).select("city", F.col("preferred").alias("label")))
+    preferred = pin(variants.select("city", F.col("preferred").alias("label")))
     return relabel(relabel(edges, "origin", preferred), "dest", preferred)

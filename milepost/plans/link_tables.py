@@ -56,7 +56,7 @@ class LinkTable:
         self.table.replace(links.unionByName(self.table.read(version=0), allowMissingColumns=True))
 
     def apply(self, changes: DataFrame, quarantine: str | None = None) -> None:
-        """Apply the notices that outrank what is stored. Invalid ones go to a new folder `quarantine`, or else raise."""
+        """Apply the notices that outrank what is stored. Invalid ones go to a new `quarantine`, or else raise."""
         set_aside(invalid_changes(changes), quarantine)
         precedence = F.struct("changed_at", "change_id")
         stored = self.table.read().dropna(subset="change_id").select(*ENDS, precedence.alias("stored"))

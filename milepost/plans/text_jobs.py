@@ -16,14 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.cities import check_bucket_count
-from milepost.functions.lines import LENIENT, STRICT, Reading
+from milepost.functions.lines import LENIENT, STRICT
 from milepost.graph.route_graph import RouteGraph
 from milepost.operators.buckets import DEFAULT_BUCKETS, bucketed_distances
 from milepost.operators.distances import unordered_distances
 from milepost.operators.edges import direct_distance_stages, mirror
 from milepost.operators.hops import hop_stage_names, staged_within_hops
 from milepost.schemas import EDGE_SCHEMA
-from milepost.sources.readers import load_distinct_routes
+from milepost.sources.readers import load_routes, parse_lines, read_lines, reject_negative
 from milepost.sources.writers import ADJACENCY_TEXT, PAIRS_CSV, PAIRS_TSV
 from milepost.storage import folders
 
@@ -49,7 +49,8 @@ def run_direct_distance_stages(
 ) -> None:
     """Write the least two-way direct distances, and the three tables that lead up to them."""
     targets = direct_stage_folders(intermediate, output)
-    routes = _begin(spark, source, [*targets.values()], options, LENIENT)
+    quarantine = _check_folders(spark, source, [*targets.values()], options)
+    routes = load_routes(parse_lines(read_lines(spark, source), LENIENT), quarantine, options.mode, keep_parallel=True)
     for stage, edges in direct_distance_stages(routes).items():
         STAGE_LAYOUTS[stage].write(edges, targets[stage], options.mode)
 
@@ -72,7 +73,8 @@ def run_shortest_within_hops(
         return spark.read.schema(EDGE_SCHEMA).parquet(f"{intermediate}/{stage}")
 
     stages = [f"{intermediate}/{stage}" for stage in hop_stage_names(max_hops)]
-    routes = _begin(spark, source, [*stages, output], options, LENIENT)
+    quarantine = _check_folders(spark, source, [*stages, output], options)
+    routes = load_routes(parse_lines(read_lines(spark, source), LENIENT), quarantine, options.mode)
     PAIRS_TSV.write(staged_within_hops(routes, max_hops, keep), output, options.mode)
 
 
@@ -103,24 +105,15 @@ def run_all_pairs_distances(
 
 def _write_links(spark: SparkSession, source: str, intermediate: str, output: str, options: JobOptions) -> RouteGraph:
     """The first stage of both unlimited searches. A negative distance is a rejected line to them."""
-    routes = _begin(spark, source, [intermediate, output], options, STRICT, allow_negative=False)
-    graph = RouteGraph.two_way(routes)
+    quarantine = _check_folders(spark, source, [intermediate, output], options)
+    parsed = reject_negative(parse_lines(read_lines(spark, source), STRICT))
+    graph = RouteGraph.two_way(load_routes(parsed, quarantine, options.mode))
     PAIRS_CSV.write(graph.edges.frame, intermediate, options.mode)
     return graph
 
 
-def _begin(
-    spark: SparkSession,
-    source: str,
-    targets: list[str],
-    options: JobOptions,
-    reading: Reading,
-    allow_negative: bool = True,
-) -> DataFrame:
-    """Check the folders, the last of which is the output, and read the distinct routes."""
-    quarantine = None
-    if not options.fail_on_rejected:
-        quarantine = options.quarantine or f"{targets[-1].rstrip('/')}_rejected"
-        targets = [*targets, quarantine]
-    folders.check_outputs(spark, targets, options.mode, inputs=[source])
-    return load_distinct_routes(spark, source, reading, quarantine, allow_negative=allow_negative, mode=options.mode)
+def _check_folders(spark: SparkSession, source: str, targets: list[str], options: JobOptions) -> str | None:
+    """Check the folders that a job will write, the last being its output. Returns the quarantine, if any."""
+    quarantine = None if options.fail_on_rejected else options.quarantine or f"{targets[-1].rstrip('/')}_rejected"
+    folders.check_outputs(spark, [*targets, quarantine] if quarantine else targets, options.mode, inputs=[source])
+    return quarantine

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.storage import folders
+from milepost.storage.scratch import pin
 
 
 def unpack_lines(route_lines: DataFrame, path: str) -> str:
@@ -24,9 +25,9 @@ def unpack_folders(route_lines: DataFrame, path: str) -> list[str]:
 
 def with_archived_folder(routes: DataFrame, route_lines: DataFrame) -> DataFrame:
     """Replace the URI of an unpacked folder, in the column `folder`, by its archived name."""
-    names = route_lines.select("folder").distinct().withColumn("digest", F.md5("folder"))
+    names = pin(route_lines.select("folder").distinct().withColumn("digest", F.md5("folder")))
     digests = routes.withColumn("digest", F.substring_index("folder", "=", -1)).drop("folder")
-    return digests.join(names, "digest").select(routes.columns)
+    return digests.join(names.lookup(), "digest").select(routes.columns)
 
 
 def unpack_files(route_lines: DataFrame, path: str) -> list[str]:

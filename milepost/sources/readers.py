@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.distances import parse_distance
 from milepost.functions.lines import LENIENT, QUOTED, STRICT, Reading, loose_fields
-from milepost.schemas import EDGE
+from milepost.schemas import EDGE, PAIR
 from milepost.storage.quarantine import set_aside
 from milepost.storage.scratch import pin
 
@@ -84,29 +84,28 @@ def read_routes_multi(spark: SparkSession, paths: Sequence[str], quarantine: str
     return accepted_routes(parsed.withColumn("folder", F.left("file", F.length("file") - name_length - 1)), "folder")
 
 
-def load_distinct_routes(
-    spark: SparkSession,
-    paths: Paths,
-    reading: Reading,
-    quarantine: str | None = None,
-    *,
-    allow_negative: bool = True,
-    mode: str = "errorifexists",
+def load_routes(
+    parsed: DataFrame, quarantine: str | None = None, mode: str = "errorifexists", keep_parallel: bool = False
 ) -> DataFrame:
-    """The distinct routes in text files, for jobs to which repeated lines make no difference.
+    """The least distance per ordered pair among parsed lines, or with `keep_parallel` each distinct one.
 
     One scan yields both the routes and the rejected lines. The quarantine holds each rejected text
     once per file, with its number of `occurrences`.
     """
-    parsed = parse_lines(read_lines(spark, paths), reading).where(F.col("verdict") != SKIPPED)
     good = F.col("verdict") == ACCEPTED
-    if not allow_negative:
-        good &= F.col("distance") >= 0
-    route = [F.when(good, F.col(name)).alias(name) for name in EDGE]
+    route = [F.when(good, F.col(name)).alias(name) for name in PAIR]
     evidence = [F.when(~good, F.col(name)).alias(name) for name in ("file", "line")]
-    tally = pin(parsed.groupBy(*route, *evidence).agg(F.count("*").alias("occurrences")))
-    set_aside(tally.frame.where(F.col("line").isNotNull()).drop(*EDGE), quarantine, mode)
-    return tally.frame.where(F.col("line").isNull()).select(EDGE)
+    parallel = [F.col("distance").alias("parallel")] if keep_parallel else []
+    groups = parsed.where(F.col("verdict") != SKIPPED).groupBy(*route, *evidence, *parallel)
+    tally = pin(groups.agg(F.min("distance").alias("distance"), F.count("*").alias("occurrences"))).frame
+    set_aside(tally.where(F.col("line").isNotNull()).select("file", "line", "occurrences"), quarantine, mode)
+    return tally.where(F.col("line").isNull()).select(EDGE)
+
+
+def reject_negative(parsed: DataFrame) -> DataFrame:
+    """Turn the verdict on routes with a negative distance into a rejection."""
+    is_negative = (F.col("verdict") == ACCEPTED) & (F.col("distance") < 0)
+    return parsed.withColumn("verdict", F.when(is_negative, REJECTED).otherwise(F.col("verdict")))
 
 
 def _screened(spark: SparkSession, paths: Paths, reading: Reading, quarantine: str | None) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,12 +23,13 @@ WORD_BYTES = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame together with upper bounds on its rows and its bytes in memory."""
+    """A DataFrame with its number of rows and its bytes in memory, or for a view, upper bounds on them."""
 
     frame: DataFrame
     rows: int
     size: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    is_view: bool = False
 
     @property
     def fits_broadcast(self) -> bool:
@@ -36,7 +38,16 @@ class Measured:
 
     def view(self, frame: DataFrame, growth: int = 1) -> "Measured":
         """Carry the bounds over to a frame derived from this one that is at most `growth` times larger."""
-        return Measured(frame, self.rows * growth, self.size * growth)
+        return Measured(frame, self.rows * growth, self.size * growth, is_view=True)
+
+    @cached_property
+    def for_joining(self) -> "Measured":
+        """The same rows, pinned if only a bound is known and that is too large to broadcast.
+
+        They may well turn out to fit. If not, they now reach a join straight from a shuffle, which
+        is where adaptive execution can split a hot key.
+        """
+        return pin(self.frame) if self.is_view and not self.fits_broadcast else self
 
     def lookup(self, *columns: Column | str) -> DataFrame:
         """The right side of a join: broadcast if it is small enough, shuffled otherwise.
@@ -44,8 +55,9 @@ class Measured:
         The choice is explicit because Spark's estimate for the other side can be far too low, as
         for a search that turns n links into n * n distances.
         """
-        frame = self.frame.select(*columns) if columns else self.frame
-        return frame.hint("broadcast" if self.fits_broadcast else "merge")
+        table = self.for_joining
+        frame = table.frame.select(*columns) if columns else table.frame
+        return frame.hint("broadcast" if table.fits_broadcast else "merge")
 
 
 def scratch_root(spark: SparkSession) -> str:

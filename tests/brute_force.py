@@ -83,7 +83,8 @@ def shortest_routes(around, distances, dest):
     """The stops of every shortest route to `dest`, given the `distances` from its origin. Links exceed zero."""
     if distances[dest] == 0:
         return [[dest]]
-    previous = [c for c, leg in around[dest].items() if math.isclose(distances[c] + leg, distances[dest], rel_tol=1e-12)]
+    totals = {city: distances[city] + leg for city, leg in around[dest].items()}
+    previous = [city for city, total in totals.items() if math.isclose(total, distances[dest], rel_tol=1e-12)]
     return [[*stops, dest] for city in previous for stops in shortest_routes(around, distances, city)]
 
 

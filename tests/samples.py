@@ -85,7 +85,8 @@ def at(days):
 
 def random_edges(seed, cities, count, least=0):
     rng = random.Random(seed)
-    return [(f"c{rng.randrange(cities)}", f"c{rng.randrange(cities)}", float(rng.randint(least, 5))) for _ in range(count)]
+    names = [f"c{number}" for number in range(cities)]
+    return [(rng.choice(names), rng.choice(names), float(rng.randint(least, 5))) for _ in range(count)]
 
 
 def mesh(side, seed=0, prefix="m"):
@@ -134,47 +135,56 @@ def keyed(result, key_columns=2):
     return found
 
 
-def odd_tables():
-    """A whole data folder around ODD, with nulls, repeats, ties and late rows."""
-    rng = random.Random(7)
-    cities = sorted({city for edge in ODD for city in edge[:2] if city is not None})
+def odd_legs(rng):
     legs = []
     for number, (origin, dest, distance) in enumerate(ODD * 3):
         day = rng.randrange(90) + rng.choice([0, 0.5, 0.999])
         distance = distance and distance + rng.choice([0, 0, 1])
         travelled = None if number % 17 == 0 else at(day)
         legs.append((number % 70, origin, dest, distance, travelled, at(day + rng.choice([0, 1, 2, 2.001, 9, -3]))))
-    legs += [legs[1], legs[1], (legs[2][0], "hub", "x", None, None, legs[2][5]), (99, "HUB", "Zürich", 1e-4, at(1), at(1))]
+    sent_again = (legs[2][0], "hub", "x", None, None, legs[2][5])
+    misspelt = (99, "HUB", "Zu\u0308rich", 1e-4, at(1), at(1))
+    return [*legs, legs[1], legs[1], sent_again, misspelt]
 
+
+def odd_lines(rng):
     texts = [f"{o}{a}{d}{b}{w}" for o, d, w in ODD for a, b in (",,", ",\t", "\t,")]
     texts += ["", "A,B", "A,B,", "A,B,5,x", "A,B,5,,", "A,B, +5.0e0d ", "A,B,1_5", 'x\ty,"q",8', '"a,b","c""d","5"']
     texts += ["ORIGIN,DEST,DISTANCE IN MILES", 'a"b,c,1', "A,B,1e999", "A,B,5," + "remark " * 1500]
-    lines = [(number, rng.choice(["input", "", "a/b=%"]), f"f{number % 3}", text) for number, text in enumerate(texts)]
+    return [(number, rng.choice(["input", "", "a/b=%"]), f"f{number % 3}", text) for number, text in enumerate(texts)]
+
+
+def odd_changes(rng):
+    changes = []
+    for number in range(40):
+        ends, kind = rng.sample(rng.choice(ODD)[:2], 2), rng.choice(["set", "set", "close", "SET", None])
+        changes.append((number, *ends, kind, rng.choice([1.0, 40.0, -1.0, None]), at(number % 4)))
+    return [*changes, changes[3], (50, "x", "m1", "set", 0.0, at(1)), (51, "x", "new", "set", 2.0, None)]
 
+
+def odd_tables():
+    """A whole data folder around ODD, with nulls, repeats, ties and late rows."""
+    rng = random.Random(7)
+    cities = [*sorted({city for edge in ODD for city in edge[:2] if city is not None}), None, "unserved"]
     entries = [{"dest": dest, "distance": distance} for _, dest, distance in ODD]
     sheets = [(1, "hub", [*entries, None]), (2, "hub", entries[:2]), (3, None, entries), (4, "x", []), (5, "y", None)]
+    depots = {9: "", 4: "z2", 7: "a,b", 2**60 + 1: "m1", 2**60: "m1", 6: '"q"', 1: None, 0: "unserved"}
+    limits, lengths = [None, None, -1, 0, 1, 2, 3, 4], [0.0, 1.0, 5.0, -1.0, None]
 
-    kinds = ["set", "set", "close", "SET", None]
-    changes = [
-        (number, *rng.sample(rng.choice(ODD)[:2], 2), rng.choice(kinds), rng.choice([1.0, 40.0, -1.0, None]), at(number % 4))
-        for number in range(40)
-    ]
-    changes += [changes[3], (50, "x", "m1", "set", 0.0, at(1)), (51, "x", "new", "set", 2.0, None)]
+    def ends():
+        return rng.choice(cities), rng.choice(cities)
 
-    ends = [*cities, None, "unserved"]
-    trips = [
-        (number, rng.choice(ends), rng.choice(ends), rng.choice([None, None, -1, 0, 1, 2, 3, 4]), at(rng.randrange(90)))
-        for number in range(250)
-    ]
-    proposals = [(number, rng.choice(ends), rng.choice(ends), rng.choice([0.0, 1.0, 5.0, -1.0, None])) for number in range(40)]
     return {
-        "route_legs": legs,
-        "route_lines": lines,
+        "route_legs": odd_legs(rng),
+        "route_lines": odd_lines(rng),
         "mileage_sheets": sheets,
-        "link_changes": changes,
-        "trip_requests": [*trips, (999, "hub", "z1", None, None)],
-        "proposed_links": proposals,
-        "depots": [(9, ""), (4, "z2"), (7, "a,b"), (2**60 + 1, "m1"), (2**60, "m1"), (6, '"q"'), (1, None), (0, "unserved")],
+        "link_changes": odd_changes(rng),
+        "trip_requests": [
+            *[(number, *ends(), rng.choice(limits), at(rng.randrange(90))) for number in range(250)],
+            (999, "hub", "z1", None, None),
+        ],
+        "proposed_links": [(number, *ends(), rng.choice(lengths)) for number in range(40)],
+        "depots": list(depots.items()),
         "trunk_cities": [("hub", 1), ("unserved", 1), ("Zürich", 2), ("", 2), ("m2", 3)],
     }
 

@@ -29,7 +29,8 @@ def test_busiest_pairs_stand_out_among_more_pairs_than_the_sketch_tracks(spark):
     busy = F.floor(F.sqrt(number % 90_000) / 2)
     origin = F.when(number % 7 == 0, F.concat(busy, F.lit(":\U0001f600"))).otherwise(number.cast("string"))
     legs = spark.range(400_000, numPartitions=3).select(origin.alias("origin"), F.lit("1:x").alias("dest"))
-    expectations.check_busiest_pairs(sketches.approx_busiest_links(legs), list(zip(*legs.toArrow().to_pydict().values())))
+    pairs = list(zip(*legs.toArrow().to_pydict().values()))
+    expectations.check_busiest_pairs(sketches.approx_busiest_links(legs), pairs)
 
 
 def test_reach_counts_around_a_hub(spark):
@@ -65,8 +66,8 @@ def test_trip_estimates_for_short_and_long_trips(spark, tmp_path):
 
 
 def test_distance_model_is_accurate_on_unseen_pairs(spark, tmp_path):
-    trips = frame(spark, random_trips(1500, 28), "trip_requests")
-    found = embedding.learned_distance_estimates(graph_of(spark, MESH), trips, F.col("request_id") < 1000, str(tmp_path))
+    trips, is_past = frame(spark, random_trips(1500, 28), "trip_requests"), F.col("request_id") < 1000
+    found = embedding.learned_distance_estimates(graph_of(spark, MESH), trips, is_past, str(tmp_path))
     assert statistics.median(abs(row.predicted / row.actual - 1) for row in found.collect()) < 0.05
     assert {len(row.coordinates) for row in embedding.DistanceModel(spark, str(tmp_path)).coordinates.collect()} == {16}
 
@@ -80,11 +81,14 @@ def test_a_withheld_distance_is_stored_nowhere(spark, tmp_path):
 
 def test_later_distances_do_not_change_predicted_lengths(spark, tmp_path):
     def predictions(factor):
-        rows = [(a, b, miles * (factor if number % 4 == 0 else 1), number % 4 > 0) for number, (a, b, miles) in enumerate(MESH)]
-        legs = frame(spark, rows, "origin string, dest string, distance double, early boolean")
-        return keyed(link_lengths.learned_missing_distances(legs, F.col("early"), str(tmp_path / str(factor))).drop("actual"))
+        stretched = legs.withColumn("distance", F.col("distance") * F.when(is_early, 1).otherwise(factor))
+        found = link_lengths.learned_missing_distances(stretched, is_early, str(tmp_path / f"model-{factor}"))
+        return keyed(found.drop("actual"))
 
+    legs, is_early = frame(spark, MESH), F.hash("origin", "dest") % 4 != 0
     assert predictions(1) == pytest.approx(predictions(50))
+    first, second = (link_lengths.LengthModel.load(spark, str(path)) for path in tmp_path.glob("model-*"))
+    assert first.weights and first.weights == pytest.approx(second.weights)
 
 
 def test_buckets_of_a_mesh(spark, small_and_large):

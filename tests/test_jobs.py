@@ -129,7 +129,7 @@ def test_a_resumed_hop_job_reuses_finished_stages_and_ignores_half_written_ones(
 
 def test_an_all_pairs_job_can_stop_after_every_stage(spark, tmp_path):
     def run():
-        restartable.run_all_pairs(frame(spark, CHAIN), str(tmp_path / "progress"), str(tmp_path / "out"), 3, max_stages=1)
+        restartable.run_all_pairs(frame(spark, CHAIN), f"{tmp_path}/progress", f"{tmp_path}/out", 3, max_stages=1)
 
     for _ in range(3):
         with pytest.raises(restartable.JobPaused):

@@ -39,7 +39,8 @@ def test_legs_are_reduced_by_one_narrow_scan_and_one_shuffle(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [edges.symmetrize_edges, edges.flatten_adjacency, buckets.assign_buckets, text_files.read_routes_header_csv]
+    "query",
+    [edges.symmetrize_edges, edges.flatten_adjacency, buckets.assign_buckets, text_files.read_routes_header_csv],
 )
 def test_row_by_row_work_needs_no_shuffle_and_no_python(plan_of, query):
     plan = plan_of(query)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from milepost import limits
-from milepost.graph import arrays
+from milepost.graph.in_task import shard
 from milepost.operators import buckets, centrality, distances, itineraries, nearest, scenarios, thinning
 from milepost.operators.distance_index import DistanceIndex, hub_labels
 from tests import brute_force, expectations
@@ -39,7 +39,7 @@ def test_all_pairs_on_any_graph(spark, rows, directed):
 
 
 def test_a_line_of_hundreds_of_legs_is_searched_to_its_end_in_several_batches(spark, monkeypatch):
-    monkeypatch.setattr(arrays, "BATCH_CELLS", 5000)
+    monkeypatch.setattr(shard, "BATCH_CELLS", 5000)
     line = [(f"c{stop}", f"c{stop + 1}", 1.0) for stop in range(300)]
     assert keyed(distances.all_pairs_distances(frame(spark, line))) == brute_force.shortest(brute_force.links(line))
 
@@ -60,7 +60,7 @@ def test_changing_only_at_hubs(spark, small_and_large):
     hubs = {"hub", "", "m2"}
     routes = [route for a, b in brute_force.shortest(LINKS) for route in brute_force.loop_free_routes(LINKS, a, b)]
     expected = brute_force.least_edges((s[0], s[-1], total) for total, s in routes if set(s[1:-1]) <= hubs)
-    found = distances.hub_transfer_distances(graph_of(spark, ODD), frame(spark, [(hub,) for hub in hubs], "city string"))
+    found = distances.hub_transfer_distances(graph_of(spark, ODD), frame(spark, zip(hubs), "city string"))
     assert keyed(found) == expected
 
 
@@ -117,7 +117,8 @@ def test_nearest_depot_breaks_ties_by_id(spark, small_and_large):
     for city, found in brute_force.reach(brute_force.links(ODD + NEAR_TIES)).items():
         best = min(((round(found[site], 6), number) for number, site in depots if site in found), default=(None, None))
         expected[city, best[1]] = best[0]
-    assert keyed(nearest.nearest_depot(graph_of(spark, ODD + NEAR_TIES), frame(spark, depots, "depots"))) == approx(expected)
+    found = nearest.nearest_depot(graph_of(spark, ODD + NEAR_TIES), frame(spark, depots, "depots"))
+    assert keyed(found) == approx(expected)
 
 
 def test_nearest_cities_break_ties_by_name(spark, small_and_large):
@@ -199,7 +200,8 @@ def test_answers_stay_exact_when_giant_hubs_are_split_off(spark, tmp_path):
     with settings(spark, {limits.GIANT_HUB_LINKS: 7}):
         graph = graph_of(spark, HUBS)
         assert "north" in graph.hub_split.hubs
-    expectations.check_itineraries(itineraries.trip_itineraries(graph, frame(spark, trips, "trip_requests")), links, trips)
+    found = itineraries.trip_itineraries(graph, frame(spark, trips, "trip_requests"))
+    expectations.check_itineraries(found, links, trips)
     beaten = {(a, b): (miles, shortest[a, b]) for (a, b), miles in links.items() if a < b and shortest[a, b] < miles}
     assert keyed(distances.redundant_links(graph)) == beaten
     index = DistanceIndex.store(hub_labels(graph), str(tmp_path / "index"))

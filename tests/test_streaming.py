@@ -62,15 +62,16 @@ def test_reports_are_counted_once(spark, tmp_path, deliver):
     deliver(job, "route_legs", [leg(1, "B", "A", 5.0), leg(2, "C", "C", 1.0), leg(3, "A", None, 1.0)])
     deliver(job, "route_legs", [leg(4, "A", "B", -1.0), leg(4, "A", "B", -1.0)], crash_after=1)
     deliver(job, "route_legs", [leg(5, "A", "B", 9.0)])
-    assert keyed(links.min_link_table(spark, str(tmp_path / "links")).read()) == {("A", "B"): (-1, 4), ("C", "C"): (1, 1)}
+    table = links.min_link_table(spark, str(tmp_path / "links"))
+    assert keyed(table.read()) == {("A", "B"): (-1, 4), ("C", "C"): (1, 1)}
 
 
 def test_a_late_older_set_never_reopens_a_link(spark, tmp_path, deliver):
     path, quarantine = str(tmp_path / "states"), str(tmp_path / "bad")
     job = partial(links.stream_link_changes, path=path, quarantine=quarantine)
     deliver(job, "link_changes", [(1, "A", "B", "close", 4.0, at(5)), (3, "C", "B", "set", 2.0, at(5))])
-    late = [(4, "B", "A", "set", 1.0, at(4)), (2, "B", "C", "close", None, at(5)), (5, "B", "C", "review", None, at(9))]
-    deliver(job, "link_changes", late, crash_after=1)
+    late = [(4, "B", "A", "set", 1.0, at(4)), (2, "B", "C", "close", None, at(5))]
+    deliver(job, "link_changes", [*late, (5, "B", "C", "inspect", None, at(9))], crash_after=1)
     states = links.link_state_table(spark, path).read().drop("changed_at")
     assert same_rows(states, [("A", "B", 1, False, None), ("B", "C", 3, True, 2.0)])
     assert same_rows(read_appended(spark, quarantine, "change_id bigint"), [(5,)])
@@ -89,9 +90,10 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, deliver):
 def test_daily_counts_survive_repeats_and_reports_from_the_future(spark, tmp_path, deliver, crash_after):
     path, late = str(tmp_path / "daily"), str(tmp_path / "late")
     job = partial(legs.stream_daily_min_links, path=path, late_path=late)
-    deliver(job, "route_legs", [leg(1, "A", "B", 5.0), leg(2, "A", "B", 7.0, travelled=40), leg(9, "A", "B", 0.0, None)])
-    second = [leg(1, "A", "B", 4.0, received=2), leg(3, "A", "B", 6.0, received=3), leg(4, "A", "B", 1.0, received=3.01)]
-    deliver(job, "route_legs", second, crash_after)
+    from_the_future, undated = leg(2, "A", "B", 7.0, travelled=40), leg(9, "A", "B", 0.0, travelled=None)
+    deliver(job, "route_legs", [leg(1, "A", "B", 5.0), from_the_future, undated])
+    just_in_time, too_late = leg(3, "A", "B", 6.0, received=3), leg(4, "A", "B", 1.0, received=3.01)
+    deliver(job, "route_legs", [leg(1, "A", "B", 4.0, received=2), just_in_time, too_late], crash_after)
     daily = keyed(legs.daily_link_table(spark, path).read().drop("origin", "dest"), 1)
     assert daily == {at(1).date(): (4.0, 2), at(40).date(): (7.0, 1)}
     assert same_rows(read_appended(spark, late, "leg_id bigint"), [(4,)])
@@ -100,7 +102,8 @@ def test_daily_counts_survive_repeats_and_reports_from_the_future(spark, tmp_pat
 def test_each_request_is_quoted_once(spark, tmp_path, deliver):
     job = partial(distances.stream_trip_quotes, graph=graph_of(spark, CHAIN), path=str(tmp_path / "quotes"))
     deliver(job, "trip_requests", [(1, "A", "E", None, None), (2, "A", "E", 2, None), (3, "Q", "Q", 0, None)])
-    deliver(job, "trip_requests", [(4, "A", "D", 1, None), (5, "A", "A", -1, None), (6, "E", "A", 9, None)], crash_after=1)
+    later = [(4, "A", "D", 1, None), (5, "A", "A", -1, None), (6, "E", "A", 9, None)]
+    deliver(job, "trip_requests", later, crash_after=1)
     quotes = keyed(read_appended(spark, str(tmp_path / "quotes"), distances.QUOTE_SCHEMA), 1)
     assert quotes == {1: (3, 21), 2: (2, 29), 3: (0, 0), 4: (1, None), 5: (-1, None), 6: (3, 21)}
 

@@ -80,7 +80,8 @@ def test_several_folders_are_read_as_one(spark, tmp_path):
 @pytest.mark.parametrize("write", WRITERS)
 def test_written_lines_read_back_and_the_rest_is_quarantined(spark, tmp_path, write):
     good = {("", ' "q" ', 12.25): "12.25", ("Zürich", "\U0001f600", 1e7): "1.0E7", ("A", "", -3.0): "-3.0"}
-    bad = [("a,b", "A", 1.0), ("A", "a\tb", 1.0), ("a\n", "A", 1.0), ("A", "\r", 1.0), (None, "A", 1.0), ("A", "B", math.inf)]
+    bad = [("a,b", "A", 1.0), ("A", "a\tb", 1.0), ("a\n", "A", 1.0), ("A", "\r", 1.0)]
+    bad += [(None, "A", 1.0), ("A", "B", math.inf)]
     write(frame(spark, [*good, *bad]), str(tmp_path / "out"), str(tmp_path / "bad"))
     lines = [line for part in part_files(tmp_path / "out") for line in part]
     assert sorted(lines) == sorted(WRITERS[write].format(*edge[:2], text) for edge, text in good.items())
