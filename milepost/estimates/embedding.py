@@ -44,7 +44,7 @@ class DistanceModel:
         allowed = reach.join(withheld.lookup(*ENDS), ENDS, "left_anti")
         values = [F.min(F.when(F.col("position") == axis + 1, F.col("distance"))) for axis in range(dimensions)]
         coordinates = (
-            allowed.join(landmarks.lookup().toDF("origin", "position"), "origin")
+            allowed.join(landmarks.lookup("city", "position").toDF("origin", "position"), "origin")
             .groupBy(F.col("dest").alias("city"))
             .agg(F.array(values).alias("coordinates"))
         )

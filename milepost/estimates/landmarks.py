@@ -13,19 +13,22 @@ from milepost.storage.scratch import Measured, pin
 
 
 def choose_landmarks(graph: RouteGraph, count: int) -> Measured:
-    """(city, position): `count` random cities per network, drawn by the square of their neighbour count."""
+    """(city, position, network_size): `count` random cities per network, favouring the well connected."""
     cities = graph.networks.frame.join(graph.degrees.lookup(), "city")
     luck = -F.log(draw("landmark", "city")) / F.pow("neighbor_count", 2)
-    return pin(first_rows(cities, ["network"], [luck, "city"], count).select("city", "position"))
+    return pin(first_rows(cities, ["network"], [luck, "city"], count).select("city", "position", "network_size"))
 
 
-def landmark_summary(graph: RouteGraph, landmarks: int = 24, local_legs: int = 3) -> DataFrame:
+def landmark_summary(graph: RouteGraph, max_landmarks: int = 24, local_legs: int = 3) -> DataFrame:
     """Labels for a DistanceIndex, a small and nearly fixed number per city.
 
     All cities of a network list its landmarks, so the index knows exactly who is connected, and long
-    trips pass near one. Short trips are covered by the hubs within `local_legs` of each city.
+    trips pass near one. A network of n cities gets sqrt(n) of them, up to `max_landmarks`. Short
+    trips are covered by the hubs within `local_legs` of each city.
     """
-    far = search(graph, from_cities(choose_landmarks(graph, landmarks))).withColumnRenamed("source", "hub")
+    drawn = choose_landmarks(graph, max_landmarks)
+    landmarks = drawn.view(drawn.frame.where(F.col("position") <= F.ceil(F.sqrt("network_size"))))
+    far = search(graph, from_cities(landmarks)).withColumnRenamed("source", "hub")
     return hub_labels(graph, local_legs).unionByName(far).groupBy("city", "hub").agg(least_distance())
 
 

@@ -15,8 +15,9 @@ from milepost.storage.scratch import LoopTables, Measured
 
 # The share of cities that may move in one pass. If all could, neighbours would swap places forever.
 MOVING_SHARE = 0.7
-# Refinement gives up after this many passes in a row that gain nothing.
+# Refinement gives up once this many passes together bring less than this share of the links inside.
 PATIENCE = 3
+LEAST_GAIN = 0.005
 
 
 def learned_buckets(
@@ -34,15 +35,14 @@ def learned_buckets(
     line = number_rows(lineage, "network", "lineage")
     capacity = math.ceil(imbalance * line.rows / num_buckets)
     part = F.expr(f"(position - 1) * {num_buckets} div {max(line.rows, 1)}").cast("int")
-    inside = F.coalesce(F.sum("at_home"), F.lit(0))
+    inside = F.coalesce(F.sum("at_home") / max(graph.edges.rows, 1), F.lit(1.0))
     best = current = tables.save(_wishes(graph, line.view(line.frame.select("city", part))), inside=inside)
-    passes = best_pass = 0
-    while best.metrics["inside"] < good_share * graph.edges.rows and passes - best_pass < PATIENCE:
-        passes += 1
-        moved = tables.save(_move(current, capacity, draw(f"move {passes}", "city") <= MOVING_SHARE))
+    shares = [best.metrics["inside"]]
+    while shares[-1] < good_share and (len(shares) <= PATIENCE or shares[-1] - shares[-1 - PATIENCE] >= LEAST_GAIN):
+        moved = tables.save(_move(current, capacity, draw(f"move {len(shares)}", "city") <= MOVING_SHARE))
         current = tables.supersede(moved, _wishes(graph, moved), inside=inside)
-        if current.metrics["inside"] > best.metrics["inside"]:
-            best, best_pass = current, passes
+        best = max(best, current, key=lambda buckets: buckets.metrics["inside"])
+        shares.append(best.metrics["inside"])
     return best.frame.select("city", "bucket")
 
 
@@ -63,7 +63,10 @@ def _wishes(graph: RouteGraph, buckets: Measured) -> DataFrame:
 
 
 def _move(wishes: Measured, capacity: int, may_move: Column) -> DataFrame:
-    """(city, bucket) after the most gainful moves that keep every bucket within `capacity`."""
+    """(city, bucket) after the most gainful moves that keep every bucket within `capacity`.
+
+    Only counts per pair of buckets are collected; the moves themselves stay distributed.
+    """
     movers = wishes.frame.where((F.col("gain") > 0) & may_move)
     queue = number_rows(movers, "bucket", "wanted", F.desc("gain"), "city")
     lanes = queue.frame.groupBy("bucket", "wanted").agg(F.min("position"), F.count("*")).collect()
@@ -76,7 +79,7 @@ def _move(wishes: Measured, capacity: int, may_move: Column) -> DataFrame:
         extra = max(0, min(count - swapped, room[wanted]))
         room[wanted] -= extra
         cuts.append((home, wanted, first + swapped + extra))
-    limits = F.broadcast(wishes.frame.sparkSession.createDataFrame(cuts, "bucket int, wanted int, cut bigint"))
-    granted = queue.frame.join(limits, ["bucket", "wanted"]).where(F.col("position") < F.col("cut"))
+    quotas = F.broadcast(wishes.frame.sparkSession.createDataFrame(cuts, "bucket int, wanted int, cut bigint"))
+    granted = queue.frame.join(quotas, ["bucket", "wanted"]).where(F.col("position") < F.col("cut"))
     moves = queue.view(granted).lookup("city", F.col("wanted").alias("new_bucket"))
     return wishes.frame.join(moves, "city", "left").select("city", F.coalesce("new_bucket", "bucket").alias("bucket"))

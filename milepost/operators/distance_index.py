@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost import limits
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import Rules, from_cities, search
 from milepost.operators.edges import between_different_cities, link_ends
@@ -59,9 +58,8 @@ class DistanceIndex:
         asked = trips.select("*", *link_ends())
         pairs = asked.where(between_different_cities()).select(ENDS).distinct()
         outward = FanOut(labels.view(labels.frame.toDF("city_a", "hub", "outward")), "city_a")
-        shared = outward.join(pairs.repartition(limits.shuffle_partitions(trips.sparkSession), *ENDS)).join(
-            labels.lookup().toDF("city_b", "hub", "inward"), ["city_b", "hub"]
-        )
+        inward = labels.lookup().toDF("city_b", "hub", "inward")
+        shared = outward.join(outward.spread(pairs, "city_b", "city_a")).join(inward, ["city_b", "hub"])
         best = pin(shared.groupBy(ENDS).agg(F.min(F.col("outward") + F.col("inward")).alias("via_hub")))
         distance = F.when(F.col("origin") == F.col("dest"), 0.0).otherwise(F.col("via_hub"))
         return asked.join(best.lookup(), ENDS, "left").select(*trips.columns, distance.alias("distance"))

@@ -23,17 +23,24 @@ class FanOut:
         spark, table = table.frame.sparkSession, table.for_joining
         self._key = key
         self._partitions = limits.shuffle_partitions(spark)
-        self.is_broadcast = table.fits_broadcast
-        if self.is_broadcast:
+        self._is_broadcast = table.fits_broadcast
+        if self._is_broadcast:
             self._table = table.lookup()
             return
         self._heavy = pin(self._heavy_keys(table.frame, limits.hot_key_rows(spark))).frame
         lane = F.pmod(F.hash(*table.frame.columns), F.col("lanes"))
         self._table = self._with_lanes(table.frame).withColumn("lane", lane).drop("lanes").hint("merge")
 
+    def spread(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Partition `rows` by `columns` if the join will not shuffle them.
+
+        A small input sits in few partitions, however many rows the join makes of it.
+        """
+        return rows.repartition(self._partitions, *columns) if self._is_broadcast else rows
+
     def join(self, rows: DataFrame) -> DataFrame:
         """Every row of `rows` together with every row of the table that has its key."""
-        if self.is_broadcast:
+        if self._is_broadcast:
             return rows.join(self._table, self._key)
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
         visitors = self._with_lanes(rows).withColumn("lane", every_lane).drop("lanes")

@@ -10,7 +10,6 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost import limits
 from milepost.operators.edges import (
     between_different_cities,
     both_ways,
@@ -37,9 +36,8 @@ class Hop:
 
     def extend(self, walks: DataFrame, times: int = 1) -> DataFrame:
         """The least total per pair over each of `walks` followed by exactly `times` legs."""
-        if self._onward.is_broadcast:
-            # With all walks of an origin in one partition, no join or minimum below shuffles again.
-            walks = walks.repartition(limits.shuffle_partitions(walks.sparkSession), "origin")
+        # With broadcast legs and an origin's walks in one partition, nothing below shuffles again.
+        walks = self._onward.spread(walks, "origin")
         for _ in range(times):
             longer = self._onward.join(walks.withColumnRenamed("dest", "via"))
             totals = longer.withColumn("distance", F.col("distance") + F.col("leg"))

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost import limits
 from milepost.functions.distances import is_shorter
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import from_cities, search
@@ -70,16 +69,14 @@ def _savings(graph: RouteGraph, shortcuts: Measured, demand: Measured) -> DataFr
     city_a, so each shortcut meets only the trips of the cities it helps.
     """
     current = link_distances(graph, demand).frame.withColumnRenamed("distance", "current")
-    trips = pin(both_ways(current.join(demand.lookup(*ENDS, "trips"), ENDS)))
+    trips = FanOut(pin(both_ways(current.join(demand.lookup(*ENDS, "trips"), ENDS))), "origin")
     helped = pin(_cities_helped(graph, shortcuts))
     enters_at_a = F.col("to_a") < F.col("to_b")
     origins = helped.frame.where(enters_at_a).select(*LINK, F.col("city").alias("origin"), "to_a")
     dests = helped.view(helped.frame.where(~enters_at_a)).lookup(*LINK, F.col("city").alias("dest"), "to_b")
-    spread = origins.repartition(limits.shuffle_partitions(graph.spark))
     total = F.col("to_a") + F.col("distance") + F.col("to_b")
     return (
-        FanOut(trips, "origin")
-        .join(spread)
+        trips.join(trips.spread(origins, *ENDS, "origin"))
         .join(dests, [*LINK, "dest"])
         .where(is_shorter(total, F.col("current")))
         .groupBy(LINK)

@@ -1,11 +1,15 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from itertools import permutations
 
 from pyspark.sql import SparkSession
 
+# The names that a job leaves in a folder: part files, or the folders of its stages.
+JOB_OUTPUT = re.compile(r"part-.*|hop\d+")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
@@ -36,7 +40,7 @@ def check_outputs(spark: SparkSession, paths: Sequence[str], mode: str, inputs:
     """Raise, before any work is done, unless Spark may write to all `paths` in the save `mode`.
 
     No folder may lie in another or in an input. "overwrite" is accepted only for folders that hold
-    nothing but the part files of an earlier run.
+    nothing but what an earlier run left.
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError(f'mode must be "errorifexists" or "overwrite", not {mode!r}')
@@ -46,7 +50,7 @@ def check_outputs(spark: SparkSession, paths: Sequence[str], mode: str, inputs:
     if mode == "errorifexists":
         refuse_existing(spark, *paths)
     for path in paths:
-        if foreign := [name for name in list_names(spark, path) if not name.startswith("part-")]:
+        if foreign := [name for name in list_names(spark, path) if not JOB_OUTPUT.fullmatch(name)]:
             raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output to be replaced")
 
 

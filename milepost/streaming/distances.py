@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.graph.route_graph import RouteGraph
-from milepost.operators.edges import LINK_NAMES, both_ways, min_links, searchable_edges
+from milepost.operators.edges import LINK_NAMES, both_ways, least_distance, link_ends, searchable_edges
 from milepost.operators.hops import three_legs_through, walks_up_to
 from milepost.operators.itineraries import trip_quotes
 from milepost.schemas import ENDS, LINK, LINK_SCHEMA
@@ -45,8 +45,9 @@ def stream_three_hop_distances(legs: DataFrame, run: StreamRun, path: str) -> li
         return compared.where(is_news).withColumn("inserted", F.isnull("stored"))
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        both = min_links(arrivals).join(known_links.read().toDF(*ENDS, "stored"), ENDS, "full")
-        links = pin(both.withColumn("distance", F.least("distance", "stored")), news=F.count_if(is_news))
+        known = known_links.read().withColumn("stored", F.col("distance"))
+        both = arrivals.select(*link_ends(), "distance").unionByName(known, allowMissingColumns=True).groupBy(ENDS)
+        links = pin(both.agg(least_distance(), F.min("stored").alias("stored")), news=F.count_if(is_news))
         if not links.metrics["news"]:
             return
         every_leg = links.view(both_ways(links.frame.select(LINK)), growth=2)

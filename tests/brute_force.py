@@ -3,6 +3,7 @@
 import heapq
 import math
 from collections import defaultdict
+from functools import lru_cache
 
 
 def least_edges(rows, directed=False, keep=lambda origin, dest, distance: True):
@@ -37,14 +38,20 @@ def from_city(around, start, combine=lambda total, leg: total + leg):
         if city not in reached:
             reached[city] = total
             for other, leg in around[city].items():
-                heapq.heappush(queue, (combine(total, leg), other))
+                if other not in reached:
+                    heapq.heappush(queue, (combine(total, leg), other))
     return reached
 
 
 def reach(edges, **options):
     """{city: {other: distance}}, each city reaching itself at zero."""
-    around = neighbours(edges)
-    return {city: from_city(around, city, **options) for city in cities(edges)}
+    return _reach(frozenset(edges.items()), **options)
+
+
+@lru_cache(maxsize=4)
+def _reach(items, **options):
+    around = neighbours(dict(items))
+    return {city: from_city(around, city, **options) for city in cities(dict(items))}
 
 
 def shortest(edges, **options):
