@@ -17,6 +17,7 @@ from milepost import limits
 from milepost.graph.in_task.shard import Shard
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.tasks import apply_to_shards
+from milepost.schemas import PAIR
 from milepost.storage.scratch import Measured, pin, row_bytes
 
 # One more copy of a network pays off once it has this many sources, and this many edge visits, to share.
@@ -70,7 +71,7 @@ def answer_requests(
     )
     if not plan.metrics["too_large"]:
         return answers
-    large_edges = pin(edges.where(~F.col("fits")).select(graph.edges.frame.columns))
+    large_edges = pin(edges.where(~F.col("fits")).select(graph.edges.frame.columns).repartition(*PAIR))
     return answers.unionByName(by_joins(large_edges, asked.where(~F.col("fits")).select(requests.frame.columns)))
 
 

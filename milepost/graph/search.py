@@ -13,7 +13,7 @@ from milepost.graph.in_task.sweep import search_shard
 from milepost.graph.placement import answer_requests
 from milepost.graph.route_graph import RouteGraph
 from milepost.operators.fanout import FanOut
-from milepost.storage.scratch import LoopTables, Measured, measured
+from milepost.storage.scratch import LoopTables, Measured, measured, row_bytes
 
 ROUTE = ["source", "city"]
 AS_PAIR = {"source": "origin", "city": "dest"}
@@ -102,26 +102,28 @@ def search_by_joins(
     city. The state is written to the shared folder after every pass, so a lost executor costs one.
     """
     tables = LoopTables(edges.frame.sparkSession, "search")
-    onward = FanOut(edges.view(edges.frame.withColumnsRenamed({"origin": "city", "distance": "length"})), "city")
+    onward = FanOut(edges.renamed({"origin": "city", "distance": "length"}), "city")
     improved = F.col("distance") < F.col("before")
-
-    def reported(routes: DataFrame) -> DataFrame:
-        if "trips" in routes.columns:
-            routes = routes.where(F.col("trips").isNotNull())
-        return routes.where(~F.col("shadowed") & (F.col("distance") < math.inf)).select(*ROUTE, "distance", *details)
-
-    state = tables.save(_keep_best(_starting_routes(requests, details), 0, rules), improved=F.count_if(improved))
-    history = []
+    starts = _keep_best(_starting_routes(requests, details), 0, rules)
+    progress = {"fresh_rows": F.count_if(improved), "fresh_bytes": F.sum(F.when(improved, row_bytes(starts)))}
+    state, history = tables.save(starts, **progress), []
     for legs in count():
+        fresh = state.frame.where(improved)
         if "before" in details:
-            history.append(tables.save(reported(state.frame.where(improved))).frame)
-        if not state.metrics["improved"] or legs == rules.max_legs:
+            history.append(tables.save(_reported(fresh, details)).frame)
+        if not state.metrics["fresh_rows"] or legs == rules.max_legs:
             break
-        frontier = _with_bounds(state.frame.where(improved), state.frame, rules)
-        offers = _extend(onward.join(frontier), rules).select(state.frame.columns)
-        best = _keep_best(state.frame.unionByName(offers), legs + 1, rules)
-        state = tables.supersede(state, best, improved=F.count_if(improved))
-    return reduce(DataFrame.unionByName, history) if history else reported(state.frame)
+        frontier = _with_bounds(fresh, state.frame, rules)
+        offers = _extend(onward.join(frontier, rows_size=state.metrics["fresh_bytes"]), rules)
+        best = _keep_best(state.frame.unionByName(offers.select(state.frame.columns)), legs + 1, rules)
+        state = tables.supersede(state, best, **progress)
+    return reduce(DataFrame.unionByName, history) if history else _reported(state.frame, details)
+
+
+def _reported(routes: DataFrame, details: Sequence[str]) -> DataFrame:
+    if "trips" in routes.columns:
+        routes = routes.where(F.col("trips").isNotNull())
+    return routes.where(~F.col("shadowed") & (F.col("distance") < math.inf)).select(*ROUTE, "distance", *details)
 
 
 def _starting_routes(requests: DataFrame, details: Sequence[str]) -> DataFrame:

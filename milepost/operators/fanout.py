@@ -1,6 +1,8 @@
 """A many-to-many join that stays balanced when a hub holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import limits
@@ -20,38 +22,42 @@ class FanOut:
     """
 
     def __init__(self, table: Measured, key: str):
-        spark, table = table.frame.sparkSession, table.for_joining
+        self._spark = table.frame.sparkSession
+        self._table = table.for_joining
         self._key = key
-        self._partitions = limits.shuffle_partitions(spark)
-        self._is_broadcast = table.fits_broadcast
-        if self._is_broadcast:
-            self._table = table.lookup()
-            return
-        self._heavy = pin(self._heavy_keys(table.frame, limits.hot_key_rows(spark))).frame
-        lane = F.pmod(F.hash(*table.frame.columns), F.col("lanes"))
-        self._table = self._with_lanes(table.frame).withColumn("lane", lane).drop("lanes").hint("merge")
+        self._partitions = limits.shuffle_partitions(self._spark)
 
     def spread(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Partition `rows` by `columns` if the join will not shuffle them.
 
         A small input sits in few partitions, however many rows the join makes of it.
         """
-        return rows.repartition(self._partitions, *columns) if self._is_broadcast else rows
+        return rows.repartition(self._partitions, *columns) if self._table.fits_broadcast else rows
+
+    def join(self, rows: DataFrame, rows_size: int | None = None) -> DataFrame:
+        """Every row of `rows` together with every row of the table that has its key.
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """Every row of `rows` together with every row of the table that has its key."""
-        if self._is_broadcast:
-            return rows.join(self._table, self._key)
+        If their measured `rows_size` is small, the rows go to the table and it is not shuffled.
+        """
+        if self._table.fits_broadcast:
+            return rows.join(self._table.lookup(), self._key)
+        if rows_size is not None and rows_size <= limits.broadcast_bytes(self._spark):
+            return F.broadcast(rows).join(self._table.frame, self._key)
+        own_lane = F.pmod(F.hash(*self._table.frame.columns), F.col("lanes"))
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        visitors = self._with_lanes(rows).withColumn("lane", every_lane).drop("lanes")
-        return visitors.join(self._table, [self._key, "lane"]).drop("lane")
+        dealt = self._in_lanes(self._table.frame, own_lane).hint("merge")
+        return self._in_lanes(rows, every_lane).join(dealt, [self._key, "lane"]).drop("lane")
 
-    def _heavy_keys(self, table: DataFrame, rows_per_lane: int) -> DataFrame:
-        counts = table.groupBy(F.xxhash64(self._key).alias("key_hash")).count()
+    @cached_property
+    def _heavy_keys(self) -> DataFrame:
+        rows_per_lane = limits.hot_key_rows(self._spark)
+        counts = self._table.frame.groupBy(F.xxhash64(self._key).alias("key_hash")).count()
         heaviest = counts.where(F.col("count") > rows_per_lane).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
         lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(self._partitions))
-        return heaviest.select("key_hash", lanes.cast("int").alias("lanes"))
+        return pin(heaviest.select("key_hash", lanes.cast("int").alias("lanes"))).frame
 
-    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+    def _in_lanes(self, rows: DataFrame, lane: Column) -> DataFrame:
+        """Add `lane`, an expression over the number of `lanes` that the row's key has."""
         hashed = rows.withColumn("key_hash", F.xxhash64(self._key))
-        return hashed.join(F.broadcast(self._heavy), "key_hash", "left").drop("key_hash").fillna({"lanes": 1})
+        counted = hashed.join(F.broadcast(self._heavy_keys), "key_hash", "left").fillna({"lanes": 1})
+        return counted.withColumn("lane", lane).drop("key_hash", "lanes")

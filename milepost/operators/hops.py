@@ -31,8 +31,7 @@ class Hop:
     """The legs by which walks can be extended."""
 
     def __init__(self, legs: Measured):
-        onward = legs.frame.select(F.col("origin").alias("via"), "dest", F.col("distance").alias("leg"))
-        self._onward = FanOut(legs.view(onward), "via")
+        self._onward = FanOut(legs.renamed({"origin": "via", "distance": "leg"}), "via")
 
     def extend(self, walks: DataFrame, times: int = 1) -> DataFrame:
         """The least total per pair over each of `walks` followed by exactly `times` legs."""

@@ -13,7 +13,8 @@ from milepost.functions.dates import utc_month
 from milepost.operators.changes import LINK_STATE_SCHEMA, invalid_changes, link_states
 from milepost.operators.edges import least_distance, min_direct_edges, min_links, searchable_edges, usable_edges
 from milepost.schemas import EDGE, EDGE_SCHEMA, ENDS, LINK, PAIR
-from milepost.storage.quarantine import set_aside
+from milepost.storage.appends import append_unseen
+from milepost.storage.quarantine import refuse_any
 from milepost.storage.scratch import pin
 from milepost.storage.stored_table import StoredTable
 
@@ -56,8 +57,11 @@ class LinkTable:
         self.table.replace(links.unionByName(self.table.read(version=0), allowMissingColumns=True))
 
     def apply(self, changes: DataFrame, quarantine: str | None = None) -> None:
-        """Apply the notices that outrank what is stored. Invalid ones go to a new `quarantine`, or else raise."""
-        set_aside(invalid_changes(changes), quarantine)
+        """Apply the notices that outrank what is stored. Invalid ones go to `quarantine`, or else raise."""
+        if quarantine is None:
+            refuse_any(invalid_changes(changes))
+        else:
+            append_unseen(invalid_changes(changes), quarantine, "change_id")
         precedence = F.struct("changed_at", "change_id")
         stored = self.table.read().dropna(subset="change_id").select(*ENDS, precedence.alias("stored"))
         states = link_states(changes).join(stored, ENDS, "left")

@@ -10,10 +10,10 @@ from milepost.queries.hops import hop_tables_sql
 from milepost.queries.inputs import LEGS, LENIENT_ROUTES, LINKS, WINNING_CHANGES, link_graph, route_legs, trip_requests
 from milepost.schemas import EDGE, EDGE_SCHEMA, ENDS
 from milepost.sources.tables import read_table
+from milepost.storage.appends import read_appended
 from milepost.storage.scratch import scratch_folder
 from milepost.streaming import distances, files, legs, links
 from milepost.streaming.replay import replay_files, replay_rows
-from milepost.streaming.sinks import read_appended
 
 LOADED_ROUTES_SQL = f"WITH {LENIENT_ROUTES} SELECT origin, dest, distance FROM routes"
 

@@ -9,7 +9,13 @@ class RejectedRowsError(ValueError):
 
 def set_aside(rejected: DataFrame, quarantine: str | None, mode: str = "errorifexists") -> None:
     """Write `rejected` to the Parquet table at `quarantine`. Without one, fail if there is any row."""
-    if quarantine is not None:
+    if quarantine is None:
+        refuse_any(rejected)
+    else:
         rejected.write.mode(mode).parquet(quarantine)
-    elif examples := rejected.take(1):
+
+
+def refuse_any(rejected: DataFrame) -> None:
+    """Raise RejectedRowsError, with an example, if there is any row."""
+    if examples := rejected.take(1):
         raise RejectedRowsError(f"the input holds unusable rows, such as {examples[0].asDict()}")

@@ -7,7 +7,7 @@ at no extra pass, and that measurement is what later allows or forbids broadcast
 import tempfile
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any
 
@@ -40,6 +40,10 @@ class Measured:
         """Carry the bounds over to a frame derived from this one that is at most `growth` times larger."""
         return Measured(frame, self.rows * growth, self.size * growth, is_view=True)
 
+    def renamed(self, names: dict[str, str]) -> "Measured":
+        """The same rows under other column names."""
+        return replace(self, frame=self.frame.withColumnsRenamed(names))
+
     @cached_property
     def for_joining(self) -> "Measured":
         """The same rows, pinned if only a bound is known and that is too large to broadcast.

@@ -9,9 +9,10 @@ from milepost.operators.edges import LINK_NAMES, both_ways, least_distance, link
 from milepost.operators.hops import three_legs_through, walks_up_to
 from milepost.operators.itineraries import trip_quotes
 from milepost.schemas import ENDS, LINK, LINK_SCHEMA
+from milepost.storage.appends import append_batch
 from milepost.storage.scratch import pin
 from milepost.storage.stored_table import StoredTable
-from milepost.streaming.sinks import StreamRun, append_batch
+from milepost.streaming.sinks import StreamRun
 
 QUOTE_SCHEMA = "request_id bigint, leg_limit int, distance double"
 

@@ -13,8 +13,9 @@ from milepost.operators.edges import least_distance, usable_edges
 from milepost.operators.ordering import first_rows
 from milepost.schemas import EDGE_SCHEMA, PAIR
 from milepost.sources.tables import TABLE_SCHEMAS
+from milepost.storage.appends import append_batch, read_appended
 from milepost.storage.stored_table import StoredTable
-from milepost.streaming.sinks import StreamRun, append_batch, read_appended
+from milepost.streaming.sinks import StreamRun
 
 DAY_AND_PAIR = ["travel_day", *PAIR]
 SIGHTING_SCHEMA = f"travel_day date, {EDGE_SCHEMA}, leg_id bigint, batch bigint"

@@ -8,11 +8,12 @@ import pytest
 from milepost import limits
 from milepost.session import build_session
 
-# With the last setting the larger test networks do not fit a task, nothing is broadcast, and every
-# city with three neighbours is salted. The smallest networks still take the in-task path.
+# With the last two, the larger test networks do not fit a task; the smallest ones still do. With the
+# very last, nothing is broadcast and every city with three neighbours is salted.
 STRATEGIES = {
     "copied": {},
     "by_network": {limits.BROADCAST_BYTES: 2000},
+    "mixed": {limits.BROADCAST_BYTES: 1000, limits.TASK_BYTES: 400},
     "joins": {limits.BROADCAST_BYTES: 1, limits.TASK_BYTES: 400, limits.HOT_KEY_ROWS: 2},
 }
 

@@ -58,7 +58,7 @@ def test_positions_run_through_all_partitions(spark, num_files):
 
 
 def test_totals_within_the_tolerance_are_ordered_as_ties(spark):
-    # 2 ** 24 + 1 lies exactly between two single-precision numbers, so its neighbours round apart.
+    # 2 ** 24 + 1 lies exactly between two single-precision numbers, so its neighbours fall on different ones.
     edge = 2.0**24 + 1
     rows = [("g", "d", 1.0), ("g", "c", edge), ("g", "b", math.nextafter(edge, math.inf)), ("g", "a", edge + 0.001)]
     best = ordering.shortest_rows(frame(spark, rows), ["origin"], ["dest"], 2)

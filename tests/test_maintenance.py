@@ -37,7 +37,8 @@ def test_a_late_older_notice_does_not_reopen_a_link(spark, tmp_path):
     invalid = frame(spark, [(6, "C", "D", "SET", 3.0, at(9)), (7, "C", "D", "close", None, None)], "link_changes")
     with pytest.raises(RejectedRowsError):
         stored.apply(invalid)
-    stored.apply(invalid, str(tmp_path / "bad"))
+    for _ in range(2):
+        stored.apply(invalid, str(tmp_path / "bad"))
     assert stored.open_links().count() == 3 and spark.read.parquet(str(tmp_path / "bad")).count() == 2
 
 

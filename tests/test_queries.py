@@ -118,7 +118,7 @@ def runs(request, spark, folder):
         return rows.column_names, list(zip(*[column.to_pylist() for column in rows.columns]))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {query: pool.submit(run, query) for query in dict.fromkeys(params["query"] for params in selected)}
         pool.shutdown(cancel_futures=True)
 

@@ -1,6 +1,7 @@
 """Every operator on top of the search, once on the in-task path and once with the join loop."""
 
 from collections import Counter
+from functools import cache
 
 import pytest
 from hypothesis import given
@@ -23,6 +24,17 @@ TRIPS = odd_tables()["trip_requests"]
 REQUESTED = {(origin, dest) for _, origin, dest, *_ in TRIPS if None not in (origin, dest) and origin != dest}
 
 
+@pytest.fixture(scope="module")
+def prepared_graphs(spark):
+    return cache(lambda strategy: graph_of(spark, ODD))
+
+
+@pytest.fixture
+def odd_graph(prepared_graphs, small_and_large):
+    """One graph per strategy serves many operators, as it would in an application."""
+    return prepared_graphs(small_and_large)
+
+
 def test_all_pairs_with_return_trips(spark, every_strategy):
     expected = brute_force.within(brute_force.least_edges(NOT_NEGATIVE), 8)
     assert keyed(distances.all_pairs_distances(frame(spark, NOT_NEGATIVE), self_pairs=True)) == expected
@@ -56,11 +68,11 @@ def test_more_buckets_find_less(spark, count, rows, total, a_to_e):
     assert (len(found), sum(found.values()), found["A", "E"], found["G", "G"]) == (rows, total, a_to_e, 1)
 
 
-def test_changing_only_at_hubs(spark, small_and_large):
+def test_changing_only_at_hubs(spark, odd_graph):
     hubs = {"hub", "", "m2"}
     routes = [route for a, b in brute_force.shortest(LINKS) for route in brute_force.loop_free_routes(LINKS, a, b)]
     expected = brute_force.least_edges((s[0], s[-1], total) for total, s in routes if set(s[1:-1]) <= hubs)
-    found = distances.hub_transfer_distances(graph_of(spark, ODD), frame(spark, zip(hubs), "city string"))
+    found = distances.hub_transfer_distances(odd_graph, frame(spark, zip(hubs), "city string"))
     assert keyed(found) == expected
 
 
@@ -70,9 +82,9 @@ def test_the_radius_itself_counts(spark, small_and_large):
     assert found == approx({pair: total for pair, total in everything.items() if total < 0.31})
 
 
-def test_minimum_range(spark, small_and_large):
+def test_minimum_range(spark, odd_graph):
     longest = brute_force.shortest(LINKS, combine=max)
-    found = keyed(distances.minimum_range(graph_of(spark, ODD), frame(spark, TRIPS, "trip_requests")))
+    found = keyed(distances.minimum_range(odd_graph, frame(spark, TRIPS, "trip_requests")))
     assert found == {pair: longest.get(pair) for pair in REQUESTED}
 
 
@@ -156,7 +168,7 @@ def test_diameters_stay_exact_when_most_cities_are_never_searched(spark):
     assert keyed(centrality.network_diameters(graph_of(spark, rows), probe_all_up_to=5), 1) == expected
 
 
-def test_each_proposal_is_valued_as_if_added_alone(spark, small_and_large):
+def test_each_proposal_is_valued_as_if_added_alone(spark, odd_graph):
     proposals, before = odd_tables()["proposed_links"], brute_force.shortest(LINKS)
     trips, expected = Counter(trip[1:3] for trip in TRIPS), {}
     for number, *link in proposals:
@@ -166,11 +178,11 @@ def test_each_proposal_is_valued_as_if_added_alone(spark, small_and_large):
             enabled = sum(trips[pair] for pair in after.keys() - before.keys())
             expected[number] = (sum(fall > 0 for fall in falls), sum(falls), enabled)
     inputs = frame(spark, proposals, "proposed_links"), frame(spark, TRIPS, "trip_requests")
-    assert keyed(scenarios.proposed_link_benefit(graph_of(spark, ODD), *inputs), 1) == expected
+    assert keyed(scenarios.proposed_link_benefit(odd_graph, *inputs), 1) == expected
 
 
-def test_thinning_keeps_detours_short(spark, small_and_large):
-    expectations.check_thinned_links(thinning.sparse_route_network(graph_of(spark, ODD)), LINKS)
+def test_thinning_keeps_detours_short(odd_graph):
+    expectations.check_thinned_links(thinning.sparse_route_network(odd_graph), LINKS)
 
 
 def test_thinning_without_surplus_is_the_greedy_choice(spark):
@@ -179,8 +191,8 @@ def test_thinning_without_surplus_is_the_greedy_choice(spark):
     assert keyed(found) == brute_force.greedy_links(brute_force.links(rows), 1.5)
 
 
-def test_index_answers_any_pair_exactly(spark, tmp_path, small_and_large):
-    index = DistanceIndex.store(hub_labels(graph_of(spark, ODD)), str(tmp_path / "index"))
+def test_index_answers_any_pair_exactly(spark, tmp_path, odd_graph):
+    index = DistanceIndex.store(hub_labels(odd_graph), str(tmp_path / "index"))
     expectations.check_exact_labels(index.labels, LINKS)
     shortest = brute_force.shortest(LINKS)
     expected = {number: 0 if a is not None and a == b else shortest.get((a, b)) for number, a, b, *_ in TRIPS}

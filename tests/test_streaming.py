@@ -10,8 +10,9 @@ from milepost.operators.edges import both_ways
 from milepost.schemas import EDGE_SCHEMA
 from milepost.sources.tables import TABLE_SCHEMAS
 from milepost.storage import folders
+from milepost.storage.appends import read_appended
 from milepost.streaming import distances, files, legs, links
-from milepost.streaming.sinks import StreamRun, await_all, read_appended
+from milepost.streaming.sinks import StreamRun, await_all
 from tests import brute_force
 from tests.samples import CHAIN, ODD, arrow_table, at, graph_of, keyed, same_rows, text_folder
 
