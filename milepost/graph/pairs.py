@@ -29,18 +29,20 @@ def routes_between(
     routes = search(rest, between_pairs(pairs), traced, rules).withColumnsRenamed(AS_PAIR).select(*EDGE, *details)
     if split is None:
         return routes
-    via_hubs = _joined_at_hubs(pairs.frame, pin(search(graph, from_cities(split.cities), traced, rules)), details)
+    from_hubs = pin(search(graph, from_cities(split.cities), traced, rules))
+    via_hubs = joined_at_hubs(pairs.frame.select(PAIR), from_hubs, details)
     if "legs" not in details:
         return routes.unionByName(via_hubs).groupBy(PAIR).agg(least_distance())
     return routes.unionByName(via_hubs)
 
 
-def _joined_at_hubs(pairs: DataFrame, from_hubs: Measured, details: Sequence[str]) -> DataFrame:
+def joined_at_hubs(pairs: DataFrame, from_hubs: Measured, details: Sequence[str] = ()) -> DataFrame:
+    """Each row of `pairs` once per route over a hub, with its distance, given a search from the hubs."""
     halves = from_hubs.lookup("source", "city", F.struct("distance", *details))
     both = pairs.join(halves.toDF("hub", "origin", "inward"), "origin").join(
         halves.toDF("hub", "dest", "outward"), ["hub", "dest"]
     )
     whole = {name: F.col(f"inward.{name}") + F.col(f"outward.{name}") for name in ("distance", "legs")}
     whole["stops"] = F.concat(F.reverse("inward.stops"), F.slice("outward.stops", 2, F.size("outward.stops")))
-    routes = both.select(*PAIR, *[whole[name].alias(name) for name in ("distance", *details)])
+    routes = both.select(*pairs.columns, *[whole[name].alias(name) for name in ("distance", *details)])
     return routes.where(F.array_distinct("stops") == F.col("stops")) if "stops" in details else routes

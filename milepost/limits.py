@@ -7,7 +7,7 @@ TASK_BYTES = "spark.milepost.taskBytes"
 HOT_KEY_ROWS = "spark.milepost.hotKeyRows"
 GIANT_HUB_LINKS = "spark.milepost.giantHubLinks"
 
-DEFAULTS = {BROADCAST_BYTES: 64 << 20, TASK_BYTES: 64 << 20, HOT_KEY_ROWS: 256, GIANT_HUB_LINKS: 2000}
+DEFAULTS = {BROADCAST_BYTES: 64 << 20, TASK_BYTES: 64 << 20, HOT_KEY_ROWS: 64, GIANT_HUB_LINKS: 2000}
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

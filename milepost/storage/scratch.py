@@ -92,7 +92,8 @@ def pin(frame: DataFrame, **metrics: Column) -> Measured:
     """Compute `frame` once, as a reliable checkpoint. `metrics` are aggregates taken on the way."""
     scratch_root(frame.sparkSession)
     observed, observation = _observe(frame, metrics)
-    return _measured(observed.checkpoint(), observation)
+    # Under new column identities, the result can be joined to the frames that it was derived from.
+    return _measured(observed.toDF(*frame.columns).checkpoint(), observation)
 
 
 def write_measured(frame: DataFrame, path: str, **metrics: Column) -> Measured:

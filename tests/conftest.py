@@ -8,13 +8,16 @@ import pytest
 from milepost import limits
 from milepost.session import build_session
 
+# Adaptive execution would merge test data into one partition, and so hide mistakes about partitions.
+FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 3}
+
 # With the last two, the larger test networks do not fit a task; the smallest ones still do. With the
 # very last, nothing is broadcast and every city with three neighbours is salted.
 STRATEGIES = {
     "copied": {},
     "by_network": {limits.BROADCAST_BYTES: 2000},
     "mixed": {limits.BROADCAST_BYTES: 1000, limits.TASK_BYTES: 400},
-    "joins": {limits.BROADCAST_BYTES: 1, limits.TASK_BYTES: 400, limits.HOT_KEY_ROWS: 2},
+    "joins": {limits.BROADCAST_BYTES: 1, limits.TASK_BYTES: 400, limits.HOT_KEY_ROWS: 2, **FIXED_PARTITIONS},
 }
 
 

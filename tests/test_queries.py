@@ -28,6 +28,7 @@ from milepost.queries import (
 )
 from milepost.sources.tables import TABLE_SCHEMAS
 from tests import brute_force, expectations
+from tests.conftest import FIXED_PARTITIONS, settings
 from tests.samples import keyed, odd_tables, write_tables
 
 STATED_IN_SQL = [
@@ -103,10 +104,15 @@ STATED_IN_SQL = [
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "empty"])
-def folder(request, data_root, tmp_path_factory):
-    if request.param.startswith("sf"):
-        return f"{data_root}/{request.param}"
-    return write_tables(tmp_path_factory.mktemp("tables"), odd_tables() if request.param == "odd" else {})
+def folder(request, spark, data_root, tmp_path_factory):
+    if request.param == "odd":
+        unusual = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": False}
+        with settings(spark, unusual | FIXED_PARTITIONS):
+            yield write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+    elif request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"), {})
+    else:
+        yield f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")

@@ -217,6 +217,7 @@ def test_answers_stay_exact_when_giant_hubs_are_split_off(spark, tmp_path):
     beaten = {(a, b): (miles, shortest[a, b]) for (a, b), miles in links.items() if a < b and shortest[a, b] < miles}
     assert keyed(distances.redundant_links(graph)) == beaten
     index = DistanceIndex.store(hub_labels(graph), str(tmp_path / "index"))
+    expectations.check_exact_labels(index.labels, links)
     assert keyed(index.lookup(frame(spark, shortest, "origin string, dest string"))) == shortest
     expectations.check_thinned_links(thinning.sparse_route_network(graph), links)
 
