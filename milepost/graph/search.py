@@ -13,7 +13,7 @@ from milepost.graph.in_task.sweep import search_shard
 from milepost.graph.placement import answer_requests
 from milepost.graph.route_graph import RouteGraph
 from milepost.operators.fanout import FanOut
-from milepost.storage.scratch import LoopTables, Measured, measured, row_bytes
+from milepost.storage.scratch import LoopTables, Measured, measured, pin, row_bytes
 
 ROUTE = ["source", "city"]
 AS_PAIR = {"source": "origin", "city": "dest"}
@@ -27,6 +27,9 @@ COLUMN_TYPES = {
     "stops": "array<string>",
 }
 
+# After every so many passes of the join loop, the sources that have finished leave its state.
+RETIRE_EVERY = 4
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -106,18 +109,23 @@ def search_by_joins(
     improved = F.col("distance") < F.col("before")
     starts = _keep_best(_starting_routes(requests, details), 0, rules)
     progress = {"fresh_rows": F.count_if(improved), "fresh_bytes": F.sum(F.when(improved, row_bytes(starts)))}
-    state, history = tables.save(starts, **progress), []
+    state, results, is_history = tables.save(starts, **progress), [], "before" in details
     for legs in count():
-        fresh = state.frame.where(improved)
-        if "before" in details:
-            history.append(tables.save(_reported(fresh, details)).frame)
+        routes, fresh = state.frame, state.frame.where(improved)
+        if is_history:
+            results.append(tables.save(_reported(fresh, details)).frame)
         if not state.metrics["fresh_rows"] or legs == rules.max_legs:
             break
-        frontier = _with_bounds(fresh, state.frame, rules)
+        if legs and legs % RETIRE_EVERY == 0:
+            busy = pin(fresh.select("source").distinct()).lookup()
+            if not is_history:
+                results.append(tables.save(_reported(routes.join(busy, "source", "left_anti"), details)).frame)
+            routes = routes.join(busy, "source", "left_semi")
+        frontier = _with_bounds(fresh, routes, rules)
         offers = _extend(onward.join(frontier, rows_size=state.metrics["fresh_bytes"]), rules)
-        best = _keep_best(state.frame.unionByName(offers.select(state.frame.columns)), legs + 1, rules)
+        best = _keep_best(routes.unionByName(offers.select(routes.columns)), legs + 1, rules)
         state = tables.supersede(state, best, **progress)
-    return reduce(DataFrame.unionByName, history) if history else _reported(state.frame, details)
+    return reduce(DataFrame.unionByName, results if is_history else [*results, _reported(routes, details)])
 
 
 def _reported(routes: DataFrame, details: Sequence[str]) -> DataFrame:
