@@ -21,9 +21,12 @@ from milepost.schemas import PAIR
 from milepost.storage.scratch import Measured, pin, row_bytes
 
 # One more copy of a network pays off once it has this many sources, and this many edge visits, to share.
-SOURCES_PER_COPY = 8
+SOURCES_PER_COPY = 32
 VISITS_PER_COPY = 2_000_000
 
+# Beyond this many copies, a network's edges are scattered first, so that no one task writes them all.
+MANY_COPIES = 32
+
 # Finding out which network each edge is in costs about as much as sending this many full-size broadcasts.
 BROADCASTS_PER_PLACEMENT = 2
 
@@ -37,22 +40,13 @@ def answer_requests(
     """Answer (source, city, ...) requests: `in_task` on networks that fit a task, `by_joins` on the rest."""
     spark = graph.spark
     slots, task_bytes = limits.task_slots(spark), limits.task_bytes(spark)
-
-    def in_tasks(edges: DataFrame, asked: DataFrame, shards: int) -> DataFrame:
-        """Both inputs carry their network's `copies` and `first_shard`."""
-        rows = edges.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).unionByName(
-            asked.withColumn("copy", F.pmod(F.hash("source"), F.col("copies"))), allowMissingColumns=True
-        )
-        rows = rows.withColumn("shard", F.pmod(F.col("first_shard") + F.col("copy"), F.lit(shards)))
-        rows = rows.drop("first_shard", "copies", "copy")
-        return apply_to_shards(rows, shards, lambda table: in_task(Shard(table)), schema)
-
     copies = min(slots, requests.rows // SOURCES_PER_COPY + 1)
     traffic = max(graph.edges.size * copies, requests.size)
     if graph.edges.size <= task_bytes and traffic <= BROADCASTS_PER_PLACEMENT * limits.broadcast_bytes(spark):
         # Copying so few edges to every task is cheaper than finding out which ones each task needs.
         everywhere = {"first_shard": F.lit(0), "copies": F.lit(copies)}
-        return in_tasks(graph.edges.frame.withColumns(everywhere), requests.frame.withColumns(everywhere), copies)
+        edges, asked = graph.edges.frame.withColumns(everywhere), requests.frame.withColumns(everywhere)
+        return _answer_in_tasks(edges, asked, copies, in_task, schema)
 
     asked = graph.whole.with_network(requests.frame)
     plan = _plan_copies(graph.whole, asked, slots, task_bytes)
@@ -60,21 +54,34 @@ def answer_requests(
     edges = graph.whole.with_network(graph.edges.frame, "origin").join(places, "network")
     asked = asked.join(places, "network", "left").fillna({"fits": True, "copies": 1})
 
-    def placed(rows: DataFrame, first_shard: Column) -> DataFrame:
-        return rows.where("fits").withColumn("first_shard", first_shard.cast("bigint")).drop("network", "fits")
-
     # Networks are dealt out by hash, so shards are planned half full to leave room for chance.
-    needed = math.ceil(2 * ((plan.metrics["copied_bytes"] or 0) + requests.size) / task_bytes)
+    needed = math.ceil(2 * (plan.metrics["copied_bytes"] + requests.size) / task_bytes)
+    shards = max(slots, needed, plan.metrics["most_copies"])
+    small_edges = _placed(edges, F.hash("network"))
+    if plan.metrics["most_copies"] > MANY_COPIES:
+        small_edges = small_edges.repartition(shards, *PAIR)
     own_shard = F.when(F.isnull("network"), F.hash("source", "city")).otherwise(F.hash("network"))
-    answers = in_tasks(
-        placed(edges, F.hash("network")), placed(asked, own_shard), max(slots, needed, plan.metrics["most"] or 0)
-    )
+    answers = _answer_in_tasks(small_edges, _placed(asked, own_shard), shards, in_task, schema)
     if not plan.metrics["too_large"]:
         return answers
     large_edges = pin(edges.where(~F.col("fits")).select(graph.edges.frame.columns).repartition(*PAIR))
     return answers.unionByName(by_joins(large_edges, asked.where(~F.col("fits")).select(requests.frame.columns)))
 
 
+def _placed(rows: DataFrame, first_shard: Column) -> DataFrame:
+    return rows.where("fits").withColumn("first_shard", first_shard.cast("bigint")).drop("network", "fits")
+
+
+def _answer_in_tasks(edges: DataFrame, asked: DataFrame, shards: int, in_task: InTask, schema: str) -> DataFrame:
+    """Edges go to all `copies` shards from their `first_shard` on; a request goes to its source's."""
+    rows = edges.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).unionByName(
+        asked.withColumn("copy", F.pmod(F.hash("source"), F.col("copies"))), allowMissingColumns=True
+    )
+    shard = F.pmod(F.col("first_shard") + F.col("copy"), F.lit(shards))
+    rows = rows.withColumn("shard", shard).drop("first_shard", "copies", "copy")
+    return apply_to_shards(rows, shards, lambda table: in_task(Shard(table)), schema)
+
+
 def _plan_copies(graph: RouteGraph, asked: DataFrame, slots: int, task_bytes: int) -> Measured:
     """Per network with requests: whether it `fits` a task, and over how many `copies` its sources spread."""
     demand = asked.groupBy("network").agg(
@@ -86,7 +93,7 @@ def _plan_copies(graph: RouteGraph, asked: DataFrame, slots: int, task_bytes: in
     plan = demand.join(graph.network_loads.lookup(), "network")
     return pin(
         plan.select("network", "edge_bytes", (F.col("edge_bytes") <= task_bytes).alias("fits"), copies.alias("copies")),
-        copied_bytes=F.sum(F.when(fits, F.col("copies") * F.col("edge_bytes"))),
-        most=F.max(F.when(fits, F.col("copies"))),
+        copied_bytes=F.coalesce(F.sum(F.when(fits, F.col("copies") * F.col("edge_bytes"))), F.lit(0)),
+        most_copies=F.coalesce(F.max(F.when(fits, F.col("copies"))), F.lit(0)),
         too_large=F.count_if(~fits),
     )

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost import limits
-from milepost.graph.placement import answer_requests
+from milepost.graph import placement
 from milepost.graph.search import from_cities
+from milepost.operators.centrality import city_betweenness
 from milepost.operators.fanout import FanOut
 from milepost.queries import buckets, edges, hops, text_files
 from milepost.storage.scratch import pin
+from tests import brute_force
 from tests.conftest import settings
-from tests.samples import graph_of, mesh
+from tests.samples import graph_of, keyed, mesh
 
 
 @pytest.fixture
@@ -71,7 +73,18 @@ def test_no_task_receives_a_network_that_is_too_large(spark):
     small = [edge for number in range(200) for edge in mesh(2, prefix=f"s{number}_")]
     graph = graph_of(spark, mesh(12) + small)
     with settings(spark, {limits.TASK_BYTES: 20_000}):
-        counts = answer_requests(graph, from_cities(graph.cities), count_links, count_large, "count_all bigint")
+        requests = from_cities(graph.cities)
+        counts = placement.answer_requests(graph, requests, count_links, count_large, "count_all bigint")
     by_joins, *in_tasks = sorted(row.count_all for row in counts.collect())
     assert -by_joins == 2 * len(mesh(12)) and sum(in_tasks) == 2 * len(small)
     assert max(in_tasks) * graph.edges.size / graph.edges.rows < 20_000
+
+
+def test_copies_of_a_busy_network_share_its_sources_and_repeat_no_edge(spark, monkeypatch):
+    monkeypatch.setattr(placement, "VISITS_PER_COPY", 100)
+    monkeypatch.setattr(placement, "MANY_COPIES", 1)
+    links, graph = brute_force.links(mesh(10)), graph_of(spark, mesh(10))
+    with settings(spark, {limits.BROADCAST_BYTES: 2000}):
+        found = keyed(city_betweenness(graph), 1)
+    through, _ = brute_force.traffic(links, [(a, b) for a, b in brute_force.shortest(links) if a < b])
+    assert found == pytest.approx(through)
