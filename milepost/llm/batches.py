@@ -25,10 +25,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part holds about SLICE_BYTES of `column`, which has no nulls."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each part holds about `size` bytes of `column`, which has no nulls."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
         for start, end in equal_runs(filled):
             yield batch.slice(start, end - start)
 

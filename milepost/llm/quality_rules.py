@@ -55,6 +55,13 @@ def judge_documents(
     return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
 
 
+def drop_rejected(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
+    """The rows that `judge_documents` keeps, with exactly the columns and values that they came with."""
+    packed = docs.select("text", F.col(host).alias("host"), F.struct("*").dropFields("text").alias("others"))
+    kept = judge_documents(packed, "host", limits).where("kept").select("text", "others.*")
+    return docs.limit(0).unionByName(kept)
+
+
 def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
     """(host, documents, failures, failure_rate, rejected) from one (host, failed) row per document.
 

@@ -5,13 +5,27 @@ from pyspark.sql import functions as F
 
 from milepost.llm.decontamination import find_leaks
 from milepost.llm.frames import whole_text
+from milepost.llm.jaccard_join import similarity_classes
+from milepost.llm.line_dedup import remove_common_blocks
+from milepost.llm.lm_scoring import score_documents
+from milepost.llm.packing import pack_pieces
 from milepost.llm.personal_data import FORMS, find_personal_data
 from milepost.llm.quality_rules import judge_documents
 from milepost.llm.sharding import SlotMap, record_size
+from milepost.llm.tokens import token_pieces, tokenizer_file
+from milepost.llm.url_filter import judge_urls
 from milepost.sources.tables import read_table
 from milepost.storage.scratch import scratch_folder
 
 SHARDS = 40
+TOKENIZER = "word_bpe_49k.json"
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -47,6 +61,14 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed. Names are split into the words that the pages themselves use."""
+    pages = corpus_table(spark, sf_dir, "pages")
+    prose = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
+    judged = judge_urls(pages.select("page_id", "url"), prose, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_odds")
+
+
 def slot_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's shard, of 40 with nearly equal bytes, and as `slot` its place in that shard."""
     docs = _texts(spark, sf_dir)
@@ -65,6 +87,16 @@ def slot_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its class of near copies, and how many documents share 0.8 of their five-word shingles with it."""
+    return similarity_classes(_texts(spark, sf_dir)).select("doc_id", "class_id", "n_links")
+
+
+def recurrent_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model that is trained on six sevenths of them."""
+    return score_documents(_texts(spark, sf_dir), held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the words that lie in ten consecutive words of a benchmark item, or in a whole shorter one."""
     leaks = find_leaks(_texts(spark, sf_dir), corpus_table(spark, sf_dir, "benchmark"))
@@ -80,6 +112,17 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return sequence_layout(_texts(spark, sf_dir))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): the packing, with a checksum for the ids."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its quality signals, whether it is too short or repetitive, and whether it is kept."""
     docs = corpus_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
@@ -92,3 +135,8 @@ def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join("failed_rules", ",").alias("failed_rules"),
         "host_rejected",
     )
+
+
+def aligned_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has too, and how many lines it lost."""
+    return remove_common_blocks(_texts(spark, sf_dir), removed_column="n_removed_lines")
