@@ -10,7 +10,14 @@ def city_hash(name: Column) -> Column:
 
     Spark's own `hash` is a different function and would put cities in other buckets.
     """
-    return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), name).cast("bigint")
+
+    def add(state: Column, character: Column) -> Column:
+        point = F.ascii(character)
+        high, low = 0xD7C0 + F.shiftright(point, 10), 0xDC00 + point % 0x400
+        return F.when(point < 0x10000, state * 31 + point).otherwise((state * 31 + high) * 31 + low) % (1 << 32)
+
+    unsigned = F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), add)
+    return (unsigned + (1 << 31)) % (1 << 32) - (1 << 31)
 
 
 def check_bucket_count(num_buckets: int) -> None:

@@ -11,7 +11,7 @@ Stages run one after another, so an error in one stops the rest and reaches the
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +26,11 @@ from milepost.schemas import EDGE_SCHEMA
 from milepost.sources.readers import load_routes, parse_lines, read_lines, reject_negative
 from milepost.sources.writers import ADJACENCY_TEXT, PAIRS_CSV, PAIRS_TSV
 from milepost.storage import folders
+from milepost.storage.scratch import pin
 
-STAGE_LAYOUTS = {"hop1": PAIRS_TSV, "hop2": ADJACENCY_TEXT, "hop3": ADJACENCY_TEXT, "final": PAIRS_TSV}
+# The neighbour stages stay partitioned by pair: grouping them by origin would give one task all of a hub.
+NEIGHBOR_LINES = replace(ADJACENCY_TEXT, grouped_by_origin=False)
+STAGE_LAYOUTS = {"hop1": PAIRS_TSV, "hop2": NEIGHBOR_LINES, "hop3": NEIGHBOR_LINES, "final": PAIRS_TSV}
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,10 @@ def run_direct_distance_stages(
     targets = direct_stage_folders(intermediate, output)
     quarantine = _check_folders(spark, source, [*targets.values()], options)
     routes = load_routes(parse_lines(read_lines(spark, source), LENIENT), quarantine, options.mode, keep_parallel=True)
-    for stage, edges in direct_distance_stages(routes).items():
-        STAGE_LAYOUTS[stage].write(edges, targets[stage], options.mode)
+    stages = direct_distance_stages(routes)
+    stages["hop2"] = stages["hop3"] = pin(stages["hop2"]).frame
+    for stage, layout in STAGE_LAYOUTS.items():
+        layout.write(stages[stage], targets[stage], options.mode, sort=layout is PAIRS_TSV)
 
 
 def run_shortest_within_hops(
