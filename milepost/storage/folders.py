@@ -69,6 +69,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location)]
 
 
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes under each name in a folder."""
+    files, folder = locate(spark, path)
+    return {name: files.getContentSummary(folder.suffix(f"/{name}")).getLength() for name in list_names(spark, path)}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     files, location = locate(spark, path)

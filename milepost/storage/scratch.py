@@ -6,7 +6,7 @@ at no extra pass, and that measurement is what later allows or forbids broadcast
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any
@@ -96,10 +96,10 @@ def pin(frame: DataFrame, **metrics: Column) -> Measured:
     return _measured(observed.toDF(*frame.columns).checkpoint(), observation)
 
 
-def write_measured(frame: DataFrame, path: str, **metrics: Column) -> Measured:
+def write_measured(frame: DataFrame, path: str, *partition_by: str, **metrics: Column) -> Measured:
     """Write `frame` to a new Parquet table and read it back. `metrics` are aggregates taken on the way."""
     observed, observation = _observe(frame, metrics)
-    observed.write.parquet(path)
+    observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
 
 
@@ -124,13 +124,13 @@ class LoopTables:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = scratch_folder(spark, purpose)
-        self._written: list[tuple[Measured, str]] = []
+        self._written: dict[int, tuple[Measured, str]] = {}
 
     def save(self, frame: DataFrame, **metrics: Column) -> Measured:
         """Write `frame` to a new table. `metrics` are aggregates taken on the way."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         table = write_measured(frame, path, **metrics)
-        self._written.append((table, path))
+        self._written[id(table)] = table, path
         return table
 
     def supersede(self, old: Measured, frame: DataFrame, **metrics: Column) -> Measured:
@@ -139,12 +139,21 @@ class LoopTables:
         self.drop(old)
         return new
 
+    def together(self, tables: Sequence[Measured]) -> DataFrame:
+        """Several saved tables with the same columns, as one scan however many they are."""
+        paths = [self._written[id(table)][1] for table in tables]
+        return self._spark.read.schema(tables[0].frame.schema).parquet(*paths)
+
     def drop(self, table: Measured) -> None:
         """Remove a table that this object wrote. Any other table is left alone."""
-        for path in [path for written, path in self._written if written is table]:
-            files, location = folders.locate(self._spark, path)
+        if id(table) in self._written:
+            files, location = folders.locate(self._spark, self._written.pop(id(table))[1])
             files.delete(location, True)
-        self._written = [entry for entry in self._written if entry[0] is not table]
+
+    def drop_all(self) -> None:
+        """Remove every table that this object wrote."""
+        for table, _ in list(self._written.values()):
+            self.drop(table)
 
 
 def _observe(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:

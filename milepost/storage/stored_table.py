@@ -1,30 +1,41 @@
-"""A Parquet table that changes in whole steps or not at all."""
+"""A partitioned Parquet table that changes in whole steps or not at all."""
 
 import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.schemas import empty_frame
 from milepost.storage import folders
-from milepost.storage.scratch import Measured, row_bytes, write_measured
+from milepost.storage.scratch import Measured, pin, row_bytes, write_measured
 
-# A merge writes only the rows that change. Beyond this many layers, they are folded into one.
+# A merge writes only the rows that change. Beyond this many layers, a partition's newest are folded into one.
 MAX_LAYERS = 8
 
 
+class Layer(NamedTuple):
+    """What one change wrote to one partition, and the size of all the keys that the change overwrites."""
+
+    folder: str
+    file_bytes: int
+    overwritten_rows: int
+    overwritten_bytes: int
+
+
+Partitions = Mapping[str, list[Layer]]
+
+
 @dataclass(frozen=True)
 class Version:
-    """The table at one moment: its layers, oldest first, and the size of the keys that they overwrite."""
+    """The table at one moment: the layers of each partition, oldest first."""
 
     number: int = 0
     batch: int | None = None
-    layers: list[str] = field(default_factory=list)
-    overwritten_rows: int = 0
-    overwritten_bytes: int = 0
+    partitions: Partitions = field(default_factory=dict)
 
 
 class StoredTable:
@@ -33,13 +44,18 @@ class StoredTable:
     Every change goes to a folder of its own and counts only once a small version file names that
     folder. So a failed change leaves the table as it was, and earlier versions stay readable.
     A change may carry a rising `batch` number; it is ignored if that batch was applied before.
+
+    `partition` is an integer expression over the key, with some thousand values at most, that stays the
+    same for the table's life. A change neither reads nor rewrites the partitions that it has no key in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], partition: Column | None = None):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._key = key
+        self._is_partitioned = partition is not None
+        self._partition = (partition if self._is_partitioned else F.lit(0)).cast("bigint")
         self._empty = empty_frame(spark, schema)
         versions = folders.list_names(spark, f"{path}/versions")
         self._head = self._load(int(versions[-1].removesuffix(".json")) if versions else 0)
@@ -55,14 +71,22 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at `version`."""
-        return self._rows(self._head if version is None else self._load(version))
+        return self._rows((self._head if version is None else self._load(version)).partitions)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Add `stored` to `rows`: the table's row with the same key, as a struct, or null."""
+        found = self._empty
+        if self._head.partitions:
+            wanted = pin(rows, parts=F.collect_set(self._partition))
+            names = {f"part={part}" for part in wanted.metrics["parts"]} & self._head.partitions.keys()
+            found = self._rows({name: self._head.partitions[name] for name in names})
+            rows, found = wanted.frame, found.join(wanted.lookup(*self._key), self._key, "left_semi")
+        return rows.join(found.select(*self._key, F.struct(self._empty.columns).alias("stored")), self._key, "left")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the table's whole content."""
         if not self.has_applied(batch):
-            layer = self._new_layer()
-            rows.select(self._empty.columns).write.parquet(self._folder(layer))
-            self._commit(self._next(batch, [layer]))
+            self._commit(self._write(rows.withColumns({"deleted": F.lit(False), "inserted": F.lit(True)})), batch)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or update one row per key.
@@ -73,50 +97,77 @@ class StoredTable:
         if self.has_applied(batch):
             return
         flags = {name: F.lit(False) for name in ("deleted", "inserted") if name not in changes.columns}
-        changes, head = changes.withColumns(flags).select(*self._empty.columns, "deleted", "inserted"), self._head
-        if not head.layers:
+        changes = changes.withColumns(flags)
+        if not self._head.partitions:
             return self.replace(changes.where(~F.col("deleted")), batch)
-        layer, overwrites = self._new_layer(), ~F.col("inserted")
-        key_bytes = F.sum(F.when(overwrites, row_bytes(changes.select(self._key))))
-        sizes = write_measured(changes, self._folder(layer), keys=F.count_if(overwrites), key_bytes=key_bytes).metrics
-        overwritten = head.overwritten_rows + sizes["keys"], head.overwritten_bytes + (sizes["key_bytes"] or 0)
-        merged = self._next(batch, [*head.layers, layer], *overwritten)
-        if len(merged.layers) > MAX_LAYERS:
-            return self.replace(self._rows(merged), batch)
-        self._commit(merged)
+        self._commit(self._folded(_stacked(self._head.partitions, self._write(changes))), batch)
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or failed changes need, for a retention job to remove."""
-        layers = folders.list_names(self.spark, f"{self.path}/data")
-        return [self._folder(layer) for layer in layers if layer not in self._head.layers]
-
-    def _rows(self, version: Version) -> DataFrame:
+        used = set(self._folders(self._head.partitions))
+        changes = [f"{self.path}/data/{name}" for name in folders.list_names(self.spark, f"{self.path}/data")]
+        unused = []
+        for change in changes:
+            parts = [f"{change}/{name}" for name in folders.list_names(self.spark, change)]
+            unused += [change] if used.isdisjoint(parts) else [part for part in parts if part not in used]
+        return unused
+
+    def _folded(self, partitions: Partitions) -> Partitions:
+        """Fold the newest layers of crowded partitions, down to the first layer that is much larger than they are.
+
+        So a large layer is rewritten only once the changes above it have grown to half its size.
+        """
+        kept, newest = dict(partitions), {}
+        for name, layers in partitions.items():
+            if len(layers) > MAX_LAYERS:
+                cut = len(layers) - 2
+                while cut and layers[cut - 1].file_bytes <= 2 * sum(layer.file_bytes for layer in layers[cut:]):
+                    cut -= 1
+                kept[name], newest[name] = layers[:cut], layers[cut:]
+        if not newest:
+            return partitions
+        latest = F.max_by(F.struct(*self._empty.columns, "deleted"), "layer").alias("latest")
+        rows = self._layers(newest).groupBy(self._key).agg(latest, F.min_by("inserted", "layer").alias("inserted"))
+        nothing_below = F.concat(F.lit("part="), self._partition).isin([name for name in newest if not kept[name]])
+        rows = rows.select("latest.*", (F.col("inserted") | nothing_below).alias("inserted"))
+        return _stacked(kept, self._write(rows.where("NOT (deleted AND inserted)")))
+
+    def _write(self, changes: DataFrame) -> Partitions:
+        rows = changes.select(*self._empty.columns, "deleted", "inserted")
+        rows = rows.withColumns({"layer": F.lit(self.version + 1).cast("bigint"), "part": self._partition})
+        folder, overwrites = f"{self.version + 1:010d}-{uuid.uuid4().hex}", ~F.col("inserted")
+        sizes = write_measured(
+            rows.hint("rebalance", "part") if self._is_partitioned else rows,
+            f"{self.path}/data/{folder}",
+            "part",
+            keys=F.count_if(overwrites),
+            key_bytes=F.coalesce(F.sum(F.when(overwrites, row_bytes(rows.select(self._key)))), F.lit(0)),
+        ).metrics
+        written = folders.folder_sizes(self.spark, f"{self.path}/data/{folder}")
+        return {name: [Layer(folder, size, sizes["keys"], sizes["key_bytes"])] for name, size in written.items()}
+
+    def _rows(self, partitions: Partitions) -> DataFrame:
         """The rows of all layers, less those whose key a later layer updates or deletes."""
-        reader = self.spark.read.schema(f"{self._schema}, deleted boolean, inserted boolean")
-        layers = [
-            reader.parquet(self._folder(layer)).withColumn("layer", F.lit(number))
-            for number, layer in enumerate(version.layers)
-        ]
-        if not layers:
+        if not partitions:
             return self._empty
-        rows = reduce(DataFrame.unionByName, layers).where(~F.col("deleted").eqNullSafe(True))
-        if version.overwritten_rows:
-            later = reduce(DataFrame.unionByName, layers[1:]).where(~F.col("inserted"))
-            last = later.groupBy(self._key).agg(F.max("layer").alias("last_layer"))
-            lookup = Measured(last, version.overwritten_rows, version.overwritten_bytes).lookup()
-            rows = rows.join(lookup, self._key, "left").where(F.col("layer") >= F.coalesce("last_layer", "layer"))
+        rows = self._layers(partitions).where(~F.col("deleted"))
+        later = {name: [layer for layer in layers[1:] if layer.overwritten_rows] for name, layers in partitions.items()}
+        if changes := {layer.folder: layer for layers in later.values() for layer in layers}.values():
+            last = self._layers(later).where(~F.col("inserted")).groupBy(self._key).agg(F.max("layer").alias("last"))
+            bounds = sum(layer.overwritten_rows for layer in changes), sum(layer.overwritten_bytes for layer in changes)
+            rows = rows.join(Measured(last, *bounds, is_view=True).lookup(), self._key, "left")
+            rows = rows.where(F.col("layer") >= F.coalesce("last", "layer"))
         return rows.select(self._empty.columns)
 
-    def _new_layer(self) -> str:
-        return f"{self.version + 1:010d}-{uuid.uuid4().hex}"
-
-    def _folder(self, layer: str) -> str:
-        return f"{self.path}/data/{layer}"
+    def _layers(self, partitions: Partitions) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._schema}, deleted boolean, inserted boolean, layer bigint")
+        return reader.parquet(*self._folders(partitions))
 
-    def _next(self, batch: int | None, layers: list[str], *overwritten: int) -> Version:
-        return Version(self.version + 1, self._head.batch if batch is None else batch, layers, *overwritten)
+    def _folders(self, partitions: Partitions) -> list[str]:
+        return [f"{self.path}/data/{layer.folder}/{name}" for name, layers in partitions.items() for layer in layers]
 
-    def _commit(self, version: Version) -> None:
+    def _commit(self, partitions: Partitions, batch: int | None) -> None:
+        version = Version(self.version + 1, self._head.batch if batch is None else batch, partitions)
         text, file = json.dumps(asdict(version)), self._version_file(version.number)
         folders.publish(self.spark, file, lambda draft: folders.write_note(self.spark, draft, text))
         self._head = version
@@ -124,7 +175,14 @@ class StoredTable:
     def _load(self, number: int) -> Version:
         if number == 0:
             return Version()
-        return Version(**json.loads(folders.read_note(self.spark, self._version_file(number))))
+        stored = json.loads(folders.read_note(self.spark, self._version_file(number)))
+        partitions = {name: [Layer(*layer) for layer in layers] for name, layers in stored["partitions"].items()}
+        return Version(number, stored["batch"], partitions)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
+
+
+def _stacked(lower: Partitions, upper: Partitions) -> Partitions:
+    stacks = {name: [*lower.get(name, []), *upper.get(name, [])] for name in sorted({*lower, *upper})}
+    return {name: layers for name, layers in stacks.items() if layers}

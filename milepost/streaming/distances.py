@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.graph.route_graph import RouteGraph
-from milepost.operators.edges import LINK_NAMES, both_ways, least_distance, link_ends, searchable_edges
+from milepost.operators.edges import LINK_NAMES, both_ways, min_links, searchable_edges
 from milepost.operators.hops import three_legs_through, walks_up_to
 from milepost.operators.itineraries import trip_quotes
-from milepost.schemas import ENDS, LINK, LINK_SCHEMA
+from milepost.schemas import ENDS, LINK, LINK_SCHEMA, PAIR
 from milepost.storage.appends import append_batch
-from milepost.storage.scratch import pin
+from milepost.storage.scratch import Measured, pin
 from milepost.storage.stored_table import StoredTable
 from milepost.streaming.sinks import StreamRun
 
 QUOTE_SCHEMA = "request_id bigint, leg_limit int, distance double"
 
-# When a batch changes more than this share of the links, starting over is cheaper than patching.
-REBUILD_SHARE = 0.1
+# The three-leg tables are partitioned by a hash of city_a.
+PARTITIONS = 16
 
 
 def stream_trip_quotes(
@@ -29,35 +29,46 @@ def stream_trip_quotes(
 
 def three_hop_table(spark: SparkSession, path: str) -> StoredTable:
     """The distances that `stream_three_hop_distances` keeps, once per unordered pair."""
-    return StoredTable(spark, f"{path}/distances", LINK_SCHEMA, ENDS)
+    return _pair_table(spark, f"{path}/distances")
 
 
 def stream_three_hop_distances(legs: DataFrame, run: StreamRun, path: str) -> list[StreamingQuery]:
     """Keep the shortest distances within three legs right after every batch.
 
     A distance can only fall by a route over a link that the batch opened or shortened, so only those
-    routes are formed. The links are committed last: a batch that is replayed finds the same news.
+    routes are formed, from the links within two legs of it. The links are committed last: a batch that is
+    replayed finds the same news.
     """
-    distances = three_hop_table(legs.sparkSession, path)
-    known_links = StoredTable(legs.sparkSession, f"{path}/links", LINK_SCHEMA, ENDS)
-    is_news = F.isnull("stored") | (F.col("distance") < F.col("stored"))
-
-    def news(compared: DataFrame) -> DataFrame:
-        return compared.where(is_news).withColumn("inserted", F.isnull("stored"))
+    distances, links = three_hop_table(legs.sparkSession, path), _pair_table(legs.sparkSession, f"{path}/links")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        known = known_links.read().withColumn("stored", F.col("distance"))
-        both = arrivals.select(*link_ends(), "distance").unionByName(known, allowMissingColumns=True).groupBy(ENDS)
-        links = pin(both.agg(least_distance(), F.min("stored").alias("stored")), news=F.count_if(is_news))
-        if not links.metrics["news"]:
+        news = pin(_improvements(links, min_links(arrivals)))
+        if not news.rows:
             return
-        every_leg = links.view(both_ways(links.frame.select(LINK)), growth=2)
-        if links.metrics["news"] > REBUILD_SHARE * links.rows:
-            rebuilt = walks_up_to(every_leg, 3).where(F.col("origin") < F.col("dest"))
-            distances.replace(rebuilt.withColumnsRenamed(LINK_NAMES), batch)
+        new_legs = news.view(both_ways(news.frame.select(LINK)), growth=2)
+        if links.version:
+            offers = three_legs_through(new_legs.frame, _within_two_legs(new_legs, both_ways(links.read())))
         else:
-            offers = three_legs_through(both_ways(news(links.frame).select(LINK)), every_leg)
-            distances.merge(news(offers.join(distances.read().toDF(*ENDS, "stored"), ENDS, "left")), batch)
-        known_links.merge(news(links.frame), batch)
+            offers = walks_up_to(new_legs, 3).where(F.col("origin") < F.col("dest")).withColumnsRenamed(LINK_NAMES)
+        distances.merge(_improvements(distances, offers), batch)
+        links.merge(news.frame, batch)
 
     return [run.each_batch(searchable_edges(legs), update)]
+
+
+def _pair_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, LINK_SCHEMA, ENDS, F.pmod(F.xxhash64("city_a"), F.lit(PARTITIONS)))
+
+
+def _improvements(table: StoredTable, offers: DataFrame) -> DataFrame:
+    better = table.beside(offers).where(F.isnull("stored") | (F.col("distance") < F.col("stored.distance")))
+    return better.select(*LINK, F.isnull("stored").alias("inserted"))
+
+
+def _within_two_legs(new_legs: Measured, known_legs: DataFrame) -> Measured:
+    """The new legs, and the known ones that a walk can take as its first or second after one of them."""
+    legs = new_legs
+    for _ in range(2):
+        reached = legs.view(legs.frame.select(F.explode(F.array(*PAIR)).alias("origin")).distinct())
+        legs = pin(new_legs.frame.unionByName(known_legs.join(reached.lookup(), "origin", "left_semi")))
+    return legs

@@ -1,10 +1,10 @@
 """Making sense of leg reports that come late, twice, or corrected.
 
 These jobs must remember every leg, which is too much for executor memory. They keep that memory in
-stored tables and read only what a batch needs.
+stored tables, partitioned by id or by day, and read and write only the partitions that a batch touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,33 +13,38 @@ from milepost.operators.edges import least_distance, usable_edges
 from milepost.operators.ordering import first_rows
 from milepost.schemas import EDGE_SCHEMA, PAIR
 from milepost.sources.tables import TABLE_SCHEMAS
-from milepost.storage.appends import append_batch, read_appended
+from milepost.storage.appends import append_batch
+from milepost.storage.scratch import pin
 from milepost.storage.stored_table import StoredTable
 from milepost.streaming.sinks import StreamRun
 
 DAY_AND_PAIR = ["travel_day", *PAIR]
-SIGHTING_SCHEMA = f"travel_day date, {EDGE_SCHEMA}, leg_id bigint, batch bigint"
+SIGHTING = [*DAY_AND_PAIR, "leg_id"]
+SIGHTING_SCHEMA = "travel_day date, origin string, dest string, leg_id bigint"
 MICROS_PER_HOUR = 3_600_000_000
 
+# Ranges of ids or days are dealt in turn to a fixed number of partitions, so that stray values cannot make more.
+PARTITIONS = 1024
+IDS_PER_RANGE = 1 << 22
+DAYS_PER_RANGE = 3
+
 
 def latest_leg_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that `stream_latest_legs` keeps."""
-    return StoredTable(spark, path, TABLE_SCHEMAS["route_legs"], ["leg_id"])
+    return StoredTable(spark, path, TABLE_SCHEMAS["route_legs"], ["leg_id"], _ranges(F.col("leg_id"), IDS_PER_RANGE))
 
 
 def stream_latest_legs(legs: DataFrame, run: StreamRun, path: str) -> list[StreamingQuery]:
     """Keep the most recently received version of each leg. Ties go to the least values, nulls last."""
     table = latest_leg_table(legs.sparkSession, path)
-    ties = [part for name in ("distance", "origin", "dest", "travelled_at") for part in (F.isnull(name), F.col(name))]
-    precedence = [-F.unix_micros("received_at"), *ties]
+
+    def precedence(prefix: str = "") -> list[Column]:
+        values = [F.col(prefix + name) for name in ("distance", "origin", "dest", "travelled_at")]
+        return [-F.unix_micros(f"{prefix}received_at"), *[part for value in values for part in (value.isNull(), value)]]
 
     def upsert(arrivals: DataFrame, batch: int) -> None:
-        lowest, highest = arrivals.agg(F.min("leg_id"), F.max("leg_id")).first()
-        rivals = table.read().where(F.col("leg_id").between(lowest, highest))
-        offers = first_rows(arrivals, ["leg_id"], precedence, 1).join(
-            rivals.select("leg_id", F.struct(precedence).alias("stored")), "leg_id", "left"
-        )
-        winners = offers.where(F.isnull("stored") | (F.struct(precedence) < F.col("stored")))
+        offers = table.beside(first_rows(arrivals, ["leg_id"], precedence(), 1))
+        winners = offers.where(F.isnull("stored") | (F.struct(precedence()) < F.struct(precedence("stored."))))
         table.merge(winners.withColumn("inserted", F.isnull("stored")), batch)
 
     return [run.each_batch(legs, upsert)]
@@ -47,7 +52,7 @@ def stream_latest_legs(legs: DataFrame, run: StreamRun, path: str) -> list[Strea
 
 def daily_link_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that `stream_daily_min_links` keeps."""
-    return StoredTable(spark, path, f"travel_day date, {EDGE_SCHEMA}, legs bigint", DAY_AND_PAIR)
+    return StoredTable(spark, path, f"travel_day date, {EDGE_SCHEMA}, legs bigint", DAY_AND_PAIR, _day_ranges())
 
 
 def stream_daily_min_links(
@@ -58,28 +63,33 @@ def stream_daily_min_links(
     A report received more than `hours_allowed` after its travel goes to `late_path` instead. That is
     judged per row, not by a watermark: one report dated in the future would push a watermark ahead
     and have punctual reports dropped, and the last days would never be written.
+
+    The legs seen so far are committed last: a batch that is replayed finds the same ones new.
     """
-    table, sightings_path = daily_link_table(legs.sparkSession, path), f"{run.checkpoint}/sightings"
+    table = daily_link_table(legs.sparkSession, path)
+    seen = StoredTable(legs.sparkSession, f"{run.checkpoint}/sightings", SIGHTING_SCHEMA, SIGHTING, _day_ranges())
     is_late = F.unix_micros("received_at") - F.unix_micros("travelled_at") > hours_allowed * MICROS_PER_HOUR
-    sighting = [*DAY_AND_PAIR, "leg_id"]
 
     def tally(arrivals: DataFrame, batch: int) -> None:
         append_batch(arrivals.where(is_late), late_path, batch)
         punctual = arrivals.where(~is_late).withColumn("travel_day", utc_day(F.col("travelled_at")))
-        append_batch(punctual.groupBy(sighting).agg(least_distance()), sightings_path, batch)
-        sightings = read_appended(arrivals.sparkSession, sightings_path, SIGHTING_SCHEMA)
-        current = sightings.where(F.col("batch") == batch).drop("batch")
-        first_day = current.agg(F.unix_date(F.min("travel_day"))).first()[0]
-        is_recent = F.col("travel_day") >= F.date_from_unix_date(F.lit(first_day))
-        earlier = sightings.where(is_recent & (F.col("batch") < batch)).drop("distance")
-        marked = current.join(earlier, sighting, "left")
-        added = marked.groupBy(DAY_AND_PAIR).agg(least_distance(), F.count_if(F.isnull("batch")).alias("legs"))
-        stored = table.read().where(is_recent).toDF(*DAY_AND_PAIR, "stored_distance", "stored_legs")
+        sightings = seen.beside(punctual.groupBy(SIGHTING).agg(least_distance()))
+        sightings = pin(sightings.withColumn("inserted", F.isnull("stored")).drop("stored")).frame
+        added = sightings.groupBy(DAY_AND_PAIR).agg(least_distance(), F.count_if("inserted").alias("legs"))
         totals = {
-            "distance": F.least("distance", "stored_distance"),
-            "legs": F.col("legs") + F.coalesce("stored_legs", F.lit(0)),
-            "inserted": F.isnull("stored_legs"),
+            "distance": F.least("distance", "stored.distance"),
+            "legs": F.col("legs") + F.coalesce("stored.legs", F.lit(0)),
+            "inserted": F.isnull("stored"),
         }
-        table.merge(added.join(stored, DAY_AND_PAIR, "left").withColumns(totals), batch)
+        table.merge(table.beside(added).withColumns(totals), batch)
+        seen.merge(sightings.where("inserted"), batch)
 
     return [run.each_batch(usable_edges(legs).dropna(subset="travelled_at"), tally)]
+
+
+def _ranges(value: Column, width: int) -> Column:
+    return F.pmod(F.floor(value / width), F.lit(PARTITIONS))
+
+
+def _day_ranges() -> Column:
+    return _ranges(F.unix_date("travel_day"), DAYS_PER_RANGE)

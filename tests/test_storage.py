@@ -32,10 +32,28 @@ def test_merges_insert_update_and_delete_across_compactions(spark, tmp_path, mon
         states.append({name: value for name, value in (states[-1] | step).items() if value is not None})
     table = table_at(spark, tmp_path)
     assert [keyed(table.read(version), 1) for version in range(table.version + 1)] == states
-    assert len(table.unused_folders()) == 4
+    folded_or_empty = [int(Path(folder).name.partition("-")[0]) for folder in table.unused_folders()]
+    assert folded_or_empty == [1, 2, 3, 4, 6]
     assert not any(folder in file for folder in table.unused_folders() for file in table.read().inputFiles())
 
 
+def test_untouched_partitions_and_large_layers_are_neither_read_nor_rewritten(spark, tmp_path):
+    def rows(first, end, value):
+        return spark.range(first, end).select("id", F.xxhash64("id", F.lit(value)).alias("noise"), F.lit(value).alias("v"))
+
+    table = StoredTable(spark, str(tmp_path), "id bigint, noise bigint, v int", ["id"], F.expr("id div 20000"))
+    table.replace(rows(0, 60_000, 0))
+    base = set(table.read().inputFiles())
+    for value in range(1, stored_table.MAX_LAYERS + 3):
+        compared = table.beside(rows(20_000 + value, 20_002 + value, value))
+        assert all("part=1/" in file for file in compared.inputFiles())
+        table.merge(compared.withColumn("deleted", (F.col("stored.v") == 2) & (F.col("v") == 3)))
+    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) < len(base) + 4
+    assert len(list(tmp_path.glob("data/*/part=[02]"))) == 2
+    changed = keyed(table.read().where("v > 0").select(F.col("id") - 20_000, "v"), 1)
+    assert changed == {1: 1, 2: 2, **{n: n for n in range(4, 11)}, 11: 10} and table.read().count() == 59_999
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = table_at(spark, tmp_path)
     table.replace(changes(spark, a=1))
