@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.estimates.landmarks import choose_landmarks
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import AS_PAIR, from_cities, search
-from milepost.operators.distances import link_distances
+from milepost.operators.distances import trip_distances
 from milepost.operators.edges import between_different_cities, link_ends
 from milepost.schemas import ENDS
 from milepost.storage.scratch import Measured, measure, pin
@@ -81,7 +81,7 @@ def learned_distance_estimates(graph: RouteGraph, trips: DataFrame, is_past: Col
     """Fit a model on the pairs with a request that `is_past`; return (actual, predicted) for the other pairs."""
     was_requested = (F.count_if(is_past) > 0).alias("was_requested")
     requested = pin(trips.where(between_different_cities()).groupBy(link_ends()).agg(was_requested))
-    truth = pin(link_distances(graph, requested).frame.toDF(*ENDS, "actual").join(requested.lookup(), ENDS))
+    truth = pin(trip_distances(graph, requested.frame).toDF(*ENDS, "actual").join(requested.lookup(), ENDS))
     unseen = truth.view(truth.frame.where(~F.col("was_requested")).drop("was_requested"))
     model = DistanceModel(graph.spark, path)
     model.fit(graph, truth.frame.where("was_requested"), withheld=unseen)

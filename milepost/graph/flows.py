@@ -5,19 +5,20 @@ city's demand back over them. No route is ever listed.
 """
 
 import math
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.distances import TOLERANCE, is_shorter
 from milepost.graph.in_task.loads import load_shard
+from milepost.graph.join_search import search_by_joins
 from milepost.graph.placement import answer_requests
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.search import ROUTE, search_by_joins
+from milepost.graph.search import between_pairs, from_cities, search
 from milepost.operators.fanout import FanOut
-from milepost.schemas import PAIR
-from milepost.storage.scratch import LoopTables, Measured
+from milepost.schemas import EDGE, PAIR, ROUTE
+from milepost.storage.scratch import LoopTables, Measured, pin
 
 FLOW_SCHEMA = "origin string, dest string, trips double, through double"
 
@@ -29,13 +30,73 @@ def edge_flows(graph: RouteGraph, requests: Measured) -> DataFrame:
     source sends one trip to every city it reaches; `between_pairs` gives the trips explicitly.
     All distances must be above zero.
     """
-    return answer_requests(graph, requests, partial(load_shard, tolerance=TOLERANCE), _flows_by_joins, FLOW_SCHEMA)
 
+    def per_edge(flows: DataFrame) -> DataFrame:
+        return flows.groupBy(PAIR).agg(*[F.sum(name).alias(name) for name in ("trips", "through")])
 
-def _flows_by_joins(edges: Measured, requests: DataFrame) -> DataFrame:
-    tables = LoopTables(edges.frame.sparkSession, "flows")
+    in_task = partial(load_shard, tolerance=TOLERANCE)
+    return answer_requests(graph, requests, in_task, _flows_by_joins, FLOW_SCHEMA, per_edge)
+
+
+def trip_flows(graph: RouteGraph, demand: Measured) -> DataFrame:
+    """Partial sums (origin, dest, trips), in either direction, for (origin, dest, trips) `demand` in a two-way graph.
+
+    No trip's own search crosses a giant hub. A trip is divided between the routes that avoid them all
+    and, for each hub, those that meet it first. The latter are two halves that the hub's searches carry.
+    """
+    split = graph.hub_split
+    if split is None:
+        return edge_flows(graph, between_pairs(demand)).drop("through")
+    one_hub = graph.part(graph.edges.frame.join(split.cities.lookup().toDF("dest"), "dest", "left_anti").select(EDGE))
+    shares = pin(_shares_by_first_hub(graph, one_hub, demand)).frame
+    flows = edge_flows(split.rest, between_pairs(shares.where(F.isnull("hub"))))
+    for part, end in ((one_hub, "origin"), (graph, "dest")):
+        halves = shares.where(F.col("hub") != F.col(end)).groupBy("hub", end).agg(F.sum("trips"))
+        flows = flows.unionByName(edge_flows(part, between_pairs(halves.toDF(*PAIR, "trips"))))
+    return flows.drop("through")
+
+
+def _shares_by_first_hub(graph: RouteGraph, one_hub: RouteGraph, demand: Measured) -> DataFrame:
+    """(origin, dest, hub, trips), with a null hub for none. Where several ways tie, trips divide by their routes."""
+    giants, rest = graph.hub_split
+    inward, outward = (pin(search(part, from_cities(giants), ["legs"])) for part in (one_hub, graph))
+    via = demand.frame.join(inward.lookup(*ROUTE, "distance").toDF("hub", "origin", "inward"), "origin")
+    via = via.join(outward.lookup(*ROUTE, "distance").toDF("hub", "dest", "outward"), ["hub", "dest"])
+    via = via.select(*PAIR, "hub", (F.col("inward") + F.col("outward")).alias("distance"))
+    radius = F.coalesce(F.min("distance") / (1 - TOLERANCE), F.lit(math.inf)).alias("radius")
+    bounded = via.unionByName(demand.frame, allowMissingColumns=True).groupBy(PAIR).agg(radius)
+    ways = via.unionByName(search(rest, between_pairs(bounded)).toDF(*EDGE), allowMissingColumns=True)
+
+    trip = Window.partitionBy(PAIR)
+    ways = ways.withColumn("least", F.min("distance").over(trip)).where(~is_shorter(F.col("least"), F.col("distance")))
+    ways = pin(ways.withColumn("tied", F.count("*").over(trip) > 1), tied=F.count_if("tied"))
+    shares, share = ways.frame.join(demand.lookup(), PAIR), F.lit(1.0)
+    if ways.metrics["tied"]:
+        origins = ways.frame.where(F.col("tied") & F.isnull("hub")).groupBy(F.col("origin").alias("city"))
+        requests = from_cities(origins.agg(F.max("distance").alias("far")), radius=F.col("far") / (1 - TOLERANCE))
+        around = pin(search(rest, requests, ["legs"]))
+        for name, part, reached, ends in (
+            ("routes_in", one_hub, inward, ["hub", "origin"]),
+            ("routes_out", graph, outward, ["hub", "dest"]),
+            ("routes_around", rest, around, PAIR),
+        ):
+            shares = shares.join(_route_counts(part, reached.frame).toDF(*ends, name), ends, "left")
+        routes = F.when(F.isnull("hub"), F.col("routes_around")).otherwise(F.col("routes_in") * F.col("routes_out"))
+        share = F.when(F.col("tied"), routes / F.sum(routes).over(trip)).otherwise(share)
+    return shares.select(*PAIR, "hub", (F.col("trips") * share).alias("trips"))
+
+
+def _route_counts(graph: RouteGraph, reached: DataFrame) -> DataFrame:
+    """(source, city, amount): the number of shortest routes, given a search from cities."""
+    tables = LoopTables(graph.spark, "route-counts")
+    tight = tables.save(_on_shortest_routes(graph.edges, reached)).frame
+    starts = reached.where(F.col("source") == F.col("city")).select(*ROUTE, F.lit(1.0).alias("amount"))
+    return _sum_along(tables, starts, tight, "origin", "dest")
+
+
+def _flows_by_joins(edges: Measured, requests: DataFrame, tables: LoopTables) -> DataFrame:
     starts = requests.where(F.col("distance").isNotNull()).select(*ROUTE, "distance")
-    reached = search_by_joins(edges, starts, ["legs"])
+    reached = tables.save(search_by_joins(edges, starts, tables, ["legs"])).frame
     tight = tables.save(_on_shortest_routes(edges, reached)).frame
 
     routes = _sum_along(tables, starts.select(*ROUTE, F.lit(1.0).alias("amount")), tight, "origin", "dest")
@@ -70,8 +131,7 @@ def _sum_along(tables: LoopTables, amounts: DataFrame, steps: DataFrame, start:
     while waves[-1].rows:
         moved = steps.withColumnRenamed(start, "city").join(waves[-1].lookup(), ROUTE)
         waves.append(tables.save(moved.groupBy("source", F.col(end).alias("city")).agg(_total())))
-    every_wave = reduce(DataFrame.unionByName, [wave.frame for wave in waves])
-    totals = tables.save(every_wave.groupBy(ROUTE).agg(_total()), most=F.max("amount"))
+    totals = tables.save(tables.together(waves).groupBy(ROUTE).agg(_total()), most=F.max("amount"))
     for wave in waves:
         tables.drop(wave)
     if totals.metrics["most"] == math.inf:

@@ -4,7 +4,6 @@ The links used form the minimum spanning forest. The groups form a hierarchy of
 levels, in which close cities stand together.
 """
 
-import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -16,9 +15,9 @@ from milepost.graph.components import label_networks, relabel
 from milepost.graph.in_task.arrays import OUTPUT_ROWS
 from milepost.graph.in_task.merges import level_lists, links_used
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.tasks import apply_to_shards
+from milepost.graph.tasks import apply_to_shards, pack_shards
 from milepost.schemas import ENDS, LINK, LINK_SCHEMA
-from milepost.storage.scratch import LoopTables, Measured, pin
+from milepost.storage.scratch import LoopTables, Measured, pin, row_bytes
 
 GROUPS = ["group_a", "group_b"]
 PREFERENCE = ["distance", *ENDS]
@@ -29,7 +28,7 @@ class Merging:
     """The merges in a two-way graph without self-loops. Ties go by city_a, then city_b.
 
     Networks too large for a task are merged by joins, which at least halve their groups each time,
-    until the links between their groups fit. Every network is then finished in the task it hashes to.
+    until the links between their groups fit. Every network is then finished in one task.
     """
 
     def __init__(self, graph: RouteGraph):
@@ -81,8 +80,15 @@ class Merging:
         def merge(links: pa.Table) -> list[pa.RecordBatch]:
             return report(links.sort_by([(name, "ascending") for name in PREFERENCE])).to_batches(OUTPUT_ROWS)
 
-        shards = max(limits.task_slots(self._graph.spark), math.ceil(2 * self._graph.edges.size / self._task_bytes))
-        return apply_to_shards(self._links.withColumn("shard", F.hash("network")), shards, merge, schema)
+        links = self._links
+        if self._graph.edges.size <= self._task_bytes:
+            placed, shards = links.withColumn("shard", F.hash("network")), limits.task_slots(self._graph.spark)
+        else:
+            loads = links.groupBy("network").agg(F.lit(1).alias("copies"), F.sum(row_bytes(links)).alias("bytes"))
+            loads = pin(loads, total=F.sum("bytes"))
+            places, shards = pack_shards(loads, loads.metrics["total"] or 0)
+            placed = links.join(places.lookup("network", F.col("shards")[0].alias("shard")), "network")
+        return apply_to_shards(placed, shards, merge, schema)
 
 
 def _add_levels(cities: DataFrame, levels: DataFrame) -> DataFrame:

@@ -116,9 +116,14 @@ def search_shard(shard: Shard, columns: list[str], max_legs: int | None, shadow:
             wanted &= np.isin(steps.cell, sweep.targets(lanes)[1], kind="table")
         rows = np.flatnonzero(wanted)
         rows = rows[np.argsort(steps.lane[rows], kind="stable")]
+        if "until" in columns:
+            rows = rows[np.argsort(steps.cell[rows], kind="stable")]
+            until = pa.array(np.roll(steps.legs[rows], -1), mask=np.diff(steps.cell[rows], append=-1) != 0)
         for first in range(0, len(rows), OUTPUT_ROWS):
             routes = steps.take(rows[first : first + OUTPUT_ROWS])
             values = routes._asdict()
+            if "until" in columns:
+                values.update(until=until[first : first + OUTPUT_ROWS], shortest=sweep.best[routes.cell])
             values.update(source=lanes.sources.take(routes.lane), city=shard.names.take(routes.city))
             if "previous" in columns:
                 values["previous"] = shard.names.take(pa.array(steps.city[routes.parent], mask=routes.parent < 0))

@@ -3,26 +3,25 @@
 A search never leaves its network, and searches from different sources are independent. So a network
 that is measured to fit in a task is copied to as many tasks as its sources keep busy, and searched
 there with no further shuffle, however many legs its routes have. A larger network is never
-gathered anywhere: it is searched by a loop of joins.
+gathered anywhere: it is searched by a loop of joins, for one slice of its sources at a time.
 """
 
 import math
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import limits
 from milepost.graph.in_task.shard import Shard
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.tasks import apply_to_shards
+from milepost.graph.tasks import apply_to_shards, pack_shards
 from milepost.schemas import PAIR
-from milepost.storage.scratch import Measured, pin, row_bytes
+from milepost.storage.scratch import LoopTables, Measured, pin, row_bytes
 
-# One more copy of a network pays off once it has this many sources, and this many edge visits, to share.
-SOURCES_PER_COPY = 32
-VISITS_PER_COPY = 2_000_000
+# One more copy of a network pays off once its sources have this many edge visits to share.
+VISITS_PER_COPY = 500_000
 
 # Beyond this many copies, a network's edges are scattered first, so that no one task writes them all.
 MANY_COPIES = 32
@@ -31,69 +30,86 @@ MANY_COPIES = 32
 BROADCASTS_PER_PLACEMENT = 2
 
 InTask = Callable[[Shard], Iterable[pa.RecordBatch]]
-ByJoins = Callable[[Measured, DataFrame], DataFrame]
+ByJoins = Callable[[Measured, DataFrame, LoopTables], DataFrame]
+Summary = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(answers: DataFrame) -> DataFrame:
+    """The summary that keeps every row."""
+    return answers
 
 
 def answer_requests(
-    graph: RouteGraph, requests: Measured, in_task: InTask, by_joins: ByJoins, schema: str
+    graph: RouteGraph, requests: Measured, in_task: InTask, by_joins: ByJoins, schema: str, summary: Summary = unchanged
 ) -> DataFrame:
-    """Answer (source, city, ...) requests: `in_task` on networks that fit a task, `by_joins` on the rest."""
+    """Answer (source, city, ...) requests: `in_task` on networks that fit a task, `by_joins` on the rest.
+
+    `summary` reduces the answers of some of the sources before anything is kept of them.
+    """
     spark = graph.spark
     slots, task_bytes = limits.task_slots(spark), limits.task_bytes(spark)
-    copies = min(slots, requests.rows // SOURCES_PER_COPY + 1)
+    copies = max(1, min(slots, requests.rows))
     traffic = max(graph.edges.size * copies, requests.size)
     if graph.edges.size <= task_bytes and traffic <= BROADCASTS_PER_PLACEMENT * limits.broadcast_bytes(spark):
         # Copying so few edges to every task is cheaper than finding out which ones each task needs.
-        everywhere = {"first_shard": F.lit(0), "copies": F.lit(copies)}
-        edges, asked = graph.edges.frame.withColumns(everywhere), requests.frame.withColumns(everywhere)
-        return _answer_in_tasks(edges, asked, copies, in_task, schema)
+        everywhere = F.sequence(F.lit(0), F.lit(copies - 1))
+        edges, asked = (rows.frame.withColumn("shards", everywhere) for rows in (graph.edges, requests))
+        return summary(_answer_in_tasks(edges, asked, copies, in_task, schema))
 
-    asked = graph.whole.with_network(requests.frame)
+    edges, asked = graph.whole.with_network(graph.edges.frame, "origin"), graph.whole.with_network(requests.frame)
     plan = _plan_copies(graph.whole, asked, slots, task_bytes)
-    places = plan.lookup("network", "fits", "copies")
-    edges = graph.whole.with_network(graph.edges.frame, "origin").join(places, "network")
-    asked = asked.join(places, "network", "left").fillna({"fits": True, "copies": 1})
-
-    # Networks are dealt out by hash, so shards are planned half full to leave room for chance.
-    needed = math.ceil(2 * (plan.metrics["copied_bytes"] + requests.size) / task_bytes)
-    shards = max(slots, needed, plan.metrics["most_copies"])
-    small_edges = _placed(edges, F.hash("network"))
+    places, shards = pack_shards(plan.view(plan.frame.where("fits")), plan.metrics["copied_bytes"])
+    small_edges = edges.join(places.lookup(), "network").drop("network")
     if plan.metrics["most_copies"] > MANY_COPIES:
         small_edges = small_edges.repartition(shards, *PAIR)
-    own_shard = F.when(F.isnull("network"), F.hash("source", "city")).otherwise(F.hash("network"))
-    answers = _answer_in_tasks(small_edges, _placed(asked, own_shard), shards, in_task, schema)
-    if not plan.metrics["too_large"]:
-        return answers
-    large_edges = pin(edges.where(~F.col("fits")).select(graph.edges.frame.columns).repartition(*PAIR))
-    return answers.unionByName(by_joins(large_edges, asked.where(~F.col("fits")).select(requests.frame.columns)))
-
+    # A city on no link needs no edges, so any task can answer for it.
+    anywhere = F.when(F.isnull("network"), F.array(F.hash("source", "city").cast("bigint")))
+    placed = asked.join(places.lookup(), "network", "left").withColumn("shards", F.coalesce("shards", anywhere))
+    shards = max(shards, math.ceil(requests.size / task_bytes))
+    answers = _answer_in_tasks(small_edges, placed.dropna(subset="shards").drop("network"), shards, in_task, schema)
+    if not plan.metrics["large_sources"]:
+        return summary(answers)
 
-def _placed(rows: DataFrame, first_shard: Column) -> DataFrame:
-    return rows.where("fits").withColumn("first_shard", first_shard.cast("bigint")).drop("network", "fits")
+    large = plan.view(plan.frame.where(~F.col("fits"))).lookup("network")
+    edges, asked = (rows.join(large, "network", "left_semi").drop("network") for rows in (edges, asked))
+    slices = min(plan.metrics["large_sources"], math.ceil(plan.metrics["large_routes"] / limits.state_rows(spark)))
+    by_slices = _answer_by_slices(pin(edges.repartition(*PAIR)), pin(asked).frame, slices, by_joins, summary)
+    return summary(answers).unionByName(by_slices)
 
 
 def _answer_in_tasks(edges: DataFrame, asked: DataFrame, shards: int, in_task: InTask, schema: str) -> DataFrame:
-    """Edges go to all `copies` shards from their `first_shard` on; a request goes to its source's."""
-    rows = edges.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).unionByName(
-        asked.withColumn("copy", F.pmod(F.hash("source"), F.col("copies"))), allowMissingColumns=True
-    )
-    shard = F.pmod(F.col("first_shard") + F.col("copy"), F.lit(shards))
-    rows = rows.withColumn("shard", shard).drop("first_shard", "copies", "copy")
+    """An edge goes to all its `shards`; a request goes to the one among them that has its source."""
+    own_shard = F.get("shards", F.pmod(F.hash("source"), F.size("shards")))
+    rows = edges.withColumn("shard", F.explode("shards")).drop("shards")
+    rows = rows.unionByName(asked.withColumn("shard", own_shard).drop("shards"), allowMissingColumns=True)
     return apply_to_shards(rows, shards, lambda table: in_task(Shard(table)), schema)
 
 
+def _answer_by_slices(edges: Measured, asked: DataFrame, slices: int, by_joins: ByJoins, summary: Summary) -> DataFrame:
+    kept, working = (LoopTables(asked.sparkSession, purpose) for purpose in ("answers", "search"))
+    answers = []
+    for number in range(slices):
+        some = asked.where(F.pmod(F.xxhash64("source"), F.lit(slices)) == number)
+        answers.append(kept.save(summary(by_joins(edges, some, working))))
+        working.drop_all()
+    return kept.together(answers)
+
+
 def _plan_copies(graph: RouteGraph, asked: DataFrame, slots: int, task_bytes: int) -> Measured:
-    """Per network with requests: whether it `fits` a task, and over how many `copies` its sources spread."""
+    """Per network with requests: whether it `fits` a task, over how many `copies` its sources spread, and their `bytes`."""
     demand = asked.groupBy("network").agg(
         F.approx_count_distinct("source", rsd=0.2).alias("sources"), F.sum(row_bytes(asked)).alias("request_bytes")
     )
     sources, fits = F.col("sources"), F.col("fits")
-    worthwhile = F.least(sources / SOURCES_PER_COPY, sources / VISITS_PER_COPY * F.col("edges"), F.lit(slots))
+    visits = sources.cast("double") * F.col("edges")
+    worthwhile = F.least(sources, visits / VISITS_PER_COPY, F.lit(slots))
     copies = F.ceil(F.greatest(worthwhile, F.col("request_bytes") / task_bytes)).cast("int")
+    size = F.col("edge_bytes") + F.ceil(F.col("request_bytes") / copies)
     plan = demand.join(graph.network_loads.lookup(), "network")
     return pin(
-        plan.select("network", "edge_bytes", (F.col("edge_bytes") <= task_bytes).alias("fits"), copies.alias("copies")),
-        copied_bytes=F.coalesce(F.sum(F.when(fits, F.col("copies") * F.col("edge_bytes"))), F.lit(0)),
+        plan.withColumns({"fits": F.col("edge_bytes") <= task_bytes, "copies": copies, "bytes": size}),
+        copied_bytes=F.coalesce(F.sum(F.when(fits, F.col("copies") * F.col("bytes"))), F.lit(0)),
         most_copies=F.coalesce(F.max(F.when(fits, F.col("copies"))), F.lit(0)),
-        too_large=F.count_if(~fits),
+        large_sources=F.sum(F.when(~fits, sources)),
+        large_routes=F.sum(F.when(~fits, visits)),
     )

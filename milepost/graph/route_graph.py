@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from milepost import limits
 from milepost.graph.components import label_networks
 from milepost.operators.edges import LINK_NAMES, both_ways, min_direct_edges, min_links
-from milepost.schemas import PAIR
+from milepost.schemas import ENDS, PAIR
 from milepost.storage.scratch import Measured, pin, row_bytes
 
-# Every city stores its distance to each hub that is split off. Further hubs are searched as ordinary cities.
-MAX_GIANT_HUBS = 8
+# Splitting giant hubs off pays once a graph has this many times the links that make a hub giant.
+SPLIT_FROM = 4
 
 
 class RouteGraph:
@@ -92,14 +92,15 @@ class RouteGraph:
     def hub_split(self) -> "HubSplit | None":
         """A two-way graph taken apart at its giant hubs; None if it has none, or is too small for it to pay."""
         threshold = limits.giant_hub_links(self.spark)
-        if self.links.rows < MAX_GIANT_HUBS * threshold:
+        if self.links.rows < SPLIT_FROM * threshold:
             return None
-        giants = self.degrees.frame.where(F.col("neighbor_count") >= threshold)
-        hubs = [row.city for row in giants.orderBy(F.desc("neighbor_count"), "city").take(MAX_GIANT_HUBS)]
-        if not hubs:
+        giants = pin(self.degrees.frame.where(F.col("neighbor_count") >= threshold).select("city"))
+        if not giants.rows:
             return None
-        rest = self.links.frame.where(~F.col("city_a").isin(hubs) & ~F.col("city_b").isin(hubs))
-        return HubSplit(hubs, pin(giants.where(F.col("city").isin(hubs))), RouteGraph.of_links(self.links.view(rest)))
+        rest = self.links.frame
+        for end in ENDS:
+            rest = rest.join(giants.lookup().toDF(end), end, "left_anti")
+        return HubSplit(giants, RouteGraph.of_links(pin(rest.select(self.links.frame.columns))))
 
     def with_network(self, frame: DataFrame, city: str = "city", name: str = "network") -> DataFrame:
         """Add, as `name`, the network of the column `city`; null for a city that is on no link."""
@@ -108,9 +109,8 @@ class RouteGraph:
 
 
 class HubSplit(NamedTuple):
-    """A graph's giant hubs, as names and as (city) rows, and the graph without their links."""
+    """A graph's giant hubs, as (city) rows, and the graph without their links."""
 
-    hubs: list[str]
     cities: Measured
     rest: RouteGraph
 

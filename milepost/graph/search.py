@@ -1,21 +1,19 @@
 """Shortest routes from many sources at once: the one search that all path operators share."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from itertools import count
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.graph.in_task.sweep import search_shard
-from milepost.graph.placement import answer_requests
+from milepost.graph.join_search import Rules, search_by_joins
+from milepost.graph.placement import Summary, answer_requests, unchanged
 from milepost.graph.route_graph import RouteGraph
-from milepost.operators.fanout import FanOut
-from milepost.storage.scratch import LoopTables, Measured, measured, pin, row_bytes
+from milepost.schemas import ROUTE
+from milepost.storage.scratch import Measured, measured
 
-ROUTE = ["source", "city"]
 AS_PAIR = {"source": "origin", "city": "dest"}
 COLUMN_TYPES = {
     "source": "string",
@@ -23,26 +21,12 @@ COLUMN_TYPES = {
     "distance": "double",
     "legs": "int",
     "before": "double",
+    "until": "int",
+    "shortest": "double",
     "previous": "string",
     "stops": "array<string>",
 }
 
-# After every so many passes of the join loop, the sources that have finished leave its state.
-RETIRE_EVERY = 4
-
-
-@dataclass(frozen=True)
-class Rules:
-    """What counts as a route.
-
-    max_legs: routes have at most this many edges.
-    shadow: edges above a source's `max_rank` are followed after all, but a city that is best
-        reached over one of them is left out of the result.
-    """
-
-    max_legs: int | None = None
-    shadow: bool = False
-
 
 def from_cities(cities: DataFrame | Measured, **columns: Column) -> Measured:
     """Requests that search from each of the distinct values of `city`, with any optional `columns`."""
@@ -51,18 +35,29 @@ def from_cities(cities: DataFrame | Measured, **columns: Column) -> Measured:
     return cities.view(starts.select(*ROUTE, "distance", *columns), growth=3)
 
 
+def from_all_at_once(graph: RouteGraph, cities: Measured, distance: Column) -> Measured:
+    """Requests with one source per network, which starts at each of its `cities` with `distance` behind it."""
+    starts = graph.whole.with_network(cities.frame)
+    return measured(starts.select(F.coalesce("network", "city").alias("source"), "city", distance.alias("distance")))
+
+
 def between_pairs(pairs: DataFrame | Measured) -> Measured:
-    """Requests that search from each origin for its dests only. An optional column `trips` is kept."""
+    """Requests that search from each origin for its dests only. Optional columns `trips` and `radius` are kept."""
     pairs = measured(pairs)
     trips = F.col("trips") if "trips" in pairs.frame.columns else F.lit(1)
+    radius = [F.max("radius").alias("radius")] if "radius" in pairs.frame.columns else []
     source = F.col("origin").alias("source")
-    starts = pairs.frame.select(source).distinct().withColumns({"city": F.col("source"), "distance": F.lit(0.0)})
+    starts = pairs.frame.groupBy(source, F.col("origin").alias("city")).agg(F.lit(0.0).alias("distance"), *radius)
     targets = pairs.frame.select(source, F.col("dest").alias("city"), trips.cast("double").alias("trips"))
     return pairs.view(starts.unionByName(targets, allowMissingColumns=True), growth=3)
 
 
 def search(
-    graph: RouteGraph, requests: DataFrame | Measured, details: Sequence[str] = (), rules: Rules = Rules()
+    graph: RouteGraph,
+    requests: DataFrame | Measured,
+    details: Sequence[str] = (),
+    rules: Rules = Rules(),
+    summary: Summary = unchanged,
 ) -> DataFrame:
     """(source, city, distance) for every city that each source reaches, its own starts included.
 
@@ -81,109 +76,20 @@ def search(
     stops: all cities on the route.
     before: the least total with fewer legs, infinite if there is none. It makes the result a
         history, with one row for each number of legs that shortens the route.
+    until, shortest: in a history, the legs of the route's next row, null for its last, and the last row's total.
+
+    A `summary` is applied to the routes of some of the sources at a time, and its rows are returned in
+    their place. That keeps a table of all pairs from ever being stored.
     """
     columns = [*ROUTE, "distance", *details]
     schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
     in_task = partial(search_shard, columns=columns, **asdict(rules))
     by_joins = partial(search_by_joins, details=details, rules=rules)
-    return answer_requests(graph, measured(requests), in_task, by_joins, schema)
+    return answer_requests(graph, measured(requests), in_task, by_joins, schema, summary)
 
 
 def least_rank_reaching(graph: RouteGraph, ranks: Measured) -> DataFrame:
     """(city, rank): the least rank among the (city, rank) rows from which each city can be reached."""
     free = graph.part(graph.edges.frame.withColumn("distance", F.lit(0.0)))
-    starts = ranks.frame.select(F.lit("").alias("source"), "city", F.col("rank").cast("double").alias("distance"))
-    return search(free, ranks.view(starts, growth=2)).select("city", F.col("distance").cast("bigint").alias("rank"))
-
-
-def search_by_joins(
-    edges: Measured, requests: DataFrame, details: Sequence[str] = (), rules: Rules = Rules()
-) -> DataFrame:
-    """`search` for networks of any size. It ends only when no route improves, never at a cap.
-
-    Each pass joins the routes that just improved to the edges and keeps the best per source and
-    city. The state is written to the shared folder after every pass, so a lost executor costs one.
-    """
-    tables = LoopTables(edges.frame.sparkSession, "search")
-    onward = FanOut(edges.renamed({"origin": "city", "distance": "length"}), "city")
-    improved = F.col("distance") < F.col("before")
-    starts = _keep_best(_starting_routes(requests, details), 0, rules)
-    progress = {"fresh_rows": F.count_if(improved), "fresh_bytes": F.sum(F.when(improved, row_bytes(starts)))}
-    state, results, is_history = tables.save(starts, **progress), [], "before" in details
-    for legs in count():
-        routes, fresh = state.frame, state.frame.where(improved)
-        if is_history:
-            results.append(tables.save(_reported(fresh, details)).frame)
-        if not state.metrics["fresh_rows"] or legs == rules.max_legs:
-            break
-        if legs and legs % RETIRE_EVERY == 0:
-            busy = pin(fresh.select("source").distinct()).lookup()
-            if not is_history:
-                results.append(tables.save(_reported(routes.join(busy, "source", "left_anti"), details)).frame)
-            routes = routes.join(busy, "source", "left_semi")
-        frontier = _with_bounds(fresh, routes, rules)
-        offers = _extend(onward.join(frontier, rows_size=state.metrics["fresh_bytes"]), rules)
-        best = _keep_best(routes.unionByName(offers.select(routes.columns)), legs + 1, rules)
-        state = tables.supersede(state, best, **progress)
-    return reduce(DataFrame.unionByName, results if is_history else [*results, _reported(routes, details)])
-
-
-def _reported(routes: DataFrame, details: Sequence[str]) -> DataFrame:
-    if "trips" in routes.columns:
-        routes = routes.where(F.col("trips").isNotNull())
-    return routes.where(~F.col("shadowed") & (F.col("distance") < math.inf)).select(*ROUTE, "distance", *details)
-
-
-def _starting_routes(requests: DataFrame, details: Sequence[str]) -> DataFrame:
-    """Targets enter the state too, as routes of infinite length."""
-    traces = {"previous": F.lit(None).cast("string"), "stops": F.array("city")}
-    routes = requests.fillna({"distance": math.inf}).withColumns({"legs": F.lit(0), "shadowed": F.lit(False)})
-    return routes.withColumns({name: value for name, value in traces.items() if name in details})
-
-
-def _with_bounds(frontier: DataFrame, state: DataFrame, rules: Rules) -> DataFrame:
-    """Add `bound`: the total beyond which a route can no longer change what its source reports."""
-    distance = F.col("distance")
-    if "trips" in state.columns:
-        open_routes = state.where(F.col("trips").isNotNull())
-    elif rules.shadow:
-        still_growing = F.when(distance < F.col("before"), math.inf).otherwise(distance)
-        open_routes = state.where(~F.col("shadowed")).withColumn("distance", still_growing)
-    else:
-        return frontier.withColumn("bound", F.lit(math.inf))
-    bounds = open_routes.groupBy("source").agg(F.max(distance).alias("bound"))
-    return frontier.join(bounds, "source").where(distance < F.col("bound"))
-
-
-def _extend(routes: DataFrame, rules: Rules) -> DataFrame:
-    """Routes joined to an edge become routes one leg longer, if that is allowed and can still matter."""
-    above_rank = F.col("rank") > F.col("max_rank") if "max_rank" in routes.columns else F.lit(False)
-    changes = {
-        "city": F.col("dest"),
-        "distance": F.col("distance") + F.col("length"),
-        "legs": F.col("legs") + 1,
-        "shadowed": F.col("shadowed") | above_rank,
-        "previous": F.col("city"),
-        "stops": F.array_append("stops", F.col("dest")),
-        "trips": F.lit(None).cast("double"),
-    }
-    longer = routes.withColumns({name: value for name, value in changes.items() if name in routes.columns})
-    bound = F.least("bound", "radius") if "radius" in routes.columns else F.col("bound")
-    return longer.where((F.col("distance") <= bound) & (F.lit(rules.shadow) | ~F.col("shadowed")))
-
-
-def _keep_best(routes: DataFrame, legs: int, rules: Rules) -> DataFrame:
-    """The best route per source and city, with `before`: its best total over fewer than `legs` legs."""
-    is_old = F.col("legs") < legs
-    distance = F.min("distance")
-    before = F.min(F.when(is_old, F.col("distance")).otherwise(math.inf))
-    preference = F.struct("distance", "legs", ~F.col("shadowed"))
-    values = {
-        "distance": distance,
-        "before": before,
-        "legs": F.when(distance < before, legs).otherwise(F.min("legs")),
-        "shadowed": F.min_by("shadowed", preference) if rules.shadow else F.lit(False),
-    }
-    values |= {name: F.min_by(name, preference) for name in ("previous", "stops") if name in routes.columns}
-    values |= {name: F.max(name) for name in ("radius", "max_rank", "trips") if name in routes.columns}
-    return routes.groupBy(ROUTE).agg(*[value.alias(name) for name, value in values.items()])
+    reached = search(free, from_all_at_once(graph, ranks, F.col("rank").cast("double")))
+    return reached.select("city", F.col("distance").cast("bigint").alias("rank"))

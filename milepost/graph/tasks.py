@@ -1,16 +1,48 @@
 """Handing numbered shards of rows to Python tasks as Arrow tables."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost import limits
 from milepost.graph import in_task
+from milepost.storage.scratch import Measured, pin
 
 cloudpickle.register_pickle_by_value(in_task)
 
+# Networks are packed in independent lanes of about this many, so that no task sorts them all.
+NETWORKS_PER_LANE = 1_000_000
+
+
+def pack_shards(loads: Measured, total_bytes: int) -> tuple[Measured, int]:
+    """(network, shards) for (network, copies, bytes) `loads`, and the number of shards. Each copy has its own.
+
+    Shards are filled by measured size. One holds a single network, or several that together fit a task.
+    """
+    spark = loads.frame.sparkSession
+    fill = max(1, min(limits.task_bytes(spark) // 2, math.ceil(total_bytes / limits.task_slots(spark))))
+    shared_lane = F.pmod(F.hash("network"), F.lit(loads.rows // NETWORKS_PER_LANE + 1))
+    copies = loads.frame.select(
+        "network",
+        F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
+        F.when(F.col("bytes") < fill, shared_lane).otherwise(-1).alias("lane"),
+        F.least("bytes", F.lit(fill)).alias("bytes"),
+    )
+    before = F.sum("bytes").over(Window.partitionBy("copy", "lane").orderBy("network")) - F.col("bytes")
+    packed = copies.withColumn("shard", F.floor(before / fill))
+
+    firsts, count = [], 0
+    for copy, lane, last in packed.groupBy("copy", "lane").agg(F.max("shard")).collect():
+        firsts.append((copy, lane, count))
+        count += last + 1
+    placed = packed.join(F.broadcast(spark.createDataFrame(firsts, "copy int, lane int, first int")), ["copy", "lane"])
+    shards = F.sort_array(F.collect_list(F.col("first") + F.col("shard")))
+    return pin(placed.groupBy("network").agg(shards.alias("shards"))), max(count, 1)
+
 
 def apply_to_shards(
     rows: DataFrame, count: int, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str

@@ -1,4 +1,8 @@
-"""The size limits that decide how work is spread. They never change a result."""
+"""The size limits that decide how work is spread.
+
+They choose between exact methods. A result can differ only in the last bits of a total whose legs were
+added in another order, or in which of several equally good routes it shows.
+"""
 
 from pyspark.sql import SparkSession
 
@@ -6,8 +10,15 @@ BROADCAST_BYTES = "spark.milepost.broadcastBytes"
 TASK_BYTES = "spark.milepost.taskBytes"
 HOT_KEY_ROWS = "spark.milepost.hotKeyRows"
 GIANT_HUB_LINKS = "spark.milepost.giantHubLinks"
+STATE_ROWS = "spark.milepost.stateRows"
 
-DEFAULTS = {BROADCAST_BYTES: 64 << 20, TASK_BYTES: 64 << 20, HOT_KEY_ROWS: 64, GIANT_HUB_LINKS: 2000}
+DEFAULTS = {
+    BROADCAST_BYTES: 64 << 20,
+    TASK_BYTES: 64 << 20,
+    HOT_KEY_ROWS: 64,
+    GIANT_HUB_LINKS: 2000,
+    STATE_ROWS: 1 << 32,
+}
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -30,6 +41,11 @@ def giant_hub_links(spark: SparkSession) -> int:
     return _setting(spark, GIANT_HUB_LINKS)
 
 
+def state_rows(spark: SparkSession) -> int:
+    """The routes that a search by joins may hold at once. Beyond that, it takes its sources in slices."""
+    return _setting(spark, STATE_ROWS)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -4,21 +4,25 @@ A bucketed search is cheap because it ignores every route that leaves a bucket.
 upper bounds, exact only with a single bucket.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost import limits
 from milepost.functions.cities import check_bucket_count, city_bucket
 from milepost.functions.distances import is_shorter
 from milepost.graph.route_graph import RouteGraph
-from milepost.operators.distances import side_by_side, unordered_distances, walk_distances
-from milepost.operators.edges import both_ways, usable_edges
+from milepost.operators.distances import walk_distances
+from milepost.operators.edges import EDGE_NAMES, both_ways, usable_edges
 from milepost.operators.hops import from_one_half
-from milepost.schemas import LINK
+from milepost.schemas import LINK, PAIR
 from milepost.storage.scratch import pin
 
 DEFAULT_BUCKETS = 10
+LOSS_SCHEMA = "num_buckets int, exact_pairs bigint, longer_pairs bigint, missing_pairs bigint, excess_miles double"
 
 
 def assign_buckets(edges: DataFrame, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -43,9 +47,8 @@ def bucketed_distances(graph: RouteGraph, num_buckets: int) -> DataFrame:
     A bucket is a filter on links, not a unit of work: the links that stay inside their bucket are
     searched like any other graph, so eight buckets can keep a thousand executors busy.
     """
-    inside = city_bucket(F.col("city_a"), num_buckets) == city_bucket(F.col("city_b"), num_buckets)
-    within = RouteGraph.of_links(pin(graph.links.frame.where(inside)))
-    return from_one_half(walk_distances(within)).unionByName(both_ways(graph.links.frame.where(~inside).select(LINK)))
+    within, between = _split_by_buckets(graph, num_buckets)
+    return from_one_half(walk_distances(within)).unionByName(both_ways(between))
 
 
 def bucket_balance(graph: RouteGraph, bucket_counts: Sequence[int]) -> DataFrame:
@@ -68,24 +71,48 @@ def bucket_balance(graph: RouteGraph, bucket_counts: Sequence[int]) -> DataFrame
 
 
 def bucketing_loss(graph: RouteGraph, bucket_counts: Sequence[int]) -> DataFrame:
-    """Per bucket count: how many ordered pairs a bucketed search gets right, overstates or misses."""
-    once = F.col("origin") < F.col("dest")
-    bucketed = {f"with_{count}": bucketed_distances(graph, count).where(once) for count in bucket_counts}
-    pairs = side_by_side(shortest=unordered_distances(graph), **bucketed)
-
-    def loss(count: int) -> Column:
-        found = F.col(f"with_{count}")
-        longer = is_shorter(F.col("shortest"), found)
-        excess = F.coalesce(F.sum(F.when(longer, found - F.col("shortest"))), F.lit(0.0))
-        return F.struct(
-            F.lit(count).alias("num_buckets"),
-            (2 * F.count_if(~longer)).alias("exact_pairs"),
-            (2 * F.count_if(longer)).alias("longer_pairs"),
-            (2 * F.count_if(found.isNull())).alias("missing_pairs"),
-            (2 * excess).alias("excess_miles"),
-        )
+    """Per bucket count: how many ordered pairs a bucketed search gets right, overstates or misses.
+
+    Missing pairs follow from the networks' sizes. Only the pairs that a bucketed search finds are
+    compared with the true distances, for one slice of their origins at a time.
+    """
+    connected = graph.networks.frame.agg(F.sum(F.col("network_size") - 1)).first()[0] or 0
+    splits = {count: _split_by_buckets(graph, count) for count in bucket_counts}
+    slices = math.ceil(connected / limits.state_rows(graph.spark))
+    totals = dict.fromkeys(bucket_counts, (0, 0, 0.0))
+    for number in range(slices):
+        in_slice = F.pmod(F.xxhash64("origin"), F.lit(slices)) == number
+        for count, *found in _compare_with_shortest(graph, splits, in_slice).collect():
+            totals[count] = tuple(total + 2 * more for total, more in zip(totals[count], found))
+    losses = [(count, *sums[:2], connected - sum(sums[:2]), sums[2]) for count, sums in totals.items()]
+    return graph.spark.createDataFrame(losses, LOSS_SCHEMA)
+
+
+def _split_by_buckets(graph: RouteGraph, num_buckets: int) -> tuple[RouteGraph, DataFrame]:
+    """The graph of the links inside a bucket, and the links between buckets."""
+    inside = city_bucket(F.col("city_a"), num_buckets) == city_bucket(F.col("city_b"), num_buckets)
+    return RouteGraph.of_links(pin(graph.links.frame.where(inside))), graph.links.frame.where(~inside).select(LINK)
+
+
+def _compare_with_shortest(
+    graph: RouteGraph, splits: dict[int, tuple[RouteGraph, DataFrame]], in_slice: Column
+) -> DataFrame:
+    """Per bucket count, over the unordered pairs that it finds `in_slice`: the exact ones, the longer, and their excess."""
+
+    def distances(part: RouteGraph) -> DataFrame:
+        walks = walk_distances(part, part.edges.view(part.edges.frame.where(in_slice)))
+        return walks.where(F.col("origin") < F.col("dest"))
+
+    def bucketed(count: int) -> DataFrame:
+        within, between = splits[count]
+        found = distances(within).unionByName(between.withColumnsRenamed(EDGE_NAMES).where(in_slice))
+        return found.select(*PAIR, F.lit(count).alias("num_buckets"), F.col("distance").alias("found"))
 
-    return pairs.agg(F.array([loss(count) for count in bucket_counts]).alias("losses")).select(F.inline("losses"))
+    found = pin(reduce(DataFrame.unionByName, map(bucketed, splits)))
+    longer = is_shorter(F.col("distance"), F.col("found"))
+    excess = F.sum(F.when(longer, F.col("found") - F.col("distance")).otherwise(0.0))
+    compared = distances(graph).join(found.lookup(), PAIR)
+    return compared.groupBy("num_buckets").agg(F.count_if(~longer), F.count_if(longer), excess)
 
 
 def _with_buckets(frame: DataFrame, bucket_counts: Sequence[int], **cities: str) -> DataFrame:

@@ -1,20 +1,21 @@
 """How central cities and links are in a two-way graph.
 
-Distances are aggregated in the tasks that find them, so no table of all pairs is ever stored.
+Distances are aggregated in the tasks that find them. In a network too large for a task, only the routes
+of one slice of its cities are stored at a time.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.distances import is_shorter
-from milepost.graph.flows import edge_flows
+from milepost.functions.distances import TOLERANCE, is_shorter
+from milepost.graph.flows import edge_flows, trip_flows
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.search import between_pairs, from_cities, search
+from milepost.graph.search import from_cities, search
 from milepost.operators.edges import EDGE_NAMES, between_different_cities, link_ends
-from milepost.operators.ordering import first_rows
+from milepost.operators.ordering import first_rows, number_rows
 from milepost.schemas import ENDS, LINK
 from milepost.storage.scratch import LoopTables, Measured, pin
 
@@ -24,21 +25,50 @@ BOUND_SLACK = 1e-9
 # Each pass searches from this many times more cities, so even a ring, where no bound helps, takes few.
 PROBE_GROWTH = 8
 
+# Levels divide the logarithm of a distance, which is never beyond LARGEST_LOG, somewhat more coarsely than ties do.
+FINEST_LEVELS = 1 << 30
+LARGEST_LOG = 750
+
 
 def city_closeness(graph: RouteGraph) -> DataFrame:
-    """Per city: how many others it reaches, its mean and greatest distance, and the first city that far."""
-    reach = search(graph, from_cities(graph.cities)).where(F.col("source") != F.col("city"))
-    summary = pin(
-        reach.groupBy("source").agg(
+    """Per city: how many others it reaches, its mean and greatest distance, and the first city that far.
+
+    The same pass finds the first city at the farthest of many fine levels of distance. A city is searched
+    from again only in the rare case that this level does not settle which cities tie.
+    """
+    numbered = number_rows(graph.cities.frame, "city")
+    span = numbered.rows + 1
+    levels_per_unit = min(FINEST_LEVELS, (1 << 62) // (LARGEST_LOG * span))
+
+    def level(distance: Column) -> Column:
+        return F.floor(F.coalesce(F.log(distance), F.lit(-LARGEST_LOG)) * levels_per_unit + 0.5)
+
+    def per_source(reach: DataFrame) -> DataFrame:
+        remoteness = level(F.col("distance")) * span - F.col("position")
+        others = reach.where(F.col("source") != F.col("city")).join(numbered.lookup(), "city")
+        return others.groupBy("source").agg(
             F.count("*").alias("reachable"),
             F.avg("distance").alias("mean_distance"),
             F.max("distance").alias("max_distance"),
+            F.pmod(-F.max(remoteness), F.lit(span)).alias("position"),
+            F.max_by("distance", remoteness).alias("distance"),
         )
-    )
-    # Searching a second time is cheaper than storing every distance until the maximum is known.
-    farthest = reach.join(summary.lookup(), "source").where(~is_shorter(F.col("distance"), F.col("max_distance")))
-    named = farthest.groupBy(summary.frame.columns).agg(F.min("city").alias("farthest_city"))
-    return named.withColumnRenamed("source", "city")
+
+    summary = search(graph, from_cities(numbered), summary=per_source).join(numbered.lookup(), "position")
+    greatest = F.col("max_distance")
+    is_farthest = ~is_shorter(F.col("distance"), greatest)
+    is_settled = is_farthest & (level(greatest * (1 - TOLERANCE)) == level(greatest))
+    summary = pin(summary, unsettled=F.count_if(~is_settled))
+    totals = ["source", "reachable", "mean_distance", "max_distance"]
+    named = summary.frame.where(is_settled).select(*totals, "city")
+    if summary.metrics["unsettled"]:
+        unsettled = pin(summary.frame.where(~is_settled).select(totals))
+
+        def first_farthest(reach: DataFrame) -> DataFrame:
+            return reach.join(unsettled.lookup(), "source").where(is_farthest).groupBy(totals).agg(F.min("city"))
+
+        named = named.union(search(graph, from_cities(unsettled.renamed({"source": "city"})), summary=first_farthest))
+    return named.toDF("city", *totals[1:], "farthest_city")
 
 
 def network_diameters(graph: RouteGraph, probe_all_up_to: int = 2048) -> DataFrame:
@@ -65,7 +95,7 @@ def city_betweenness(graph: RouteGraph) -> DataFrame:
 def link_load(graph: RouteGraph, trips: DataFrame) -> DataFrame:
     """Per link: the `trips` that cross it when each is split evenly over its shortest routes. Links must exceed 0."""
     demand = trips.where(between_different_cities()).groupBy(link_ends()).agg(F.count("*").alias("trips"))
-    flows = edge_flows(graph, between_pairs(demand.withColumnsRenamed(EDGE_NAMES))).select(*link_ends(), "trips")
+    flows = trip_flows(graph, pin(demand.withColumnsRenamed(EDGE_NAMES))).select(*link_ends(), "trips")
     every_link = graph.links.frame.select(LINK).withColumn("trips", F.lit(0.0))
     return (
         every_link.unionByName(flows, allowMissingColumns=True)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.graph.pairs import joined_at_hubs
+from milepost.graph.labels import label_routes
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.search import Rules, from_cities, search
 from milepost.operators.edges import between_different_cities, link_ends
 from milepost.operators.fanout import FanOut
 from milepost.schemas import ENDS, PAIR
-from milepost.storage.scratch import Measured, measure, pin
+from milepost.storage.scratch import measure, pin
 
 LABEL_SCHEMA = "city string, hub string, distance double"
 
@@ -17,31 +16,9 @@ LABEL_SCHEMA = "city string, hub string, distance double"
 def hub_labels(graph: RouteGraph, max_legs: int | None = None) -> DataFrame:
     """(city, hub, distance) such that any two connected cities share a hub on a shortest route between them.
 
-    Cities are ranked by their number of neighbours. A city lists a hub only if no higher-ranked city
-    lies on the shortest route to it, so most searches die out after a few legs (Lakhotia and others,
-    2019). Giant hubs are listed by all and left out of the other searches. With `max_legs`, the
-    guarantee holds for the pairs that have a shortest route of so many legs.
+    With `max_legs`, that holds for the pairs that have a shortest route of so many legs.
     """
-    split = graph.hub_split
-    routes = _unshadowed_routes(split.rest if split else graph, max_legs)
-    if split:
-        from_giants = pin(search(graph, from_cities(split.cities)))
-        to_others = from_giants.frame.union(_shorter_than_via(from_giants, routes))
-        routes = to_others.where(F.col("source") != F.col("city")).union(from_cities(graph.cities).frame)
-    return routes.select("city", F.col("source").alias("hub"), "distance")
-
-
-def _shorter_than_via(from_giants: Measured, routes: DataFrame) -> DataFrame:
-    own = pin(routes.toDF(*PAIR, "own")).frame
-    matched = joined_at_hubs(own, from_giants).where(F.col("distance") <= F.col("own"))
-    return own.join(matched.select(PAIR).hint("merge"), PAIR, "left_anti")
-
-
-def _unshadowed_routes(graph: RouteGraph, max_legs: int | None) -> DataFrame:
-    tie_break = F.pmod(F.xxhash64("city"), F.lit(1 << 30)) / (1 << 30)
-    ranks = graph.degrees.view(graph.degrees.frame.select("city", (F.col("neighbor_count") + tie_break).alias("rank")))
-    ranked = graph.part(graph.edges.frame.join(ranks.lookup().toDF("dest", "rank"), "dest"))
-    return search(ranked, from_cities(ranks, max_rank=F.col("rank")), rules=Rules(max_legs, shadow=True))
+    return label_routes(graph, max_legs=max_legs).select("city", F.col("source").alias("hub"), "distance")
 
 
 class DistanceIndex:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.distances import TOLERANCE, is_shorter
 from milepost.graph.forest import Merging
+from milepost.graph.labels import shortest_routes
 from milepost.graph.pairs import routes_between
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import AS_PAIR, from_cities, search
@@ -39,11 +40,19 @@ def unordered_distances(graph: RouteGraph) -> DataFrame:
 
 
 def link_distances(graph: RouteGraph, pairs: Measured) -> Measured:
-    """(city_a, city_b, distance) for the connected ones among distinct (city_a, city_b) pairs."""
+    """(city_a, city_b, distance) for the connected ones among distinct (city_a, city_b) pairs.
+
+    Each city_a is searched from as far as its farthest partner, which suits pairs that are few or close.
+    """
     found = routes_between(graph, pairs.view(pairs.frame.select(ENDS).toDF(*PAIR)))
     return pairs.view(found.toDF(*ENDS, "distance"), growth=2)
 
 
+def trip_distances(graph: RouteGraph, pairs: DataFrame) -> DataFrame:
+    """Like `link_distances`, through hub labels, which suits many pairs that may lie far apart."""
+    return shortest_routes(graph, pairs.select(ENDS).toDF(*PAIR)).toDF(*ENDS, "distance")
+
+
 def cities_within_radius(graph: RouteGraph, radius: float) -> DataFrame:
     """The pairs at most `radius` apart in a two-way graph. No search goes beyond the radius."""
     limit = radius / (1 - TOLERANCE)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.distances import is_shorter
+from milepost.functions.distances import TOLERANCE, is_shorter
 from milepost.graph.route_graph import RouteGraph
-from milepost.graph.search import least_rank_reaching, search
+from milepost.graph.search import AS_PAIR, from_all_at_once, from_cities, least_rank_reaching, search
 from milepost.operators.edges import between_different_cities
 from milepost.operators.hops import Hop
 from milepost.operators.ordering import first_rows, rank_rows, shortest_rows
@@ -16,13 +16,12 @@ from milepost.storage.scratch import LoopTables, pin
 def nearest_depot(graph: RouteGraph, depots: DataFrame) -> DataFrame:
     """(city, depot_id, distance) of each city's nearest depot, the smallest id among ties, or nulls.
 
-    One search from all depots at once finds the distances. Depot ids then spread along the edges
-    that lie on those shortest routes.
+    One search per network, from all its depots at once, finds the distances. Depot ids then spread along
+    the edges that lie on those shortest routes.
     """
     sites = depots.dropna(subset="city").groupBy("city").agg(F.min("depot_id").alias("depot_id"))
     sites = rank_rows(sites, "depot_id")
-    starts = sites.view(sites.frame.select(F.lit("").alias("source"), "city", F.lit(0.0).alias("distance")))
-    reach = pin(search(graph, starts).drop("source"))
+    reach = pin(search(graph, from_all_at_once(graph, sites, F.lit(0.0))).drop("source"))
 
     steps = graph.edges.frame
     for end in ("origin", "dest"):
@@ -42,6 +41,9 @@ def nearest_cities(graph: RouteGraph, count: int = 5) -> DataFrame:
 
     Whatever is among a city's nearest is also among the nearest of the neighbour it is reached
     through. So cities swap short lists, which include themselves, until no list changes.
+
+    The exception is a leg so long that it makes totals tie which the neighbour could tell apart. Cities
+    far enough out for that are searched from once more, as far as the last city on their list.
     """
     tables = LoopTables(graph.spark, "nearest")
     stays = graph.cities.frame.select("city", "city", F.lit(0.0)).toDF(*EDGE)
@@ -56,5 +58,17 @@ def nearest_cities(graph: RouteGraph, count: int = 5) -> DataFrame:
         known, previous = lists.frame.select(EDGE), lists.metrics
         offers = Hop(lists).extend(first_legs.unionByName(known))
         lists = tables.supersede(lists, shortlists(offers), content=content)
-    others = lists.frame.where(between_different_cities())
+
+    distance, radius = F.col("distance"), F.col("radius")
+    radii = lists.view(lists.frame.groupBy("origin").agg(F.max(distance).alias("radius")))
+    offers = Hop(lists).extend(first_legs).join(radii.lookup(), "origin")
+    told_apart = offers.where(is_shorter(distance, radius) | is_shorter(radius, distance))
+    finest = told_apart.agg(F.min(F.abs(distance - radius))).first()[0]
+    remote = pin(radii.frame.where(2 * TOLERANCE * radius >= F.lit(finest)))
+    ranked = lists.frame
+    if remote.rows:
+        requests = from_cities(remote.renamed({"origin": "city"}), radius=radius / (1 - TOLERANCE))
+        searched = shortlists(search(graph, requests).withColumnsRenamed(AS_PAIR))
+        ranked = ranked.join(remote.lookup(), "origin", "left_anti").unionByName(searched)
+    others = ranked.where(between_different_cities())
     return first_rows(others, ["origin"], ["position"], count).select("origin", "position", "dest", "distance")

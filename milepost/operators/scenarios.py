@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.distances import is_shorter
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import from_cities, search
-from milepost.operators.distances import changed_distances, link_distances, unordered_distances
+from milepost.operators.distances import changed_distances, trip_distances, unordered_distances
 from milepost.operators.edges import LINK_NAMES, between_different_cities, both_ways, link_ends, searchable_edges
 from milepost.operators.fanout import FanOut
 from milepost.schemas import ENDS, LINK
@@ -68,7 +68,7 @@ def _savings(graph: RouteGraph, shortcuts: Measured, demand: Measured) -> DataFr
     A trip can gain only if the shortcut brings its origin closer to city_b and its dest closer to
     city_a, so each shortcut meets only the trips of the cities it helps.
     """
-    current = link_distances(graph, demand).frame.withColumnRenamed("distance", "current")
+    current = trip_distances(graph, demand.frame).withColumnRenamed("distance", "current")
     trips = FanOut(pin(both_ways(current.join(demand.lookup(*ENDS, "trips"), ENDS))), "origin")
     helped = pin(_cities_helped(graph, shortcuts))
     enters_at_a = F.col("to_a") < F.col("to_b")

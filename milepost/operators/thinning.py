@@ -1,38 +1,40 @@
 """Dropping the links that a modest detour can replace."""
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import search
-from milepost.operators.edges import both_ways, least_distance
-from milepost.operators.ordering import rank_rows
-from milepost.schemas import ENDS, LINK
-from milepost.storage.scratch import LoopTables, Measured
+from milepost.operators.edges import both_ways
+from milepost.operators.ordering import first_rows, rank_rows
+from milepost.schemas import ENDS, LINK, PAIR
+from milepost.storage.scratch import LoopTables, Measured, pin
+
+# The ranks at which the distances from a giant hub are measured in one pass.
+PROBES_PER_HUB = 16
 
 
-def sparse_route_network(graph: RouteGraph, stretch: float = 1.5, surplus: float = 0.25) -> DataFrame:
+def sparse_route_network(graph: RouteGraph, stretch: float = 1.5) -> DataFrame:
     """Mark each link `kept` or not, so that no shortest distance grows beyond `stretch` times itself.
 
-    The greedy choice goes through the links from short to long and keeps those that the links kept
-    so far cannot replace. Here all links are judged at once, in turns: a link is needed if not even
-    all earlier survivors replace it, and dropped if the needed ones do. That converges on the greedy
-    choice. It stops, and keeps the undecided links, once they are at most `surplus` times the needed
-    ones, so the result is never more than that much larger than the greedy one.
+    The result is the greedy choice, which goes through the links from short to long and keeps those that
+    the links kept so far cannot replace. Here all links are judged at once, in turns, until none is
+    undecided: a link is needed if not even all earlier survivors replace it, and dropped if the needed ones do.
     """
     if stretch < 1:
         raise ValueError(f"stretch must be at least 1, not {stretch}")
     tables = LoopTables(graph.spark, "thinning")
-    kept, is_replaced = F.col("kept"), F.col("detour").isNotNull()
-    progress = {"needed": F.count_if(kept), "undecided": F.count_if(kept.isNull())}
+    kept, is_replaced = F.col("kept"), F.col("replaced").isNotNull()
     links = rank_rows(_with_quieter_end(graph).withColumn("kept", F.lit(None).cast("boolean")), "distance", *ENDS)
-    needed, undecided = 0, links.rows
-    while undecided > surplus * needed:
-        for usable, verdict in ((kept.isNull() | kept, F.when(~is_replaced, True)), (kept, F.when(is_replaced, False))):
-            judged = _with_detours(graph, links, usable, stretch).withColumn("kept", F.coalesce(kept, verdict))
-            links = tables.supersede(links, judged.drop("detour"), **progress)
-        needed, undecided = links.metrics["needed"], links.metrics["undecided"]
-    return links.frame.select(*LINK, F.coalesce(kept, F.lit(True)).alias("kept"))
+    turns = cycle([(kept.isNull() | kept, F.when(~is_replaced, True)), (kept, F.when(is_replaced, False))])
+    while links.metrics.get("undecided", links.rows):
+        usable, verdict = next(turns)
+        replaced = links.view(_replaced(graph, links, usable, stretch).withColumn("replaced", F.lit(True)))
+        judged = links.frame.join(replaced.lookup(), "rank", "left").withColumn("kept", F.coalesce(kept, verdict))
+        links = tables.supersede(links, judged.drop("replaced"), undecided=F.count_if(kept.isNull()))
+    return links.frame.select(*LINK, "kept")
 
 
 def _with_quieter_end(graph: RouteGraph) -> DataFrame:
@@ -44,43 +46,76 @@ def _with_quieter_end(graph: RouteGraph) -> DataFrame:
     return links.select(*LINK, quieter.alias("start"))
 
 
-def _with_detours(graph: RouteGraph, links: Measured, usable: Column, stretch: float) -> DataFrame:
-    """Add `detour` to each undecided link that earlier `usable` links replace within the stretch."""
+def _replaced(graph: RouteGraph, links: Measured, usable: Column, stretch: float) -> DataFrame:
+    """The `rank` of each undecided link that earlier `usable` links replace within the stretch."""
     undecided = links.view(links.frame.where(F.col("kept").isNull()).withColumn("radius", F.col("distance") * stretch))
-    earlier = both_ways(links.frame.where(usable).select(*LINK, "rank"))
+    earlier = graph.part(both_ways(links.frame.where(usable).select(*LINK, "rank")))
     if graph.hub_split:
-        found = _detours_meeting_at_hubs(graph, earlier, undecided)
-    else:
-        asked = undecided.frame.withColumn("targets", F.array_remove(F.array(*ENDS), F.col("start")))
-        found = _search_per_link(graph.part(earlier), undecided.view(asked, growth=3))
-    detours = links.view(found.select("rank", F.col("distance").alias("detour")))
-    detour = F.when(F.col("detour") <= F.col("distance") * stretch, F.col("detour"))
-    return links.frame.join(detours.lookup(), "rank", "left").withColumn("detour", detour)
+        return _replaced_around_hubs(earlier, graph.hub_split.cities, undecided).distinct()
+    is_start = F.col("end") == F.col("start")
+    requests = undecided.frame.withColumn("end", F.explode(F.array(*ENDS))).select(
+        *_over_lower_ranks("start", "end", F.when(is_start, 0.0)), F.when(~is_start, 1.0).alias("trips"), "radius"
+    )
+    return search(earlier, undecided.view(requests, growth=3)).select(_rank_of_source())
+
+
+def _replaced_around_hubs(earlier: RouteGraph, giants: Measured, undecided: Measured) -> DataFrame:
+    """Search from both ends of each link and stop at the giant hubs. A detour avoids them, or has a first and a last."""
+    inbound = earlier.part(earlier.edges.frame.join(giants.lookup().toDF("origin"), "origin", "left_anti"))
+    ends = undecided.frame.withColumn("end", F.explode(F.array(*ENDS)))
+    requests = undecided.view(ends.select(*_over_lower_ranks("end", "end", F.lit(0.0)), "radius"), growth=3)
+
+    def at_hubs_and_ends(reach: DataFrame) -> DataFrame:
+        reach = reach.select("*", _rank_of_source()).join(undecided.lookup("rank", *ENDS, "radius"), "rank")
+        reach = reach.join(giants.lookup("city", F.lit(True).alias("is_hub")), "city", "left")
+        from_a = F.col("source") == F.concat_ws(":", "rank", "city_a")
+        reach = reach.withColumns({"from_a": from_a, "arrived": from_a & (F.col("city") == F.col("city_b"))})
+        return reach.where("is_hub OR arrived").drop("source", *ENDS)
+
+    halves = pin(search(inbound, requests, summary=at_hubs_and_ends)).frame
+    first = halves.where("is_hub AND from_a").selectExpr("rank", "radius", "city AS origin", "distance AS inward")
+    last = halves.where("is_hub AND NOT from_a").selectExpr("rank", "city AS dest", "distance AS outward")
+    gaps = first.join(last, "rank").where(_closes_gap(F.lit(0.0)))
+    direct = halves.where("arrived").select("rank").union(gaps.where("origin = dest").select("rank"))
+    return direct.union(_bridged(earlier, giants, gaps.join(direct, "rank", "left_anti")))
 
 
-def _detours_meeting_at_hubs(graph: RouteGraph, earlier: DataFrame, undecided: Measured) -> DataFrame:
-    """Search from both ends of each link, stop at the giant hubs, and join the halves there.
+def _bridged(earlier: RouteGraph, giants: Measured, gaps: DataFrame) -> DataFrame:
+    """The ranks whose gap between two hubs is closed by links of lower rank.
 
-    A detour that leaves the giant hubs and returns to one is not seen, which only keeps a link more.
+    The distance between two hubs can only fall as the rank rises. So a search at one rank also decides
+    the gaps of higher ranks that it closes, and those of lower ranks that it leaves open.
     """
-    hubs = graph.hub_split.hubs
-    inbound = earlier.where(~F.col("origin").isin(hubs) | F.col("dest").isin(hubs))
-    asked = undecided.frame.withColumn("start", F.explode(F.array(*ENDS)))
-    asked = asked.withColumn("targets", F.array_union(F.array("city_b"), F.lit(hubs)))
-    halves = _search_per_link(graph.part(inbound), undecided.view(asked, growth=2 * (len(hubs) + 2)))
-    met = halves.groupBy("rank", "city").agg(F.count("*").alias("halves"), F.sum("distance").alias("distance"))
-    return met.where(F.col("halves") == 2).groupBy("rank").agg(least_distance())
-
-
-def _search_per_link(graph: RouteGraph, asked: Measured) -> DataFrame:
-    """(rank, city, distance) from each link's `start` to its `targets`, within its radius, over lower ranks."""
-    is_start = F.col("pos") == 0
-    requests = asked.frame.select("*", F.posexplode(F.concat(F.array("start"), "targets"))).select(
-        F.concat_ws(":", "rank", (F.col("start") == F.col("city_a")).cast("int")).alias("source"),
-        F.col("col").alias("city"),
-        F.when(is_start, 0.0).alias("distance"),
-        F.when(~is_start, 1.0).alias("trips"),
-        "radius",
+    tables = LoopTables(earlier.spark, "gaps")
+    open_gaps, verdicts = tables.save(gaps), []
+    while open_gaps.rows:
+        ranks = open_gaps.frame.select("origin", "rank").distinct()
+        probes = pin(first_rows(ranks, ["origin"], [F.xxhash64("rank")], PROBES_PER_HUB))
+        requests = probes.view(probes.frame.select(_over_lower_ranks("origin", "origin", F.lit(0.0))), growth=2)
+        spans = pin(search(earlier, requests, summary=lambda reach: reach.join(giants.lookup(), "city", "left_semi")))
+        probed = open_gaps.frame.join(probes.lookup("origin", F.col("rank").alias("probe")), "origin")
+        probed = probed.withColumns({"source": F.concat_ws(":", "probe", "origin"), "city": F.col("dest")})
+        closes = _closes_gap(F.col("distance")).eqNullSafe(True)
+        decides = F.when(closes, F.col("probe") <= F.col("rank")).otherwise(F.col("probe") >= F.col("rank"))
+        judged = probed.join(spans.lookup(), ["source", "city"], "left").groupBy(gaps.columns)
+        verdicts.append(tables.supersede(open_gaps, judged.agg(F.max(F.when(decides, closes)).alias("closed"))))
+        open_gaps = tables.save(verdicts[-1].frame.where(F.isnull("closed")).drop("closed"))
+    return (tables.together(verdicts).where("closed") if verdicts else open_gaps.frame).select("rank")
+
+
+def _closes_gap(between_hubs: Column) -> Column:
+    return F.col("inward") + between_hubs + F.col("outward") <= F.col("radius")
+
+
+def _over_lower_ranks(start: str, city: str, distance: Column) -> list[Column]:
+    """The columns of a request on behalf of the link `rank`, which may use only the links before it."""
+    return [
+        F.concat_ws(":", "rank", start).alias("source"),
+        F.col(city).alias("city"),
+        distance.alias("distance"),
         (F.col("rank") - 1).cast("double").alias("max_rank"),
-    )
-    return search(graph, asked.view(requests)).withColumn("rank", F.substring_index("source", ":", 1).cast("bigint"))
+    ]
+
+
+def _rank_of_source() -> Column:
+    return F.substring_index("source", ":", 1).cast("bigint").alias("rank")

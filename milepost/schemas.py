@@ -14,6 +14,9 @@ ENDS = ["city_a", "city_b"]
 LINK = [*ENDS, "distance"]
 LINK_SCHEMA = "city_a string, city_b string, distance double"
 
+# A route is known by the source that searched for it and the city where it ends.
+ROUTE = ["source", "city"]
+
 
 def require_columns(frame: DataFrame, schema: str) -> None:
     """Raise ValueError unless `frame` has every column of `schema`, with its type."""

@@ -2,19 +2,21 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from milepost import limits
 from milepost.graph import placement
-from milepost.graph.search import from_cities
+from milepost.graph.search import from_all_at_once, from_cities
 from milepost.operators.centrality import city_betweenness
 from milepost.operators.fanout import FanOut
+from milepost.plans.text_jobs import run_direct_distance_stages
 from milepost.queries import buckets, edges, hops, text_files
 from milepost.storage.scratch import pin
 from tests import brute_force
-from tests.conftest import settings
-from tests.samples import graph_of, keyed, mesh
+from tests.conftest import FIXED_PARTITIONS, settings
+from tests.samples import graph_of, keyed, mesh, part_files, text_folder
 
 
 @pytest.fixture
@@ -49,6 +51,34 @@ def test_row_by_row_work_needs_no_shuffle_and_no_python(plan_of, query):
     assert plan.count("FileScan") == 1 and shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_a_filter_after_the_city_hash_reaches_the_scan(plan_of):
+    assert "EqualTo(leg_id,7)" in plan_of(lambda *arguments: buckets.assign_buckets(*arguments).where("leg_id = 7"))
+
+
+def test_the_neighbours_of_a_hub_are_written_by_all_tasks(spark, tmp_path):
+    source = text_folder(tmp_path / "in", [f"hub,c{number},5" for number in range(3000)])
+    with settings(spark, FIXED_PARTITIONS):
+        run_direct_distance_stages(spark, source, str(tmp_path / "stages"), str(tmp_path / "out"))
+    for stage in ("hop2", "hop3"):
+        per_file = [sum(line.startswith("hub") for line in lines) for lines in part_files(tmp_path / "stages" / stage)]
+        assert sum(per_file) == 3000 and max(per_file) < 1200
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 2000])
+def test_few_sources_and_joint_searches_are_spread_over_tasks(spark, monkeypatch, broadcast_bytes):
+    def count_requests(shard):
+        return [pa.record_batch({"requests": [sum(lanes.requests.num_rows for lanes in shard.batches())]})]
+
+    monkeypatch.setattr(limits, "task_slots", lambda spark: 8)
+    monkeypatch.setattr(placement, "VISITS_PER_COPY", 1000)
+    graph = graph_of(spark, mesh(12) + [edge for number in range(100) for edge in mesh(2, prefix=f"s{number}_")])
+    hubs = from_cities(graph.cities.frame.where("city LIKE 'm3%'"))
+    for requests, total in ((hubs, 12), (from_all_at_once(graph, graph.cities, F.lit(0.0)), 544)):
+        with settings(spark, {limits.BROADCAST_BYTES: broadcast_bytes}):
+            counts = placement.answer_requests(graph, requests, count_requests, None, "requests bigint").collect()
+        assert sum(row.requests for row in counts) == total and max(counts).requests <= total / 3
+
+
 def test_hops_over_a_broadcast_table_share_one_shuffle(plan_of):
     plan = plan_of(hops.three_hop_distances)
     assert plan.count("BroadcastHashJoin") == 2 and shuffles(plan) == 1
@@ -67,7 +97,7 @@ def test_no_task_receives_a_network_that_is_too_large(spark):
     def count_links(shard):
         return shard.links.group_by([]).aggregate([([], "count_all")]).to_batches()
 
-    def count_large(large, requests):
+    def count_large(large, requests, tables):
         return spark.range(1).select(F.lit(-large.rows).cast("bigint").alias("count_all"))
 
     small = [edge for number in range(200) for edge in mesh(2, prefix=f"s{number}_")]

@@ -142,6 +142,13 @@ def test_nearest_cities_break_ties_by_name(spark, small_and_large):
     assert keyed(nearest.nearest_cities(graph_of(spark, rows), 3), 3) == approx(expected)
 
 
+def test_a_very_long_leg_makes_all_cities_beyond_it_tie(spark):
+    rows = [("far", "m", 1e15), ("m", "a", 50.0), *[("m", f"z{number}", number + 1.0) for number in range(7)]]
+    found = keyed(nearest.nearest_cities(graph_of(spark, rows)).drop("distance"))
+    assert [found["far", position] for position in range(1, 6)] == ["a", "m", "z0", "z1", "z2"]
+    assert [found["m", position] for position in range(1, 6)] == ["z0", "z1", "z2", "z3", "z4"]
+
+
 def test_betweenness_shares_tied_routes(spark, small_and_large):
     links = brute_force.links(POSITIVE)
     through, _ = brute_force.traffic(links, [(a, b) for a, b in brute_force.shortest(links) if a < b])
@@ -159,6 +166,12 @@ def test_farthest_city_ties_go_by_name(spark):
     assert found["s"] == (3, approx(0.7 / 3), approx(0.3), "a")
 
 
+def test_a_city_that_is_nearly_but_not_quite_the_farthest_does_not_tie(spark):
+    rows = [("s", "m", 1e11), ("m", "a", 1.0), ("m", "z", 2.0), ("p", "q", 0.0)]
+    found = keyed(centrality.city_closeness(graph_of(spark, rows)).select("city", "farthest_city"), 1)
+    assert found == {"s": "z", "m": "s", "a": "s", "z": "s", "p": "q", "q": "p"}
+
+
 def test_diameters_stay_exact_when_most_cities_are_never_searched(spark):
     rows = mesh(14) + ODD + [(f"r{stop}", f"r{(stop + 1) % 30}", 1.0) for stop in range(30)]
     reach, expected = brute_force.reach(brute_force.links(rows)), {}
@@ -185,9 +198,9 @@ def test_thinning_keeps_detours_short(odd_graph):
     expectations.check_thinned_links(thinning.sparse_route_network(odd_graph), LINKS)
 
 
-def test_thinning_without_surplus_is_the_greedy_choice(spark):
+def test_thinning_a_complete_graph_is_the_greedy_choice(spark):
     rows = [(a, b, total + 1) for (a, b), total in brute_force.shortest(brute_force.links(mesh(5))).items()]
-    found = thinning.sparse_route_network(graph_of(spark, rows), surplus=0).where("kept").drop("kept")
+    found = thinning.sparse_route_network(graph_of(spark, rows)).where("kept").drop("kept")
     assert keyed(found) == brute_force.greedy_links(brute_force.links(rows), 1.5)
 
 
@@ -211,7 +224,7 @@ def test_answers_stay_exact_when_giant_hubs_are_split_off(spark, tmp_path):
     trips = TRIPS + [(1000 + number, *pair, [None, 2, 3][number % 3]) for number, pair in enumerate(shortest)]
     with settings(spark, {limits.GIANT_HUB_LINKS: 7}):
         graph = graph_of(spark, HUBS)
-        assert "north" in graph.hub_split.hubs
+        assert ("north",) in graph.hub_split.cities.frame.collect()
     found = itineraries.trip_itineraries(graph, frame(spark, trips, "trip_requests"))
     expectations.check_itineraries(found, links, trips)
     beaten = {(a, b): (miles, shortest[a, b]) for (a, b), miles in links.items() if a < b and shortest[a, b] < miles}
