@@ -1,36 +1,46 @@
 """Choosing depot sites so that the cities of each network are close to one."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.estimates.sampling import nearest_of, weighted_sample
+from milepost.estimates.sampling import nearest_of
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import from_cities, search
-from milepost.storage.scratch import pin
+from milepost.storage.scratch import Measured, pin
 
 
-def place_depots(graph: RouteGraph, sites: int = 3, sample_size: int = 512) -> DataFrame:
+def place_depots(graph: RouteGraph, sites: int = 3) -> DataFrame:
     """(city, is_site, site, distance) with `sites` sites in every network of a two-way graph.
 
-    Sites are added one at a time, in all networks at once, always the city that leaves the least sum
-    of distances. Every city is a candidate. The sum is exact in networks of up to `sample_size`
-    cities; in larger ones it is taken over a weighted sample, which keeps the work linear.
+    Sites are added one at a time, in all networks at once, always the city that leaves the least sum of
+    distances, the first by name among ties. Every city is a candidate and every city counts. Distances
+    are summed per candidate as they are found, so no table of pairs is stored.
     """
     if sites < 1:
         raise ValueError(f"sites must be at least 1, not {sites}")
-    sample = weighted_sample(graph, sample_size)
-    reach = pin(search(graph, from_cities(sample))).frame
-    clients = sample.frame.withColumnRenamed("city", "source").withColumn("served", F.lit(None).cast("double"))
-    offers, served, picks = reach, clients, []
-    for _ in range(sites):
-        cost = F.sum(F.col("weight") * F.least("distance", "served")).alias("cost")
-        costs = offers.join(sample.view(served, growth=2).lookup(), "source").groupBy("network", "city").agg(cost)
-        picks.append(pin(costs.groupBy("network").agg(F.min_by("city", F.struct("cost", "city")).alias("city"))).frame)
-        chosen = graph.networks.view(reduce(DataFrame.unionByName, picks).select("city"))
-        offers = reach.join(chosen.lookup(), "city", "left_anti")
-        to_sites = reach.join(chosen.lookup(), "city").groupBy("source").agg(F.min("distance").alias("served"))
-        served = to_sites.join(sample.view(clients.drop("served")).lookup(), "source")
+
+    def total_distances(reach: DataFrame) -> DataFrame:
+        return reach.groupBy(F.col("source").alias("city")).agg(F.sum("distance").alias("cost"))
+
+    chosen = pin(_cheapest(graph, search(graph, from_cities(graph.networks), summary=total_distances)))
+    for _ in range(sites - 1):
+        candidates = _changes_in_cost(graph, chosen).join(chosen.lookup(), "city", "left_anti")
+        chosen = pin(chosen.frame.union(_cheapest(graph, candidates)))
     is_site = (F.col("city") == F.col("site")).alias("is_site")
     return nearest_of(graph, chosen).select("city", is_site, "site", "distance")
+
+
+def _changes_in_cost(graph: RouteGraph, chosen: Measured) -> DataFrame:
+    """Partial sums (city, cost) for adding each city. A client need look no further than its present site."""
+    clients = pin(nearest_of(graph, chosen).select("city", F.col("distance").alias("served")))
+
+    def savings(reach: DataFrame) -> DataFrame:
+        closer = reach.join(clients.lookup().toDF("source", "served"), "source")
+        return closer.groupBy("city").agg(F.sum(F.col("distance") - F.col("served")).alias("cost"))
+
+    return search(graph, from_cities(clients, radius=F.col("served")), summary=savings)
+
+
+def _cheapest(graph: RouteGraph, costs: DataFrame) -> DataFrame:
+    totals = graph.with_network(costs.groupBy("city").agg(F.sum("cost").alias("cost")))
+    return totals.groupBy("network").agg(F.min_by("city", F.struct("cost", "city")).alias("city")).select("city")

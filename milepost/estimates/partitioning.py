@@ -1,51 +1,114 @@
 """Balanced buckets that keep linked cities together (after Aydin, Bateni and Mirrokni, 2016)."""
 
 import math
+import warnings
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.estimates.annealing import annealed_buckets
 from milepost.estimates.sampling import draw
 from milepost.functions.cities import check_bucket_count
 from milepost.graph.forest import Merging
 from milepost.graph.route_graph import RouteGraph
 from milepost.operators.ordering import number_rows
-from milepost.storage.scratch import LoopTables, Measured
+from milepost.schemas import ENDS
+from milepost.storage.scratch import LoopTables, Measured, pin
 
 # The share of cities that may move in one pass. If all could, neighbours would swap places forever.
 MOVING_SHARE = 0.7
-# Refinement gives up once this many passes together bring less than this share of the links inside.
+# Moving has stalled once this many passes together bring less than this share of the links inside.
 PATIENCE = 3
 LEAST_GAIN = 0.005
+# A graph with more links than this is coarsened before it is annealed.
+ANNEALED_LINKS = 200_000
 
 
 def learned_buckets(
-    graph: RouteGraph, num_buckets: int = 8, imbalance: float = 1.25, good_share: float = 0.7
+    graph: RouteGraph,
+    num_buckets: int = 8,
+    imbalance: float = 1.25,
+    good_share: float = 0.7,
+    least_share: float = 0.5,
+    attempts: int = 3,
 ) -> DataFrame:
     """(city, bucket) for a two-way graph. No bucket exceeds `imbalance` times the mean size, rounded up.
 
     Cities are lined up so that close ones stand together, and the line is cut into equal parts. Then
     cities move to the bucket that holds most of their neighbours, as far as there is room, until
-    `good_share` of the links lie inside a bucket or moving stops helping.
+    `good_share` of the links lie inside a bucket or moving stalls.
+
+    If that leaves less than `least_share` inside, lengths were a poor guide. The buckets are then annealed
+    on link counts alone, with new seeds and twice the effort at each attempt. The best cut is NP-hard to
+    find and may itself fall short, so a result below `least_share` is returned with a warning.
     """
     check_bucket_count(num_buckets)
     tables = LoopTables(graph.spark, "buckets")
-    lineage = Merging(graph).ancestry().frame.select("city", "network", F.reverse("groups").alias("lineage"))
-    line = number_rows(lineage, "network", "lineage")
+    line = _line_up(graph)
     capacity = math.ceil(imbalance * line.rows / num_buckets)
-    part = F.expr(f"(position - 1) * {num_buckets} div {max(line.rows, 1)}").cast("int")
     inside = F.coalesce(F.sum("at_home") / max(graph.edges.rows, 1), F.lit(1.0))
-    best = current = tables.save(_wishes(graph, line.view(line.frame.select("city", part))), inside=inside)
-    shares = [best.metrics["inside"]]
-    while shares[-1] < good_share and (len(shares) <= PATIENCE or shares[-1] - shares[-1 - PATIENCE] >= LEAST_GAIN):
-        moved = tables.save(_move(current, capacity, draw(f"move {len(shares)}", "city") <= MOVING_SHARE))
-        current = tables.supersede(moved, _wishes(graph, moved), inside=inside)
-        best = max(best, current, key=lambda buckets: buckets.metrics["inside"])
-        shares.append(best.metrics["inside"])
+
+    def refined(buckets: DataFrame) -> Measured:
+        best = current = tables.save(_wishes(graph, line.view(buckets)), inside=inside)
+        shares = [_share(best)]
+        while shares[-1] < good_share and (len(shares) <= PATIENCE or shares[-1] - shares[-1 - PATIENCE] >= LEAST_GAIN):
+            moved = tables.save(_move(current, capacity, draw(f"move {len(shares)}", "city") <= MOVING_SHARE))
+            current = tables.supersede(moved, _wishes(graph, moved), inside=inside)
+            best = max(best, current, key=_share)
+            shares.append(_share(best))
+        return best
+
+    part = F.expr(f"(position - 1) * {num_buckets} div {max(line.rows, 1)}").cast("int")
+    best = refined(line.frame.select("city", part))
+    if _share(best) < least_share:
+        groups, links, size = _coarsen(graph, line)
+        for attempt in range(attempts if capacity // size * num_buckets * size >= line.rows else 0):
+            seats = annealed_buckets(links, math.ceil(line.rows / size), num_buckets, capacity // size, attempt)
+            buckets = groups.join(F.broadcast(seats), "group").select("city", "bucket")
+            found = refined(buckets) if size > 1 else tables.save(_wishes(graph, line.view(buckets)), inside=inside)
+            best = max(best, found, key=_share)
+            if _share(best) >= least_share:
+                break
+        else:
+            warnings.warn(f"the best buckets found keep only {_share(best):.1%} of the links inside", stacklevel=2)
     return best.frame.select("city", "bucket")
 
 
+def _share(buckets: Measured) -> float:
+    return buckets.metrics["inside"]
+
+
+def _line_up(graph: RouteGraph) -> Measured:
+    """Add each city's `position` in an order that keeps the ends of short links together."""
+    lineage = Merging(graph).ancestry().frame.select("city", "network", F.reverse("groups").alias("lineage"))
+    return number_rows(lineage, "network", "lineage")
+
+
+def _coarsen(graph: RouteGraph, line: Measured) -> tuple[DataFrame, Measured, int]:
+    """(city, group), at most ANNEALED_LINKS rows (group_a, group_b, count), and the cities per group.
+
+    Cities with few links have the most at stake in each, so they are grouped first.
+    """
+    size = 1
+    if graph.links.rows > ANNEALED_LINKS:
+        size = math.ceil(line.rows / math.isqrt(2 * ANNEALED_LINKS))
+        counted = _at_both_ends(graph, graph.degrees, "count_a", "count_b")
+        weighed = counted.select(*ENDS, (F.col("count_a").cast("double") * F.col("count_b")).alias("distance"))
+        line = _line_up(RouteGraph.of_links(pin(weighed)))
+    groups = line.view(line.frame.selectExpr("city", f"(position - 1) div {size} AS group"))
+    ends = ["group_a", "group_b"]
+    between = _at_both_ends(graph, groups, *ends).where("group_a != group_b")
+    return groups.frame, pin(between.groupBy(F.least(*ends), F.greatest(*ends)).count().toDF(*ends, "count")), size
+
+
+def _at_both_ends(graph: RouteGraph, values: Measured, *names: str) -> DataFrame:
+    links = graph.links.frame
+    for end, name in zip(ENDS, names):
+        links = links.join(values.lookup().toDF(end, name), end)
+    return links
+
+
 def _wishes(graph: RouteGraph, buckets: Measured) -> DataFrame:
     """Per city: its bucket, its neighbours `at_home` there, the bucket `wanted`, and the `gain` of going."""
     neighbours = (

@@ -69,7 +69,7 @@ def check_thinned_links(result, links):
     kept = [(*pair, distance) for pair, (distance, is_kept) in marked.items() if is_kept]
     detours = brute_force.shortest(brute_force.links(kept))
     assert all(detours[pair] <= 1.5 * distance for pair, distance in links.items())
-    assert len(kept) <= 1.25 * len(brute_force.greedy_links(links, 1.5))
+    assert keyed(kept) == brute_force.greedy_links(links, 1.5)
 
 
 def check_buckets(result, links, least_inside=0.5):
@@ -88,7 +88,7 @@ def check_sites(result, links):
         assert len(sites) == min(3, len(distances[city]))
         assert site in sites and is_site == (site == city)
         assert distance == distances[city][site] == min(distances[city][other] for other in sites)
-    assert sum(distance for _, _, distance in placed.values()) <= 1.1 * brute_force.greedy_site_cost(links, 3)
+    assert sum(distance for _, _, distance in placed.values()) == approx(brute_force.greedy_site_cost(links, 3))
 
 
 def check_mean_distances(result, links):

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import warnings
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,8 +47,15 @@ def test_mean_distances_from_a_sample(spark, rows):
 
 
 @pytest.mark.parametrize("rows", [MESH, WITH_REMOTE_CITIES], ids=["mesh", "remote"])
-def test_depot_sites_from_a_sample(spark, rows):
-    expectations.check_sites(depot_sites.place_depots(graph_of(spark, rows), sample_size=200), brute_force.links(rows))
+def test_depot_sites_are_the_greedy_choice(spark, rows):
+    expectations.check_sites(depot_sites.place_depots(graph_of(spark, rows)), brute_force.links(rows))
+
+
+def test_every_city_counts_where_the_first_site_is_a_tie(spark):
+    stars = {"a": 400, "b": 100, "z": 97}
+    rows = [(star, f"{star}{leaf}", 1.0 + leaf % 20) for star, size in stars.items() for leaf in range(size - 1)]
+    rows += [*[(star, "mid", 1000.0) for star in stars], ("mid", "near1", 5.0), ("mid", "near2", 5.0)]
+    expectations.check_sites(depot_sites.place_depots(graph_of(spark, rows)), brute_force.links(rows))
 
 
 def test_pair_quantiles_weigh_networks_by_their_pairs(spark):
@@ -102,3 +110,30 @@ def test_buckets_follow_the_links_even_where_lengths_mislead(spark):
     across = [(f"g{g}_{a}", f"g{rng.randrange(8)}_{rng.randrange(30)}", 1.0) for g in range(8) for a in range(30)]
     found = partitioning.learned_buckets(graph_of(spark, inside + across))
     expectations.check_buckets(found, brute_force.links(inside + across))
+
+
+def planted_groups(seed, size, inside, across):
+    """Eight groups of `size` cities with shuffled names, so many links `inside` and `across`, and random lengths."""
+    rng = random.Random(seed)
+    names = rng.sample([f"c{number}" for number in range(8 * size)], 8 * size)
+    pairs = [(a, b) for a in range(8 * size) for b in range(a)]
+    chosen = rng.sample([(a, b) for a, b in pairs if a // size == b // size], inside)
+    chosen += rng.sample([(a, b) for a, b in pairs if a // size != b // size], across)
+    return [(names[a], names[b], float(rng.randint(1, 500))) for a, b in chosen]
+
+
+@pytest.mark.parametrize("shape", [(1, 50, 1200, 960), (2, 50, 1200, 960), (3, 3, 24, 24), (4, 5, 60, 60)], ids=str)
+def test_buckets_hold_half_of_the_links_where_planted_ones_do(spark, shape):
+    rows = planted_groups(*shape)
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", "the best buckets")
+        expectations.check_buckets(partitioning.learned_buckets(graph_of(spark, rows)), brute_force.links(rows))
+
+
+@pytest.mark.parametrize("annealed_links", [1000, 50])
+def test_buckets_that_fall_short_keep_their_size_limit_and_warn(spark, monkeypatch, annealed_links):
+    monkeypatch.setattr(partitioning, "ANNEALED_LINKS", annealed_links)
+    complete = [(f"c{a}", f"c{b}", 1.0) for a in range(24) for b in range(a)]
+    with pytest.warns(UserWarning, match="keep only"):
+        found = partitioning.learned_buckets(graph_of(spark, complete), attempts=1)
+    expectations.check_buckets(found, brute_force.links(complete), least_inside=0)
