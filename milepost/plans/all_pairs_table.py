@@ -1,4 +1,9 @@
-"""A stored table of all shortest distances that is repaired, not rebuilt, when links change."""
+"""A stored table of all shortest distances that is repaired when links change.
+
+An update searches from the ends of the changed links. A link that got shorter offers its new distances
+directly to the pairs on its two sides. For one that got longer or closed, only the pairs whose shortest
+route used it are searched again.
+"""
 
 import math
 
@@ -6,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.distances import is_shorter
+from milepost.graph.pairs import routes_between
 from milepost.graph.route_graph import RouteGraph
+from milepost.graph.search import AS_PAIR, from_cities, search
 from milepost.operators.changes import link_states
-from milepost.operators.distances import changed_distances, side_by_side, unordered_distances, walk_distances
-from milepost.operators.edges import EDGE_NAMES, min_links, mirror, searchable_edges
+from milepost.operators.distances import changed_distances, side_by_side, unordered_distances
+from milepost.operators.edges import both_ways, min_links, mirror, searchable_edges
 from milepost.operators.fanout import FanOut
 from milepost.schemas import EDGE, EDGE_SCHEMA, ENDS, LINK, PAIR
 from milepost.storage.scratch import Measured, pin
@@ -53,7 +60,7 @@ class AllPairsTable:
         return mirror(changed_distances(self.table.read(version), self.table.read()))
 
     def _update(self, offers: DataFrame, new_length: Column) -> None:
-        """Give each link its `new_length`, from its `old` and `offered` ones, and search again where needed."""
+        """Give each link its `new_length`, from its `old` and `offered` ones, and mend the pairs that it affects."""
         stored = self.table.read()
         old_links = stored.dropna(subset="link").select(*PAIR, "link").toDF(*ENDS, "old")
         offered = offers.select(*ENDS, F.col("distance").alias("offered"), F.lit(True).alias("is_offered"))
@@ -64,32 +71,55 @@ class AllPairsTable:
         )
         if not links.metrics["edited"]:
             return
-        origins = pin(_stale_origins(mirror(stored.select(EDGE)), links.view(links.frame.where(is_edited)))).lookup()
         graph = RouteGraph.of_links(links.view(links.frame.select(LINK).dropna()))
-
-        def stale(rows: DataFrame) -> DataFrame:
-            return rows.join(origins, "origin", "left_semi")
-
-        searched = walk_distances(graph, graph.edges.view(stale(graph.edges.frame)))
-        rows = side_by_side(
-            old_distance=stale(stored),
-            old_link=stale(links.frame.select(*ENDS, "old").toDF(*EDGE)),
-            distance=searched.where(F.col("origin") < F.col("dest")),
-            link=stale(graph.links.frame.withColumnsRenamed(EDGE_NAMES)),
-        )
-        same = F.col("distance").eqNullSafe(F.col("old_distance")) & F.col("link").eqNullSafe(F.col("old_link"))
-        self.table.merge(rows.where(~same).withColumn("deleted", F.isnull("distance")))
-
-
-def _stale_origins(distances: DataFrame, edits: Measured) -> DataFrame:
-    """The cities whose distances an edit may change: those for which the link lay, or would lie, on a shortest route.
-
-    For every other city, no route in use got longer and no new one is shorter.
+        edits = pin(links.frame.where(is_edited))
+        relinked = edits.frame.select(LINK).toDF(*PAIR, "link").withColumn("is_relinked", F.lit(True))
+        concerned = _pairs_across(graph, edits, stored).unionByName(relinked, allowMissingColumns=True).groupBy(PAIR)
+        concerned = concerned.agg(*[F.min(name).alias(name) for name in ("offered", "lost", "link", "is_relinked")])
+
+        before = F.col("stored.distance")
+        is_broken = F.coalesce(~is_shorter(before, F.col("lost")), F.lit(False))
+        pairs = pin(self.table.beside(concerned), broken=F.count_if(is_broken))
+        is_improved = is_shorter(F.col("offered"), F.coalesce(before, F.lit(math.inf)))
+        rows, distance = pairs.frame, F.when(is_improved, F.col("offered")).otherwise(before)
+        if pairs.metrics["broken"]:
+            searched = pairs.view(routes_between(graph, pin(rows.where(is_broken).select(PAIR))))
+            rows = rows.join(searched.lookup().toDF(*PAIR, "searched"), PAIR, "left")
+            distance = F.when(is_broken, F.col("searched")).otherwise(distance)
+        link = F.when(F.col("is_relinked"), F.col("link")).otherwise(F.col("stored.link"))
+        rows = rows.withColumns({"distance": distance, "link": link})
+        same = F.col("distance").eqNullSafe(before) & F.col("link").eqNullSafe(F.col("stored.link"))
+        self.table.merge(rows.where(~same).withColumns({"deleted": F.isnull("distance"), "inserted": before.isNull()}))
+
+
+def _pairs_across(graph: RouteGraph, edits: Measured, stored: DataFrame) -> DataFrame:
+    """(origin, dest, offered, lost) for the pairs that (city_a, city_b, old, distance) `edits` may affect.
+
+    `offered` is the total in the new `graph` over a link that got shorter, and `lost` the `stored` total over
+    one that got longer. A city is on a link's side only if its own route to the far end changes likewise.
     """
-    length = F.least("old", "distance").alias("length")
-    ends = edits.view(edits.frame.select(*ENDS, length, F.explode(F.array(*ENDS)).alias("dest")), growth=3)
-    far = F.when(F.count("*") == 2, F.max("distance")).otherwise(math.inf)
-    seen = FanOut(ends, "dest").join(distances).groupBy(*ENDS, "length", "origin")
-    reach = seen.agg(F.min("distance").alias("near"), far.alias("far"))
-    concerned = reach.where(~is_shorter(F.col("far"), F.col("near") + F.col("length")))
-    return concerned.select("origin").union(ends.frame.select("dest")).distinct()
+    ends = from_cities(edits.view(edits.frame.select(F.explode(F.array(*ENDS)).alias("city")).distinct(), growth=2))
+    at_rest = ends.renamed(AS_PAIR)
+    before = mirror(stored.select(EDGE)).join(at_rest.lookup("origin"), "origin", "left_semi")
+    reach = side_by_side(before=before.unionByName(at_rest.frame), after=search(graph, ends).withColumnsRenamed(AS_PAIR))
+    reach = pin(reach.fillna(math.inf).select(*PAIR, F.struct("before", "after").alias("totals")))
+
+    steps = FanOut(edits.view(both_ways(edits.frame).fillna(math.inf), growth=2), "origin")
+    sides = steps.join(steps.spread(reach.frame, "dest").toDF("origin", "city", "near"))
+    sides = sides.join(reach.lookup().toDF("dest", "city", "far"), ["dest", "city"])
+    near, far, is_shortened = F.col("near"), F.col("far"), F.col("distance") < F.col("old")
+    gains = (far["after"] < far["before"]) & ~is_shorter(far["after"], near["after"] + F.col("distance"))
+    loses = (far["before"] < math.inf) & ~is_shorter(far["before"], near["before"] + F.col("old"))
+    sides = pin(sides.where(F.when(is_shortened, gains).otherwise(loses)).drop("far"))
+
+    # A route over several shortened links is offered by the first that improves it.
+    entering = sides.frame.where(~is_shortened | ~is_shorter(near["after"], near["before"]))
+    leaving = sides.frame.select(F.array("dest", "origin"), "city", "near").toDF("step", "other", "rest")
+    onward = FanOut(sides.view(leaving), "step")
+    across = onward.join(onward.spread(entering, "city").withColumn("step", F.array(*PAIR)))
+    return across.where(F.col("city") < F.col("other")).select(
+        F.col("city").alias("origin"),
+        F.col("other").alias("dest"),
+        F.when(is_shortened, near["after"] + F.col("distance") + F.col("rest.after")).alias("offered"),
+        F.when(~is_shortened, near["before"] + F.col("old") + F.col("rest.before")).alias("lost"),
+    )

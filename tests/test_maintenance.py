@@ -3,11 +3,12 @@ from datetime import date
 
 import pytest
 
+from milepost.plans import all_pairs_table
 from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.plans.link_tables import DirectDistanceTable, LinkTable
 from milepost.storage.quarantine import RejectedRowsError
 from tests import brute_force
-from tests.samples import CHAIN, ODD, at, failing, frame, keyed, random_edges, same_rows
+from tests.samples import CHAIN, ODD, at, failing, frame, keyed, mesh, random_edges, same_rows
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 
@@ -68,3 +69,19 @@ def test_new_legs_rewrite_only_the_pairs_they_change(spark, tmp_path, small_and_
     assert keyed(stored.distances()) == brute_force.shortest(brute_force.links(CHAIN + new))
     (patch,) = (tmp_path / "data").glob("0000000002-*")
     assert 2 * spark.read.parquet(str(patch)).count() == stored.changes_since(1).count() == 12
+
+
+@pytest.mark.parametrize("length", [20.0, 500.0])
+def test_only_the_pairs_that_lose_their_route_are_searched_again(spark, tmp_path, monkeypatch, length):
+    def record(graph, pairs, routes_between=all_pairs_table.routes_between):
+        searched.update(keyed(pairs.frame))
+        return routes_between(graph, pairs)
+
+    searched, stored = set(), AllPairsTable(spark, str(tmp_path))
+    monkeypatch.setattr(all_pairs_table, "routes_between", record)
+    (a, b, _), *others = rows = mesh(8)
+    stored.build(frame(spark, rows))
+    stored.apply_changes(frame(spark, [(1, a, b, "set", length, at(1))], "link_changes"))
+    before, after = (brute_force.shortest(brute_force.links(edges)) for edges in (rows, [*others, (a, b, length)]))
+    assert keyed(stored.distances()) == after != before
+    assert searched == {pair for pair in before if pair[0] < pair[1] and before[pair] < after[pair]}
