@@ -1,6 +1,7 @@
 """Every ready-made query on whole data folders: against its SQL, or else against brute force."""
 
 import math
+import os
 import statistics
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -103,14 +104,16 @@ STATED_IN_SQL = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "handmade", "empty"])
 def folder(request, spark, data_root, tmp_path_factory):
-    if request.param == "odd":
+    if request.param == "handmade":
         unusual = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": False}
         with settings(spark, unusual | FIXED_PARTITIONS):
-            yield write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+            yield write_tables(tmp_path_factory.mktemp("handmade"), odd_tables())
     elif request.param == "empty":
         yield write_tables(tmp_path_factory.mktemp("empty"), {})
+    elif request.param == "odd" and not os.path.isdir(f"{data_root}/odd"):
+        pytest.skip("the optional folder odd is not among the test data")
     else:
         yield f"{data_root}/{request.param}"
 
