@@ -14,6 +14,8 @@ from milepost.llm.frames import whole_text
 
 ID_BYTES = 4
 REMEMBERED_WORDS = 690_000  # about 100 MB, and just short of where the dictionary's table would double
+PUNCTUATION = b".,;:!?#$%&*)"
+PROBE = " It's the  Tokenizer's\nturn, so: don't merge (12.5%) \t unsplittable Words!? ".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,14 +29,18 @@ def token_pieces(
     """(doc_id, piece, start, length, ids): each text's ids and then `end_id`, cut after every `capacity` ids.
 
     `tokenizer` is a JSON file of the `tokenizers` library; executors need no copy of it. `ids` are
-    unsigned 32-bit integers, little-endian. Set `by_word` for a tokenizer that drops white space and
-    merges nothing across it: each worker then encodes a word once, which is several times faster.
+    unsigned 32-bit integers, little-endian. Set `by_word` for a tokenizer that lower-cases, drops white
+    space and splits punctuation off: each worker then encodes a word once, which is several times faster.
+    One that visibly does otherwise raises ValueError.
 
     A null or empty text is the end id alone, and a long one has many pieces. Null and repeated ids are
     passed on, each row with pieces of its own. Other columns are ignored; no rows give no pieces.
     """
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    if by_word and (trial := _Encoder(definition)).encode_by_word(PROBE) != trial.encode(PROBE):
+        raise ValueError(f"{tokenizer} does not encode word by word")
     # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -63,6 +69,7 @@ class _Encoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
 
     def encode(self, text: bytes) -> bytes:
         return array("I", self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
@@ -71,7 +78,14 @@ class _Encoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
+        stem = word.rstrip(PUNCTUATION)
+        if len(stem) < len(word) and stem[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        if word.isalpha():
+            # Plain letters need no splitting, which is most of the tokenizer's time.
+            ids = array("I", [token.id for token in self.model.tokenize(word.decode().lower())]).tobytes()
+        else:
+            ids = self.encode(word)
         if len(self) < REMEMBERED_WORDS and len(word) <= 32:
             self[word] = ids
         return ids

@@ -62,7 +62,9 @@ def test_the_plan_for_trillions_of_pieces_is_small_and_tight():
 
 def test_given_and_odd_documents(spark, tables, tmp_path):
     exact = [(-size, "a " * size) for size in (2046, 2047, 2048, 4095)]
-    docs = [*given(tables, "documents", "doc_id", "text"), *ODD_DOCS, *exact]
+    rng, parts = random.Random(0), [*"aZs'.,!)#1é\u0301İ \n", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "word"]
+    tangled = [(None, "".join(rng.choices(parts, k=200))) for _ in range(100)]
+    docs = [*given(tables, "documents", "doc_id", "text"), *ODD_DOCS, *exact, *tangled]
     rows = queries.packed_sequences(spark, write_corpus(tmp_path, documents=docs)).collect()
     assert check_packing(rows, docs) <= math.ceil(sum(row.length for row in rows) / 2048) + 1
 
@@ -76,6 +78,8 @@ def test_sequences_hold_the_ids_of_a_tokenizer_that_keeps_white_space(spark, eit
         for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], 64])
     ]
     assert Counter(found) == Counter((piece[0], piece[4]) for piece in pieces_by_brute_force(docs, name, 64))
+    with pytest.raises(ValueError, match="word by word"):
+        token_pieces(docs_of(spark, docs), tokenizer_file(name), by_word=True)
 
 
 def test_one_very_common_length_is_spread_over_tasks(spark):
@@ -83,7 +87,8 @@ def test_one_very_common_length_is_spread_over_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         rows = pack_pieces(pieces).withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in rows).values()) < 30_000 / 4
-    assert {(row.sequence_id, row.offset, row.rank) for row in rows} == {(n // 20, n % 20 * 100, 7) for n in range(30_000)}
+    places = {(row.sequence_id, row.offset, row.rank) for row in rows}
+    assert places == {(n // 20, n % 20 * 100, 7) for n in range(30_000)}
 
 
 def test_impossible_lengths_and_empty_tables(spark, tmp_path):
