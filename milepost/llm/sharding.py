@@ -89,6 +89,13 @@ class SlotMap:
         rank = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(draw))
         return placed.withColumn("position", F.col(first) + rank - 1).drop(first, draw)
 
+    def write(self, docs: DataFrame, path: str, since: int | None = None) -> None:
+        """Write the rows as a new Parquet table with a folder per shard; with `since`, only those that have moved."""
+        placed = self.assign(docs)
+        if since is not None:
+            placed = placed.join(F.broadcast(self.moves(since)), "virtual_slot", "left_semi")
+        placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
     def _slot(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.slots))
 

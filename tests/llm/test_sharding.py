@@ -19,7 +19,8 @@ def check_positions(rows, column):
 
 
 def test_shards_have_nearly_equal_bytes_even_if_a_third_are_copies(spark, tables, tmp_path):
-    docs = [*given(tables, "documents", "doc_id", "text"), *[(-n, "copy é " * 300) for n in range(1, 500)], (None, None)]
+    copies = [(-n, "copy é " * 300) for n in range(1, 500)]
+    docs = [*given(tables, "documents", "doc_id", "text"), *copies, (None, None)]
     rows = queries.slot_shards(spark, write_corpus(tmp_path, documents=docs)).collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
     assert Counter(row[:3] for row in rows) == Counter((n, len(raw) + 16, zlib.crc32(raw)) for n, raw in encoded)
@@ -41,6 +42,9 @@ def test_one_more_shard_moves_only_its_share_and_old_versions_stay(spark, tmp_pa
     assert 1950 < moved < 2150 and slot_map.moves(since=1).agg(F.sum("bytes")).first()[0] == 100 * moved
     assert max(Counter(after.values()).values()) < 2030
     assert keyed(slot_map.assign(docs, version=1).select("doc_id", "shard"), 1) == before
+    slot_map.write(docs, str(tmp_path / "moved"), since=1)
+    written = keyed(spark.read.parquet(str(tmp_path / "moved")).select("doc_id", "shard"), 1)
+    assert len(written) == moved and before | written == after
     with pytest.raises(ValueError, match="1024 slots"):
         SlotMap(spark, slot_map.path).assign(docs)
 
@@ -55,7 +59,8 @@ def test_balancing_ends_within_one_slot_of_even(seed):
 
 
 def test_odd_rows_clashing_columns_and_empty_tables(spark, tmp_path):
-    docs = docs_of(spark, ODD_DOCS).withColumns({name: F.lit("mine") for name in ("Shard", "position", "first", "draw")})
+    clashing = {name: F.lit("mine") for name in ("Shard", "position", "first", "draw")}
+    docs = docs_of(spark, ODD_DOCS).withColumns(clashing)
     slot_map = SlotMap(spark, str(tmp_path / "map"))
     slot_map.rebalance(docs.limit(0), 3)
     assert slot_map.lay_out(docs.limit(0)).isEmpty()
