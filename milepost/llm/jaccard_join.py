@@ -4,27 +4,27 @@ Exact copies are folded into one node. Nodes whose MinHash signatures share a ba
 Their signatures are compared a few hashes at a time, and a pair is dropped as soon as it is unlikely
 to reach the threshold. Only the texts of the remaining pairs are fetched, and verified exactly.
 
-A crowded bucket is cut into blocks, and each pair of blocks is a tile that any task can take. No
-pair leaves its tile: a tile reports, per node, a count of links and one edge that keeps it connected.
+No pair leaves the tile in which it is found: a tile reports, per node, a count of links and one edge
+that keeps it connected. A crowd of near copies is first compared with one central node. Those close
+enough to it form a core, whose pairs need no comparing, because Jaccard distance obeys the triangle
+inequality. Only the rest of a crowd costs its size times the crowd's, spread over tiles.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.batches import as_bytes, equal_runs, slices
+from milepost.llm.batches import slices
 from milepost.llm.components import component_roots
 from milepost.llm.frames import annotate, fingerprint, spare_name, store, whole_text
-from milepost.llm.minhash import HASH_BYTES, HASHES, Similarity, overlaps, shingles, signatures
+from milepost.llm.minhash import Similarity, overlaps, shingles, signatures
+from milepost.llm.tiles import blocks_for, bucket_entries, deal_tiles, map_tiles, surviving_pairs
+from milepost.schemas import empty_frame
 from milepost.storage.scratch import Measured
 
-# A block has about this many nodes and shingles at most.
-BLOCK_NODES = 512
-BLOCK_SHINGLES = 1 << 20
-
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `class_id`, `class_size` and `n_links` to every row of `docs`.
@@ -46,24 +46,27 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
             "n_links": F.coalesce(found["n_links"], F.lit(0)),
         }
 
-    return annotate(docs, fingerprint(whole_text()), _classes(docs, similarity), columns)
+    return annotate(docs, fingerprint(whole_text()), _classes(docs, similarity, count_links=True), columns)
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, unchanged, one row of each class of `similarity_classes`: that with the least id, nulls last."""
     name = spare_name(docs, "class")
     found = F.col(name)
-    marked = annotate(docs, fingerprint(whole_text()), _classes(docs, similarity), lambda row: {name: row})
+    classes = _classes(docs, similarity, count_links=False)
+    marked = annotate(docs, fingerprint(whole_text()), classes, lambda row: {name: row})
     chosen = marked.where((found["key"] == found["kept_key"]) & F.col("doc_id").eqNullSafe(found["class_id"]))
     return marked.where(found.isNull()).union(chosen.dropDuplicates([name])).drop(name)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> Measured:
-    """(key, class_id, class_size, kept_key, n_links) for each different text that has a link."""
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Measured:
+    """(key, class_id, class_size, kept_key), and `n_links` if they are counted, for each different text with a link."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.withColumn("key", fingerprint(F.col("text")))
     nodes = _nodes(texts, similarity)
-    links = store(_verified(_promising(_tiles(nodes, similarity), similarity), nodes, texts, similarity), "links")
+    # Any two nodes within half the allowed distance of a centre are linked; any within all of it are in one class.
+    closeness = (1 + similarity.threshold) / 2 if count_links else similarity.threshold
+    links = store(_links(nodes, texts, similarity, closeness), "links")
 
     edges = links.frame.where(F.col("lower") < F.col("node")).select("node", "lower")
     degrees = links.frame.groupBy("node").agg(F.sum("links").alias("links"))
@@ -81,7 +84,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Measured:
         first["first_id"].alias("class_id"), first["key"].alias("kept_key"), F.sum("copies").alias("class_size")
     )
     named = members.frame.join(members.view(classes).lookup(), "root")
-    return store(named.select("key", "class_id", "class_size", "kept_key", "n_links"), "classes")
+    return store(named.select("key", "class_id", "class_size", "kept_key", *["n_links"] * count_links), "classes")
 
 
 def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -102,21 +105,64 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return store(folded.withColumn("node", F.monotonically_increasing_id()), "signatures").frame
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """(tile, band, block, facing, node, signature): in its tile, a node meets the nodes of the block `facing`."""
-    width = similarity.band_width * HASH_BYTES
-    bands = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
-    entries = nodes.select("node", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
-    count = F.count("*")
-    blocks = F.least(count, F.ceil(F.greatest(count / BLOCK_NODES, F.sum("size") / BLOCK_SHINGLES)))
-    buckets = entries.groupBy("bucket").agg(count.alias("count"), blocks.cast("int").alias("blocks"))
-    shared = store(buckets.where("count > 1").drop("count"), "buckets")
+def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+    """(node, links, lower): partial counts of the rows that a node links to, and a node of its class."""
+    entries = bucket_entries(nodes, similarity)
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("count"), blocks_for(F.lit(True)).alias("outer"))
+    no_core = {"inner": F.lit(0), "inner_core": F.lit(None).cast("long")}
+    shared = sizes.where("count > 1").drop("count").withColumns(no_core)
+    buckets = store(shared, "buckets", crowded=F.count_if(F.col("outer") > 1))
+    cores = Measured(empty_frame(nodes.sparkSession, "node long, core long, copies long"), 0, 0)
+    if buckets.metrics["crowded"]:
+        crowded = buckets.view(buckets.frame.where("outer > 1")).lookup()
+        crowds = store(entries.join(crowded, "bucket", "left_semi"), "crowds").frame
+        cores = _cores(crowds, nodes, texts, similarity.shingle_words, closeness)
+        buckets = store(buckets.frame.where("outer = 1").unionByName(_around_cores(crowds, cores)), "buckets")
+
+    # A node outside the cores is a core of its own, under a number that no node has.
+    core = F.coalesce("core", F.bitwise_not("node")).alias("core")
+    tiles = deal_tiles(entries, buckets, nodes.join(cores.lookup(), "node", "left").select("node", core, "signature"))
+    totals = cores.frame.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("lower"))
+    within = cores.frame.join(cores.view(totals).lookup(), "core").selectExpr("node", "rows - copies AS links", "lower")
+    return _verified(_promising(tiles, similarity), nodes, texts, similarity).unionByName(within)
+
+
+def _cores(crowds: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, closeness: float) -> Measured:
+    """(node, core, copies) for the nodes of crowded buckets whose similarity to a centre reaches `closeness`.
+
+    A node tries the most typical node that it shares a bucket with: the one that is in the most crowds.
+    """
+    claims = crowds.groupBy("node").agg(F.struct(F.count("*"), "node").alias("claim"))
+    centres = store(crowds.join(claims, "node").groupBy("bucket").agg(F.max("claim").alias("claim")), "centres")
+    tries = crowds.join(centres.lookup(), "bucket").groupBy("node").agg(F.max("claim")["node"].alias("core"))
+    own = store(tries.join(_texts_of(crowds, nodes, texts), "node"), "crowd-texts").frame
+    central = store(own.join(centres.lookup("claim.node"), "node", "left_semi").select("node", "text"), "centre-texts")
+    pairs = own.join(central.lookup().toDF("core", "centre"), "core")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(slices(batches), "centre"):
+            sets = zip(_shingle_sets(batch["text"], width), _shingle_sets(batch["centre"], width))
+            close = [_jaccard(overlaps(list(pair)), 0, 1) >= closeness for pair in sets]
+            yield batch.select(["node", "core", "copies"]).filter(close)
+
+    return store(pairs.mapInArrow(compare, "node long, core long, copies long"), "cores")
+
+
+def _around_cores(crowds: DataFrame, cores: Measured) -> DataFrame:
+    """The crowded buckets that hold more than their largest core, with their blocks inside and outside it."""
+    members = crowds.join(cores.lookup(), "node", "left")
+    sizes = members.dropna(subset="core").groupBy("bucket", "core").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "core"))["core"].alias("inner_core"))
+    is_inner = F.coalesce(F.col("core") == F.col("inner_core"), F.lit(False))
+    buckets = members.join(store(largest, "largest-cores").lookup(), "bucket", "left").groupBy("bucket", "inner_core")
+    return buckets.agg(blocks_for(~is_inner).alias("outer"), blocks_for(is_inner).alias("inner")).where("outer > 0")
 
-    members = entries.join(shared.lookup(), "bucket").join(nodes.select("node", "signature"), "node")
-    dealt = members.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-    dealt = dealt.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
-    return dealt.select(tile.alias("tile"), "band", "block", "facing", "node", "signature")
+
+def _texts_of(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, copies, text), once for each node that occurs in `wanted`."""
+    needed = store(nodes.drop("signature", "size").join(wanted.select("node").distinct(), "node"), "needed-texts")
+    firsts = texts.join(needed.lookup(), "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return firsts.select("node", "copies", "text").dropDuplicates(["node"])
 
 
 def _promising(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,28 +170,22 @@ def _promising(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     def keep(rows: pa.RecordBatch) -> pa.RecordBatch:
         wanted = np.zeros(rows.num_rows, bool)
-        for start, _, left, right in _surviving_pairs(rows, similarity):
+        for start, _, left, right in surviving_pairs(rows, similarity):
             wanted[start + left] = wanted[start + right] = True
         return rows.filter(wanted)
 
-    return _map_tiles(tiles, "signature", keep, tiles.schema)
+    return map_tiles(tiles, "signature", keep, tiles.schema)
 
 
 def _verified(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, links, lower) per tile and linked node: the rows that it links to, and the least node it reaches."""
-    tiles = store(tiles.join(nodes.select("node", "key", "copies", "first_id"), "node"), "promising").frame
-    needed = store(tiles.select("key", "first_id").distinct(), "needed-texts")
-    fetched = texts.join(needed.lookup(), "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    filled = tiles.join(fetched.select("key", "text").dropDuplicates(["key"]), "key").drop("key", "first_id")
+    tiles = store(tiles, "promising").frame
 
     def verify(rows: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, counts = shingles(rows["text"], similarity.shingle_words)
-        sets, copies = np.split(hashes, np.cumsum(counts)[:-1]), rows["copies"].to_numpy()
+        sets, copies = _shingle_sets(rows["text"], similarity.shingle_words), rows["copies"].to_numpy()
         links, lower = np.zeros(rows.num_rows, np.int64), np.arange(rows.num_rows)
-        for start, end, left, right in _surviving_pairs(rows, similarity):
-            common = overlaps(sets[start:end])
-            both, sizes = common[left, right], common.diagonal()
-            similar = both / (sizes[left] + sizes[right] - both) >= similarity.threshold
+        for start, end, left, right in surviving_pairs(rows, similarity):
+            similar = _jaccard(overlaps(sets[start:end]), left, right) >= similarity.threshold
             left, right = left[similar], right[similar]
             np.add.at(links, start + left, copies[start + right])
             np.add.at(links, start + right, copies[start + left])
@@ -153,43 +193,17 @@ def _verified(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity:
         found = pa.record_batch({"node": rows["node"], "links": links, "lower": rows["node"].take(lower)})
         return found.filter(links > 0)
 
-    return _map_tiles(filled, "text", verify, "node long, links long, lower long")
-
-
-def _map_tiles(rows: DataFrame, widest: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
-    """Call `work` on small batches of whole tiles, whose rows are in order of node."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in slices(batches, widest):
-            tiles = batch["tile"].to_numpy()
-            last = int(np.searchsorted(tiles, tiles[-1]))
-            if last or (waiting and waiting[-1]["tile"][0].as_py() != tiles[0]):
-                yield work(pa.concat_batches([*waiting, batch.slice(0, last)]))
-                waiting = []
-            waiting.append(batch.slice(last))
-        if waiting:
-            yield work(pa.concat_batches(waiting))
-
-    return rows.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(run, schema)
-
-
-def _surviving_pairs(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Per tile: its first and end row, and its pairs after pruning. A pair belongs to the first band that it shares."""
-    signed = np.frombuffer(b"".join(as_bytes(rows["signature"])), np.uint16).reshape(-1, HASHES)
-    values = similarity.band_values(signed)
-    bands, blocks, facing = (rows[name].to_numpy() for name in ("band", "block", "facing"))
-    for start, end in equal_runs(rows["tile"].to_numpy()):
-        side, band = blocks[start:end] - facing[start:end], bands[start]
-        ours, theirs = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        so_far = values[start:end, : band + 1]
-        equal = so_far[ours, None] == so_far[theirs]
-        left, right = np.nonzero(equal[:, :, band] & ~equal[:, :, :band].any(axis=2))
-        left, right = ours[left], theirs[right]
-        once = (left < right) | (side[0] != 0)
-        left, right = similarity.prune(signed[start:end], left[once], right[once])
-        if len(left):
-            yield start, end, left, right
+    filled = tiles.join(_texts_of(tiles, nodes, texts), "node")
+    return map_tiles(filled, "text", verify, "node long, links long, lower long")
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    hashes, counts = shingles(texts, width)
+    return np.split(hashes, np.cumsum(counts)[:-1])
+
+
+def _jaccard(common: np.ndarray, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+    return common[left, right] / (common[left, left] + common[right, right] - common[left, right])
 
 
 def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

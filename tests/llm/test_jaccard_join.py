@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from milepost.llm import jaccard_join, minhash, queries
+from milepost.llm import jaccard_join, minhash, queries, tiles
 from milepost.llm.components import component_roots
 from milepost.llm.jaccard_join import keep_one_per_class, similarity_classes
 from milepost.llm.minhash import Similarity
@@ -16,7 +16,7 @@ from tests.samples import frame, keyed, same_rows
 def classes_by_brute_force(rows, threshold=0.8, width=5):
     """(doc_id, class_id, n_links) per row."""
     split = [words(lower(text)) for _, text in rows]
-    sets = [{tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))} for found in split]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
     holders = defaultdict(list)
     for row, members in enumerate(sets):
         for shingle in members:
@@ -47,7 +47,7 @@ def test_the_given_documents(spark, tables):
 
 
 def test_crowded_buckets_chains_ties_and_odd_rows(spark, either_join, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 9)
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 9)
     story, tie = prose("story", 400).split(), prose("tie", 104).split()
     texts = [edited(prose("crowd", 150), n % 50, n % 4) for n in range(70)]
     texts += [" ".join(story[at : at + 100]) for at in range(0, 300, 8)]
@@ -57,6 +57,26 @@ def test_crowded_buckets_chains_ties_and_odd_rows(spark, either_join, monkeypatc
     assert same_rows(found.select("doc_id", "class_id", "n_links"), classes_by_brute_force(rows))
 
 
+def test_a_crowd_of_close_copies_costs_no_more_than_its_size(spark, monkeypatch):
+    def count_rows(*arguments):
+        dealt.append(tiles.deal_tiles(*arguments).count())
+        return tiles.deal_tiles(*arguments)
+
+    dealt, size = [], 6000
+    monkeypatch.setattr(jaccard_join, "deal_tiles", count_rows)
+    docs = spark.range(size).select("id", F.concat_ws(" ", F.lit(prose(0, 99)), "id")).toDF("doc_id", "text")
+    assert same_rows(similarity_classes(docs).groupBy("class_id", "n_links").count(), [(0, size - 1, size)])
+    assert sum(dealt) < size
+
+
+def test_one_row_stays_of_loose_crowds_too(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 9)
+    rows = [(n, edited(prose(n % 2, 150), n, 1 + n % 5)) for n in range(120)]
+    expected = {class_id for _, class_id, _ in classes_by_brute_force(rows)}
+    assert 2 < len(expected) < 100
+    assert same_rows(keep_one_per_class(docs_of(spark, rows)).select("doc_id"), zip(expected))
+
+
 def test_another_threshold_and_width(spark):
     rows = [(n, edited(prose(n % 5, 40), n, n % 11)) for n in range(60)]
     found = similarity_classes(docs_of(spark, rows), Similarity(threshold=0.5, shingle_words=2))
