@@ -132,7 +132,7 @@ class Network:
     def _outputs(
         self, states: np.ndarray, targets: np.ndarray, slope: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities. With `slope`, which gets both softmaxes' gradients, also that of the states."""
+        """The targets' log probabilities. With `slope`, which gets the softmaxes' gradients, also the states'."""
         order = np.argsort(self.class_of[targets], kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))

@@ -196,7 +196,7 @@ def _fit(encoded: DataFrame, lexicon: Lexicon, settings: Training) -> Network:
 
 
 def _train_round(share: DataFrame, network: Network, window: int, rate: float) -> Network:
-    """Every task trains its own copy. Spark sums the copies, weighted by their tokens, one part of the vector per key."""
+    """Every task trains a copy. Spark sums the copies, weighted by their tokens, a part of the vector per key."""
     layout, start = network.layout, network.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

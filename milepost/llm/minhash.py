@@ -75,7 +75,7 @@ class Similarity:
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all texts' shingles, and how many each text has. Fewer than `width` words are one shingle."""
+    """The 64-bit hashes of all texts' shingles, and how many each has. Fewer than `width` words are one shingle."""
     words = split_words(texts)
     distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64, len(words.distinct))
     sizes = np.diff(words.bounds)

@@ -73,7 +73,7 @@ def find_personal_data(
 
 
 def score_instances(links: DataFrame, seeds: DataFrame, settings: Bootstrap) -> Measured:
-    """(instance, kind, confidence) of the (instance, kind) `seeds` and of what they lead to over (instance, pattern) `links`.
+    """(instance, kind, confidence) of (instance, kind) `seeds` and of where their (instance, pattern) `links` lead.
 
     A pattern's confidence for a kind is the share of its different instances that are of that kind,
     each weighted by its own confidence. An instance takes the confidence of its best trusted pattern,

@@ -42,7 +42,8 @@ def test_the_automaton_tracks_the_longest_match():
     for _ in range(300):
         items = [bytes(rng.choices(range(3), k=rng.randrange(10))) for _ in range(4)]
         text, automaton = bytes(rng.choices(range(4), k=30)), SuffixAutomaton(items)
-        longest = [max(n for n in range(end + 1) if any(text[end - n : end] in i for i in items)) for end in range(1, 31)]
+        known = b"|".join(items)
+        longest = [max(n for n in range(end + 1) if text[end - n : end] in known) for end in range(1, 31)]
         assert [length for _, length in automaton.walk(text)] == longest
         assert len(automaton.depth) <= 2 * sum(map(len, items)) + 1
 

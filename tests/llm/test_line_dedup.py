@@ -52,7 +52,8 @@ def test_short_frequent_moved_and_repeated_lines(spark, either_join):
 def test_blocks_name_their_source_and_a_common_line_pairs_only_with_the_first(spark):
     a, b, c, footer = (prose(n, 10) for n in range(4))
     docs = [(1, f"{a}\n{b}\n{c}"), (2, f"{c}\nnew\n{a}\n{b}"), *[(n, f"page {n}\n{footer}") for n in range(10, 60)]]
-    found = common_blocks(docs_of(spark, docs)).selectExpr("later.doc_id", "earlier.doc_id", "* EXCEPT (later, earlier)")
+    found = common_blocks(docs_of(spark, docs))
+    found = found.selectExpr("later.doc_id", "earlier.doc_id", "* EXCEPT (later, earlier)")
     assert same_rows(found, [(2, 1, 2, 0, 2), (2, 1, 0, 2, 1), *[(n, 10, 1, 1, 1) for n in range(11, 60)]])
 
 

@@ -55,7 +55,8 @@ def test_a_score_depends_on_neither_the_windows_nor_the_other_texts(monkeypatch)
     stream = np.random.default_rng(1).integers(6, size=lengths.sum())
     together = network.log_likelihoods(stream, lengths)
     monkeypatch.setattr(gru, "SCORED_AT_ONCE", 5)
-    alone = [network.log_likelihoods(text, np.array([len(text)]))[0] for text in np.split(stream, lengths.cumsum()[:-1])]
+    texts = np.split(stream, lengths.cumsum()[:-1])
+    alone = [network.log_likelihoods(text, np.array([len(text)]))[0] for text in texts]
     assert together == approx(alone)
 
 

@@ -38,7 +38,8 @@ def expected_row(doc_id, text):
 
 
 def learned_values(found):
-    return {(span.kind, row.text[span.start : span.end]) for row in found.collect() for span in row.spans if span.learned}
+    rows = found.collect()
+    return {(span.kind, row.text[span.start : span.end]) for row in rows for span in row.spans if span.learned}
 
 
 def test_spans_of_a_valid_form_equal_plain_matching(spark, tables, tmp_path):

@@ -35,8 +35,8 @@ def test_viterbi_finds_the_cheapest_of_all_splits():
 
 
 def test_names_are_split_into_corpus_words(spark, corpus):
-    names = frame(spark, zip(["therivergarden", "essexmuseum", "cheapqzxvcasino", "qqq", "qqq", "", None]), "name string")
-    assert keyed(segment_names(names, corpus, ["casino"]), 1) == {
+    names = ["therivergarden", "essexmuseum", "cheapqzxvcasino", "qqq", "qqq", "", None]
+    assert keyed(segment_names(frame(spark, zip(names), "name string"), corpus, ["casino"]), 1) == {
         "therivergarden": ["the", "river", "garden"],
         "essexmuseum": ["essex", "museum"],
         "cheapqzxvcasino": ["cheap", "qzxv", "casino"],
