@@ -49,13 +49,16 @@ def search_by_joins(
     while log[-1].rows and len(log) - 1 != rules.max_legs:
         if len(log) == PASSES_WITHOUT_SHORTCUTS + 1:
             onward = FanOut(_with_shortcuts(steps, tables), "city")
-        known = tables.together(log)
-        frontier = _with_bounds(log[-1].frame, known, targets, by_legs, rules)
+        known = Measured(tables.together(log), sum(part.rows for part in log), sum(part.size for part in log))
+        frontier = _with_bounds(log[-1].frame, known.frame, targets, by_legs, rules)
         longer = _extend(onward.join(frontier, rows_size=log[-1].size), rules)
-        offers = tables.save(_best(longer.select(known.columns), by_legs))
-        if not offers.rows:
-            break
-        log.append(tables.supersede(offers, _unbeaten(offers, known, by_legs)))
+        offers = _best(longer.select(known.frame.columns), by_legs)
+        if known.fits_broadcast:
+            log.append(tables.save(_unbeaten(offers, known.lookup(), by_legs)))
+        else:
+            offered = tables.save(offers)
+            rivals = known.frame.join(offered.lookup(*ROUTE), ROUTE, "left_semi")
+            log.append(tables.supersede(offered, _unbeaten(offered.frame, rivals, by_legs)))
     routes = tables.together(log)
     return _reported(routes if targets is None else routes.join(targets.lookup(), ROUTE, "left_semi"), details)
 
@@ -98,7 +101,9 @@ def _with_shortcuts(steps: Measured, tables: LoopTables) -> Measured:
     return tables.save(steps.frame.unionByName(tables.together(levels).drop(*ends)))
 
 
-def _with_bounds(fresh: DataFrame, known: DataFrame, targets: Measured | None, by_legs: bool, rules: Rules) -> DataFrame:
+def _with_bounds(
+    fresh: DataFrame, known: DataFrame, targets: Measured | None, by_legs: bool, rules: Rules
+) -> DataFrame:
     """Add `bound` and `bound_legs`: a route beyond both can no longer change what its source reports."""
     distance, legs = F.col("distance"), F.lit(0)
     if targets is not None:
@@ -144,12 +149,12 @@ def _best(routes: DataFrame, by_legs: bool) -> DataFrame:
     return groups.agg(F.min(F.struct(*PREFERENCE, *others)).alias("best")).select(*ROUTE, "best.*")
 
 
-def _unbeaten(offers: Measured, known: DataFrame, by_legs: bool) -> DataFrame:
+def _unbeaten(offers: DataFrame, known: DataFrame, by_legs: bool) -> DataFrame:
     rival = F.col("rival")
-    rivals = known.join(offers.lookup(*ROUTE), ROUTE, "left_semi").select(F.struct(*ROUTE, *PREFERENCE).alias("rival"))
+    rivals = known.select(F.struct(*ROUTE, *PREFERENCE).alias("rival"))
     same_route = (rival["source"] == F.col("source")) & (rival["city"] == F.col("city"))
     beats = (rival <= F.struct(*ROUTE, *PREFERENCE)) & ((rival["legs"] <= F.col("legs")) | F.lit(not by_legs))
-    return offers.frame.join(rivals, same_route & beats, "left_anti")
+    return offers.join(rivals, same_route & beats, "left_anti")
 
 
 def _reported(log: DataFrame, details: Sequence[str]) -> DataFrame:

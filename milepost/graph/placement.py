@@ -96,7 +96,7 @@ def _answer_by_slices(edges: Measured, asked: DataFrame, slices: int, by_joins:
 
 
 def _plan_copies(graph: RouteGraph, asked: DataFrame, slots: int, task_bytes: int) -> Measured:
-    """Per network with requests: whether it `fits` a task, over how many `copies` its sources spread, and their `bytes`."""
+    """Per network with requests: whether it `fits` a task, the `copies` that share its sources, and their `bytes`."""
     demand = asked.groupBy("network").agg(
         F.approx_count_distinct("source", rsd=0.2).alias("sources"), F.sum(row_bytes(asked)).alias("request_bytes")
     )

@@ -4,6 +4,9 @@ They choose between exact methods. A result can differ only in the last bits of
 added in another order, or in which of several equally good routes it shows.
 """
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.milepost.broadcastBytes"
@@ -22,8 +25,8 @@ DEFAULTS = {
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured table that may be copied to every executor."""
-    return _setting(spark, BROADCAST_BYTES)
+    """The largest measured table that may be copied to every executor. A small heap lowers the default."""
+    return _setting(spark, BROADCAST_BYTES, min(DEFAULTS[BROADCAST_BYTES], _heap_bytes(spark.sparkContext) // 32))
 
 
 def task_bytes(spark: SparkSession) -> int:
@@ -56,8 +59,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    value = int(spark.conf.get(name, str(DEFAULTS[name])))
+@lru_cache(maxsize=1)
+def _heap_bytes(context: SparkContext) -> int:
+    return context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
+def _setting(spark: SparkSession, name: str, default: int | None = None) -> int:
+    value = int(spark.conf.get(name, str(default or DEFAULTS[name])))
     if value < 1:
         raise ValueError(f"{name} must be at least 1, not {value}")
     return value

@@ -97,7 +97,7 @@ def _split_by_buckets(graph: RouteGraph, num_buckets: int) -> tuple[RouteGraph,
 def _compare_with_shortest(
     graph: RouteGraph, splits: dict[int, tuple[RouteGraph, DataFrame]], in_slice: Column
 ) -> DataFrame:
-    """Per bucket count, over the unordered pairs that it finds `in_slice`: the exact ones, the longer, and their excess."""
+    """Per bucket count, of the unordered pairs that it finds `in_slice`: the exact, the longer, and their excess."""
 
     def distances(part: RouteGraph) -> DataFrame:
         walks = walk_distances(part, part.edges.view(part.edges.frame.where(in_slice)))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost import limits
 from milepost.functions.distances import is_shorter
 from milepost.schemas import PAIR
 from milepost.storage.scratch import Measured, pin
@@ -14,8 +15,10 @@ def sort_partitions(distances: DataFrame) -> DataFrame:
     return _with_pair_key(distances).sortWithinPartitions("pair_key", "origin").drop("pair_key")
 
 
-def order_pairs(distances: DataFrame, num_files: int = 1) -> DataFrame:
-    """Spread the pairs evenly over `num_files` partitions, each in the byte order of `origin,dest`."""
+def order_pairs(distances: DataFrame, num_files: int | None = None) -> DataFrame:
+    """Spread the pairs evenly over `num_files` partitions, by default a shuffle's, each sorted by `origin,dest`."""
+    if num_files is None:
+        num_files = limits.shuffle_partitions(distances.sparkSession)
     if num_files < 1:
         raise ValueError(f"num_files must be at least 1, not {num_files}")
     return sort_partitions(distances.repartition(num_files, *PAIR))

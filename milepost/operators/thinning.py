@@ -9,7 +9,7 @@ from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import search
 from milepost.operators.edges import both_ways
 from milepost.operators.ordering import first_rows, rank_rows
-from milepost.schemas import ENDS, LINK, PAIR
+from milepost.schemas import ENDS, LINK
 from milepost.storage.scratch import LoopTables, Measured, pin
 
 # The ranks at which the distances from a giant hub are measured in one pass.
@@ -60,7 +60,7 @@ def _replaced(graph: RouteGraph, links: Measured, usable: Column, stretch: float
 
 
 def _replaced_around_hubs(earlier: RouteGraph, giants: Measured, undecided: Measured) -> DataFrame:
-    """Search from both ends of each link and stop at the giant hubs. A detour avoids them, or has a first and a last."""
+    """Search from both ends of a link and stop at giant hubs. A detour avoids them, or has a first and a last."""
     inbound = earlier.part(earlier.edges.frame.join(giants.lookup().toDF("origin"), "origin", "left_anti"))
     ends = undecided.frame.withColumn("end", F.explode(F.array(*ENDS)))
     requests = undecided.view(ends.select(*_over_lower_ranks("end", "end", F.lit(0.0)), "radius"), growth=3)

@@ -101,7 +101,8 @@ def _pairs_across(graph: RouteGraph, edits: Measured, stored: DataFrame) -> Data
     ends = from_cities(edits.view(edits.frame.select(F.explode(F.array(*ENDS)).alias("city")).distinct(), growth=2))
     at_rest = ends.renamed(AS_PAIR)
     before = mirror(stored.select(EDGE)).join(at_rest.lookup("origin"), "origin", "left_semi")
-    reach = side_by_side(before=before.unionByName(at_rest.frame), after=search(graph, ends).withColumnsRenamed(AS_PAIR))
+    after = search(graph, ends).withColumnsRenamed(AS_PAIR)
+    reach = side_by_side(before=before.unionByName(at_rest.frame), after=after)
     reach = pin(reach.fillna(math.inf).select(*PAIR, F.struct("before", "after").alias("totals")))
 
     steps = FanOut(edits.view(both_ways(edits.frame).fillna(math.inf), growth=2), "origin")

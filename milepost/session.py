@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, and the default format is slow to build.
+    "spark.sql.ui.explainMode": "simple",
     # Jobs with many stages would otherwise compile the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

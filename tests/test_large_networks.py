@@ -46,8 +46,8 @@ def test_a_long_line_takes_few_passes_and_only_improvements_are_written(spark, s
         found = search(graph, from_cities(frame(spark, [("c0",)], "city string")), ["legs", "previous", "stops"])
     line = [f"c{stop}" for stop in range(301)]
     assert keyed(found) == {("c0", line[n]): (2 * n, n, line[n - 1] if n else None, line[: n + 1]) for n in range(301)}
-    offers_and_log = [table.rows for table in saved if "clear" in table.frame.columns]
-    assert len(offers_and_log) < 2 * 20 and sum(offers_and_log[::2]) < 2 * len(line)
+    log = [table.rows for table in saved if "clear" in table.frame.columns]
+    assert len(log) < 20 and sum(log) < 2 * len(line)
 
 
 @pytest.mark.parametrize("kind", ["history", "targets", "shadow"])
@@ -77,7 +77,7 @@ def test_slices_of_sources_add_up_to_the_whole(spark, saved, operator):
     with settings(spark, BY_JOINS | {limits.STATE_ROWS: 40}):
         in_slices = rows_of(operator(graph))
     assert in_slices == rows_of(operator(graph))
-    assert sum("clear" in table.frame.columns for table in saved) > 10
+    assert sum("clear" in table.frame.columns for table in saved) > 6
 
 
 def with_giant_hubs(spark, rows, links):

@@ -309,9 +309,7 @@ def test_learned_missing_distances(result, folder):
 
 @of(estimates.learned_buckets)
 def test_learned_buckets(result, links):
-    # Eight buckets of a handful of cities are too small to hold half of the links.
-    least_inside = 0.5 if len(brute_force.cities(links)) > 50 else 0
-    expectations.check_buckets(result, links, least_inside)
+    expectations.check_buckets(result, links)
 
 
 @of(estimates.place_depots)

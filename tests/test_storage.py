@@ -39,7 +39,7 @@ def test_merges_insert_update_and_delete_across_compactions(spark, tmp_path, mon
 
 def test_untouched_partitions_and_large_layers_are_neither_read_nor_rewritten(spark, tmp_path):
     def rows(first, end, value):
-        return spark.range(first, end).select("id", F.xxhash64("id", F.lit(value)).alias("noise"), F.lit(value).alias("v"))
+        return spark.range(first, end).selectExpr("id", f"xxhash64(id, {value}) AS noise", f"{value} AS v")
 
     table = StoredTable(spark, str(tmp_path), "id bigint, noise bigint, v int", ["id"], F.expr("id div 20000"))
     table.replace(rows(0, 60_000, 0))
