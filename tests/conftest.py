@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the size limits that force each way of spreading the work."""
+"""One Spark session per test process, and the size limits that force each way of spreading the work."""
 
 import os
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ import pytest
 
 from milepost import limits
 from milepost.session import build_session
+from tests.side_by_side import run_side_by_side
 
 # Adaptive execution would merge test data into one partition, and so hide mistakes about partitions.
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 3}
@@ -21,9 +22,13 @@ STRATEGIES = {
 }
 
 
+def pytest_runtestloop(session):
+    return run_side_by_side(session, int(os.environ.get("TEST_WORKERS", min(4, os.cpu_count() // 2))))
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -93,8 +93,8 @@ def test_a_job_that_cannot_run_writes_nothing(spark, tmp_path, paths, job):
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, paths, monkeypatch):
     write = Layout.write
 
-    def fail_in_second_stage(layout, edges, path, *options):
-        write(layout, failing(edges) if path.endswith("hop2") else edges, path, *options)
+    def fail_in_second_stage(layout, edges, path, mode, **options):
+        write(layout, failing(edges) if path.endswith("hop2") else edges, path, mode, **options)
 
     monkeypatch.setattr(Layout, "write", fail_in_second_stage)
     with pytest.raises(Exception, match="made to fail"):
