@@ -67,7 +67,9 @@ def common_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFram
     anchors = store(_anchors(docs, min_words), "line-anchors").frame
     place = F.struct("doc", "start")
     spread = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"), F.min(place).alias("source"))
-    shared = anchors.join(store(spread.where("occurrences > 1"), "shared-anchors").lookup(), "anchor")
+    repeated = store(spread.where("occurrences > 1"), "repeated-anchors")
+    # This join ends in a table, because Spark splits a hot key only where nothing above needs its rows together.
+    shared = store(anchors.join(repeated.lookup(), "anchor"), "shared-anchors").frame
 
     rare = shared.where(F.col("occurrences").between(3, RARE_OCCURRENCES)).drop("source")
     pairs = shared.unionByName(rare.join(rare.select("anchor", place.alias("source")), "anchor"))
