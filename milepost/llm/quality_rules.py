@@ -40,16 +40,16 @@ def judge_documents(
     rows are stored once with their signals; without `keep_text` they leave `text` behind first.
 
     A null text is an empty one and fails as too short. Texts of any length are measured whole. A row
-    without a host is judged by its own text alone. Repeated rows each count and get the same verdict,
-    a value exactly on a limit passes, and an empty table gives an empty one. Other columns are passed
-    on, except that those named like the added ones are replaced.
+    without a host is judged by its own text alone. Copies of a text get the same verdict and count once
+    for their host. A value exactly on a limit passes, and an empty table gives an empty one. Other
+    columns are passed on, except that those named like the added ones are replaced.
     """
     rated = docs.withColumn("signals", text_signals(whole_text()))
     rated = store(rated if keep_text else rated.drop("text"), "signals").frame
     rated = rated.withColumn("failed_rules", failed_rules(F.col("signals"), limits))
 
-    outcomes = rated.select(F.col(host).alias("host"), (F.size("failed_rules") > 0).alias("failed"))
-    hosts = host_verdicts(outcomes, limits.max_host_failure_rate)
+    outcomes = rated.select(F.col(host).alias("host"), "signals.digest", (F.size("failed_rules") > 0).alias("failed"))
+    hosts = host_verdicts(outcomes.distinct(), limits.max_host_failure_rate)
     rejected = store(hosts.where("rejected").select(F.col("host").alias("key")), "rejected-hosts")
     judged = annotate(rated, F.col(host), rejected, lambda found: {"host_rejected": found.isNotNull()})
     return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
@@ -109,7 +109,7 @@ def failed_rules(signals: Column, limits: Limits) -> Column:
 
 
 def text_signals(text: Column) -> Column:
-    """A struct of counts. Words lie between ASCII white space, and only lines with a word count."""
+    """A struct of counts and a `digest`. Words lie between ASCII white space, and only lines with a word count."""
 
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
@@ -122,8 +122,9 @@ def text_signals(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
         }
-        return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
+        return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()], digest)
 
+    digest = F.xxhash64(text).alias("digest")
     words = F.array_remove(F.split(text, SPACES), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
     return let(F.struct(words.alias("words"), lines.alias("lines")), count)

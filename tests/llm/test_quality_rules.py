@@ -49,11 +49,12 @@ def test_a_value_on_the_limit_passes(spark):
 def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(spark, either_join):
     shapes = {f"host{n}": (20, n % 4) for n in range(12)} | {"farm": (40, 34), "unlucky": (3, 2), None: (40, 39)}
     rows = [
-        (n, "short" if n < failures else prose(f"{host} {n}", 60), host)
+        (n, f"short {n}" if n < failures else prose(f"{host} {n}", 60), host)
         for host, (size, failures) in shapes.items()
         for n in range(size)
     ]
-    kept = Counter(row.source for row in drop_rejected(frame(spark, rows, HOSTED)).collect())
+    copies = [(n, "page not found", "host0") for n in range(200)]
+    kept = Counter(row.source for row in drop_rejected(frame(spark, rows + copies, HOSTED)).collect())
     assert kept == {host: size - failures for host, (size, failures) in shapes.items() if host != "farm"}
 
 
