@@ -52,6 +52,7 @@ def convert_to_warc(
     resource. Record ids derive from path and offset, so a retried task writes the same bytes. Of captures
     with equal payloads of at least `min_revisit_bytes`, the first by `precedence`, an expression over the
     index that defaults to the date, keeps the payload; ties go by path and offset. The others revisit it.
+    The files have Spark's part names, and `compression` applies to a whole file, not to each record.
 
     Unreadable stretches appear in the index with a `problem`, and a record that is cut short is written
     as truncated. Null and empty contents hold no records, a null path is the empty one, and payloads may
