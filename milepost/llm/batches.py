@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -24,6 +25,11 @@ class Words(NamedTuple):
         """Per word, the index of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def hashes(self) -> np.ndarray:
+        """Per word, a 64-bit hash of its bytes."""
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct.to_pylist()), np.uint64, len(self.distinct))
+        return distinct[self.codes]
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES

@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost import limits
 from milepost.llm.batches import slices, split_words
 from milepost.llm.frames import annotate, fingerprint, indexes, let, spare_name, store, whole_text
 from milepost.llm.suffix_automaton import ROOT, SuffixAutomaton
+from milepost.llm.window_filter import WindowFilter
 from milepost.storage.scratch import Measured
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -50,8 +52,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     """Add `n_words`, `leak_spans`, `leaked_items` and `longest_leak` to `docs`, given (item_id, text) `items`.
 
     Spans are disjoint and in order. `leaked_items` holds the different ids as sorted strings, and
-    `longest_leak` the words of the longest single match. A benchmark of any size is taken in blocks,
-    with one scan of the documents for each.
+    `longest_leak` the words of the longest single match. A benchmark of any size is taken in blocks. The
+    documents are searched once however many there are: several blocks read only the texts that a Bloom
+    filter of all their windows lets through, which include every one that leaks.
 
     Null and empty texts have no words, and texts of any length are searched whole. Items without words
     are ignored; one without an id leaks but is not listed. A passage of several items lists them all.
@@ -106,7 +109,10 @@ def _between(raw: Column, spans: Column) -> Column:
 def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> Measured:
     """(key, spans, items, longest) for each different text that leaks."""
     texts = docs.select(whole_text().alias("text"))
-    found = reduce(DataFrame.union, [_scan(texts, block, rule) for block in _item_blocks(items, rule.block_bytes)])
+    stored = store(items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct(), "items")
+    if stored.size > rule.block_bytes:
+        texts = _suspects(texts, stored, rule)
+    found = reduce(DataFrame.union, [_scan(texts, block, rule) for block in _item_blocks(stored, rule.block_bytes)])
     merge = F.udf(_merge_spans, SPANS, useArrow=True)
     per_text = found.distinct().groupBy("key")
     leaks = per_text.agg(
@@ -117,13 +123,30 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> Measured:
     return store(leaks, "leaks")
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The different items, dealt by hash into as many blocks as their measured size calls for."""
-    rows = items.select(F.col("item_id").cast("string"), whole_text().alias("text"))
-    stored = store(rows.distinct(), "items")
-    count = max(1, math.ceil(stored.size / block_bytes))
+def _item_blocks(items: Measured, block_bytes: int) -> Iterator[pa.Table]:
+    """The items, dealt by hash into as many blocks as their measured size calls for."""
+    count = max(1, math.ceil(items.size / block_bytes))
     for block in range(count):
-        yield stored.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
+        yield items.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
+
+
+def _suspects(texts: DataFrame, items: Measured, rule: LeakRule) -> DataFrame:
+    """The texts that may hold a window of any item. The filter is no larger than a table that is broadcast."""
+    spark = texts.sparkSession
+    windows = WindowFilter.empty(min(items.size, limits.broadcast_bytes(spark)))
+    for block in _item_blocks(items, rule.block_bytes):
+        words = split_words(block["text"].combine_chunks(), SEPARATORS)
+        windows.add(words, [rule.window(size) for size in np.diff(words.bounds).tolist()])
+    shared = spark.sparkContext.broadcast(tuple(windows))
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WindowFilter(*shared.value)
+        for batch in slices(batches):
+            yield batch.filter(known.may_hold(split_words(batch["text"], SEPARATORS)))
+
+    suspects = store(texts.mapInArrow(screen, texts.schema), "suspect-texts")
+    shared.destroy()
+    return suspects.frame
 
 
 def _scan(texts: DataFrame, block: pa.Table, rule: LeakRule) -> DataFrame:

@@ -77,11 +77,10 @@ class Similarity:
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all texts' shingles, and how many each has. Fewer than `width` words are one shingle."""
     words = split_words(texts)
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64, len(words.distinct))
     sizes = np.diff(words.bounds)
     firsts = words.bounds[:-1] + width * np.arange(len(sizes))
     padded = np.zeros(len(words.codes) + width * len(sizes), np.uint64)
-    padded[ranges(firsts, sizes)] = distinct[words.codes]
+    padded[ranges(firsts, sizes)] = words.hashes()
 
     hashes = np.zeros(len(padded) - width, np.uint64)
     for step in range(width):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.llm import queries
 from milepost.llm.decontamination import LeakRule, find_leaks, remove_leaks
 from milepost.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import ODD_DOCS, SCHEMAS, docs_of, given, lower, prose, write_corpus
+from tests.llm.corpus import DOCS, ODD_DOCS, SCHEMAS, docs_of, given, lower, prose, write_corpus
 from tests.samples import frame, same_rows
 
 
@@ -69,6 +69,21 @@ def test_overlapping_items_in_several_blocks(spark, either_join):
     assert same_rows(found.select("doc_id", "n_words", hit, "leaked_items"), leaks_by_brute_force(docs, items, rule))
 
 
+def test_a_benchmark_of_several_blocks_searches_the_documents_once(spark, tables):
+    docs, items = given(tables, "documents", "doc_id", "text") + ODD_DOCS, given(tables, "benchmark", "item_id", "text")
+    rule, rows_read = LeakRule(block_bytes=sum(len(text) for _, text in items) // 2), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    found = find_leaks(docs_of(spark, docs).mapInArrow(count, DOCS), items_of(spark, items), rule)
+    assert rows_read.value == len(docs)
+    hit = F.expr("aggregate(leak_spans, 0L, (n, span) -> n + span.end_word - span.first_word)")
+    assert same_rows(found.select("doc_id", "n_words", hit, "leaked_items"), leaks_by_brute_force(docs, items))
+
+
 def test_spans_are_cut_out_and_nothing_joins_up(spark):
     filler = f"É {prose(0, 20)}"
     cases = [(1, f"red RED, fox fox! {filler} red fox", f"red … fox! {filler} …"), (2, "a red fox", None)]
