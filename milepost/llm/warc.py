@@ -20,13 +20,13 @@ from pyspark.sql.types import StructType
 from milepost.llm.arc import ArcRecord, Damage, open_archive, parse_arc, read_up_to
 from milepost.llm.batches import SLICE_BYTES
 from milepost.llm.frames import store
+from milepost.llm.warc_files import WarcFiles
 
-RECORD_END = "\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http;msgtype=response"
 HTTP_HEADERS_END = re.compile(rb"\r?\n\r?\n")
 URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
-RECORDS_PER_FILE = 20_000
 
 INDEX_SCHEMA = """path string, offset long, record_id string, url string, date string, http_headers string,
     payload_bytes long, payload_digest string, is_capture boolean, problem string"""
@@ -45,6 +45,7 @@ def convert_to_warc(
     precedence: Column | None = None,
     min_revisit_bytes: int = 0,
     compression: str = "gzip",
+    file_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Write the (path, content) ARC `archives` as WARC files in the new folder `output`; return their index.
 
@@ -52,13 +53,15 @@ def convert_to_warc(
     resource. Record ids derive from path and offset, so a retried task writes the same bytes. Of captures
     with equal payloads of at least `min_revisit_bytes`, the first by `precedence`, an expression over the
     index that defaults to the date, keeps the payload; ties go by path and offset. The others revisit it.
-    The files have Spark's part names, and `compression` applies to a whole file, not to each record.
+    An archive becomes one .warc.gz file with a gzip member per record, or with a `compression` of "none"
+    one .warc file. Beyond about `file_bytes` it is split between records.
 
     Unreadable stretches appear in the index with a `problem`, and a record that is cut short is written
     as truncated. Null and empty contents hold no records, a null path is the empty one, and payloads may
     be empty or of any length. A repeated row is converted twice, alike. Other columns are ignored, and
     no archives give a folder without records.
     """
+    files = WarcFiles(compression, file_bytes)
     archives = archives.select(F.coalesce("path", F.lit("")).alias("path"), "content").dropna()
     index = store(_per_file(archives, _index_rows, INDEX_SCHEMA), "arc-index").frame
 
@@ -70,10 +73,8 @@ def convert_to_warc(
     repeats = repeats.where(F.col("record_id") != F.col("original.record_id")).groupBy("path")
     revisits = store(repeats.agg(F.collect_set(F.struct("record_id", "original")).alias("revisits")), "revisits")
 
-    records = _per_file(archives.join(revisits.lookup(), "path", "left"), _warc_rows, "record binary")
-    # Spark's text writer passes bytes through, commits safely on any file system and ends each record for us.
-    options = {"lineSep": RECORD_END, "maxRecordsPerFile": RECORDS_PER_FILE, "zlib.compress.level": "BEST_SPEED"}
-    records.select(F.col("record").cast("string")).write.options(compression=compression, **options).text(output)
+    decided = archives.join(revisits.lookup(), "path", "left")
+    files.write(_per_file(decided, lambda **archive: files.rows(_warc_records(**archive)), "body binary"), output)
     return index
 
 
@@ -125,7 +126,7 @@ def _index_rows(path: str, content: bytes) -> Iterator[dict]:
         }
 
 
-def _warc_rows(path: str, content: bytes, revisits: list[dict] | None) -> Iterator[dict]:
+def _warc_records(path: str, content: bytes, revisits: list[dict] | None) -> Iterator[bytes]:
     originals = {revisit["record_id"]: revisit["original"] for revisit in revisits or []}
     info_id = None
     for record in parse_arc(content):
@@ -144,7 +145,7 @@ def _warc_rows(path: str, content: bytes, revisits: list[dict] | None) -> Iterat
             "Content-Length": len(block),
         }
         lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-        yield {"record": f"WARC/1.1\r\n{lines}\r\n".encode() + block}
+        yield f"WARC/1.1\r\n{lines}\r\n".encode() + block + RECORD_END
 
 
 def _warcinfo(record: ArcRecord) -> tuple[dict, bytes]:
@@ -186,7 +187,7 @@ def _record_rows(path: str, content: bytes) -> Iterator[dict]:
             name, _, value = line.decode(errors="replace").partition(":")
             fields[name.lower()] = value.strip()
         block = read_up_to(stream, int(fields.get("content-length", 0)))
-        if not first.startswith(b"WARC/") or stream.read(len(RECORD_END)) != RECORD_END.encode():
+        if not first.startswith(b"WARC/") or stream.read(len(RECORD_END)) != RECORD_END:
             raise ValueError(f"{path} has no whole WARC record at offset {offset}")
 
         is_http = fields.get("content-type", "").startswith("application/http")

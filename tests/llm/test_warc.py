@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def digest(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def gzip_members(content):
+    while content:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        yield member.decompress(content)
+        assert member.eof
+        content = member.unused_data
+
+
 def test_each_version_block_sets_the_layout_and_lengths_delimit():
     captures = [("http://a.example/two words 1 2 3 4 5", HTTP + LOOKALIKE), ("dns:a.example", b"", "199611041421")]
     parts = archive(2, *captures) + archive(1, *captures)
@@ -92,3 +101,24 @@ def test_the_bytes_of_a_record_and_small_payloads(spark, tmp_path):
 def test_no_archives(spark, tmp_path):
     assert convert_to_warc(frame(spark, [], FILES), str(tmp_path / "warc")).isEmpty()
     assert read_warc(archive_files(spark, str(tmp_path / "warc"))).isEmpty()
+
+
+def test_an_archive_becomes_one_file_with_a_gzip_member_per_record(spark, tmp_path):
+    payloads = {"a": [b"first", b"second"], "b": [b"third", bytes(1 << 24)]}
+    files = [(name, b"".join(archive(1, *[("ftp://a/", part) for part in parts]))) for name, parts in payloads.items()]
+    convert_to_warc(frame(spark, files, FILES).coalesce(1), str(tmp_path / "warc"))
+    written = [list(filter(None, gzip_members(path.read_bytes()))) for path in tmp_path.glob("warc/*.warc.gz")]
+    assert all(members[0].startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for members in written)
+    blocks = sorted([member.split(b"\r\n\r\n")[1:] for member in members[1:]] for members in written)
+    assert blocks == [[[part, b""] for part in parts] for parts in payloads.values()]
+
+
+def test_a_large_archive_is_split_between_records(spark, tmp_path):
+    payloads = [bytes([n]) * size for n, size in enumerate([900, 900, 900, 9000, 900])]
+    files = frame(spark, [("a", b"".join(archive(2, *[("ftp://a/", payload) for payload in payloads])))], FILES)
+    convert_to_warc(files, str(tmp_path / "warc"), compression="none", file_bytes=4000)
+    assert [path.stat().st_size > 4000 for path in sorted(tmp_path.glob("warc/*.warc"))] == [False, False, True, False]
+    records = read_warc(archive_files(spark, str(tmp_path / "warc"))).orderBy("path", "offset").collect()
+    assert [row.payload for row in records[1:]] == payloads
+    with pytest.raises(ValueError, match="compression"):
+        convert_to_warc(files, str(tmp_path / "other"), compression="zip")
