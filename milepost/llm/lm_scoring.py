@@ -6,22 +6,24 @@ Within a unit, a word's probability follows its add-one count. These counts are
 whole vocabulary, which stays a distributed table: only its bounded head is sent to the tasks.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import as_bytes, slices, split_words
 from milepost.llm.frames import store, whole_text
 from milepost.llm.gru import Layout, Network
+from milepost.storage import folders
 
 END = b""
 POOLS = 251
@@ -57,6 +59,56 @@ class Lexicon(NamedTuple):
     masses: np.ndarray
 
 
+class Vocabulary(NamedTuple):
+    """All (word, count) of training with their number and sum. The lexicon has those counted `least` times or more."""
+
+    counts: DataFrame
+    distinct: int
+    total: int
+    least: int
+    lexicon: Lexicon
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained model to keep, so that later deliveries of text are scored on one scale."""
+
+    settings: Training
+    vocabulary: Vocabulary
+    network: Network
+
+    @classmethod
+    def train(cls, docs: DataFrame, settings: Training = Training()) -> "LanguageModel":
+        """Learn from every row of `docs`. Odd rows are treated as `score_documents` says."""
+        return _train(_texts(docs, F.lit(False)), settings)[0]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `save` wrote to `path`."""
+        saved = json.loads(folders.read_note(spark, f"{path}/model.json"))
+        settings, counts = Training(**saved["settings"]), spark.read.parquet(f"{path}/counts")
+        vocabulary = _vocabulary(counts, saved["distinct"], saved["total"], settings)
+        network = Network(_layout(vocabulary.lexicon, settings), np.array(saved["weights"], np.float32))
+        return cls(settings, vocabulary, network)
+
+    def save(self, path: str) -> None:
+        """Write the model to the new folder `path`, which appears only once it is complete."""
+        counts, distinct, total, _, _ = self.vocabulary
+        spark, weights = counts.sparkSession, self.network.weights.tolist()
+        saved = {"settings": asdict(self.settings), "distinct": distinct, "total": total, "weights": weights}
+
+        def write(draft: str) -> None:
+            counts.write.parquet(f"{draft}/counts")
+            folders.write_note(spark, f"{draft}/model.json", json.dumps(saved))
+
+        folders.refuse_existing(spark, path)
+        folders.publish(spark, path, write)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The columns of `score_documents` but `held_out`. Apart from rounding, a score depends on its text alone."""
+        return _scores(_encode(_texts(docs, F.lit(True)), self.vocabulary.lexicon), self).drop("held_out")
+
+
 def score_documents(docs: DataFrame, held_out: Column, settings: Training = Training()) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`.
 
@@ -70,22 +122,32 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Training = Trai
     are taken in byte order. Without training rows all counts are 0, and no rows give no scores. Other
     columns are ignored.
     """
+    model, encoded = _train(_texts(docs, held_out), settings)
+    return _scores(encoded, model)
+
+
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    texts = docs.select(F.col("doc_id").cast("long"), held_out, whole_text().alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), held_out, whole_text().alias("text"))
+
+
+def _train(texts: DataFrame, settings: Training) -> tuple[LanguageModel, DataFrame]:
+    """The model of the texts that are not held out, and all texts in its units."""
     counts = store(_token_counts(texts.where("NOT held_out")), "token-counts", total=F.sum("count"))
-    total = counts.metrics["total"] or 0
-    least = _least_lexicon_count(counts.frame, settings.lexicon_words)
-    lexicon = _lexicon(counts.frame, least, settings.word_units)
+    vocabulary = _vocabulary(counts.frame, counts.rows, counts.metrics["total"] or 0, settings)
+    encoded = _encode(texts, vocabulary.lexicon)
+    network = _fit(encoded.where("NOT held_out"), vocabulary.lexicon, settings)
+    return LanguageModel(settings, vocabulary, network), encoded
 
-    encoded = store(_encode(texts, lexicon).withColumn("row", F.monotonically_increasing_id()), "units").frame
-    network = _fit(encoded.where("NOT held_out"), lexicon, settings)
 
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    counts, distinct, total, least, lexicon = model.vocabulary
     rare = encoded.select("row", F.explode("rare").alias("word"))
-    rare = rare.join(counts.frame.where(F.col("count") < least), "word").groupBy("row")
+    rare = rare.join(counts.where(F.col("count") < least), "word").groupBy("row")
     rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_evidence"))
     evidence = F.col("evidence") + F.coalesce("rare_evidence", F.lit(0.0))
     return (
-        _score(encoded.drop("rare"), network, lexicon.masses)
+        _in_context(encoded.drop("rare"), model.network, lexicon.masses)
         .join(rare, "row", "left")
         .select(
             "doc_id",
@@ -93,7 +155,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Training = Trai
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (evidence - F.col("n_tokens") * math.log10(total + counts.rows + 1)).alias("base_score"),
+            (evidence - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
             (evidence + F.col("context")).alias("score"),
         )
     )
@@ -114,6 +176,11 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count_sum").alias("count"))
 
 
+def _vocabulary(counts: DataFrame, distinct: int, total: int, settings: Training) -> Vocabulary:
+    least = _least_lexicon_count(counts, settings.lexicon_words)
+    return Vocabulary(counts, distinct, total, least, _lexicon(counts, least, settings.word_units))
+
+
 def _least_lexicon_count(counts: DataFrame, size: int) -> int:
     """The lowest count that at most `size` tokens reach. N tokens have fewer than sqrt(2N) different counts."""
     levels = counts.groupBy(F.col("count").alias("level")).count().toArrow().sort_by([("level", "descending")])
@@ -180,15 +247,21 @@ def _encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             )
 
     scalars = "doc_id long, held_out boolean, n_tokens long, n_known long, evidence double"
-    return texts.mapInArrow(encode, f"{scalars}, units binary, rare array<binary>")
+    encoded = texts.mapInArrow(encode, f"{scalars}, units binary, rare array<binary>")
+    return store(encoded.withColumn("row", F.monotonically_increasing_id()), "units").frame
 
 
-def _fit(encoded: DataFrame, lexicon: Lexicon, settings: Training) -> Network:
-    """One pass over all texts, a share of them per round. Classes hold equal sums of the square roots of the masses."""
+def _layout(lexicon: Lexicon, settings: Training) -> Layout:
+    """Classes hold equal sums of the square roots of the masses."""
     roots = np.sqrt(lexicon.masses)
     classes = ((np.cumsum(roots) - roots) / roots.sum() * settings.classes).astype(int)
     bounds = np.append(np.unique(classes, return_index=True)[1], len(classes))
-    network = Network.untrained(Layout(bounds, int(lexicon.units[0]), settings.hidden), lexicon.masses)
+    return Layout(bounds, int(lexicon.units[0]), settings.hidden)
+
+
+def _fit(encoded: DataFrame, lexicon: Lexicon, settings: Training) -> Network:
+    """One pass over all texts, a share of them per round."""
+    network = Network.untrained(_layout(lexicon, settings), lexicon.masses)
     for number in range(settings.rounds):
         share = encoded.where(F.col("row") % settings.rounds == number).select("units")
         network = _train_round(share, network, settings.window, settings.learning_rate / math.sqrt(number + 1))
@@ -225,7 +298,7 @@ def _train_round(share: DataFrame, network: Network, window: int, rate: float) -
     return Network(layout, (sums[:-1] / sums[-1]).astype(np.float32))
 
 
-def _score(encoded: DataFrame, network: Network, masses: np.ndarray) -> DataFrame:
+def _in_context(encoded: DataFrame, network: Network, masses: np.ndarray) -> DataFrame:
     """Replace `units` by `context`: the log10 of the units' probabilities, each divided by its unit's mass."""
     layout, weights = network.layout, network.weights
 

@@ -6,11 +6,11 @@ from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
-from pytest import approx
+from pytest import approx, raises
 
 from milepost.llm import gru, queries
 from milepost.llm.gru import Layout, Network
-from milepost.llm.lm_scoring import Training, score_documents
+from milepost.llm.lm_scoring import LanguageModel, Training, score_documents
 from tests.llm.corpus import ODD_DOCS, docs_of, given, lower, prose, words
 
 LAYOUT = Layout(np.array([0, 1, 3, 6]), end=2, hidden=4)
@@ -87,3 +87,18 @@ def test_nothing_to_train_on_and_nothing_to_score(spark):
     docs, brief = docs_of(spark, ODD_DOCS[:4]), Training(rounds=1)
     check_counts(score_documents(docs, F.lit(True), brief).collect(), ODD_DOCS[:4], lambda doc_id: True)
     assert score_documents(docs.limit(0), F.lit(False), brief).isEmpty()
+
+
+def test_a_saved_model_scores_other_texts_alike_however_they_are_partitioned(spark, tmp_path):
+    seen, later = [(n, prose(n % 7, n)) for n in range(40)], [*ODD_DOCS[:4], (9100, prose(3, 50))]
+    path, docs = str(tmp_path / "model"), docs_of(spark, seen + later)
+    model = LanguageModel.train(docs_of(spark, seen), Training(word_units=8, lexicon_words=60, rounds=1))
+    model.save(path)
+    with raises(FileExistsError):
+        model.save(path)
+
+    rows = LanguageModel.load(spark, path).score(docs.coalesce(1)).collect()
+    assert {row.doc_id: row.score for row in rows} == approx(dict(model.score(docs)["doc_id", "score"].collect()))
+    expected = score_documents(docs, F.expr("doc_id IS NULL OR doc_id >= 40"), model.settings).collect()
+    for column in ("n_tokens", "n_known", "train_tokens", "base_score"):
+        assert {row.doc_id: row[column] for row in rows} == approx({row.doc_id: row[column] for row in expected})
