@@ -28,7 +28,8 @@ def pytest_runtestloop(session):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"})
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
