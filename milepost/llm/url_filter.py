@@ -1,13 +1,14 @@
 """Judging URLs: by explicit rules where one fits, and otherwise by naive Bayes over the words of host and path."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.frames import annotate, fingerprint, store
+from milepost.llm.frames import annotate, store
 from milepost.llm.segmentation import letter_runs, segment_names
+from milepost.llm.url_rules import Rules, check_rules, overrule, url_key
 from milepost.storage.scratch import Measured
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -26,14 +27,14 @@ BLOCK_WORDS = (
 def judge_urls(
     pages: DataFrame,
     corpus: DataFrame,
-    rules: Mapping[str, str] | None = None,
+    rules: Rules | None = None,
     examples: DataFrame | None = None,
     block_words: Sequence[str] = BLOCK_WORDS,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `block_odds` and `verdict` (allow or block) for the `url` of every row.
 
-    `rules` maps "host/path" to a verdict. A rule fits its host and all subdomains where the path starts
-    with the rule's, and the longest wins. Without one, a URL is blocked if its log `block_odds` are above 0.
+    `rules` maps "host/path" to a verdict, or is a (rule, verdict) table such as a published block list;
+    see `overrule`. Where no rule fits, a URL is blocked if its log `block_odds` are above 0.
     Names are split into the words of the `text` of `corpus`. The classifier learns from the (url, blocked)
     `examples`; without them it learns from all pages, taking those as blocked whose host has a block word.
 
@@ -42,9 +43,8 @@ def judge_urls(
     the same verdict. Examples with a null are ignored. An empty table gives an empty one. Other columns
     are passed on, except that those named like the added ones are replaced.
     """
-    rules = rules or {}
-    if any("/" not in rule or verdict not in ("allow", "block") for rule, verdict in rules.items()):
-        raise ValueError('a rule maps "host/path" to "allow" or "block"')
+    rules = {} if rules is None else rules
+    check_rules(rules)
     labelled = None if examples is None else _located(examples.select("url", "blocked").dropna())
     urls = _located(pages.select("url") if labelled is None else pages.select("url").union(labelled.select("url")))
     tokens = _tokens(urls, corpus, block_words)
@@ -52,19 +52,13 @@ def judge_urls(
         marked = (F.col("field") == "host") & F.col("word").isin(list(block_words))
         labels = tokens.groupBy("key").agg(F.bool_or(marked).alias("blocked"))
     else:
-        labels = labelled.select(_key().alias("key"), "blocked").distinct()
+        labels = labelled.select(url_key().alias("key"), "blocked").distinct()
 
     def columns(found: Column) -> dict[str, Column]:
         odds = F.coalesce(found["odds"], F.lit(0.0))
-        longest_first = sorted(rules, key=lambda rule: (-len(rule), rule))
-        verdicts = [F.when(_fits(rule), rules[rule]) for rule in longest_first]
-        return {
-            "rule": F.coalesce(*[F.when(_fits(rule), rule) for rule in longest_first], F.lit(None).cast("string")),
-            "block_odds": odds,
-            "verdict": F.coalesce(*verdicts, F.when(odds > 0, "block").otherwise("allow")),
-        }
+        return {"block_odds": odds, "verdict": F.when(odds > 0, "block").otherwise("allow")}
 
-    return annotate(_located(pages), _key(), _block_odds(tokens, labels), columns)
+    return overrule(annotate(_located(pages), url_key(), _block_odds(tokens, labels), columns), rules)
 
 
 def _located(rows: DataFrame) -> DataFrame:
@@ -72,20 +66,12 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"host": F.translate(host, CAPITALS, CAPITALS.lower()), "path": path})
 
 
-def _key() -> Column:
-    return fingerprint(F.concat("host", "path"))
-
-
-def _fits(rule: str) -> Column:
-    host, slash, path = rule.partition("/")
-    return ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(slash + path)
-
-
 def _tokens(urls: DataFrame, corpus: DataFrame, sure_words: Sequence[str]) -> DataFrame:
     """(key, field, word) for every word in the host and the path of each different URL."""
     decoded = F.coalesce(F.try_url_decode("path"), F.col("path"))
     fields = F.create_map(F.lit("host"), F.col("host"), F.lit("path"), decoded)
-    parts = urls.select("host", "path").distinct().select(_key().alias("key"), F.explode(fields).alias("field", "part"))
+    different = urls.select("host", "path").distinct()
+    parts = different.select(url_key().alias("key"), F.explode(fields).alias("field", "part"))
     names = store(parts.select("key", "field", F.explode(letter_runs(F.col("part"))).alias("name")), "url-names").frame
     segments = store(segment_names(names, corpus, sure_words), "segments")
     words = names.join(segments.lookup(), "name").select("key", "field", F.explode("words").alias("word"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from milepost.llm import queries
 from milepost.llm.segmentation import UNKNOWN_LETTER_COST, segment_names, viterbi
 from milepost.llm.url_filter import judge_urls
+from milepost.llm.url_rules import check_rules, overrule
 from tests.llm.corpus import write_corpus
 from tests.samples import frame, keyed, same_rows
 
+RULES = "rule string, verdict string"
 GOOD = "garden river school library museum music bread travel middle essex".split()
 BAD = "lucky spin bonus cheap winner cash".split()
 
@@ -71,6 +73,38 @@ def test_rules_and_odd_urls(spark, tmp_path):
     assert same_rows(found.drop("block_odds"), [(None, *case[1:]) for case in cases])
 
 
+def test_a_table_of_rules_equals_trying_every_rule(spark, either_join):
+    def address():
+        return ".".join(rng.choices(["a", "b", "ab", "é"], k=rng.randint(1, 4))), "/" + "".join(rng.sample("xy/", 2))
+
+    def ruling(host, path):
+        parts = {rule: rule.split("/", 1) for rule in rules}
+        fits = [rule for rule, (own, to) in parts.items() if f".{host}".endswith(f".{own}") and path[1:].startswith(to)]
+        rule = min(fits, key=lambda rule: (-len(rule), rule)) if path and fits else None
+        return host, path, rules.get(rule, "open"), rule
+
+    rng = random.Random(0)
+    cut = [host + path[: rng.randint(2, 3)] for host, path in (address() for _ in range(60))]
+    rules = {rule: rng.choice(["allow", "block"]) for rule in cut} | {"b/": "block"}
+    urls = [*[address() for _ in range(400)], ("", ""), ("b", "")]
+    judged = frame(spark, [(*url, "open") for url in urls], "host string, path string, verdict string")
+    table = frame(spark, [*rules.items(), ("b/", "allow"), ("a/", None), (None, "block")], RULES)
+    check_rules(table)
+    for listed in (table, rules):
+        assert same_rows(overrule(judged, listed), [ruling(*url) for url in urls])
+    assert overrule(judged, table.limit(0)).where("rule IS NOT NULL OR verdict != 'open'").isEmpty()
+
+
+def test_a_long_block_list_for_one_busy_host(spark, corpus):
+    numbered = spark.range(200_000)
+    rules = numbered.selectExpr("concat('river.org/', 2 * id, '/') AS rule", "'block' AS verdict")
+    pages = numbered.where("id < 2000").selectExpr("id", "concat('http://www.river.org/', id, '/x') AS url")
+    judged = judge_urls(pages, corpus, rules).groupBy(F.col("id") % 2, "verdict").count()
+    assert same_rows(judged, [(0, "block", 1000), (1, "allow", 1000)])
+    with pytest.raises(ValueError, match="host/path"):
+        judge_urls(pages, corpus, frame(spark, [("river.org/", "maybe")], RULES))
+
+
 def test_only_unwanted_hosts_of_the_given_pages_are_blocked_without_a_rule(spark, tables):
     unruled = queries.url_verdicts(spark, tables).where("rule IS NULL").collect()
     assert {row.verdict for row in unruled} == {"allow", "block"}
