@@ -1,13 +1,15 @@
 """Finding personal identifiers by their form, and more of them by the words around known ones.
 
 Addresses and numbers of a valid form are the seeds. The words beside them become patterns, and
-patterns and identifiers then score each other in rounds, over the whole corpus. Everything here is
-built from Spark's own functions.
+patterns and identifiers then score each other in rounds, over the whole corpus. Kinds that have no
+form, such as passwords, start from the patterns of their labels instead. Everything here is built
+from Spark's own functions.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.frames import annotate, fingerprint, indexes, let, store, whole_text
@@ -22,9 +24,17 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+# Labels that say what is assigned to them, as in `api_key = "..."` or `Passport no.: ...`.
+LABELS = {
+    "secret": ("password", "passwd", "passphrase", "secret", "token", "api key", "access key", "secret key"),
+    "bank_account": ("iban", "account no", "account number"),
+    "national_id": ("ssn", "passport", "passport no", "passport number", "tax id"),
+}
+
 # A mention is a chain of tokens that each hold a digit or an @. Every match of a form lies inside one.
 TOKEN = r"[A-Za-z._%+-]*+[0-9@][A-Za-z0-9._%+@-]*+"
 MENTION = rf"(?<![A-Za-z0-9._%+@-]){TOKEN}(?:[\x20().-]++{TOKEN})*+"
+ASSIGNMENT = r"""\p{L}["'.]?[\x20\t]*[:=][\x20\t]*["']?\z"""
 
 SPANS = "array<struct<start: long, end: long, kind: string, confidence: double, learned: boolean>>"
 CONTEXT_CHARS = 48
@@ -39,6 +49,13 @@ class Bootstrap:
     min_confidence: float = 0.6
     doubt: float = 5.0  # identifiers of no kind that every pattern is assumed to match besides those seen
     min_length: int = 6  # shorter mentions, such as years and prices, are not identifiers
+    labels: Mapping[str, Sequence[str]] = field(default_factory=LABELS.copy)  # per kind; of one or two words each
+    label_confidence: float = 0.9
+
+    def __post_init__(self):
+        split = [label.split(" ") for labels in self.labels.values() for label in labels]
+        if not all(len(words) <= 2 and all(map(str.isalpha, words)) for words in split):
+            raise ValueError("a label is one or two words of letters")
 
 
 def find_personal_data(
@@ -77,13 +94,15 @@ def score_instances(links: DataFrame, seeds: DataFrame, settings: Bootstrap) ->
 
     A pattern's confidence for a kind is the share of its different instances that are of that kind,
     each weighted by its own confidence. An instance takes the confidence of its best trusted pattern,
-    so confidence fades with the distance from the seeds. Rounds end early once nothing changes.
+    so confidence fades with the distance from the seeds. The patterns of the labels are trusted from
+    the start. Rounds end early once nothing changes.
     """
     links = store(links.distinct(), "pattern-links").frame
     certain = seeds.select("instance", "kind", F.lit(1.0).alias("confidence"))
     instances = _best_kinds(certain)
+    labelled = _label_patterns(links.sparkSession, settings)
     for _ in range(settings.rounds):
-        patterns = store(_trusted_patterns(links, instances, settings), "patterns")
+        patterns = store(_trusted_patterns(links, instances, settings).unionByName(labelled), "patterns")
         if not patterns.rows:
             break
         before = instances.metrics["belief"]
@@ -93,6 +112,16 @@ def score_instances(links: DataFrame, seeds: DataFrame, settings: Bootstrap) ->
     return instances
 
 
+def _label_patterns(spark: SparkSession, settings: Bootstrap) -> DataFrame:
+    rows = [
+        F.struct(F.lit(f"{label.lower()}: _"), F.lit(kind), F.lit(settings.label_confidence))
+        for kind, labels in settings.labels.items()
+        for label in labels
+    ]
+    table = F.array(*rows).cast("array<struct<pattern: string, kind: string, confidence: double>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
 def _trusted_patterns(links: DataFrame, instances: Measured, settings: Bootstrap) -> DataFrame:
     by_kind = links.join(instances.lookup(), "instance", "left").groupBy("pattern", "kind")
     votes = by_kind.agg(F.count("*").alias("matched"), F.sum(_exact("confidence")).alias("support"))
@@ -143,13 +172,15 @@ def _mention_rows(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _patterns(mention: Column) -> Column:
-    """The one or two words before a mention, the two after it, and the word on either side."""
+    """The one or two words before a mention, the two after it, the word on either side, and its label, if any."""
     before, after = (F.regexp_extract_all(F.lower(mention[side]), F.lit(r"\p{L}+"), 0) for side in ("before", "after"))
 
     def around(words: Column) -> Column:
         near, far, first, second = (F.get(words[side], at) for side in (0, 1) for at in (0, 1))
         space, slot = F.lit(" "), F.lit(" _ ")
         shapes = [(near, slot), (far, space, near, slot), (near, slot, first), (slot, first, space, second)]
+        assigned = F.when(mention["before"].rlike(ASSIGNMENT), ": _")
+        shapes += [(near, assigned), (far, space, near, assigned)]
         return F.array_compact(F.array(*[F.trim(F.concat(*shape)) for shape in shapes]))
 
     return let(F.array(F.reverse(before), after), around)

@@ -1,9 +1,10 @@
-"""All addresses, cards and phone numbers here are made up for the tests."""
+"""All addresses, cards, phone numbers, passwords and keys here are made up for the tests."""
 
 import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from milepost.llm import queries
@@ -52,10 +53,32 @@ def test_spans_of_a_valid_form_equal_plain_matching(spark, tables, tmp_path):
     assert found.where("n_learned = 0 AND sha2(spans, 256) != base_sha256").isEmpty()
 
 
-def test_random_contexts_teach_nothing_and_no_python_runs(spark, tables):
+def test_random_contexts_teach_nothing(spark, tables):
+    found = find_personal_data(queries.corpus_table(spark, tables, "documents"), settings=Bootstrap(labels={}))
+    assert {span.learned for row in found.select("spans").collect() for span in row.spans} == {False}
+
+
+def test_exactly_the_assigned_tokens_of_the_given_documents_are_added_and_no_python_runs(spark, tables):
     rows = []
     assert python_free(spark, lambda: rows.extend(queries.personal_data(spark, tables).collect()))
-    assert sum(row.n_learned for row in rows) == 0 < sum(row.n_email for row in rows)
+    expected = {
+        (doc_id, f"identifier:{match.start(1)}:{match.end(1)}")
+        for doc_id, text in given(tables, "documents", "doc_id", "text")
+        for match in re.finditer(r'(?i)token = "(\w+)"', text or "")
+    }
+    assert {(row.doc_id, span) for row in rows for span in row.spans.split(",") if "identifier" in span} == expected
+    assert expected and sum(row.n_learned for row in rows) == len(expected)
+
+
+def test_labels_find_kinds_without_a_form_and_lead_on_to_new_patterns(spark):
+    keys = [f"k{n:03}x9Tq" for n in range(20)]
+    texts = [f'{prose(key, 2)} API_KEY = "{key}" {prose(n, 2)}' for n, key in enumerate(keys)]
+    texts += [f"{prose(key * 2, 2)} bearer {key} {prose(key * 3, 2)}" for key in [*keys, "unseen42"]]
+    texts += ["Passport no.: X1234567", '{"password": "hunter22"}', "token 7654321", "tokens: 1234567", "token:\n765432"]
+    expected = {("secret", key) for key in [*keys, "unseen42", "hunter22"]} | {("national_id", "X1234567")}
+    assert learned_values(find_personal_data(docs_of(spark, enumerate(texts)))) == expected
+    with pytest.raises(ValueError, match="one or two words"):
+        Bootstrap(labels={"secret": ["api_key"]})
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
