@@ -50,13 +50,19 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, unchanged, one row of each class of `similarity_classes`: that with the least id, nulls last."""
+    """Keep, unchanged, one row of each class of `similarity_classes`: that with the least id, nulls last.
+
+    The texts meet their classes in one join. Only if some id occurs twice does it take a second one,
+    to choose among wholly repeated rows.
+    """
     name = spare_name(docs, "class")
     found = F.col(name)
     classes = _classes(docs, similarity, count_links=False)
     marked = annotate(docs, fingerprint(whole_text()), classes, lambda row: {name: row})
-    chosen = marked.where((found["key"] == found["kept_key"]) & F.col("doc_id").eqNullSafe(found["class_id"]))
-    return marked.where(found.isNull()).union(chosen.dropDuplicates([name])).drop(name)
+    is_chosen = (found["key"] == found["kept_key"]) & F.col("doc_id").eqNullSafe(found["class_id"])
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return marked.where(found.isNull() | is_chosen).drop(name)
+    return marked.where(found.isNull()).union(marked.where(is_chosen).dropDuplicates([name])).drop(name)
 
 
 def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Measured:

@@ -113,3 +113,10 @@ def test_one_row_of_each_class_stays_with_its_clashing_columns(spark):
     docs = docs_of(spark, rows).withColumns({name: F.lit(7) for name in ("class", "key", "class_id")})
     assert same_rows(keep_one_per_class(docs), [(*row, 7, 7, 7) for row in stays])
     assert similarity_classes(docs.limit(0)).isEmpty()
+
+
+def test_texts_with_unique_ids_meet_their_classes_in_one_join(spark):
+    rows = [(n, edited(prose(n % 3, 200), n, n // 6)) for n in range(9)] + [(9, prose(9, 200)), (None, None)]
+    kept = keep_one_per_class(docs_of(spark, rows))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert same_rows(kept, [*rows[:3], *rows[9:]])
