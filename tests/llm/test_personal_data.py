@@ -74,7 +74,8 @@ def test_labels_find_kinds_without_a_form_and_lead_on_to_new_patterns(spark):
     keys = [f"k{n:03}x9Tq" for n in range(20)]
     texts = [f'{prose(key, 2)} API_KEY = "{key}" {prose(n, 2)}' for n, key in enumerate(keys)]
     texts += [f"{prose(key * 2, 2)} bearer {key} {prose(key * 3, 2)}" for key in [*keys, "unseen42"]]
-    texts += ["Passport no.: X1234567", '{"password": "hunter22"}', "token 7654321", "tokens: 1234567", "token:\n765432"]
+    texts += ["Passport no.: X1234567", '{"password": "hunter22"}']
+    texts += ["token 7654321", "tokens: 1234567", "token:\n765432"]
     expected = {("secret", key) for key in [*keys, "unseen42", "hunter22"]} | {("national_id", "X1234567")}
     assert learned_values(find_personal_data(docs_of(spark, enumerate(texts)))) == expected
     with pytest.raises(ValueError, match="one or two words"):
