@@ -1,5 +1,6 @@
 """A small gated recurrent network over numbered units, with a class-factored softmax, in NumPy."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,8 @@ from milepost.llm.batches import equal_runs
 MAX_LANES = 512
 LANE_TOKENS = 2048
 SCORED_AT_ONCE = 8192
+LOG_2 = math.log(2)
+SAFE_EXPONENT = 100  # powers of two up to this, and sums of them, are ordinary single-precision numbers
 
 
 class Layout(NamedTuple):
@@ -96,9 +99,9 @@ class Network:
             later[inputs[at] == self.layout.end] = 0
             to_gates[2, at] = to_fresh
 
-        order = np.argsort(inputs.ravel(), kind="stable")
-        seen, firsts = np.unique(inputs.ravel()[order], return_index=True)
-        slope.inputs[:, seen] = np.add.reduceat(to_gates.reshape(3, inputs.size, -1).take(order, 1), firsts, axis=1)
+        cells = np.arange(self.inputs[0].size).reshape(self.inputs[0].shape).take(inputs, axis=0).ravel()
+        for gate, amounts in zip(slope.inputs, to_gates):
+            np.add.at(gate.ravel(), cells, amounts.ravel())
         return slope.weights / inputs.size, state
 
     def log_likelihoods(self, stream: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -133,21 +136,21 @@ class Network:
         self, states: np.ndarray, targets: np.ndarray, slope: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log probabilities. With `slope`, which gets the softmaxes' gradients, also the states'."""
-        order = np.argsort(self.class_of[targets], kind="stable")
+        order = np.argsort(self.class_of.take(targets), kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        states, targets = states.take(order, axis=0), targets[order]
-        classes = self.class_of[targets]
+        states, targets = states.take(order, axis=0), targets.take(order).astype(np.intp)
+        classes = self.class_of.take(targets).astype(np.intp)
 
-        logs, errors = _softmax(self.class_weights @ states.T + self.class_bias, classes, slope is not None)
+        by_class, by_unit = _Softmax(self.class_weights, self.class_bias), _Softmax(self.unit_weights, self.unit_bias)
+        logs, errors = by_class.predict(slice(0, None), states, classes, slope is not None)
         if slope:
             slope.class_weights[:], slope.class_bias[:, 0] = errors @ states, errors.sum(axis=1)
             to_states = errors.T @ self.class_weights
         for start, end in equal_runs(classes):
             units, own = slice(*self.layout.class_bounds[classes[start] :][:2]), states[start:end]
             if units.stop - units.start > 1:
-                logits = self.unit_weights[units] @ own.T + self.unit_bias[units]
-                within, errors = _softmax(logits, targets[start:end] - units.start, slope is not None)
+                within, errors = by_unit.predict(units, own, targets[start:end], slope is not None)
                 logs[start:end] += within
                 if slope:
                     slope.unit_weights[units], slope.unit_bias[units, 0] = errors @ own, errors.sum(axis=1)
@@ -155,13 +158,29 @@ class Network:
         return logs[back], to_states.take(back, axis=0) if slope else None
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray, with_errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Per column of `logits`: the log probability of the target row, and the gradient of its negative."""
-    chosen = targets, np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    logs = logits[chosen]
-    sums = np.exp(logits, out=logits).sum(axis=0)
-    if with_errors:
-        logits *= 1 / sums
-        logits[chosen] -= 1
-    return logs - np.log(sums), logits if with_errors else None
+class _Softmax:
+    """An output layer that works in powers of two, which cost less than those of e.
+
+    States lie between -1 and 1, so the weights bound the logits. These are shifted by their maximum
+    only if that bound does not rule out an overflow.
+    """
+
+    def __init__(self, weights: np.ndarray, bias: np.ndarray):
+        self.weights, self.bias = weights / LOG_2, bias / LOG_2
+        self.needs_shift = (np.abs(self.weights).sum(axis=1) + np.abs(self.bias[:, 0])).max() > SAFE_EXPONENT
+
+    def predict(
+        self, rows: slice, states: np.ndarray, targets: np.ndarray, with_errors: bool
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Per state: the natural log probability of its target among `rows`, and the gradient of its negative."""
+        logits = self.weights[rows] @ states.T
+        logits += self.bias[rows]
+        if self.needs_shift:
+            logits -= logits.max(axis=0)
+        chosen = (targets - rows.start) * len(targets) + np.arange(len(targets))
+        logs = logits.take(chosen)
+        sums = np.exp2(logits, out=logits).sum(axis=0)
+        if with_errors:
+            logits *= 1 / sums
+            logits.ravel()[chosen] -= 1
+        return logs * LOG_2 - np.log(sums), logits if with_errors else None

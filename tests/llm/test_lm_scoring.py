@@ -50,6 +50,15 @@ def test_the_probabilities_of_all_sequences_add_up_to_one():
     assert np.exp(random_network().log_likelihoods(sequences.ravel(), np.full(216, 3))).sum() == approx(1)
 
 
+def test_logits_too_large_for_single_precision_change_no_score():
+    stream, lengths = np.random.default_rng(2).integers(6, size=50), np.array([20, 30])
+    for offset in (-200, -55, 55, 200):
+        moved = Network(LAYOUT, random_network().weights.astype(np.float32))
+        moved.class_bias += offset
+        moved.unit_bias += offset
+        assert moved.log_likelihoods(stream, lengths) == approx(random_network().log_likelihoods(stream, lengths), 1e-4)
+
+
 def test_a_score_depends_on_neither_the_windows_nor_the_other_texts(monkeypatch):
     network, lengths = random_network(), np.array([3, 700, 1, 40])
     stream = np.random.default_rng(1).integers(6, size=lengths.sum())
