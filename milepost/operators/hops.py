@@ -1,15 +1,18 @@
-"""Distances over a limited number of legs, as joins.
+"""Distances over a limited number of legs.
 
 These operators count walks, which may revisit cities, so negative distances are allowed. The least
 total per pair is taken after every leg: a table never holds more than one row per pair.
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.graph.in_task.walks import extend_walks
+from milepost.graph.placement import answer_requests
+from milepost.graph.route_graph import RouteGraph
 from milepost.operators.edges import (
     between_different_cities,
     both_ways,
@@ -21,14 +24,17 @@ from milepost.operators.edges import (
     mirror,
 )
 from milepost.operators.fanout import FanOut
-from milepost.schemas import PAIR
-from milepost.storage.scratch import Measured, measure, pin
+from milepost.schemas import EDGE, EDGE_SCHEMA, PAIR, ROUTE
+from milepost.storage.scratch import LoopTables, Measured, measure, pin
 
 KeepStage = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+# Edges of any other types, such as numbered cities, are extended by joins.
+TASK_TYPES = {"origin": "string", "dest": "string", "distance": "double"}
+
 
 class Hop:
-    """The legs by which walks can be extended."""
+    """The legs by which walks can be extended, in one join per leg."""
 
     def __init__(self, legs: Measured):
         self._onward = FanOut(legs.renamed({"origin": "via", "distance": "leg"}), "via")
@@ -44,6 +50,33 @@ class Hop:
         return walks
 
 
+class NetworkHop:
+    """Like `Hop`, but walks go to their network's legs once and take all further legs there.
+
+    A join on legs that are too many to broadcast shuffles every walk that it forms. Here that is left
+    to the networks that are too large for a task.
+    """
+
+    def __init__(self, legs: Measured):
+        self._legs = legs
+        # The graph only places the legs, so they may repeat or be negative.
+        self._graph = RouteGraph.of_edges(legs)
+
+    def extend(self, walks: Measured, times: int = 1) -> DataFrame:
+        """The least total per pair over each of `walks` followed by exactly `times` legs."""
+
+        def by_joins(legs: Measured, requests: DataFrame, _: LoopTables) -> DataFrame:
+            return Hop(legs).extend(requests.select(*ROUTE, "distance").toDF(*EDGE), times)
+
+        if not times:
+            return walks.frame
+        if any(dict(rows.frame.select(EDGE).dtypes) != TASK_TYPES for rows in (self._legs, walks)):
+            return Hop(self._legs).extend(walks.frame, times)
+        requests = walks.view(walks.frame.select(EDGE).toDF(*ROUTE, "distance"))
+        in_task = partial(extend_walks, times=times)
+        return answer_requests(self._graph, requests, in_task, by_joins, EDGE_SCHEMA, in_slices=False)
+
+
 def direct_legs(edges: DataFrame, directed: bool = False) -> Measured:
     """The least direct distance per ordered pair, computed once for repeated use."""
     if directed:
@@ -64,8 +97,8 @@ def from_one_half(distances: DataFrame) -> DataFrame:
 def exact_hop_distances(edges: DataFrame, hops: int, directed: bool = False) -> DataFrame:
     """The cheapest walk of exactly `hops` legs for each pair, a city with itself included."""
     _check_hops(hops)
-    legs = direct_legs(edges, directed)
-    walks = Hop(legs).extend(legs.frame, hops - 1)
+    legs = direct_legs(edges, directed).for_joining
+    walks = Hop(legs).extend(legs.frame, hops - 1) if legs.fits_broadcast else NetworkHop(legs).extend(legs, hops - 1)
     return walks if directed else from_one_half(walks)
 
 
@@ -81,7 +114,7 @@ def three_hop_distances(edges: DataFrame, directed: bool = False) -> DataFrame:
 
 def walks_up_to(legs: Measured, max_hops: int) -> DataFrame:
     """The least total per pair over one to `max_hops` of `legs`, which hold one row per pair."""
-    return Hop(_with_stays(legs)).extend(legs.frame, max_hops - 1)
+    return NetworkHop(_with_stays(legs)).extend(legs, max_hops - 1)
 
 
 def shortest_within_hops(
@@ -108,9 +141,14 @@ def staged_within_hops(edges: DataFrame, max_hops: int, keep: KeepStage) -> Data
     """
     first, *later = hop_stage_names(max_hops)
     stages = [keep(first, lambda: min_undirected_edges(edges))]
-    hop = cache(lambda: Hop(measure(stages[0])))
+    legs = cache(lambda: measure(stages[0]))
+    hop = cache(lambda: NetworkHop(legs()))
+
+    def one_leg_more() -> DataFrame:
+        return Hop(legs()).extend(stages[-1]) if legs().fits_broadcast else hop().extend(measure(stages[-1]))
+
     for name in later:
-        stages.append(keep(name, lambda: from_one_half(hop().extend(stages[-1]))))
+        stages.append(keep(name, lambda: from_one_half(one_leg_more())))
     return from_one_half(merge_min_distances(*stages).where(between_different_cities()))
 
 
@@ -140,7 +178,7 @@ def relax_paths(distances: DataFrame, via: str | None = None) -> DataFrame:
 def _with_stays(legs: Measured) -> Measured:
     """Add a free leg from each city to itself, which turns "exactly n legs" into "at most n"."""
     stays = legs.frame.select("dest").distinct().withColumns({"origin": F.col("dest"), "distance": F.lit(0.0)})
-    return legs.view(legs.frame.unionByName(stays), growth=2)
+    return pin(legs.frame.unionByName(stays))
 
 
 def _check_hops(hops: int) -> None:
