@@ -2,17 +2,17 @@
 
 import re
 from contextlib import contextmanager
-from itertools import combinations
+from itertools import combinations, pairwise, permutations
 from types import SimpleNamespace
 
 import pytest
 
 from milepost import limits
-from milepost.operators import hops
+from milepost.operators import hops, itineraries
 from milepost.storage.scratch import pin
 from tests import brute_force
 from tests.conftest import settings
-from tests.samples import frame, keyed
+from tests.samples import frame, graph_of, keyed
 
 NO_BROADCASTS = {limits.BROADCAST_BYTES: 1}
 
@@ -64,3 +64,19 @@ def test_walks_in_networks_that_fit_a_task_are_not_formed_by_joins(spark, kind):
 def test_walks_between_numbered_cities_keep_their_types(spark):
     edges = frame(spark, [(1, 2, 5), (2, 3, 7)], "origin int, dest int, distance int")
     assert keyed(hops.shortest_within_hops(edges, 2, directed=True)) == {(1, 2): 5, (2, 3): 7, (1, 3): 12}
+
+
+@pytest.mark.parametrize(("choices", "max_legs"), [(3, 3), (9, 4)])
+def test_itineraries_that_cannot_be_chosen_are_not_formed_by_joins(spark, choices, max_legs):
+    rows = [(a, b, distance - 10) for a, b, distance in cliques(2, 9)]
+    links, expected = brute_force.links(rows), {}
+    for origin, dest in links:
+        others = [city for start, city in links if start == origin and city != dest]
+        routes = [[origin, *via, dest] for changes in range(max_legs) for via in permutations(others, changes)]
+        best = sorted((sum(map(links.get, pairwise(stops))), len(stops), stops) for stops in routes)[:choices]
+        expected |= {(origin, dest, choice): (total, stops) for choice, (total, _, stops) in enumerate(best, 1)}
+    hopeless = [("n0_1", "n1_1"), ("n0_1", "nowhere"), ("nowhere", "n0_1")]
+    graph, trips = graph_of(spark, rows), frame(spark, [*links, *hopeless], "origin string, dest string")
+    with settings(spark, NO_BROADCASTS), joins_of(spark) as joins:
+        assert keyed(itineraries.alternative_itineraries(graph, trips, choices, max_legs), 3) == expected
+    assert joins.most_rows <= 2 * len(links)
