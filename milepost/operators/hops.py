@@ -72,7 +72,7 @@ class NetworkHop:
             return walks.frame
         if any(dict(rows.frame.select(EDGE).dtypes) != TASK_TYPES for rows in (self._legs, walks)):
             return Hop(self._legs).extend(walks.frame, times)
-        requests = walks.view(walks.frame.select(EDGE).toDF(*ROUTE, "distance"))
+        requests = walks.renamed(dict(zip(PAIR, ROUTE)))
         in_task = partial(extend_walks, times=times)
         return answer_requests(self._graph, requests, in_task, by_joins, EDGE_SCHEMA, in_slices=False)
 

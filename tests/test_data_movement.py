@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from milepost import limits
-from milepost.operators import hops, itineraries
+from milepost.operators import hops, itineraries, thinning
 from milepost.storage.scratch import pin
 from tests import brute_force
 from tests.conftest import settings
-from tests.samples import frame, graph_of, keyed
+from tests.samples import frame, graph_of, keyed, rows_of
 
 NO_BROADCASTS = {limits.BROADCAST_BYTES: 1}
 
@@ -25,8 +25,8 @@ def cliques(count, size):
 
 @contextmanager
 def joins_of(spark):
-    """Gives, after the block, the `plans` that ran in it and the `most_rows` that one of their joins made."""
-    store, found = spark._jsparkSession.sharedState().statusStore(), SimpleNamespace(plans=[], most_rows=0)
+    """Gives, after the block, the `most_rows` that one of its joins made and the `most_broadcast` to one."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), SimpleNamespace(most_rows=0, most_broadcast=0)
     listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
     def next_execution():
@@ -37,13 +37,13 @@ def joins_of(spark):
     first = next_execution()
     yield found
     for number in range(first, next_execution()):
-        found.plans.append(store.execution(number).get().physicalPlanDescription())
         values = dict(re.findall(r"(\d+) -> ([\d,]*\d)", store.executionMetrics(number).toString()))
         for node in listed(store.planGraph(number).allNodes()):
-            for metric in listed(node.metrics()) if "Join" in node.name() else []:
+            figure = "most_rows" if "Join" in node.name() else {"BroadcastExchange": "most_broadcast"}.get(node.name())
+            for metric in listed(node.metrics()) if figure else []:
                 if metric.name() == "number of output rows":
                     rows = int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
-                    found.most_rows = max(found.most_rows, rows)
+                    setattr(found, figure, max(getattr(found, figure), rows))
 
 
 @pytest.mark.parametrize("kind", ["at most", "exactly", "staged"])
@@ -80,3 +80,26 @@ def test_itineraries_that_cannot_be_chosen_are_not_formed_by_joins(spark, choice
     with settings(spark, NO_BROADCASTS), joins_of(spark) as joins:
         assert keyed(itineraries.alternative_itineraries(graph, trips, choices, max_legs), 3) == expected
     assert joins.most_rows <= 2 * len(links)
+
+
+# Three rings. Under this limit a row for each of their cities fits a broadcast, but they are placed by network.
+RINGS = [(f"r{n}_{stop}", f"r{n}_{(stop + 1) % 40}", 1.0 + stop % 7) for n in range(3) for stop in range(40)]
+RINGS_LIMIT = {limits.BROADCAST_BYTES: 9000}
+
+
+@pytest.fixture
+def spares_the_broadcast(spark, monkeypatch):
+    """Checks that a job on RINGS broadcasts no more than a row per network, and still gives its usual rows."""
+
+    def check(job):
+        with settings(spark, RINGS_LIMIT), joins_of(spark) as joins:
+            found = rows_of(job())
+        assert 0 < joins.most_broadcast <= 3
+        assert found and found == rows_of(job())
+
+    monkeypatch.setattr(limits, "task_slots", lambda spark: 8)
+    return check
+
+
+def test_thinning_broadcasts_neither_cities_nor_links(spark, spares_the_broadcast):
+    spares_the_broadcast(lambda: thinning.sparse_route_network(graph_of(spark, [*RINGS, ("r0_0", "r0_2", 2.5)])))
