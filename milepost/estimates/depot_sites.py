@@ -24,7 +24,7 @@ def place_depots(graph: RouteGraph, sites: int = 3) -> DataFrame:
 
     chosen = pin(_cheapest(graph, search(graph, from_cities(graph.networks), summary=total_distances)))
     for _ in range(sites - 1):
-        candidates = _changes_in_cost(graph, chosen).join(chosen.lookup(), "city", "left_anti")
+        candidates = _changes_in_cost(graph, chosen).join(chosen.peer(), "city", "left_anti")
         chosen = pin(chosen.frame.union(_cheapest(graph, candidates)))
     is_site = (F.col("city") == F.col("site")).alias("is_site")
     return nearest_of(graph, chosen).select("city", is_site, "site", "distance")
@@ -35,10 +35,9 @@ def _changes_in_cost(graph: RouteGraph, chosen: Measured) -> DataFrame:
     clients = pin(nearest_of(graph, chosen).select("city", F.col("distance").alias("served")))
 
     def savings(reach: DataFrame) -> DataFrame:
-        closer = reach.join(clients.lookup().toDF("source", "served"), "source")
-        return closer.groupBy("city").agg(F.sum(F.col("distance") - F.col("served")).alias("cost"))
+        return reach.groupBy("city").agg(F.sum(F.col("distance") - F.col("radius")).alias("cost"))
 
-    return search(graph, from_cities(clients, radius=F.col("served")), summary=savings)
+    return search(graph, from_cities(clients, radius=F.col("served")), ["radius"], summary=savings)
 
 
 def _cheapest(graph: RouteGraph, costs: DataFrame) -> DataFrame:

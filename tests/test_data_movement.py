@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from milepost import limits
+from milepost.estimates.depot_sites import place_depots
 from milepost.operators import hops, itineraries, thinning
 from milepost.storage.scratch import pin
 from tests import brute_force
@@ -103,3 +104,7 @@ def spares_the_broadcast(spark, monkeypatch):
 
 def test_thinning_broadcasts_neither_cities_nor_links(spark, spares_the_broadcast):
     spares_the_broadcast(lambda: thinning.sparse_route_network(graph_of(spark, [*RINGS, ("r0_0", "r0_2", 2.5)])))
+
+
+def test_placing_depots_does_not_broadcast_the_clients(spark, spares_the_broadcast):
+    spares_the_broadcast(lambda: place_depots(graph_of(spark, RINGS), sites=2))
