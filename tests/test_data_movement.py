@@ -10,7 +10,8 @@ import pytest
 from milepost import limits
 from milepost.estimates.depot_sites import place_depots
 from milepost.operators import hops, itineraries, thinning
-from milepost.storage.scratch import pin
+from milepost.plans import restartable
+from milepost.storage.scratch import pin, scratch_folder
 from tests import brute_force
 from tests.conftest import settings
 from tests.samples import frame, graph_of, keyed, rows_of
@@ -108,3 +109,12 @@ def test_thinning_broadcasts_neither_cities_nor_links(spark, spares_the_broadcas
 
 def test_placing_depots_does_not_broadcast_the_clients(spark, spares_the_broadcast):
     spares_the_broadcast(lambda: place_depots(graph_of(spark, RINGS), sites=2))
+
+
+def test_the_slices_of_a_restartable_search_do_not_broadcast_the_cities(spark, spares_the_broadcast):
+    def job():
+        progress, output = scratch_folder(spark, "progress"), scratch_folder(spark, "output")
+        restartable.run_all_pairs(frame(spark, RINGS), progress, output, slices=2)
+        return spark.read.parquet(output)
+
+    spares_the_broadcast(job)
