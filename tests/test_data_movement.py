@@ -5,12 +5,16 @@ from contextlib import contextmanager
 from itertools import combinations, pairwise, permutations
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from milepost import limits
 from milepost.estimates.depot_sites import place_depots
+from milepost.graph import placement, tasks
+from milepost.graph.in_task.arrays import whole_groups
 from milepost.operators import hops, itineraries, thinning
 from milepost.plans import restartable
+from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.storage.scratch import pin, scratch_folder
 from tests import brute_force
 from tests.conftest import settings
@@ -118,3 +122,40 @@ def test_the_slices_of_a_restartable_search_do_not_broadcast_the_cities(spark, s
         return spark.read.parquet(output)
 
     spares_the_broadcast(job)
+
+
+TRIANGLES = cliques(300, 3)
+
+
+@pytest.fixture
+def few_networks_at_once(spark, monkeypatch):
+    """Makes a search fail if Python gets the links of more than 20 of the TRIANGLES at once."""
+
+    def checked(rows, build=placement.Shard):
+        shard = build(rows)
+        if shard.links.num_rows > 20 * 6:
+            raise MemoryError(f"{shard.links.num_rows} links at once")
+        return shard
+
+    monkeypatch.setattr(placement, "Shard", checked)
+    monkeypatch.setattr(tasks, "PORTION_ROWS", 60)
+    monkeypatch.setattr(limits, "task_slots", lambda spark: 2)
+    with settings(spark, NO_BROADCASTS):
+        yield
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 5, 100])
+def test_portions_end_only_between_groups(batch_rows):
+    keys = [-7, -7, -7, -7, -7, 0, 1, 2, 2, 3, 4, 5, 6]
+    batches = pa.table({"key": keys, "value": keys}).to_batches(batch_rows)
+    found = [portion.to_pydict() for portion in whole_groups(batches, "key", 3)]
+    assert found == [{"value": values} for values in ([-7] * 5, [0, 1, 2, 2], [3, 4, 5], [6])]
+
+
+def test_a_repair_holds_few_networks_at_once(spark, tmp_path, few_networks_at_once):
+    table, news = AllPairsTable(spark, str(tmp_path)), [(a, b, 0.5) for a, b, _ in TRIANGLES[::3]]
+    table.build(frame(spark, TRIANGLES))
+    table.add_legs(frame(spark, news))
+    expected = brute_force.shortest(brute_force.links(TRIANGLES[:30] + news[:10]))
+    found = keyed(table.distances())
+    assert len(found) == 2 * len(TRIANGLES) and brute_force.without_self_pairs(expected).items() <= found.items()
