@@ -1,27 +1,70 @@
 """Extending walks inside a task, by a fixed number of legs of any sign."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from milepost.graph.in_task.arrays import OUTPUT_ROWS
-from milepost.graph.in_task.shard import Shard
+from milepost.graph.in_task.shard import Lanes, Shard
+
+
+class Walks(NamedTuple):
+    """Walks from the source of a `lane` to a `city`."""
+
+    lane: np.ndarray
+    city: np.ndarray
+    distance: np.ndarray
 
 
 def extend_walks(shard: Shard, times: int) -> Iterator[pa.RecordBatch]:
     """(origin, dest, distance): the least total per pair over each request followed by exactly `times` links."""
-    best, last_offer = np.empty(shard.most_cells), np.empty(shard.most_cells, dtype=np.int64)
     for lanes in shard.batches():
-        lane, city, distance = lanes.lane, lanes.city, lanes.requests["distance"].to_numpy()
+        walks = Walks(lanes.lane, lanes.city, lanes.requests["distance"].to_numpy())
         for _ in range(times):
-            walk, link = shard.leaving(city)
-            cell, offers = lanes.first_cell[lane][walk] + shard.head_slot[link], np.arange(len(link))
-            best[cell], last_offer[cell] = np.inf, offers
-            np.minimum.at(best, cell, distance[walk] + shard.lengths[link])
-            once = np.flatnonzero(last_offer[cell] == offers)
-            lane, city, distance = lane[walk[once]], shard.heads[link[once]], best[cell[once]] + 0.0
-        for first in range(0, len(lane), OUTPUT_ROWS):
-            rows = slice(first, first + OUTPUT_ROWS)
-            ends = {"origin": lanes.sources.take(lane[rows]), "dest": shard.names.take(city[rows])}
-            yield pa.record_batch(ends | {"distance": distance[rows]})
+            walks = _least(shard, lanes, _onward(shard, walks))
+        yield from _named(shard, lanes, walks)
+
+
+def walks_over_marked(shard: Shard) -> Iterator[pa.RecordBatch]:
+    """(origin, dest, distance) with origin < dest: the least total over at most three links, one of them `marked`.
+
+    Links run both ways, and each request starts at its source. A walk without a marked link takes a second
+    link only towards one, so a hub is crossed only by walks that count.
+    """
+    marked = np.flatnonzero(shard.links["marked"].to_numpy())
+    approaches = np.flatnonzero(np.isin(shard.heads, shard.heads[marked]))
+    for lanes in shard.batches():
+        starts = Walks(lanes.lane, lanes.city, np.zeros(len(lanes.lane)))
+        first_legs, one = _onward(shard, starts), _onward(shard, starts, marked)
+        two = _least(shard, lanes, one, _onward(shard, one), _onward(shard, first_legs, marked))
+        waiting = _least(shard, lanes, _onward(shard, first_legs, approaches))
+        three = _least(shard, lanes, two, _onward(shard, two), _onward(shard, waiting, marked))
+        is_forward = lanes.city[three.lane] < three.city
+        yield from _named(shard, lanes, Walks(*(values[is_forward] for values in three)))
+
+
+def _onward(shard: Shard, walks: Walks, links: np.ndarray | None = None) -> Walks:
+    """Each walk followed by each link, or by each of the sorted `links`."""
+    walk, link = shard.leaving(walks.city) if links is None else shard.leaving_among(walks.city, links)
+    return Walks(walks.lane[walk], shard.heads[link], walks.distance[walk] + shard.lengths[link])
+
+
+def _least(shard: Shard, lanes: Lanes, *offers: Walks) -> Walks:
+    """The least total per lane and city. Adding zero makes -0.0 and 0.0, which tie, the same."""
+    lane, city, distance = map(np.concatenate, zip(*offers))
+    best, last_offer = np.empty(shard.most_cells), np.empty(shard.most_cells, dtype=np.int64)
+    cell, numbers = lanes.first_cell[lane] + shard.slot[city], np.arange(len(lane))
+    best[cell], last_offer[cell] = np.inf, numbers
+    np.minimum.at(best, cell, distance)
+    once = np.flatnonzero(last_offer[cell] == numbers)
+    return Walks(lane[once], city[once], best[cell[once]] + 0.0)
+
+
+def _named(shard: Shard, lanes: Lanes, walks: Walks) -> Iterator[pa.RecordBatch]:
+    by_source = np.argsort(walks.lane, kind="stable")
+    for first in range(0, len(by_source), OUTPUT_ROWS):
+        lane, city, distance = (values[by_source[first : first + OUTPUT_ROWS]] for values in walks)
+        ends = {"origin": lanes.sources.take(lane), "dest": shard.names.take(city)}
+        yield pa.record_batch(ends | {"distance": distance})

@@ -10,13 +10,16 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.graph.in_task.walks import extend_walks
+from milepost.graph.in_task.walks import extend_walks, walks_over_marked
 from milepost.graph.placement import answer_requests
 from milepost.graph.route_graph import RouteGraph
 from milepost.operators.edges import (
+    EDGE_NAMES,
+    LINK_NAMES,
     between_different_cities,
     both_ways,
     least_distance,
+    link_ends,
     merge_min_distances,
     min_direct_edges,
     min_links,
@@ -155,11 +158,21 @@ def staged_within_hops(edges: DataFrame, max_hops: int, keep: KeepStage) -> Data
 def three_legs_through(marked: DataFrame, legs: Measured) -> DataFrame:
     """(city_a, city_b, distance): the cheapest walk of at most three two-way `legs` that uses a `marked` one.
 
-    Walks are only ever extended at their end; mirroring them puts the marked leg in every position.
+    A marked leg is the shortest between its cities. A network that fits a task is done there in one pass. By
+    joins, walks are only ever extended at their end; mirroring them puts the marked leg in every position.
     """
-    hop = Hop(_with_stays(legs))
-    within_two = min_undirected_edges(hop.extend(marked))
-    return min_links(hop.extend(within_two).where(between_different_cities()))
+
+    def by_joins(edges: Measured, *_) -> DataFrame:
+        hop = Hop(_with_stays(edges.view(edges.frame.select(EDGE))))
+        within_two = min_undirected_edges(hop.extend(edges.frame.where("marked").select(EDGE)))
+        return min_links(hop.extend(within_two).where(between_different_cities())).withColumnsRenamed(EDGE_NAMES)
+
+    both = legs.frame.unionByName(marked.withColumn("marked", F.lit(True)), allowMissingColumns=True)
+    links = both.groupBy(link_ends()).agg(least_distance(), (F.count("marked") > 0).alias("marked"))
+    graph = RouteGraph.of_links(pin(links))
+    starts = pin(graph.cities.frame.withColumn("source", F.col("city")))
+    walks = answer_requests(graph, starts, walks_over_marked, by_joins, EDGE_SCHEMA, in_slices=False)
+    return walks.withColumnsRenamed(LINK_NAMES)
 
 
 def relax_paths(distances: DataFrame, via: str | None = None) -> DataFrame:

@@ -79,8 +79,9 @@ class StoredTable:
         if self._head.partitions:
             wanted = pin(rows, parts=F.collect_set(self._partition))
             names = {f"part={part}" for part in wanted.metrics["parts"]} & self._head.partitions.keys()
-            found = self._rows({name: self._head.partitions[name] for name in names})
-            rows, found = wanted.frame, found.join(wanted.lookup(*self._key), self._key, "left_semi")
+            rows, found = wanted.frame, self._rows({name: self._head.partitions[name] for name in names})
+            if wanted.fits_broadcast:
+                found = found.join(wanted.lookup(*self._key), self._key, "left_semi")
         return rows.join(found.select(*self._key, F.struct(self._empty.columns).alias("stored")), self._key, "left")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:

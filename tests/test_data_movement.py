@@ -159,3 +159,20 @@ def test_a_repair_holds_few_networks_at_once(spark, tmp_path, few_networks_at_on
     expected = brute_force.shortest(brute_force.links(TRIANGLES[:30] + news[:10]))
     found = keyed(table.distances())
     assert len(found) == 2 * len(TRIANGLES) and brute_force.without_self_pairs(expected).items() <= found.items()
+
+
+def test_only_walks_over_a_marked_link_are_offered(spark, small_and_large):
+    line = [(f"c{stop}", f"c{stop + 1}", 2.0) for stop in range(9)]
+    marked = frame(spark, [("c4", "c5", 1.0), ("c5", "c4", 1.0)])
+    found = keyed(hops.three_legs_through(marked, hops.direct_legs(frame(spark, line).union(marked))))
+    across = {(f"c{a}", f"c{b}"): 2 * (b - a) - 1 for a in range(2, 5) for b in range(5, a + 4)}
+    assert found == across | {("c3", "c4"): 4, ("c5", "c6"): 4}
+
+
+def test_walks_over_new_links_are_not_formed_by_joins(spark):
+    rows = cliques(2, 16)
+    links, legs = brute_force.links(rows), hops.direct_legs(frame(spark, rows))
+    with settings(spark, NO_BROADCASTS), joins_of(spark) as joins:
+        found = keyed(hops.three_legs_through(legs.frame, legs))
+    assert found == {(a, b): distance for (a, b), distance in brute_force.within(links, 3).items() if a < b}
+    assert joins.most_rows <= 2 * len(links)
