@@ -12,7 +12,7 @@ from milepost import limits
 from milepost.estimates.depot_sites import place_depots
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
-from milepost.operators import hops, itineraries, thinning
+from milepost.operators import centrality, hops, itineraries, thinning
 from milepost.plans import restartable
 from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.storage.scratch import pin, scratch_folder
@@ -176,3 +176,9 @@ def test_walks_over_new_links_are_not_formed_by_joins(spark):
         found = keyed(hops.three_legs_through(legs.frame, legs))
     assert found == {(a, b): distance for (a, b), distance in brute_force.within(links, 3).items() if a < b}
     assert joins.most_rows <= 2 * len(links)
+
+
+def test_closeness_holds_few_networks_at_once(spark, few_networks_at_once):
+    found = centrality.city_closeness(graph_of(spark, TRIANGLES)).select("city", "reachable", "max_distance")
+    around = brute_force.neighbours(brute_force.links(TRIANGLES))
+    assert keyed(found, 1) == {city: (2, max(legs.values())) for city, legs in around.items()}
