@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.graph.in_task.meetings import best_meetings
 from milepost.graph.pairs import joined_at_hubs
+from milepost.graph.placement import answer_requests
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import AS_PAIR, Rules, from_cities, search
 from milepost.operators.edges import least_distance
 from milepost.operators.fanout import FanOut
 from milepost.schemas import PAIR, ROUTE
-from milepost.storage.scratch import pin
+from milepost.storage.scratch import LoopTables, Measured, pin
 
 
 def label_routes(graph: RouteGraph, details: Sequence[str] = (), max_legs: int | None = None) -> DataFrame:
@@ -47,11 +49,7 @@ def label_routes(graph: RouteGraph, details: Sequence[str] = (), max_legs: int |
 
 def shortest_routes(graph: RouteGraph, pairs: DataFrame, with_stops: bool = False) -> DataFrame:
     """(origin, dest, distance) for the connected ones among distinct `pairs`; `with_stops` adds legs and stops."""
-    labels = pin(label_routes(graph, ["stops"] * with_stops))
-    half = F.struct(labels.frame.drop(*ROUTE).columns)
-    outward = FanOut(labels.view(labels.frame.select(*ROUTE, half).toDF("hub", "origin", "out")), "origin")
-    inward = labels.lookup(*ROUTE, half).toDF("hub", "dest", "back")
-    met = outward.join(outward.spread(pairs.select(PAIR), *PAIR)).join(inward, ["hub", "dest"])
+    met = _meetings(graph, pin(label_routes(graph, ["stops"] * with_stops)), pairs)
     met = met.withColumns({name: F.col(f"out.{name}") + F.col(f"back.{name}") for name in ("distance", "legs")})
     if not with_stops:
         return met.groupBy(PAIR).agg(least_distance())
@@ -63,3 +61,23 @@ def shortest_routes(graph: RouteGraph, pairs: DataFrame, with_stops: bool = Fals
     head = F.slice(out, 1, F.array_position(out, meeting).cast("int") - 1)
     stops = F.concat(head, F.slice(back, F.array_position(back, meeting).cast("int"), F.size(back)))
     return best.select(*PAIR, "best.distance", (F.size(stops) - 1).alias("legs"), stops.alias("stops"))
+
+
+def _meetings(graph: RouteGraph, labels: Measured, pairs: DataFrame) -> DataFrame:
+    """(origin, dest, out, back): both ends' labels for shared hubs, among them all with the pair's least total.
+
+    Where a network's labels fit a task they are compared there, so a pair is not shuffled once per hub.
+    """
+
+    def by_joins(halves: Measured, requests: DataFrame, _: LoopTables) -> DataFrame:
+        outward = FanOut(halves.view(halves.frame.select(*PAIR, "half").toDF("origin", "hub", "out")), "origin")
+        inward = halves.lookup(*PAIR, "half").toDF("dest", "hub", "back")
+        asked = outward.spread(requests.select(ROUTE).toDF(*PAIR), *PAIR)
+        return outward.join(asked).join(inward, ["hub", "dest"]).drop("hub")
+
+    half = F.struct(labels.frame.drop(*ROUTE).columns)
+    to_hubs = labels.frame.select("city", "source", "distance", half).toDF(*PAIR, "distance", "half")
+    kind = to_hubs.schema["half"].dataType.simpleString()
+    schema = f"origin string, dest string, out {kind}, back {kind}"
+    overlay, requests = graph.overlay(labels.view(to_hubs)), pin(pairs.select(PAIR).toDF(*ROUTE))
+    return answer_requests(overlay, requests, best_meetings, by_joins, schema, in_slices=False)

@@ -182,3 +182,14 @@ def test_closeness_holds_few_networks_at_once(spark, few_networks_at_once):
     found = centrality.city_closeness(graph_of(spark, TRIANGLES)).select("city", "reachable", "max_distance")
     around = brute_force.neighbours(brute_force.links(TRIANGLES))
     assert keyed(found, 1) == {city: (2, max(legs.values())) for city, legs in around.items()}
+
+
+def test_a_trip_is_not_joined_to_every_hub_of_its_origin(spark):
+    links, graph = brute_force.links(cliques(2, 16)), graph_of(spark, cliques(2, 16))
+    requests = [(number, *pair, None) for number, pair in enumerate([*links, ("n0_1", "n1_1"), ("n0_1", "nowhere")])]
+    trips = frame(spark, requests, "request_id bigint, origin string, dest string, max_legs int")
+    with settings(spark, NO_BROADCASTS), joins_of(spark) as joins:
+        found = keyed(itineraries.trip_itineraries(graph, trips), 1)
+    direct = {pair: ("ok", distance, list(pair)) for pair, distance in links.items()}
+    assert found == {number: direct.get((a, b), ("no_route", None, None)) for number, a, b, _ in requests}
+    assert joins.most_rows <= 2 * len(links)
