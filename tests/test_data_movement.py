@@ -12,7 +12,7 @@ from milepost import limits
 from milepost.estimates.depot_sites import place_depots
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
-from milepost.operators import centrality, hops, itineraries, thinning
+from milepost.operators import buckets, centrality, hops, itineraries, thinning
 from milepost.plans import restartable
 from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.storage.scratch import pin, scratch_folder
@@ -193,3 +193,7 @@ def test_a_trip_is_not_joined_to_every_hub_of_its_origin(spark):
     direct = {pair: ("ok", distance, list(pair)) for pair, distance in links.items()}
     assert found == {number: direct.get((a, b), ("no_route", None, None)) for number, a, b, _ in requests}
     assert joins.most_rows <= 2 * len(links)
+
+
+def test_a_bucketed_search_does_not_broadcast_the_cities(spark, spares_the_broadcast):
+    spares_the_broadcast(lambda: buckets.bucketed_shortest_distances(frame(spark, RINGS), 1))
