@@ -25,13 +25,13 @@ def nearest_depot(graph: RouteGraph, depots: DataFrame) -> DataFrame:
 
     steps = graph.edges.frame
     for end in ("origin", "dest"):
-        steps = steps.join(reach.lookup(F.col("city").alias(end), F.col("distance").alias(f"to_{end}")), end)
+        steps = steps.join(reach.peer(F.col("city").alias(end), F.col("distance").alias(f"to_{end}")), end)
     tight = steps.where(~is_shorter(F.col("to_dest"), F.col("to_origin") + F.col("distance"))).select(EDGE)
     served = reach.view(least_rank_reaching(graph.part(tight), sites))
     return (
-        graph.cities.frame.join(served.lookup(), "city", "left")
-        .join(sites.lookup("rank", "depot_id"), "rank", "left")
-        .join(reach.lookup(), "city", "left")
+        graph.cities.frame.join(served.peer(), "city", "left")
+        .join(sites.peer("rank", "depot_id"), "rank", "left")
+        .join(reach.peer(), "city", "left")
         .select("city", "depot_id", "distance")
     )
 

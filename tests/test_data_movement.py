@@ -12,7 +12,7 @@ from milepost import limits
 from milepost.estimates.depot_sites import place_depots
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
-from milepost.operators import buckets, centrality, hops, itineraries, thinning
+from milepost.operators import buckets, centrality, hops, itineraries, nearest, thinning
 from milepost.plans import restartable
 from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.storage.scratch import pin, scratch_folder
@@ -197,3 +197,8 @@ def test_a_trip_is_not_joined_to_every_hub_of_its_origin(spark):
 
 def test_a_bucketed_search_does_not_broadcast_the_cities(spark, spares_the_broadcast):
     spares_the_broadcast(lambda: buckets.bucketed_shortest_distances(frame(spark, RINGS), 1))
+
+
+def test_nearest_depots_are_found_without_broadcasting_the_cities(spark, spares_the_broadcast):
+    depots = frame(spark, [(7, "r0_3"), (5, "r0_20"), (9, "r1_0")], "depot_id bigint, city string")
+    spares_the_broadcast(lambda: nearest.nearest_depot(graph_of(spark, RINGS), depots))
