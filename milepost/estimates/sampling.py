@@ -43,7 +43,7 @@ def weighted_sample(graph: RouteGraph, size: int) -> Measured:
         return networks.view(whole)
     anchor_count = max(1, size // CITIES_PER_ANCHOR)
     anchors = first_rows(networks.frame.where(~is_small), ["network"], [draw("anchor", "city")], anchor_count)
-    cities = pin(nearest_of(graph, networks.view(anchors)).join(networks.lookup(), "city"))
+    cities = pin(nearest_of(graph, networks.view(anchors)).join(networks.peer(), "city"))
     around = cities.view(cities.frame.groupBy("site").agg(F.count("*").alias("around")))
     spread = cities.view(cities.frame.groupBy("network").agg(F.sum("distance").alias("spread")))
     remoteness = F.coalesce(F.try_divide("distance", "spread"), F.lit(0.0))
@@ -63,10 +63,10 @@ def weighted_sample(graph: RouteGraph, size: int) -> Measured:
 def approx_city_closeness(graph: RouteGraph, sample_size: int = 256) -> DataFrame:
     """Per city: the exact number of others it reaches, and an estimate of its mean distance to them."""
     sample = weighted_sample(graph, sample_size)
-    reach = search(graph, from_cities(sample)).join(sample.lookup(F.col("city").alias("source"), "weight"), "source")
+    reach = search(graph, from_cities(sample, weight=F.col("weight")), ["weight"])
     totals = reach.groupBy("city").agg(F.sum(F.col("weight") * F.col("distance")).alias("total"))
     others = F.col("network_size") - 1
-    sized = totals.join(graph.networks.lookup("city", "network_size"), "city")
+    sized = totals.join(graph.networks.peer("city", "network_size"), "city")
     return sized.select("city", others.alias("reachable"), (F.col("total") / others).alias("mean_estimate"))
 
 

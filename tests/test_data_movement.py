@@ -7,11 +7,14 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from milepost import limits
 from milepost.estimates.depot_sites import place_depots
+from milepost.estimates.sampling import approx_city_closeness
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
+from milepost.graph.search import from_cities, search
 from milepost.operators import buckets, centrality, hops, itineraries, nearest, thinning
 from milepost.plans import restartable
 from milepost.plans.all_pairs_table import AllPairsTable
@@ -202,3 +205,15 @@ def test_a_bucketed_search_does_not_broadcast_the_cities(spark, spares_the_broad
 def test_nearest_depots_are_found_without_broadcasting_the_cities(spark, spares_the_broadcast):
     depots = frame(spark, [(7, "r0_3"), (5, "r0_20"), (9, "r1_0")], "depot_id bigint, city string")
     spares_the_broadcast(lambda: nearest.nearest_depot(graph_of(spark, RINGS), depots))
+
+
+def test_estimated_closeness_does_not_broadcast_the_sample(spark, spares_the_broadcast):
+    spares_the_broadcast(lambda: approx_city_closeness(graph_of(spark, RINGS)))
+
+
+def test_routes_carry_the_radius_and_weight_of_their_source(spark, small_and_large):
+    graph = graph_of(spark, cliques(1, 6))
+    starts = frame(spark, [("n0_0", 10.0, 2.5), ("n0_1", 0.0, 4.0)], "city string, far double, heavy double")
+    requests = from_cities(starts, radius=F.col("far"), weight=F.col("heavy"))
+    expected = {("n0_0", f"n0_{city}"): (10 if city else 0, 10, 2.5) for city in range(6)}
+    assert keyed(search(graph, requests, ["radius", "weight"])) == expected | {("n0_1", "n0_1"): (0, 0, 4)}
