@@ -15,7 +15,7 @@ from milepost.estimates.sampling import approx_city_closeness
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
 from milepost.graph.search import from_cities, search
-from milepost.operators import buckets, centrality, hops, itineraries, nearest, thinning
+from milepost.operators import buckets, centrality, distances, hops, itineraries, nearest, thinning
 from milepost.plans import restartable
 from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.storage.scratch import pin, scratch_folder
@@ -217,3 +217,9 @@ def test_routes_carry_the_radius_and_weight_of_their_source(spark, small_and_lar
     requests = from_cities(starts, radius=F.col("far"), weight=F.col("heavy"))
     expected = {("n0_0", f"n0_{city}"): (10 if city else 0, 10, 2.5) for city in range(6)}
     assert keyed(search(graph, requests, ["radius", "weight"])) == expected | {("n0_1", "n0_1"): (0, 0, 4)}
+
+
+def test_transfers_at_hubs_hold_few_networks_at_once(spark, few_networks_at_once):
+    graph = graph_of(spark, TRIANGLES)
+    hubs = graph.cities.frame.where("city LIKE '%0' AND city > 'n2'")
+    assert keyed(distances.hub_transfer_distances(graph, hubs)) == brute_force.links(TRIANGLES)
