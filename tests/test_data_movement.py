@@ -15,7 +15,7 @@ from milepost.estimates.sampling import approx_city_closeness
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
 from milepost.graph.search import from_cities, search
-from milepost.operators import buckets, centrality, distances, hops, itineraries, nearest, thinning
+from milepost.operators import buckets, centrality, distances, hops, itineraries, nearest, scenarios, thinning
 from milepost.plans import restartable
 from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.storage.scratch import pin, scratch_folder
@@ -223,3 +223,10 @@ def test_transfers_at_hubs_hold_few_networks_at_once(spark, few_networks_at_once
     graph = graph_of(spark, TRIANGLES)
     hubs = graph.cities.frame.where("city LIKE '%0' AND city > 'n2'")
     assert keyed(distances.hub_transfer_distances(graph, hubs)) == brute_force.links(TRIANGLES)
+
+
+def test_valuing_proposals_holds_few_networks_at_once(spark, few_networks_at_once):
+    shorter = [(number, a, b, distance - 1) for number, (a, b, distance) in enumerate(TRIANGLES[::3])]
+    proposals = frame(spark, shorter, "proposal_id bigint, origin string, dest string, distance double")
+    found = scenarios.proposed_link_benefit(graph_of(spark, TRIANGLES), proposals, frame(spark, TRIANGLES))
+    assert keyed(found, 1) == {number: (1, 1, 0) for number, *_ in shorter}
