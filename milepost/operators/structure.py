@@ -62,7 +62,7 @@ def round_trip_groups(graph: RouteGraph) -> DataFrame:
         )
         marks = tables.save(both.groupBy("city").agg(*[F.min(name).alias(name) for name in ("reached_by", "reaches")]))
         members = members.unionByName(marks.frame.where(is_decided).select("city", F.col("reaches").alias("rank")))
-        open_marks = marks.view(marks.frame.where(~is_decided)).lookup()
+        open_marks = marks.view(marks.frame.where(~is_decided)).peer()
         alike = edges.frame.join(open_marks.withColumnRenamed("city", "origin"), "origin").join(
             open_marks.withColumnRenamed("city", "dest"), ["dest", "reached_by", "reaches"]
         )
@@ -70,7 +70,7 @@ def round_trip_groups(graph: RouteGraph) -> DataFrame:
         undecided = marks.view(ranks.frame.join(open_marks, "city", "left_semi"))
     groups = pin(members.groupBy("city").agg(F.min("rank").alias("rank")))
     names = pin(groups.frame.groupBy("rank").agg(F.min("city").alias("group_name"), F.count("*").alias("group_size")))
-    return groups.frame.join(names.lookup(), "rank").drop("rank")
+    return groups.frame.join(names.peer(), "rank").drop("rank")
 
 
 def critical_links(graph: RouteGraph) -> DataFrame:

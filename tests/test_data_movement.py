@@ -14,8 +14,19 @@ from milepost.estimates.depot_sites import place_depots
 from milepost.estimates.sampling import approx_city_closeness
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
+from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import from_cities, search
-from milepost.operators import buckets, centrality, distances, hops, itineraries, nearest, scenarios, thinning
+from milepost.operators import (
+    buckets,
+    centrality,
+    distances,
+    hops,
+    itineraries,
+    nearest,
+    scenarios,
+    structure,
+    thinning,
+)
 from milepost.plans import restartable
 from milepost.plans.all_pairs_table import AllPairsTable
 from milepost.storage.scratch import pin, scratch_folder
@@ -98,12 +109,12 @@ RINGS_LIMIT = {limits.BROADCAST_BYTES: 9000}
 
 @pytest.fixture
 def spares_the_broadcast(spark, monkeypatch):
-    """Checks that a job on RINGS broadcasts no more than a row per network, and still gives its usual rows."""
+    """Checks that a job on RINGS broadcasts a row per group of cities at most, and still gives its usual rows."""
 
-    def check(job):
+    def check(job, groups=3):
         with settings(spark, RINGS_LIMIT), joins_of(spark) as joins:
             found = rows_of(job())
-        assert 0 < joins.most_broadcast <= 3
+        assert 0 < joins.most_broadcast <= groups
         assert found and found == rows_of(job())
 
     monkeypatch.setattr(limits, "task_slots", lambda spark: 8)
@@ -230,3 +241,8 @@ def test_valuing_proposals_holds_few_networks_at_once(spark, few_networks_at_onc
     proposals = frame(spark, shorter, "proposal_id bigint, origin string, dest string, distance double")
     found = scenarios.proposed_link_benefit(graph_of(spark, TRIANGLES), proposals, frame(spark, TRIANGLES))
     assert keyed(found, 1) == {number: (1, 1, 0) for number, *_ in shorter}
+
+
+def test_round_trip_groups_do_not_broadcast_the_cities(spark, spares_the_broadcast):
+    legs = frame(spark, [*RINGS, ("r0_0", "dead end", 1.0)])
+    spares_the_broadcast(lambda: structure.round_trip_groups(RouteGraph.one_way(legs)), groups=4)
