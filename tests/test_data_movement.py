@@ -246,3 +246,7 @@ def test_valuing_proposals_holds_few_networks_at_once(spark, few_networks_at_onc
 def test_round_trip_groups_do_not_broadcast_the_cities(spark, spares_the_broadcast):
     legs = frame(spark, [*RINGS, ("r0_0", "dead end", 1.0)])
     spares_the_broadcast(lambda: structure.round_trip_groups(RouteGraph.one_way(legs)), groups=4)
+
+
+def test_all_pairs_hold_few_networks_at_once(spark, few_networks_at_once):
+    assert keyed(distances.all_pairs_distances(frame(spark, TRIANGLES))) == brute_force.links(TRIANGLES)
