@@ -250,3 +250,20 @@ def test_round_trip_groups_do_not_broadcast_the_cities(spark, spares_the_broadca
 
 def test_all_pairs_hold_few_networks_at_once(spark, few_networks_at_once):
     assert keyed(distances.all_pairs_distances(frame(spark, TRIANGLES))) == brute_force.links(TRIANGLES)
+
+
+# Networks of one link. Under this limit a row for each of them fits a broadcast, but they are placed by network.
+LONE_LINKS = cliques(400, 2)
+LONE_LINKS_LIMIT = {limits.BROADCAST_BYTES: 100_000}
+LONE_DISTANCES = {(x, y): miles * (1 + (x == y)) for a, b, miles in LONE_LINKS for x in (a, b) for y in (a, b)}
+
+
+def test_a_slice_of_a_search_does_not_broadcast_a_row_per_tiny_network(spark, monkeypatch):
+    monkeypatch.setattr(limits, "task_slots", lambda spark: 8)
+    graph = graph_of(spark, LONE_LINKS)
+    first_legs = graph.edges.view(graph.edges.frame.where("origin LIKE '%0'"))
+    assert graph.network_loads.rows == len(LONE_LINKS)
+    with settings(spark, LONE_LINKS_LIMIT), joins_of(spark) as joins:
+        found = keyed(distances.walk_distances(graph, first_legs))
+    assert found == {pair: miles for pair, miles in LONE_DISTANCES.items() if pair[0].endswith("0")}
+    assert joins.most_rows and joins.most_broadcast <= 1
