@@ -1,6 +1,7 @@
 """How much the operators shuffle, broadcast and hand to Python at once."""
 
 import re
+import tracemalloc
 from contextlib import contextmanager
 from itertools import combinations, pairwise, permutations
 from types import SimpleNamespace
@@ -14,6 +15,8 @@ from milepost.estimates.depot_sites import place_depots
 from milepost.estimates.sampling import approx_city_closeness
 from milepost.graph import placement, tasks
 from milepost.graph.in_task.arrays import whole_groups
+from milepost.graph.in_task.shard import Shard
+from milepost.graph.in_task.sweep import search_shard
 from milepost.graph.route_graph import RouteGraph
 from milepost.graph.search import from_cities, search
 from milepost.operators import (
@@ -267,3 +270,31 @@ def test_a_slice_of_a_search_does_not_broadcast_a_row_per_tiny_network(spark, mo
         found = keyed(distances.walk_distances(graph, first_legs))
     assert found == {pair: miles for pair, miles in LONE_DISTANCES.items() if pair[0].endswith("0")}
     assert joins.most_rows and joins.most_broadcast <= 1
+
+
+# A line with a dear bypass around every stop, so each further leg improves most of the routes once more.
+STOPS = range(160)
+BYPASSED = [(f"c{a}", f"c{b}", float(b - a) ** 2) for a, b in combinations(STOPS, 2) if b - a <= 2]
+
+
+def searched_in_a_task(edges, requests, details=(), shadow=False):
+    """The routes that one task finds, and the most MB that its arrays took at once."""
+    shard = Shard(pa.concat_tables(map(pa.Table.from_pylist, (edges, requests)), promote_options="default"))
+    tracemalloc.start()
+    try:
+        batches = list(search_shard(shard, ["source", "city", "distance", *details], None, shadow))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist()), peak / 1e6
+
+
+def edge_records(rows):
+    return [{"origin": a, "dest": b, "distance": miles} for (a, b), miles in brute_force.links(rows).items()]
+
+
+def test_a_search_for_distances_does_not_hold_the_routes_that_it_has_beaten():
+    starts = [{"source": f"c{stop}", "city": f"c{stop}", "distance": 0.0} for stop in STOPS]
+    found, megabytes = searched_in_a_task(edge_records(BYPASSED), starts)
+    assert found == sorted((f"c{a}", f"c{b}", abs(a - b)) for a in STOPS for b in STOPS)
+    assert megabytes < 15
