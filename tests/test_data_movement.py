@@ -298,3 +298,10 @@ def test_a_search_for_distances_does_not_hold_the_routes_that_it_has_beaten():
     found, megabytes = searched_in_a_task(edge_records(BYPASSED), starts)
     assert found == sorted((f"c{a}", f"c{b}", abs(a - b)) for a in STOPS for b in STOPS)
     assert megabytes < 15
+
+
+def test_a_bucketed_search_does_not_broadcast_the_names_of_tiny_networks(spark, monkeypatch):
+    monkeypatch.setattr(limits, "task_slots", lambda spark: 8)
+    with settings(spark, LONE_LINKS_LIMIT), joins_of(spark) as joins:
+        assert keyed(buckets.bucketed_shortest_distances(frame(spark, LONE_LINKS), 1)) == LONE_DISTANCES
+    assert joins.most_rows and joins.most_broadcast <= 1
