@@ -305,3 +305,12 @@ def test_a_bucketed_search_does_not_broadcast_the_names_of_tiny_networks(spark,
     with settings(spark, LONE_LINKS_LIMIT), joins_of(spark) as joins:
         assert keyed(buckets.bucketed_shortest_distances(frame(spark, LONE_LINKS), 1)) == LONE_DISTANCES
     assert joins.most_rows and joins.most_broadcast <= 1
+
+
+def test_transfers_at_hubs_start_no_second_pool_of_python_workers(spark, monkeypatch):
+    graph = graph_of(spark, TRIANGLES)
+    hubs = graph.cities.frame.where("city LIKE '%0'")
+    monkeypatch.setattr(spark.sparkContext, "parallelize", lambda *_: pytest.fail("a Python RDD has its own workers"))
+    with settings(spark, NO_BROADCASTS):
+        for some in (hubs, hubs.where("city = 'nowhere'")):
+            assert keyed(distances.hub_transfer_distances(graph, some)) == brute_force.links(TRIANGLES)
