@@ -314,3 +314,12 @@ def test_transfers_at_hubs_start_no_second_pool_of_python_workers(spark, monkeyp
     with settings(spark, NO_BROADCASTS):
         for some in (hubs, hubs.where("city = 'nowhere'")):
             assert keyed(distances.hub_transfer_distances(graph, some)) == brute_force.links(TRIANGLES)
+
+
+def test_a_search_for_hub_labels_does_not_hold_the_routes_that_it_has_beaten():
+    ranks = {f"c{stop}": -float(stop) for stop in STOPS}
+    edges = [edge | {"rank": ranks[edge["dest"]]} for edge in edge_records(BYPASSED)]
+    starts = [{"source": city, "city": city, "distance": 0.0, "max_rank": rank} for city, rank in ranks.items()]
+    found, megabytes = searched_in_a_task(edges, starts, ["legs"], shadow=True)
+    assert found == sorted((f"c{a}", f"c{b}", b - a, b - a) for a in STOPS for b in STOPS[a:])
+    assert megabytes < 15
