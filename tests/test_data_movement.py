@@ -323,3 +323,11 @@ def test_a_search_for_hub_labels_does_not_hold_the_routes_that_it_has_beaten():
     found, megabytes = searched_in_a_task(edges, starts, ["legs"], shadow=True)
     assert found == sorted((f"c{a}", f"c{b}", b - a, b - a) for a in STOPS for b in STOPS[a:])
     assert megabytes < 15
+
+
+def test_all_pairs_do_not_try_the_links_of_all_sources_at_once():
+    edges = edge_records(cliques(1, 100))
+    first_legs = [dict(zip(("source", "city", "distance"), edge.values())) for edge in edges]
+    found, megabytes = searched_in_a_task(edges, first_legs)
+    assert [route for route in found if route[0] != route[1]] == sorted(tuple(edge.values()) for edge in edges)
+    assert megabytes < 15
